@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 8
 
 
 def concurrently(
@@ -16,6 +16,9 @@ def concurrently(
 
     The threads inherit the caller's job group, so cancelling it cancels their jobs too.
     """
+    items = list(items)
+    if len(items) < 2:
+        return [work(item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:

@@ -17,6 +17,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_k(rows, 1, order, keys, "_place").drop("_place")
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies of each other.
+
+    Unlike ``distinct`` this lets unused columns be pruned from the scan, and unlike
+    ``dropDuplicates`` it does not aggregate every other column, which takes twice as long.
+    """
+    return first_per_key(rows, keys, keys)
+
+
 def trim_strings(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Remove leading and trailing spaces from the text columns."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in skip]

@@ -7,7 +7,7 @@ from offblock import domain
 from offblock.functions.labels import flag, outcome_label, step_function, zero_unless
 from offblock.functions.numbers import whole_number
 from offblock.functions.times import strict_date, to_utc, utc_date, utc_hour, wall_time
-from offblock.operators.cleaning import drop_rare_values, fill_neutral, trim_strings
+from offblock.operators.cleaning import drop_copies, drop_rare_values, fill_neutral, trim_strings
 from offblock.operators.holidays import calendar_table, join_calendar
 from offblock.operators.joins import enrich
 from offblock.operators.ordering import top_k
@@ -29,12 +29,8 @@ PREVIEW_ROWS = 50
 
 
 def unique_flights(records: DataFrame) -> DataFrame:
-    """One row per flight, without the unused arrival fields and with its local ``year``.
-
-    Records with the same id are copies, so keying on the id loses nothing and lets a job that
-    needs a few columns read only those.
-    """
-    flights = records.drop("arr_delay", "air_time").dropDuplicates(["flight_id"])
+    """One row per flight, without the unused arrival fields and with its local ``year``."""
+    flights = drop_copies(records.drop("arr_delay", "air_time"), ["flight_id"])
     return flights.withColumn("year", F.year(flight_date()))
 
 
@@ -178,7 +174,7 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every missing flight value with the neutral value of its column's type."""
-    return fill_neutral(Warehouse(spark, data_dir).raw("flights").distinct())
+    return fill_neutral(drop_copies(Warehouse(spark, data_dir).raw("flights"), ["flight_id"]))
 
 
 def drop_rare_airports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,13 +69,16 @@ def outlier_airport_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill into the airports with the worst delay and cancellation rates by month of the year."""
     keys = ["origin_airport_id", "month"]
     months = _per_measure(count_flags(_explored(spark, data_dir), keys, "flights", _OUTCOMES), keys)
-    airports = months.groupBy("measure", "origin_airport_id").agg(
-        (F.sum("hits") / F.sum("flights")).alias("overall"),
-        F.collect_list(F.struct("month", "flights", "hits", "rate")).alias("months"),
+    airport = Window.partitionBy("measure", "origin_airport_id")
+    worst_first = Window.partitionBy("measure").orderBy(
+        F.desc("overall"), F.col("origin_airport_id").cast("string")
+    )
+    return (
+        months.withColumn("overall", F.sum("hits").over(airport) / F.sum("flights").over(airport))
+        .withColumn("rank", F.dense_rank().over(worst_first))
+        .where(F.col("rank") <= OUTLIER_AIRPORTS)
+        .select("measure", *keys, "flights", "hits", "rate")
     )
-    worst_first = [F.desc("overall"), F.col("origin_airport_id").cast("string")]
-    worst = top_k(airports, OUTLIER_AIRPORTS, worst_first, ["measure"])
-    return worst.select("measure", "origin_airport_id", F.inline("months"))
 
 
 def outlier_state_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from offblock import domain
 from offblock.functions.numbers import plain_decimal, whole_number, without_flags
 from offblock.functions.text import layer_height, token_count, token_flag
 from offblock.functions.times import known_zone, strict_wall_time, to_utc, utc_hour
-from offblock.operators.cleaning import codes_to_null, first_per_key
+from offblock.operators.cleaning import codes_to_null, drop_copies, first_per_key
 from offblock.operators.geo import locate
 from offblock.operators.joins import checked_lookup
 from offblock.operators.layout import regroup
@@ -94,10 +94,8 @@ def regrouped_reports(reports: DataFrame, groups: int = STATION_GROUPS) -> DataF
     return regroup(reports, "station", groups)
 
 
-def _per_report(spark: SparkSession, data_dir: str, values: dict[str, Column]) -> DataFrame:
-    """The given values once per report. Parsing first keeps the rows of the shuffle narrow."""
-    reports = Warehouse(spark, data_dir).raw("weather")
-    return reports.withColumns(values).select("reading_id", *values).distinct()
+def _unique_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_copies(Warehouse(spark, data_dir).raw("weather"), ["reading_id"])
 
 
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +105,21 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every report's text readings into numbers, with null for anything unreadable."""
-    return _per_report(spark, data_dir, {"station": F.col("station"), **typed_readings()})
+    typed = _unique_reports(spark, data_dir).withColumns(typed_readings())
+    return typed.select("reading_id", "station", *domain.READINGS)
 
 
 def fill_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace missing readings with a fixed marker value per column."""
     values = {**typed_readings(), domain.SKY_TEXT: F.trim(domain.SKY_TEXT)}
     markers = {**domain.READING_MARKERS, domain.SKY_TEXT: domain.MISSING_TEXT}
-    return _per_report(spark, data_dir, values).na.fill(markers)
+    typed = _unique_reports(spark, data_dir).withColumns(values)
+    return typed.select("reading_id", *values).na.fill(markers)
 
 
 def missing_codes_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed's all-nines codes for a missing reading into nulls."""
-    readings = _per_report(spark, data_dir, typed_readings())
+    readings = typed_weather(spark, data_dir).drop("station")
     return codes_to_null(readings, list(domain.READINGS), domain.MISSING_CODES)
 
 
@@ -127,8 +127,8 @@ def sky_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and flag the kinds of cloud layer in each report's sky text."""
     sky = F.col(domain.SKY_TEXT)
     flags = {name: token_flag(sky, kinds) for name, kinds in domain.SKY_FLAGS.items()}
-    texts = _per_report(spark, data_dir, {domain.SKY_TEXT: sky})
-    return texts.withColumns({**sky_counts(), **flags}).drop(domain.SKY_TEXT)
+    layers = sky_counts() | flags
+    return _unique_reports(spark, data_dir).withColumns(layers).select("reading_id", *layers)
 
 
 def sky_layer_heights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def sky_layer_heights(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in domain.SKY_KINDS_WITH_HEIGHT
     ]
     return (
-        _per_report(spark, data_dir, {domain.SKY_TEXT: sky})
+        _unique_reports(spark, data_dir)
         .where(sky.isNotNull())
         .select("reading_id", F.inline(F.array(*layers)))
         .where(F.col("height").isNotNull())

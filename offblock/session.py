@@ -7,8 +7,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, and the wide tables generate some.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fusing the wide tables' operators gives methods that the JVM compiles very slowly or never.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the legacy encoding, this one carries statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every expression dominates the planning of wide projections.
