@@ -1,15 +1,6 @@
-"""SMOTE: synthetic rows between minority rows and their near neighbours (Chawla et al., 2002).
+"""SMOTE: synthetic rows between minority rows and their near neighbours (Chawla et al., 2002)."""
 
-Exact neighbours would compare all rows with each other. Instead the space is cut into cells of
-bounded size, by repeated median splits along the direction of greatest spread, and neighbours are
-searched exactly within each cell. Every row takes part, but one near a cut can miss a neighbour
-just across it. A crowd of identical vectors is split like any other, at no loss.
-"""
-
-import math
 import sys
-from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +8,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.chance import uniform_draw
-from offblock.operators.joins import broadcast_if_small, checked_lookup
+from offblock.operators.joins import checked_lookup
+from offblock.operators.neighbors import MAX_CELL_ROWS, as_matrix, cut_into_cells, nearest
 from offblock.operators.ordering import running_total
 from offblock.operators.sampling import DEFAULT_SEED
-from offblock.sources.stored import materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_CELL_ROWS = 8192
-_SHARD_ROWS = 100_000
-_SAMPLE_ROWS = 16_384
-_MAX_SPLITS_PER_PASS = 8
-_MAX_PASSES = 7
-_DISTANCE_ROWS = 512
-_OFFSET_SLICES = 4096
+_CELL_SLICES = 4096
 
 
 def smote(
@@ -47,165 +31,51 @@ def smote(
     """Exactly ``new_rows`` synthetic rows, spread as evenly as possible over the given ones.
 
     Each names its base by ``row_id`` and ``copy_number``, and lies the share ``gap`` of the way
-    to ``neighbor_id``, one of the base's nearest. ``vector`` is an array of doubles; all other
-    columns are copied from the base. Fewer than two given rows yield none.
+    to ``neighbor_id``, one of the nearest in the base's cell. ``vector`` is an array of doubles;
+    all other columns are copied from the base. Fewer than two given rows yield none.
     """
-    if max_cell_rows < 4 * (neighbors + 1):
-        raise ValueError("cells this small leave no room for the neighbours")
-    copied = [name for name in minority.columns if name not in (row_id, vector)]
-    schema = minority.select(
+    cells = cut_into_cells(minority, row_id, vector, neighbors + 1, max_cell_rows, seed)
+    sizes = cells.groupBy("cell").count().withColumn("slice", F.pmod("cell", F.lit(_CELL_SLICES)))
+    places = running_total(sizes, "count", "cell", "slice").select("cell", "before", "total")
+    schema = cells.select(
         row_id,
         F.lit(0).alias("copy_number"),
         F.col(row_id).alias("neighbor_id"),
         F.lit(0.0).alias("gap"),
-        vector,
-        *copied,
-    ).schema.simpleString()
-    cells = _cut_into_cells(minority, row_id, vector, neighbors + 1, max_cell_rows, seed)
-    sizes = cells.groupBy("_cell").count().withColumn("_slice", F.col("_cell") % _OFFSET_SLICES)
-    places = running_total(sizes, "count", "_cell", "_slice").select(
-        "_cell", F.col("before").alias("_before"), F.col("total").alias("_total")
-    )
+        *minority.drop(row_id).columns,
+    ).schema
 
     def synthesize(cell: pa.Table) -> pa.Table:
-        return _synthesize(cell.sort_by(row_id), row_id, vector, copied, new_rows, neighbors, seed)
+        made = _synthesize(cell.sort_by(row_id), row_id, vector, new_rows, neighbors, seed)
+        return made.select(schema.names)
 
     return (
-        cells.join(checked_lookup(places), "_cell")
-        .where((F.col("_total") > 1) & F.lit(new_rows > 0))
-        .groupBy("_cell")
+        cells.join(checked_lookup(places), "cell")
+        .where((F.col("total") > 1) & F.lit(new_rows > 0))
+        .groupBy("cell")
         .applyInArrow(synthesize, schema)
     )
 
 
-def _cut_into_cells(
-    rows: DataFrame, row_id: str, vector: str, min_rows: int, max_rows: int, seed: int
-) -> DataFrame:
-    """Add a ``_cell`` that holds at most ``max_rows`` rows lying close together.
-
-    Each pass divides every crowded cell by up to 256. A crowded cell is worked on in shards that
-    all receive the same bounded sample of it, and so all derive the same cuts.
-    """
-    cells = rows.withColumns(
-        {"_cell": F.lit(1).cast("long"), "_tiebreak": uniform_draw(row_id, seed, "smote ties")}
-    )
-    size = F.col("_size")
-    shards = F.ceil(size / _SHARD_ROWS)
-
-    def split(shard: pa.Table, sample: pa.Table) -> pa.Table:
-        return _split_shard(shard, sample.sort_by(row_id), vector, min_rows, max_rows)
-
-    for _ in range(_MAX_PASSES + 1):
-        cells = materialize(cells, "cells")
-        crowded = cells.groupBy("_cell").agg(F.count("*").alias("_size")).where(size > max_rows)
-        crowded_cells = crowded.count()
-        if not crowded_cells:
-            return cells
-        sized = cells.join(broadcast_if_small(crowded, crowded_cells), "_cell", "left")
-        members = sized.where(size.isNotNull())
-        sharded = members.withColumn("_shard", F.pmod(F.xxhash64(row_id), shards))
-        drawn = uniform_draw(F.struct(row_id, "_cell"), seed, "smote sample") < _SAMPLE_ROWS / size
-        samples = members.where(drawn).select(
-            F.col("_cell").alias("_sample_cell"),
-            F.explode(F.sequence(F.lit(0), shards - 1)).alias("_sample_shard"),
-            *[F.col(name).alias(name) for name in (row_id, vector, "_tiebreak")],
-        )
-        divided = (
-            sharded.groupBy("_cell", "_shard")
-            .cogroup(samples.groupBy("_sample_cell", "_sample_shard"))
-            .applyInArrow(split, cells.schema)
-        )
-        cells = sized.where(size.isNull()).select(*cells.columns).unionByName(divided)
-    raise ValueError(f"some rows cannot be told apart; {row_id} must be unique")
-
-
-def _split_shard(
-    shard: pa.Table, sample: pa.Table, vector: str, min_rows: int, max_rows: int
-) -> pa.Table:
-    """Move a shard's rows to the subcells that the sample suggests; cell n halves into 2n, 2n + 1."""
-    rows = shard.drop_columns(["_size", "_shard"])
-    if not shard.num_rows:
-        return rows
-    points, ties = _matrix(shard[vector]), shard["_tiebreak"].to_numpy()
-    sample_points, sample_ties = _matrix(sample[vector]), sample["_tiebreak"].to_numpy()
-    cells = shard["_cell"].to_numpy().copy()
-
-    def halve(members: np.ndarray, sampled: np.ndarray, splits: int) -> None:
-        if not splits or len(sampled) < 2 * min_rows:
-            return
-        along = partial(_project, _main_axis(sample_points[sampled]))
-        sample_places, places = along(sample_points[sampled]), along(points[members])
-        order = np.lexsort((sample_ties[sampled], sample_places))
-        middle = len(order) // 2
-        cut, cut_tie = sample_places[order[middle]], sample_ties[sampled[order[middle]]]
-        upper = (places > cut) | ((places == cut) & (ties[members] >= cut_tie))
-        cells[members] = 2 * cells[members] + upper
-        halve(members[~upper], sampled[order[:middle]], splits - 1)
-        halve(members[upper], sampled[order[middle:]], splits - 1)
-
-    # Aiming at two thirds of the bound leaves room for the sample's error.
-    needed = math.ceil(math.log2(1.5 * shard["_size"][0].as_py() / max_rows))
-    halve(np.arange(len(points)), np.arange(len(sample_points)), min(needed, _MAX_SPLITS_PER_PASS))
-    return rows.set_column(rows.column_names.index("_cell"), "_cell", pa.array(cells))
-
-
-def _synthesize(
-    cell: pa.Table,
-    row_id: str,
-    vector: str,
-    copied: Sequence[str],
-    new_rows: int,
-    neighbors: int,
-    seed: int,
-) -> pa.Table:
-    number, before, total = (cell[name][0].as_py() for name in ("_cell", "_before", "_total"))
+def _synthesize(cell: pa.Table, row_id: str, vector: str, new_rows: int, neighbors: int, seed: int) -> pa.Table:
+    name, before, total = (cell[column][0].as_py() for column in ("cell", "before", "total"))
     # The first i of all rows get i * new_rows // total copies between them, which adds up exactly.
     due = (before * new_rows % total + np.arange(cell.num_rows + 1) * new_rows) // total
     bases = np.repeat(np.arange(cell.num_rows), np.diff(due))
-    nearest = _nearest(_matrix(cell[vector]), min(neighbors, cell.num_rows - 1))
-    random = np.random.default_rng([seed % 2**64, number])
-    partners = nearest[bases, random.integers(nearest.shape[1], size=len(bases))]
-    gaps = random.random(len(bases))
-    points = _matrix(cell[vector], np.float64)
+
+    points = as_matrix(cell[vector])
+    candidates = nearest(points, min(neighbors, cell.num_rows - 1))
+    dice = np.random.default_rng([seed % 2**64, name % 2**64])
+    partners = candidates[bases, dice.integers(candidates.shape[1], size=len(bases))]
+    gaps = dice.random(len(bases))
     between = points[bases] + gaps[:, None] * (points[partners] - points[bases])
+
     offsets = np.arange(len(bases) + 1, dtype=np.int32) * points.shape[1]
-    return pa.table(
-        {
-            row_id: cell[row_id].take(bases),
-            "copy_number": (np.arange(len(bases)) - due[bases] + 1).astype(np.int32),
-            "neighbor_id": cell[row_id].take(partners),
-            "gap": gaps,
-            vector: pa.ListArray.from_arrays(offsets, between.ravel()),
-            **{name: cell[name].take(bases) for name in copied},
-        }
+    return (
+        cell.drop_columns(vector)
+        .take(bases)
+        .append_column("copy_number", pa.array(np.arange(len(bases)) - due[bases] + 1, pa.int32()))
+        .append_column("neighbor_id", cell[row_id].take(partners))
+        .append_column("gap", pa.array(gaps))
+        .append_column(vector, pa.ListArray.from_arrays(offsets, between.ravel()))
     )
-
-
-def _nearest(points: np.ndarray, count: int) -> np.ndarray:
-    """Row numbers of each point's nearest other points."""
-    centred = points - np.median(points, axis=0)
-    half_norms = np.square(centred).sum(axis=1) / 2
-    found = []
-    for start in range(0, len(points), _DISTANCE_ROWS):
-        # Ranks like the distance: a row's own norm and the factor two change no order.
-        remoteness = half_norms - centred[start : start + _DISTANCE_ROWS] @ centred.T
-        np.fill_diagonal(remoteness[:, start:], np.inf)
-        found.append(np.sort(np.argpartition(remoteness, count - 1)[:, :count]))
-    return np.concatenate(found)
-
-
-def _main_axis(points: np.ndarray) -> np.ndarray:
-    centred = points - points.mean(axis=0)
-    axis = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
-    return axis * np.sign(axis[np.abs(axis).argmax()])
-
-
-def _project(axis: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Row by row, as a matrix product could round equal points differently."""
-    return (points * axis).sum(axis=1)
-
-
-def _matrix(vectors: pa.ChunkedArray, precision: type = np.float32) -> np.ndarray:
-    """Vectors as rows. Single precision hides last-digit noise that could flip a cut or a tie."""
-    values = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return values.astype(precision).astype(np.float64).reshape(len(vectors), -1)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.operators import neighbors
 from offblock.operators.sampling import class_counts, oversample, rebalance, sample, undersample
 from offblock.operators.smote import smote
 from offblock.plans import training
@@ -110,11 +111,26 @@ def test_smote_in_many_cells(crowded_minority):
     assert_same_rows(run(crowded_minority.repartition(3)), run(crowded_minority))
 
 
-def test_smote_cuts_again_when_one_pass_is_not_enough(crowded_minority):
+def test_cells_are_bounded_after_several_passes_over_shards(crowded_minority, monkeypatch):
+    monkeypatch.setattr(neighbors, "SAMPLE_ROWS", 150)
+    monkeypatch.setattr(neighbors, "SHARD_ROWS", 400)
+    cells = neighbors.cut_into_cells(crowded_minority, "flight_id", "scaled", 6, 60, seed=1)
+    sizes = [row["count"] for row in cells.groupBy("cell").count().collect()]
+    assert sum(sizes) == 3000 and 6 <= min(sizes) and max(sizes) <= 60
+
+
+def test_smote_cuts_again_when_one_pass_is_not_enough(crowded_minority, monkeypatch):
+    monkeypatch.setattr(neighbors, "SAMPLE_ROWS", 500)
     synthetic = smote(crowded_minority, "flight_id", "scaled", 500, neighbors=1, max_cell_rows=8)
     assert share_of_near_neighbours(crowded_minority, synthetic, 500) > 0.8
 
 
+def test_repeated_ids_are_refused(spark):
+    copies = spark.range(30).selectExpr("1 AS flight_id", "array(0d) AS scaled")
+    with pytest.raises(ValueError, match="must be unique"):
+        neighbors.cut_into_cells(copies, "flight_id", "scaled", 2, 10, seed=1)
+
+
 def test_smote_on_very_few_rows(spark):
     pair = as_minority(spark, [[0], [1]])
     assert share_of_near_neighbours(pair, smote(pair, "flight_id", "scaled", 5), 5) == 1
