@@ -13,7 +13,6 @@ from offblock.plans.joined import join_year_by_year
 from offblock.plans.warehouse import FOLDER_SETTING, Warehouse
 from offblock.session import build_session
 from offblock.sources import schemas
-from offblock.sources.stored import StoredTable
 from offblock.streaming import flights, weather
 from offblock.streaming.live import LiveTable, arrivals
 
@@ -33,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.master, settings)
     result = arguments.run(Warehouse(spark, arguments.data_dir), arguments)
     if arguments.output:
-        StoredTable(spark, arguments.output).write(result)
+        result.write.parquet(arguments.output)
     else:
         result.show(SHOWN_ROWS)
 
@@ -84,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("data_dir", help="folder of the raw tables")
         added.add_argument("--warehouse", required=resumable, help="folder of the stored tables")
-        added.add_argument("--output", help="store the result here, replacing what is there")
+        added.add_argument("--output", help="a new folder for the result as Parquet")
         added.add_argument("--master", help="Spark master, unless spark-submit sets it")
         added.set_defaults(run=run)
         return added

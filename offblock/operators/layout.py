@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,14 @@ def regroup(rows: DataFrame, key: str, groups: int) -> DataFrame:
     )
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that should be computed once per row.
+
+    Catalyst copies a projected expression into every filter on it, but never a generated one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def pack(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Replace each group of columns by one array, in the place of the group's first column."""
     arrays = {members[0]: F.array(*members).alias(name) for name, members in groups.items()}

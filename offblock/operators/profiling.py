@@ -1,4 +1,4 @@
-"""Missing values, distinct counts and join audits, each in one pass over a table."""
+"""Missing values and distinct counts."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -70,17 +70,15 @@ def drop_sparse(
     return rows.drop(*sparse), verdicts
 
 
-def exact_counts(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-    """One row: ``row_count``, ``distinct_rows``, and under each name its key's distinct values."""
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .agg(
-            F.coalesce(F.sum("_copies"), F.lit(0)).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            *[F.count_distinct(key).alias(name) for name, key in keys.items()],
-        )
-    )
+def exact_counts(rows: DataFrame, keys: Mapping[str, str]) -> dict[str, int]:
+    """``row_count``, ``distinct_rows``, and under each name its key's number of distinct values.
+
+    Whole rows are only compared if no key is unique; otherwise they all differ.
+    """
+    distinct = [F.count_distinct(key).alias(name) for name, key in keys.items()]
+    row_count, *key_counts = rows.agg(F.count("*"), *distinct).first()
+    distinct_rows = row_count if row_count in key_counts else rows.distinct().count()
+    return {"row_count": row_count, "distinct_rows": distinct_rows, **dict(zip(keys, key_counts))}
 
 
 def estimated_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

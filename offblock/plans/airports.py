@@ -1,5 +1,6 @@
 """The airport register, and each airport's time zone and weather station."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,16 @@ from offblock.operators.joins import enrich
 from offblock.plans.warehouse import Stage, Warehouse
 from offblock.sources import schemas
 from offblock.sources.csv_lines import parse_lines, read_lines
-from offblock.sources.stored import StoredTable
 from offblock.sources.tables import literal_table
 
 # The register spells a missing value like this.
 MISSING_PLACEHOLDER = "nan"
 AIRPORT_DETAILS = ("type", "elevation_ft", "scheduled_service")
+REJECTED_LINES = "rejected_airport_lines"
 _POSITION = {"longitude_deg": "longitude", "latitude_deg": "latitude"}
 
+log = logging.getLogger(__name__)
+
 
 def coded_airports(airports: DataFrame) -> DataFrame:
     """One row per ``iata_code``: of several, the one with the smallest id as text."""
@@ -82,23 +85,18 @@ def with_stations(
     return flights
 
 
-def load_airport_lines(lines: DataFrame, rejects_path: str) -> DataFrame:
-    """Parse lines of airport CSV, and store the malformed ones for inspection."""
-    parsed = parse_lines(lines, schemas.AIRPORTS.names)
-    StoredTable(lines.sparkSession, rejects_path).write(parsed.rejects)
-    return parsed.records
-
-
-def load_airport_files(spark: SparkSession, csv_path: str, rejects_path: str) -> DataFrame:
-    """``load_airport_lines`` for a CSV file, folder or file pattern."""
-    return load_airport_lines(read_lines(spark, csv_path), rejects_path)
-
+def ingest_airport_csv(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Load airfields from CSV with every field as text, setting broken lines aside.
 
-def ingest_airport_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load airfields from CSV lines with every field as text, setting broken lines aside."""
+    The lines come from the table ``airport_lines``, or from the file, folder or file pattern
+    ``csv_path``. Malformed ones are kept in the warehouse as ``rejected_airport_lines``.
+    """
     warehouse = Warehouse(spark, data_dir)
-    rejects_path = f"{warehouse.folder}/rejected_airport_lines"
-    return load_airport_lines(warehouse.raw("airport_lines"), rejects_path)
+    lines = read_lines(spark, csv_path) if csv_path else warehouse.raw("airport_lines")
+    parsed = parse_lines(lines, schemas.AIRPORTS.names)
+    rejects = warehouse.stored(REJECTED_LINES)
+    log.info("kept %d malformed lines in %s", rejects.write(parsed.rejects).rows, rejects.path)
+    return parsed.records
 
 
 def assign_timezones(spark: SparkSession, data_dir: str) -> DataFrame:

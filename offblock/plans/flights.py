@@ -10,6 +10,7 @@ from offblock.functions.times import strict_date, to_utc, utc_date, utc_hour, wa
 from offblock.operators.cleaning import drop_copies, drop_rare_values, fill_neutral, trim_strings
 from offblock.operators.holidays import calendar_table, join_calendar
 from offblock.operators.joins import enrich
+from offblock.operators.layout import with_costly_column
 from offblock.operators.ordering import top_k
 from offblock.plans.airports import AIRPORT_DETAILS, AIRPORT_STATIONS, AIRPORT_ZONES, with_stations
 from offblock.plans.warehouse import Stage, Warehouse
@@ -24,6 +25,8 @@ TIME_COLUMNS = (
     "dest_hour_utc",
 )
 HOLIDAY_FLAGS = ("holiday", "holiday_in2dayrange")
+# What reports count, and the 0/1 column behind each count. A flight can be in both.
+OUTCOME_FLAGS = {"delayed": "dep_delay_15", "cancelled": "cancelled"}
 MIN_AIRPORT_FLIGHTS = 5
 PREVIEW_ROWS = 50
 
@@ -61,7 +64,7 @@ def with_departure_times(flights: DataFrame, airport_zones: DataFrame) -> DataFr
     return (
         enrich(flights, airport_zones, {"origin": "iata_code"}, added)
         .withColumn("local_timestamp", wall_time(flight_date(), F.col("crs_dep_time")))
-        .withColumn(DEPARTURE, to_utc(F.col("local_timestamp"), F.col("clock_zone")))
+        .transform(with_costly_column, DEPARTURE, to_utc(F.col("local_timestamp"), F.col("clock_zone")))
         .withColumns({"hour_utc": utc_hour(departure), **weather_hours})
         .drop("clock_zone")
     )

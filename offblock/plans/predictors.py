@@ -23,6 +23,8 @@ from offblock.ml.models import (
 )
 from offblock.ml.search import fit_all
 from offblock.operators.sampling import class_counts
+from offblock.plans.clean import CLEAN
+from offblock.plans.evaluation import slice_errors
 from offblock.plans.training import VECTORS, TrainingSets, training_sets, training_years
 from offblock.plans.warehouse import Warehouse
 from offblock.sources.stored import materialize
@@ -144,6 +146,13 @@ def final_report(predicted: DataFrame) -> FinalReport:
     )
 
 
+def final_predictor_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the final predictor misses delays: by airport type, cause, state, month and weekday."""
+    predicted = classify_then_regress(spark, data_dir).select("flight_id", F.col("prediction").alias("predicted_label"))
+    flights = Warehouse(spark, data_dir).table(CLEAN).where(F.col("year") == domain.TEST_YEAR)
+    return slice_errors(predicted.join(flights, "flight_id"))
+
+
 def predicted_class_as_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the network's predicted class helps the linear model to estimate minutes."""
     sets, linear = _sets(spark, data_dir), REGRESSORS["linear"]

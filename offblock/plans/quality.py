@@ -1,9 +1,10 @@
 """Data quality: what is missing, where, and whether the joins kept every flight."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import domain
+from offblock.concurrency import concurrently
 from offblock.functions.times import leading_year
 from offblock.operators.cleaning import trim_strings
 from offblock.operators.profiling import (
@@ -18,6 +19,7 @@ from offblock.plans.clean import CLEAN
 from offblock.plans.flights import DEPARTURE, FLIGHTS
 from offblock.plans.joined import JOINED
 from offblock.plans.warehouse import Warehouse
+from offblock.sources.tables import literal_table
 
 MAX_NULL_SHARE = 0.88
 
@@ -99,16 +101,14 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "joined": joined,
     }
     keys = {"distinct_flights": "flight_id", "distinct_airports": "origin_airport_id"}
-    flights, airports = (
-        F.max(F.when(F.col("stage") == "raw", F.col(name))).over(Window.partitionBy()) for name in keys
-    )
-    intact = (
-        (F.col("row_count") == flights)
-        & (F.col("distinct_flights") == flights)
-        & (F.col("distinct_airports") == airports)
-    )
-    counts = {stage: exact_counts(table, keys) for stage, table in tables.items()}
-    return stack(counts, "stage").withColumn("intact", intact)
+    counts = dict(zip(tables, concurrently(spark, lambda table: exact_counts(table, keys), tables.values())))
+    whole = {name: counts["raw"][name] for name in keys} | {"row_count": counts["raw"]["distinct_flights"]}
+    rows = [
+        {"stage": stage, **found, "intact": all(found[name] == whole[name] for name in whole)}
+        for stage, found in counts.items()
+    ]
+    schema = ", ".join(["stage string", *[f"{name} bigint" for name in counts["raw"]], "intact boolean"])
+    return literal_table(spark, rows, schema)
 
 
 def weather_coverage_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from offblock.functions.labels import flag
 from offblock.operators.ordering import moving_averages, top_k
 from offblock.operators.rates import BY_DIMENSION, bin_number, by_dimension, count_flags, share_of
 from offblock.plans.clean import CLEAN
-from offblock.plans.flights import FLIGHTS, departures, flight_date, with_outcomes
+from offblock.plans.flights import FLIGHTS, OUTCOME_FLAGS, departures, flight_date, with_outcomes
 from offblock.plans.warehouse import Warehouse
 
 RANKED_DIMENSIONS = ("origin_airport_id", "origin", "origin_city_name", "type")
@@ -22,8 +22,6 @@ PANDEMIC_YEAR = 2020
 # Bin widths in inches and miles.
 WEATHER_BIN_WIDTHS = {"precipitation": 0.0625, "visibility": 1.0}
 
-_OUTCOMES = {"delayed": "dep_delay_15", "cancelled": "cancelled"}
-
 
 def before_test_year(flights: DataFrame) -> DataFrame:
     """The flights that may be explored: looking at the test year would bias the models."""
@@ -35,8 +33,8 @@ def _explored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes_by(flights: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    spread = by_dimension(flights, dimensions, keep=_OUTCOMES.values())
-    return count_flags(spread, BY_DIMENSION, "flights", _OUTCOMES)
+    spread = by_dimension(flights, dimensions, keep=OUTCOME_FLAGS.values())
+    return count_flags(spread, BY_DIMENSION, "flights", OUTCOME_FLAGS)
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def _with_rates(counts: DataFrame) -> DataFrame:
 
 
 def _per_measure(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    long = counts.unpivot([*keys, "flights"], list(_OUTCOMES), "measure", "hits")
+    long = counts.unpivot([*keys, "flights"], list(OUTCOME_FLAGS), "measure", "hits")
     return long.withColumn("rate", F.col("hits") / F.col("flights"))
 
 
@@ -68,7 +66,7 @@ def top_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_airport_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill into the airports with the worst delay and cancellation rates by month of the year."""
     keys = ["origin_airport_id", "month"]
-    months = _per_measure(count_flags(_explored(spark, data_dir), keys, "flights", _OUTCOMES), keys)
+    months = _per_measure(count_flags(_explored(spark, data_dir), keys, "flights", OUTCOME_FLAGS), keys)
     airport = Window.partitionBy("measure", "origin_airport_id")
     worst_first = Window.partitionBy("measure").orderBy(
         F.desc("overall"), F.col("origin_airport_id").cast("string")
@@ -128,6 +126,13 @@ def time_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_flags(flights, keys, "flights", {"delayed": delayed})
 
 
+def carrier_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each carrier's flights, delays and cancellations per local year and month."""
+    flights = with_outcomes(Warehouse(spark, data_dir).view(FLIGHTS))
+    keys = [F.trim("op_unique_carrier").alias("op_unique_carrier"), "year", "month"]
+    return count_flags(flights, keys, "flights", OUTCOME_FLAGS)
+
+
 def delay_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each year's distribution of flights over the 15-minute delay groups."""
     flights = Warehouse(spark, data_dir).view(FLIGHTS).where(F.col("dep_delay_group").isNotNull())

@@ -10,7 +10,7 @@ from offblock.functions.times import known_zone, strict_wall_time, to_utc, utc_h
 from offblock.operators.cleaning import codes_to_null, drop_copies, first_per_key
 from offblock.operators.geo import locate
 from offblock.operators.joins import checked_lookup
-from offblock.operators.layout import regroup
+from offblock.operators.layout import regroup, with_costly_column
 from offblock.plans.warehouse import Stage, Warehouse
 
 STATION_HOUR = ("station", "hour_utc")
@@ -44,9 +44,10 @@ def timed_reports(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """
     wanted = us_airport_reports(reports)
     positions = locate(wanted, zones).withColumn("timezone", known_zone(F.col("timezone")))
+    instant = to_utc(strict_wall_time(F.col("date")), F.col("timezone"))
     return (
         wanted.join(checked_lookup(positions.na.drop()), ["longitude", "latitude"])
-        .withColumn("date_utc", to_utc(strict_wall_time(F.col("date")), F.col("timezone")))
+        .transform(with_costly_column, "date_utc", instant)
         .where(F.col("date_utc").isNotNull())
         .withColumns(
             {

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from offblock.functions.times import DAY
 from offblock.operators.joins import broadcast_if_small
 from offblock.operators.rates import count_flags
-from offblock.plans.flights import DEPARTURE, flight_date, with_departure_times, with_outcomes
+from offblock.plans.flights import DEPARTURE, OUTCOME_FLAGS, flight_date, with_departure_times, with_outcomes
 from offblock.sources.upserts import DAYS_PER_PARTITION, UpsertTable, period_of
 from offblock.streaming.live import LiveTable
 
-_OUTCOMES = {"delayed": "dep_delay_15", "cancelled": "cancelled"}
-
 
 def labelled_flights(records: DataFrame, folder: str) -> LiveTable:
     """Each flight once, with its outcome. The state is the set of ids seen so far."""
@@ -44,15 +42,15 @@ def daily_outcomes(
         with_outcomes(records)
         .withColumn("flight_date", flight_date())
         .where(F.col("flight_date").isNotNull())
-        .select("flight_id", *keys, *_OUTCOMES.values())
+        .select("flight_id", *keys, *OUTCOME_FLAGS.values())
         .dropDuplicates(["flight_id"])
     )
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("flights", *_OUTCOMES)])
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("flights", *OUTCOME_FLAGS)])
 
     def update(batch: DataFrame, number: int) -> None:
-        counts.merge(number, count_flags(batch, keys, "flights", _OUTCOMES), add_up)
+        counts.merge(number, count_flags(batch, keys, "flights", OUTCOME_FLAGS), add_up)
 
     return LiveTable.updating(new_flights, folder, update, counts.read)
 
@@ -67,7 +65,7 @@ def aircraft_status(records: DataFrame, airport_zones: DataFrame, folder: str) -
     recent, status = UpsertTable(spark, f"{folder}/recent"), UpsertTable(spark, f"{folder}/table")
     flights = (
         with_outcomes(with_departure_times(records, airport_zones))
-        .select("tail_num", "flight_id", DEPARTURE, *_OUTCOMES.values())
+        .select("tail_num", "flight_id", DEPARTURE, *OUTCOME_FLAGS.values())
         .na.drop(subset=["tail_num", DEPARTURE])
     )
 
@@ -94,5 +92,5 @@ def _status(last_day: DataFrame) -> DataFrame:
         F.max(DEPARTURE).alias("last_departure_utc"),
         F.max(F.struct(DEPARTURE, "flight_id"))["flight_id"].alias("last_flight_id"),
         F.count("*").alias("flights"),
-        *[F.sum(column).alias(name) for name, column in _OUTCOMES.items()],
+        *[F.sum(column).alias(name) for name, column in OUTCOME_FLAGS.items()],
     )

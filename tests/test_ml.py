@@ -131,6 +131,12 @@ def test_final_predictor_gives_minutes_only_for_predicted_delays(spark, sample_d
     assert report.minutes.first().rows == result.where("prediction = 1").count() > 0
 
 
+def test_final_predictor_slices_add_up(spark, sample_dir):
+    correct = predictors.classify_then_regress(spark, sample_dir).where("prediction = label").count()
+    slices = predictors.final_predictor_errors(spark, sample_dir).where("dimension != 'delay_cause'")
+    assert [row[1] for row in slices.groupBy("dimension").sum("correct").collect()] == [correct] * 5
+
+
 def test_stacking_keeps_the_plain_estimates(spark, sample_dir):
     result = predictors.predicted_class_as_feature(spark, sample_dir)
     plain = predictors.linear_delay_regressor(spark, sample_dir)
@@ -190,6 +196,12 @@ def test_classifier_search_agrees_with_a_single_fit(spark, sample_dir, sets):
     assert table.val_weighted_f1[table.best].tolist() == [table.val_weighted_f1.max()]
 
 
+def test_network_search_tries_every_shape(spark, odd_dir):
+    table = experiments.grid_search_networks(spark, odd_dir).toPandas()
+    assert set(table.setting) == {"5-4/10", "5-4/20", "10-15/10", "10-15/20"}
+    assert len(table) == 8 and table.best.sum() == 1 and (table.train_accuracy > 0.5).all()
+
+
 def test_regressor_search_prefers_the_lowest_error(spark, sample_dir):
     grid = REGRESSORS["linear"].grid(regParam=[0.2, 1000])
     table = experiments.grid_search_regressors(spark, sample_dir, grid).toPandas()

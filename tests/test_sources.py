@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock.operators import joins
-from offblock.plans.airports import ingest_airport_csv, load_airport_files
+from offblock.plans.airports import REJECTED_LINES, ingest_airport_csv
+from offblock.plans.warehouse import Warehouse
 from offblock.sources import schemas
 from offblock.sources.files import CHECKPOINT_SETTING, application_folder
 from offblock.sources.stored import StoredTable
@@ -33,12 +34,13 @@ def test_csv_files_load_like_the_table_of_lines(spark, odd_dir, tmp_path):
     lines = [row["line"] for row in odd_tables.build()["airport_lines"]]
     (tmp_path / "first.csv").write_text("\n".join(lines[:5]), encoding="utf-8")
     (tmp_path / "second.csv").write_text("\r\n".join(lines[5:]), encoding="utf-8")
-    records = load_airport_files(spark, f"{tmp_path}/*.csv", f"{tmp_path}/rejects")
+    records = ingest_airport_csv(spark, odd_dir, csv_path=str(tmp_path))
 
+    rejects = Warehouse(spark, odd_dir).stored(REJECTED_LINES).read()
+    assert {row.line for row in rejects.collect()} == set(lines[-6:])
     assert_same_rows(records.drop("line_id"), ingest_airport_csv(spark, odd_dir).drop("line_id"))
     tricky = ("1", "NA", " padded ", 'a, "quoted" name', "007", None, "back\\slash", "Ōsaka", '"', None)
     assert records.where("id = '1'").first()[1:11] == tricky
-    assert {row.line for row in StoredTable(spark, f"{tmp_path}/rejects").read().collect()} == set(lines[-6:])
 
 
 def test_sql_sees_frames_by_name_without_touching_the_session(spark):

@@ -14,7 +14,6 @@ from offblock.plans.features import ANALYSIS, model_rows
 from offblock.plans.flights import DEPARTURE, FLIGHTS
 from offblock.plans.joined import JOINED, join_years, joined_flights
 from offblock.plans.warehouse import AuditError, Warehouse
-from offblock.sources.stored import StoredTable
 from offblock.sources.tables import MissingColumnsError
 from tests import odd_tables
 from tests.comparison import assert_same_rows
@@ -91,6 +90,6 @@ def test_command_line(spark, odd_dir, tmp_path, monkeypatch, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     cli.main(["run", odd_dir, "nearest_station", "--output", f"{tmp_path}/out"])
-    assert StoredTable(spark, f"{tmp_path}/out").receipt().rows == len(odd_tables.STATIONS)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(odd_tables.STATIONS)
     cli.main(["sql", odd_dir, "SELECT count(*) FROM clean", "--tables", "clean"])
     assert "900" in capsys.readouterr().out
