@@ -7,10 +7,11 @@ data, as large as a model's coefficients, so it can be stored beside the model.
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.concurrency import concurrently
@@ -57,10 +58,11 @@ class Scaling:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array ``scaled``. Nulls and constant columns scale to 0."""
-        scaled = [
-            (F.coalesce(name, F.lit(fit[0])) - fit[0]) / fit[1] if fit else F.lit(0.0)
-            for name, fit in self.moments.items()
-        ]
+
+        def scale(name: str, mean: float, deviation: float) -> Column:
+            return (F.coalesce(name, F.lit(mean)) - mean) / deviation
+
+        scaled = [scale(name, *fit) if fit else F.lit(0.0) for name, fit in self.moments.items()]
         return rows.withColumn("scaled", F.array(*scaled))
 
 
@@ -80,17 +82,11 @@ class OneHot:
         return cls(list(features), [f"{row.feature}={row.category}" for row in found])
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector ``hot`` and its ``hot_positions``; unseen values set no position."""
-        if not self.vocabulary:
-            nothing = F.array().cast("array<int>")
-            return rows.withColumns({"hot": array_to_vector(nothing), "hot_positions": nothing})
+        """Add the sparse vector ``hot`` and its ``hot_positions``. Unseen values set none."""
         terms = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.features]
-        vectorizer = CountVectorizerModel.from_vocabulary(self.vocabulary, "_terms", "hot")
-        return (
-            vectorizer.transform(rows.withColumn("_terms", F.array(*terms)))
-            .withColumn("hot_positions", F.unwrap_udt("hot")["indices"])
-            .drop("_terms")
-        )
+        positions = F.coalesce(F.unwrap_udt("hot")["indices"], F.array())
+        hot = _with_hot_vector(rows, F.array(*terms), self.vocabulary)
+        return hot.withColumn("hot_positions", positions)
 
 
 @dataclass(frozen=True)
@@ -104,23 +100,16 @@ class Encoding:
     def fit(
         cls, rows: DataFrame, continuous: Sequence[str], categorical: Sequence[str]
     ) -> "Encoding":
-        parts = [(Scaling, continuous), (OneHot, categorical)]
-        return cls(*concurrently(rows.sparkSession, lambda part: part[0].fit(rows, part[1]), parts))
+        fits = [partial(Scaling.fit, rows, continuous), partial(OneHot.fit, rows, categorical)]
+        return cls(*concurrently(rows.sparkSession, lambda fit: fit(), fits))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, and the same content as the arrays ``scaled`` and ``hot_positions``."""
-        continuous, categories = list(self.scaling.moments), self.one_hot.vocabulary
-        parts = self.one_hot.transform(self.scaling.transform(rows)).select(
-            "*",
-            array_to_vector("scaled").alias("_numbers", metadata=_metadata(continuous, [])),
-            F.col("hot").alias("_hot", metadata=_metadata([], categories)),
-        )
-        assembler = VectorAssembler(inputCols=["_numbers", "_hot"], outputCol="_vector")
-        return assembler.transform(parts).select(
-            *rows.columns,
-            "scaled",
-            F.transform("hot_positions", lambda at: at + len(continuous)).alias("hot_positions"),
-            F.col("_vector").alias(FEATURES, metadata=_metadata(continuous, categories)),
+        continuous = list(self.scaling.moments)
+        parts = self.one_hot.transform(self.scaling.transform(rows))
+        positions = F.transform("hot_positions", lambda position: position + len(continuous))
+        return _assemble(parts, continuous, self.one_hot.vocabulary).select(
+            *rows.columns, "scaled", positions.alias("hot_positions"), FEATURES
         )
 
     @classmethod
@@ -129,11 +118,19 @@ class Encoding:
         return cls(Scaling(**parts["scaling"]), OneHot(**parts["one_hot"]))
 
 
-def feature_names(encoded: DataFrame) -> list[str]:
-    """The name of every position of a table's feature vectors."""
-    kinds = encoded.schema[FEATURES].metadata["ml_attr"]["attrs"].values()
-    names = {attribute["idx"]: attribute["name"] for kind in kinds for attribute in kind}
-    return [names[position] for position in range(len(names))]
+def feature_names(encoded: DataFrame, kinds: Sequence[str] = ("numeric", "binary")) -> list[str]:
+    """The names of the positions of a table's feature vectors, in order."""
+    by_kind = encoded.schema[FEATURES].metadata["ml_attr"]["attrs"]
+    names = {one["idx"]: one["name"] for kind in kinds for one in by_kind.get(kind, [])}
+    return [names[position] for position in sorted(names)]
+
+
+def vectors_from_arrays(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Add the ``features`` that ``scaled`` and ``hot_positions`` spell, as in an encoded table."""
+    continuous, categories = feature_names(like, ["numeric"]), feature_names(like, ["binary"])
+    positions = [str(len(continuous) + place) for place in range(len(categories))]
+    hot = _with_hot_vector(rows, F.col("hot_positions").cast("array<string>"), positions)
+    return _assemble(hot, continuous, categories).select(*rows.columns, FEATURES)
 
 
 def with_extra_feature(encoded: DataFrame, column: str) -> DataFrame:
@@ -151,6 +148,25 @@ def without_features(encoded: DataFrame, names: Collection[str]) -> DataFrame:
     return slicer.transform(encoded).drop(FEATURES).withColumnRenamed("_vector", FEATURES)
 
 
+def _with_hot_vector(rows: DataFrame, terms: Column, vocabulary: list[str]) -> DataFrame:
+    """Add ``hot``, with a 1 for each of a row's terms that is in the vocabulary."""
+    if not vocabulary:
+        return rows.withColumn("hot", array_to_vector(F.array().cast("array<double>")))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_terms", "hot")
+    return vectorizer.transform(rows.withColumn("_terms", terms)).drop("_terms")
+
+
+def _assemble(rows: DataFrame, continuous: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """Join ``scaled`` and ``hot`` into named ``features``. Stated sizes spare MLlib a pass."""
+    sized = rows.select(
+        "*",
+        array_to_vector("scaled").alias("_numbers", metadata=_metadata(continuous, [])),
+        F.col("hot").alias("_hot", metadata=_metadata([], categories)),
+    )
+    assembler = VectorAssembler(inputCols=["_numbers", "_hot"], outputCol=FEATURES)
+    return assembler.transform(sized).withMetadata(FEATURES, _metadata(continuous, categories))
+
+
 def _metadata(continuous: Sequence[str], categories: Sequence[str]) -> dict:
     """MLlib's description of a vector. Trees need not search thresholds for binary positions."""
     attributes = [{"idx": at, "name": name} for at, name in enumerate([*continuous, *categories])]

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from offblock.functions.numbers import ratio_or_zero
 from offblock.operators.ordering import Slices
 
+CLASSIFIER_METRICS = ("accuracy", "precision", "recall", "weighted_f1")
+CONFUSION_COUNTS = ("true_positives", "false_positives", "false_negatives", "true_negatives")
+REGRESSOR_METRICS = ("mae", "mse", "rmse", "r2")
+
 
 def confusion_counts(scored: DataFrame, by: Sequence[str], truth: str, guess: str) -> DataFrame:
     """The ``rows`` of each occupied cell of each group's confusion matrix."""
@@ -119,5 +123,6 @@ def area_under_roc(
         .withColumn("wins", F.col("wins") + positives * (up_to_slice - negatives))
         .groupBy(*by)
         .agg(*totals)
-        .select(*by, "positives", "negatives", F.try_divide("wins", positives * negatives).alias("auc"))
+        .withColumn("auc", F.try_divide("wins", positives * negatives))
+        .drop("wins")
     )

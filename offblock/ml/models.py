@@ -41,7 +41,11 @@ class NoTrainingRowsError(ValueError):
 
 @dataclass(frozen=True)
 class Learner:
-    """An MLlib estimator with its settings. Classifiers learn the label, regressors the minutes."""
+    """An MLlib estimator with its settings.
+
+    One with ``classes`` learns the label, one without the minutes of delay. Settings are MLlib's
+    own parameters, except that a network states only its ``hiddenLayers``.
+    """
 
     name: str
     estimator: type
@@ -130,12 +134,12 @@ def training_set(encoded: DataFrame) -> Iterator[DataFrame]:
     cores = encoded.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS))
     needed = [name for name in (ROW_ID, LABEL, MINUTES, FEATURES) if name in encoded.columns]
-    cached = encoded.select(*needed).repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID).persist()
+    train = encoded.select(*needed).repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
     try:
-        cached.count()
-        yield cached
+        train.persist().count()
+        yield train
     finally:
-        cached.unpersist()
+        train.unpersist()
 
 
 def fit(learner: Learner, encoded: DataFrame) -> Model:
@@ -200,4 +204,5 @@ class Predictor:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Predictor":
         model = load_model(f"{path}/model")
-        return cls(Encoding.from_dict(SharedPath(spark, f"{path}/encoding.json").read_json()), model)
+        encoding = SharedPath(spark, f"{path}/encoding.json").read_json()
+        return cls(Encoding.from_dict(encoding), model)

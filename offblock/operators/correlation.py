@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.numbers import is_finite
-from offblock.operators.profiling import column_at
+from offblock.operators.layout import name_at
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,8 +52,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.when(varies & is_finite(coefficient), clamped).alias("correlation"),
         )
         .select(
-            column_at("a", columns).alias("column_a"),
-            column_at("b", columns).alias("column_b"),
+            name_at("a", columns).alias("column_a"),
+            name_at("b", columns).alias("column_b"),
             "pair_count",
             "correlation",
         )

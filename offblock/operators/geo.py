@@ -37,7 +37,7 @@ def locate(positions: DataFrame, zones: DataFrame) -> DataFrame:
 def _edges_by_band(zones: DataFrame) -> DataFrame:
     """Every sloping edge once per band it touches.
 
-    Edges always run from south to north, so two zones round a shared edge the same way.
+    Edges always run from south to north, so two zones compute a shared edge to the same digit.
     """
     corners = F.filter("ring", lambda corner: is_finite(corner.lon) & is_finite(corner.lat))
     following = F.concat(F.slice("start", 2, F.size("start")), F.slice("start", 1, 1))

@@ -1,6 +1,7 @@
 """Arranging rows and columns without changing their content."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +33,28 @@ def pack(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     arrays = {members[0]: F.array(*members).alias(name) for name, members in groups.items()}
     absorbed = {member for members in groups.values() for member in members[1:]}
     return rows.select(*[arrays.get(name, name) for name in rows.columns if name not in absorbed])
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union frames by column name, keeping repeats; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """``union_all``, with each frame's key in a new first column."""
+    return union_all(frame.select(F.lit(key).alias(name), "*") for key, frame in frames.items())
+
+
+def column_values(rows: DataFrame) -> DataFrame:
+    """Columns of one type as ``place`` and ``value`` rows, so that one expression aggregates all.
+
+    One extra null per column makes each show up in the aggregate even for an empty table.
+    """
+    blank = rows.sparkSession.range(0, 1, numPartitions=1).select()
+    padded = rows.unionByName(blank, allowMissingColumns=True)
+    return padded.select(F.posexplode(F.array(*rows.columns)).alias("place", "value"))
+
+
+def name_at(place: str, names: Sequence[str]) -> Column:
+    """The name that a column of zero-based places points to."""
+    return F.get(F.lit(list(names)), F.col(place))

@@ -34,11 +34,11 @@ _DISTANCE_ROWS = 512
 def cut_into_cells(
     rows: DataFrame, row_id: str, vector: str, min_rows: int, max_rows: int, seed: int
 ) -> DataFrame:
-    """Add a ``cell`` of at most ``max_rows`` rows that lie close together; no cut leaves fewer
-    than ``min_rows``. The cells depend on the rows and the seed, not on the input's layout.
+    """Add a ``cell`` of at most ``max_rows`` rows that lie close together.
 
     Each pass divides every crowded cell by up to several hundred. Such a cell is worked on in
-    shards that all receive the same bounded sample of it, and so all derive the same cuts.
+    shards that all receive the same bounded sample of it, and so all derive the same cuts. No cut
+    leaves fewer than ``min_rows``. The cells depend on the rows and the seed, not on their layout.
     """
     if max_rows < 2 * min_rows:
         raise ValueError(f"a cell of more than {max_rows} rows cannot be cut into two of {min_rows}")
@@ -126,8 +126,10 @@ def _sparsest_cut(points: np.ndarray, min_rows: int) -> tuple[int, int]:
     count, ordered = len(points), np.sort(points, axis=0)
     fewest, margin = max(min_rows, int(count * _MIN_SIDE)), max(1, int(count * _MARGIN))
     places = np.arange(fewest, count - fewest + 1)
-    gaps = ordered[places] - ordered[places - 1] + ordered[places + margin - 1] - ordered[places - margin]
-    merits = (gaps + np.finfo(float).tiny) * (places * (count - places))[:, None]
+    step = ordered[places] - ordered[places - 1]
+    spread = ordered[places + margin - 1] - ordered[places - margin]
+    # Among identical points every gap is 0, and the smallest float lets balance decide.
+    merits = (step + spread + np.finfo(float).tiny) * (places * (count - places))[:, None]
     best, axis = np.unravel_index(merits.argmax(), merits.shape)
     return axis, places[best]
 

@@ -1,27 +1,17 @@
 """Missing values and distinct counts."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.layout import column_values, name_at
 from offblock.sources.tables import evaluated
 
 # A default sketch errs by about 5%; adding up 64 over disjoint hash ranges divides that by 8.
 _SKETCH_SHARDS = 64
 
 
-def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """Union frames by column name, with each frame's key in a new first column."""
-    return union_all(frame.select(F.lit(key).alias(name), "*") for key, frame in frames.items())
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union frames by column name, keeping repeats; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def missing_counts(
     rows: DataFrame, by: Sequence[str] = (), placeholder: str | None = None
 ) -> DataFrame:
@@ -88,21 +78,6 @@ def estimated_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         column_values(rows.select(*hashes))
         .groupBy("place", F.pmod("value", F.lit(_SKETCH_SHARDS)))
         .agg(F.count("value").alias("values"), F.approx_count_distinct("value").alias("distinct"))
-        .groupBy(column_at("place", columns).alias("column_name"))
+        .groupBy(name_at("place", columns).alias("column_name"))
         .agg(F.sum("values").alias("value_count"), F.sum("distinct").alias("distinct_estimate"))
     )
-
-
-def column_values(rows: DataFrame) -> DataFrame:
-    """Columns of one type as (``place``, ``value``) rows, to aggregate them all with one expression.
-
-    One extra null per column makes each show up in the aggregate even for an empty table.
-    """
-    blank = rows.sparkSession.range(0, 1, numPartitions=1).select()
-    padded = rows.unionByName(blank, allowMissingColumns=True)
-    return padded.select(F.posexplode(F.array(*rows.columns)).alias("place", "value"))
-
-
-def column_at(place: str, columns: Sequence[str]) -> Column:
-    """The name at a zero-based place in a list of columns."""
-    return F.get(F.lit(list(columns)), F.col(place))

@@ -59,19 +59,6 @@ def oversample(
     return rows.withColumn("copy_number", F.explode(copies))
 
 
-def rebalance(
-    rows: DataFrame, mode: str, label: str, row_id: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Rebalance classes 0 and 1 by name of the mode: 'none', 'under' or 'over'."""
-    if mode == "none":
-        return rows
-    if mode == "under":
-        return undersample(rows, label, row_id, seed=seed)
-    if mode == "over":
-        return oversample(rows, label, row_id, seed=seed).drop("copy_number")
-    raise ValueError(f"unknown rebalancing mode {mode!r}; use 'none', 'under' or 'over'")
-
-
 def _by_class(label: str, values: Mapping[int, float]) -> Column:
     cases = [F.when(F.col(label).eqNullSafe(name), value) for name, value in values.items()]
     return F.coalesce(*cases, F.lit(1.0))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from offblock.operators.joins import checked_lookup
 from offblock.operators.neighbors import MAX_CELL_ROWS, as_matrix, cut_into_cells, nearest
@@ -47,7 +48,7 @@ def smote(
 
     def synthesize(cell: pa.Table) -> pa.Table:
         made = _synthesize(cell.sort_by(row_id), row_id, vector, new_rows, neighbors, seed)
-        return made.select(schema.names)
+        return made.select(schema.names).cast(to_arrow_schema(schema))
 
     return (
         cells.join(checked_lookup(places), "cell")
@@ -57,7 +58,9 @@ def smote(
     )
 
 
-def _synthesize(cell: pa.Table, row_id: str, vector: str, new_rows: int, neighbors: int, seed: int) -> pa.Table:
+def _synthesize(
+    cell: pa.Table, row_id: str, vector: str, new_rows: int, neighbors: int, seed: int
+) -> pa.Table:
     name, before, total = (cell[column][0].as_py() for column in ("cell", "before", "total"))
     # The first i of all rows get i * new_rows // total copies between them, which adds up exactly.
     due = (before * new_rows % total + np.arange(cell.num_rows + 1) * new_rows) // total

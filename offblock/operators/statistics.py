@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.chance import chi_square_tail
-from offblock.operators.profiling import column_at, column_values
+from offblock.operators.layout import column_values, name_at
 from offblock.operators.rates import BY_DIMENSION, by_dimension
 
 
@@ -24,7 +24,7 @@ def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         column_values(numbers)
         .groupBy("place")
         .agg(*[measure("value").alias(name) for name, measure in statistics.items()])
-        .select(column_at("place", columns).alias("column_name"), *statistics)
+        .select(name_at("place", columns).alias("column_name"), *statistics)
     )
 
 

@@ -32,9 +32,9 @@ GROUP BY station
 
 def query(warehouse: Warehouse, statement: str, tables: Sequence[str]) -> DataFrame:
     """Run a SQL query that reads the listed raw or derived tables by name."""
-    unknown = set(tables) - set(RAW_TABLES) - set(DERIVED_TABLES)
-    if unknown:
-        raise ValueError(f"unknown tables {sorted(unknown)}; choose from {[*RAW_TABLES, *DERIVED_TABLES]}")
+    known = [*RAW_TABLES, *DERIVED_TABLES]
+    if unknown := [name for name in tables if name not in known]:
+        raise ValueError(f"unknown tables {', '.join(unknown)}; choose from {', '.join(known)}")
     frames = {
         name: warehouse.raw(name) if name in RAW_TABLES else warehouse.view(DERIVED_TABLES[name])
         for name in tables

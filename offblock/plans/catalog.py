@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.plans import (
     adhoc,
     airports,
+    baselines,
     batch,
     clean,
+    crossvalidation,
     evaluation,
     experiments,
     features,
@@ -40,8 +42,10 @@ _MODULES = (
     statistics,
     adhoc,
     training,
-    predictors,
+    baselines,
     experiments,
+    crossvalidation,
+    predictors,
     evaluation,
 )
 

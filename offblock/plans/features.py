@@ -6,7 +6,7 @@ later flights, so it contains each flight's own outcome and no model may train o
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import domain
@@ -28,12 +28,14 @@ QUARTER_LOOKBACK_DAYS = 89
 UNKNOWN_HISTORY = -1
 
 _ALL_WEATHER = domain.on_sides(domain.WEATHER_FEATURES)
-_RECORD = ("count_flights", "no_delays", "no_cancellation", "perc_delays", "perc_cancellation")
+_TOTALS = ("count_flights", "no_delays", "no_cancellation")
+_RATES = ("perc_delays", "perc_cancellation")
+_LAST_DAY = "{}_last1d"
 
 
 def record_columns(pattern: str) -> list[str]:
     """The five columns of a track record, named by a pattern such as '{}_last1d'."""
-    return [pattern.format(name) for name in _RECORD]
+    return [pattern.format(name) for name in (*_TOTALS, *_RATES)]
 
 
 def with_trailing_record(
@@ -55,19 +57,20 @@ def with_monthly_record(
 ) -> DataFrame:
     """Add the aircraft's record over whole UTC months, once per column suffix and look-back."""
     day = utc_date(F.col(DEPARTURE))
-    totals = monthly_totals(history.withColumn("_day", day), AIRCRAFT, "_day", _measures(), lookback_days)
+    dated = history.withColumn("_day", day)
+    totals = monthly_totals(dated, AIRCRAFT, "_day", _measures(), lookback_days)
     joined = flights.withColumn("_day", day).join(totals, [*AIRCRAFT, "_day"], "left")
     records = [column for suffix in lookback_days for column in _record("{}" + suffix)]
     return joined.select(*flights.columns, *records)
 
 
-def _measures() -> dict:
-    return dict(zip(_RECORD, (F.lit(1), F.col("dep_delay_15"), F.col("cancelled"))))
+def _measures() -> dict[str, Column]:
+    return dict(zip(_TOTALS, (F.lit(1), F.col("dep_delay_15"), F.col("cancelled"))))
 
 
-def _record(pattern: str) -> list:
+def _record(pattern: str) -> list[Column]:
     """The three totals and two rates. A flight without an aircraft has no totals to join."""
-    flights, delays, cancellations = map(F.col, record_columns(pattern)[:3])
+    flights, delays, cancellations = (F.col(pattern.format(name)) for name in _TOTALS)
     rates = [F.try_divide(hits, flights) for hits in (delays, cancellations)]
     unknown = flights.isNull()
     return [
@@ -104,13 +107,13 @@ def analysis_rows(clean: DataFrame) -> DataFrame:
 def model_rows(clean: DataFrame) -> DataFrame:
     """A day of aircraft history, recent weather, markers for the rest. The target stays null."""
     flights = _scheduled(clean)
-    prepared = with_trailing_record(with_recent_weather(flights), flights, AIRCRAFT, DAY, "{}_last1d")
-    no_history = dict.fromkeys(record_columns("{}_last1d")[3:], UNKNOWN_HISTORY)
+    prepared = with_trailing_record(with_recent_weather(flights), flights, AIRCRAFT, DAY, _LAST_DAY)
+    no_history = dict.fromkeys(map(_LAST_DAY.format, _RATES), UNKNOWN_HISTORY)
     return prepared.na.fill({**domain.FLIGHT_MARKERS, **no_history, "dep_delay": -9999})
 
 
 def _no_missing_features(stored: DataFrame, _clean: DataFrame) -> dict[str, int]:
-    features = [*_ALL_WEATHER, *record_columns("{}_last1d")]
+    features = [*_ALL_WEATHER, *record_columns(_LAST_DAY)]
     incomplete = stored.count() - stored.na.drop(subset=features).count()
     if incomplete:
         raise AuditError(f"{incomplete} flights have a null or NaN weather or history feature")
@@ -124,8 +127,8 @@ MODEL = Stage("model", model_rows, (CLEAN,), _no_missing_features)
 def aircraft_history_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each flight its aircraft's record of the past day, up to an hour before departure."""
     flights = departures(Warehouse(spark, data_dir))
-    described = with_trailing_record(flights, flights, AIRCRAFT, DAY, "{}_last1d")
-    return described.select("flight_id", *record_columns("{}_last1d"))
+    described = with_trailing_record(flights, flights, AIRCRAFT, DAY, _LAST_DAY)
+    return described.select("flight_id", *record_columns(_LAST_DAY))
 
 
 def aircraft_route_history_90d(spark: SparkSession, data_dir: str) -> DataFrame:

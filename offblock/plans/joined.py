@@ -3,15 +3,14 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import domain
 from offblock.concurrency import concurrently
 from offblock.functions.times import utc_date
 from offblock.operators.joins import join_hourly
-from offblock.operators.layout import pack
-from offblock.operators.profiling import stack, union_all
+from offblock.operators.layout import pack, union_all
 from offblock.plans.airports import AIRPORT_DETAILS, AIRPORT_STATIONS, AIRPORT_ZONES, with_stations
 from offblock.plans.flights import FLIGHTS, TIME_COLUMNS, with_departure_times
 from offblock.plans.warehouse import AuditError, Stage, Warehouse
@@ -19,7 +18,7 @@ from offblock.plans.weather import WEATHER
 from offblock.sources.files import scratch_folder
 from offblock.sources.stored import StoredTable
 
-_UNUSED = ("dep_time", "dep_delay_group", "cancellation_code")
+_NOT_CARRIED = ("dep_time", "dep_delay_group", "cancellation_code")
 
 # No zone is a day from UTC, and weather is looked up within hours of the departure.
 _YEAR_MARGIN_DAYS = 2
@@ -41,7 +40,7 @@ def joined_flights(
             joined, served, f"{side}_station", f"{side}_hour_utc", "flight_id", columns
         )
     return joined.select(
-        *flights.drop(*_UNUSED).columns,
+        *flights.drop(*_NOT_CARRIED).columns,
         *AIRPORT_DETAILS,
         *TIME_COLUMNS,
         *domain.on_sides(["station"]),
@@ -51,12 +50,14 @@ def joined_flights(
 
 
 def _nothing_lost_or_multiplied(stored: DataFrame, flights: DataFrame, *_) -> dict[str, int]:
-    both = {"before": flights.select("origin_airport_id"), "after": stored.select("origin_airport_id")}
-    counted = stack(both, "when").groupBy("when").agg(F.count("*"), F.count_distinct("origin_airport_id"))
-    counts = dict.fromkeys(both, (0, 0)) | {row[0]: tuple(row[1:]) for row in counted.collect()}
-    if counts["before"] != counts["after"]:
-        raise AuditError(f"the join changed the number of flights or origins: {counts}")
-    return {"origin_airports": counts["after"][1]}
+    def tally(table: DataFrame) -> Row:
+        airports = F.count_distinct("origin_airport_id").alias("origin_airports")
+        return table.agg(F.count("*").alias("flights"), airports).first()
+
+    before, after = concurrently(stored.sparkSession, tally, [flights, stored])
+    if before != after:
+        raise AuditError(f"the join turned {before.asDict()} into {after.asDict()}")
+    return after.asDict()
 
 
 JOINED = Stage(

@@ -4,12 +4,13 @@ import logging
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock import domain
 from offblock.concurrency import concurrently
-from offblock.ml.encoding import FEATURES, with_extra_feature
+from offblock.ml.encoding import feature_names, with_extra_feature
 from offblock.ml.explain import by_feature, feature_deviations
 from offblock.ml.metrics import confusion_counts, regression_summary
 from offblock.ml.models import (
@@ -47,7 +48,11 @@ def classify(learner: Learner, sets: TrainingSets) -> DataFrame:
 
 def estimate_minutes(learner: Learner, sets: TrainingSets) -> DataFrame:
     """Fit a regressor on the training set and estimate the validation set's delays."""
-    estimated = with_prediction(sets.validation, fit(learner, sets.train), "predicted_minutes")
+    model = fit(learner, sets.train)
+    if isinstance(model, LinearRegressionModel):
+        weights = zip(feature_names(sets.train), model.coefficients.toArray())
+        log.info("coefficients: %s", ", ".join(f"{name} {weight:.4g}" for name, weight in weights))
+    estimated = with_prediction(sets.validation, model, "predicted_minutes")
     return estimated.select("flight_id", "dep_delay_new", "predicted_minutes")
 
 
@@ -76,7 +81,7 @@ def neural_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate delay minutes with an elastic net; ``linear_feature_weights`` lists its coefficients."""
+    """Estimate the validation year's delay minutes with an elastic net, logging its coefficients."""
     return estimate_minutes(REGRESSORS["linear"], _sets(spark, data_dir))
 
 
@@ -148,9 +153,10 @@ def final_report(predicted: DataFrame) -> FinalReport:
 
 def final_predictor_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the final predictor misses delays: by airport type, cause, state, month and weekday."""
-    predicted = classify_then_regress(spark, data_dir).select("flight_id", F.col("prediction").alias("predicted_label"))
+    predicted = classify_then_regress(spark, data_dir)
+    labels = predicted.select("flight_id", F.col("prediction").alias("predicted_label"))
     flights = Warehouse(spark, data_dir).table(CLEAN).where(F.col("year") == domain.TEST_YEAR)
-    return slice_errors(predicted.join(flights, "flight_id"))
+    return slice_errors(labels.join(flights, "flight_id"))
 
 
 def predicted_class_as_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +167,7 @@ def predicted_class_as_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     def with_predicted_class(flights: DataFrame) -> DataFrame:
         return with_extra_feature(with_score(flights, classifier), "prediction")
 
-    stacked = fit(linear, with_predicted_class(sets.train.select("flight_id", "dep_delay_new", FEATURES)))
+    stacked = fit(linear, with_predicted_class(sets.train))
     estimated = with_predicted_class(with_prediction(sets.validation, plain, "plain_minutes"))
     estimates = ["plain_minutes", "stacked_minutes"]
     compared = materialize(

@@ -7,13 +7,8 @@ from offblock import domain
 from offblock.concurrency import concurrently
 from offblock.functions.times import leading_year
 from offblock.operators.cleaning import trim_strings
-from offblock.operators.profiling import (
-    drop_sparse,
-    estimated_counts,
-    exact_counts,
-    missing_counts,
-    stack,
-)
+from offblock.operators.layout import stack
+from offblock.operators.profiling import drop_sparse, estimated_counts, exact_counts, missing_counts
 from offblock.plans.airports import MISSING_PLACEHOLDER
 from offblock.plans.clean import CLEAN
 from offblock.plans.flights import DEPARTURE, FLIGHTS
@@ -101,13 +96,14 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "joined": joined,
     }
     keys = {"distinct_flights": "flight_id", "distinct_airports": "origin_airport_id"}
-    counts = dict(zip(tables, concurrently(spark, lambda table: exact_counts(table, keys), tables.values())))
-    whole = {name: counts["raw"][name] for name in keys} | {"row_count": counts["raw"]["distinct_flights"]}
+    counts = concurrently(spark, lambda table: exact_counts(table, keys), tables.values())
+    raw = counts[0]
+    expected = {"row_count": raw["distinct_flights"], **{name: raw[name] for name in keys}}
     rows = [
-        {"stage": stage, **found, "intact": all(found[name] == whole[name] for name in whole)}
-        for stage, found in counts.items()
+        {"stage": stage, **found, "intact": expected.items() <= found.items()}
+        for stage, found in zip(tables, counts)
     ]
-    schema = ", ".join(["stage string", *[f"{name} bigint" for name in counts["raw"]], "intact boolean"])
+    schema = ", ".join(["stage string", *[f"{name} bigint" for name in raw], "intact boolean"])
     return literal_table(spark, rows, schema)
 
 

@@ -8,25 +8,10 @@ from pyspark.sql import functions as F
 from offblock import domain
 from offblock.functions.labels import step_function
 from offblock.functions.numbers import is_finite
-from offblock.ml.encoding import (
-    FEATURES,
-    Encoding,
-    OneHot,
-    Scaling,
-    category_index,
-    feature_names,
-)
+from offblock.ml.balance import rebalance, synthetic_delays
+from offblock.ml.encoding import FEATURES, Encoding, OneHot, Scaling, category_index, feature_names
 from offblock.operators.folds import assign_folds, blocked_folds
-from offblock.operators.sampling import (
-    DEFAULT_SEED,
-    class_counts,
-    in_sample,
-    oversample,
-    rebalance,
-    sample,
-    undersample,
-)
-from offblock.operators.smote import smote
+from offblock.operators.sampling import DEFAULT_SEED, in_sample, oversample, sample, undersample
 from offblock.plans.features import MODEL
 from offblock.plans.flights import DEPARTURE, departures, with_holidays
 from offblock.plans.warehouse import AuditError, Stage, Warehouse
@@ -49,8 +34,8 @@ class TrainingSets(NamedTuple):
         )
 
     def rebalanced(self, mode: str, seed: int = DEFAULT_SEED) -> "TrainingSets":
-        """With the training rows under- or oversampled; the others keep their true proportions."""
-        return self._replace(train=rebalance(self.train, mode, "label", "flight_id", seed))
+        """With the training rows rebalanced; the others keep their true proportions."""
+        return self._replace(train=rebalance(self.train, mode, seed))
 
 
 def training_years(flights: DataFrame) -> DataFrame:
@@ -103,7 +88,8 @@ VECTORS = Stage("vectors", encoded_flights, (MODEL,), _only_finite_values)
 def training_sets(warehouse: Warehouse) -> TrainingSets:
     """The three sets, read from the stored vectors."""
     flights = with_split(departed(warehouse.table(VECTORS)))
-    return TrainingSets(*(flights.where(F.col("split_name") == name) for name in TrainingSets._fields))
+    split = F.col("split_name")
+    return TrainingSets(*(flights.where(split == name) for name in ("train", "validation", "test")))
 
 
 def _categorical_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +143,8 @@ def oversample_delayed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 def smote_delayed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Synthesise delayed training rows between near neighbours until both classes are equal."""
     train = training_sets(Warehouse(spark, data_dir)).train
-    counts = class_counts(train, "label")
-    shortfall = counts.get(domain.ON_TIME, 0) - counts.get(domain.DELAYED, 0)
-    delayed = train.where(F.col("label") == domain.DELAYED)
-    return smote(
-        delayed.select("flight_id", "scaled", "hot_positions"), "flight_id", "scaled", shortfall, seed=seed
-    )
+    delays = synthetic_delays(train.select("flight_id", "label", "scaled", "hot_positions"), seed)
+    return delays.drop("label")
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The raw tables of one data folder and the stage tables derived from them."""
 
 import logging
+import posixpath
 import threading
 import uuid
 from collections.abc import Callable, Mapping
@@ -8,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock import __version__
 from offblock.concurrency import concurrently
 from offblock.operators.joins import broadcast_if_small
 from offblock.sources.files import SharedPath, application_folder
@@ -42,7 +44,11 @@ class Stage:
 
     @property
     def raw_inputs(self) -> set[str]:
-        return set().union(*({i} if isinstance(i, str) else i.raw_inputs for i in self.inputs))
+        """The raw tables that the stage reads, directly or through other stages."""
+        names = set()
+        for source in self.inputs:
+            names |= {source} if isinstance(source, str) else source.raw_inputs
+        return names
 
 
 class Warehouse:
@@ -62,13 +68,15 @@ class Warehouse:
         paths: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self._paths = {name: f"{data_dir}/{name}.parquet" for name in RAW_TABLES} | dict(paths or {})
+        self._paths = {name: posixpath.join(data_dir, f"{name}.parquet") for name in RAW_TABLES}
+        self._paths.update(paths or {})
         self.folder = (
             folder
             or spark.conf.get(FOLDER_SETTING, None)
             or f"{application_folder(spark)}/{uuid.uuid5(uuid.NAMESPACE_URL, str(self._paths))}"
         )
         self._raw: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
 
     def raw(self, name: str) -> DataFrame:
         """A raw table, repeats and dirt included."""
@@ -89,8 +97,9 @@ class Warehouse:
         """
         if stage.lookup:
             return self.table(stage)
-        receipt = self.receipt(stage)
-        return self._read(stage, receipt) if receipt else stage.build(*self._inputs(stage, self.view))
+        if receipt := self.receipt(stage):
+            return self._read(stage, receipt)
+        return stage.build(*self._inputs(stage, self.view))
 
     def rebuild(self, stage: Stage) -> DataFrame:
         """Make a stage from its stored inputs, replacing an earlier table, and read it back."""
@@ -126,8 +135,11 @@ class Warehouse:
         return broadcast_if_small(rows, receipt.rows) if stage.lookup else rows
 
     def _made_from(self, stage: Stage) -> str:
-        paths = sorted(self._paths[name] for name in stage.raw_inputs)
-        return "; ".join(f"{path}: {SharedPath(self.spark, path).fingerprint()}" for path in paths)
+        """The library version and raw files behind a stage, as this warehouse first saw them."""
+        for name in stage.raw_inputs - set(self._fingerprints):
+            path = self._paths[name]
+            self._fingerprints[name] = f"{path}: {SharedPath(self.spark, path).fingerprint()}"
+        return "; ".join([__version__, *sorted(self._fingerprints[name] for name in stage.raw_inputs)])
 
     def _lock(self, stage: Stage) -> threading.RLock:
         return _building.setdefault(f"{self.folder}/{stage.name}", threading.RLock())

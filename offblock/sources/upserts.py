@@ -77,7 +77,7 @@ class UpsertTable:
     def last_batch(self) -> int | None:
         """The latest batch that has taken effect."""
         state = self._state()
-        return state and state.batch
+        return state.batch if state else None
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that some rows belong to."""
@@ -86,11 +86,14 @@ class UpsertTable:
     def written_by(self, batch: int) -> set[str]:
         """The partitions whose current rows come from a batch."""
         state = self._state()
-        return {name for name, writer in state.written_by.items() if writer == batch} if state else set()
+        writers = state.written_by if state else {}
+        return {name for name, writer in writers.items() if writer == batch}
 
     def live_folders(self) -> list[str]:
-        """The folders that hold current rows. A retention job may remove those of earlier batches
-        that are not among them, once no reader uses them."""
+        """The folders that hold current rows.
+
+        A retention job may remove the other folders of finished batches, once no reader uses them.
+        """
         state = self._state()
         return self._folders(state, None) if state else []
 

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 from offblock.functions.times import DAY
 from offblock.operators.joins import broadcast_if_small
 from offblock.operators.rates import count_flags
-from offblock.plans.flights import DEPARTURE, OUTCOME_FLAGS, flight_date, with_departure_times, with_outcomes
+from offblock.plans.flights import (
+    DEPARTURE,
+    OUTCOME_FLAGS,
+    flight_date,
+    with_departure_times,
+    with_outcomes,
+)
 from offblock.sources.upserts import DAYS_PER_PARTITION, UpsertTable, period_of
-from offblock.streaming.live import LiveTable
+from offblock.streaming.live import LiveTable, first_arrivals
 
 
 def labelled_flights(records: DataFrame, folder: str) -> LiveTable:
-    """Each flight once, with its outcome. The state is the set of ids seen so far."""
+    """Each flight once, with its outcome."""
     labelled = with_outcomes(records).select(
         "flight_id",
         "fl_date",
@@ -28,7 +34,7 @@ def labelled_flights(records: DataFrame, folder: str) -> LiveTable:
         "dep_delay_15",
         "label",
     )
-    return LiveTable.appending(labelled.dropDuplicates(["flight_id"]), folder)
+    return LiveTable.appending(first_arrivals(labelled, "flight_id"), folder)
 
 
 def daily_outcomes(
@@ -43,11 +49,12 @@ def daily_outcomes(
         .withColumn("flight_date", flight_date())
         .where(F.col("flight_date").isNotNull())
         .select("flight_id", *keys, *OUTCOME_FLAGS.values())
-        .dropDuplicates(["flight_id"])
+        .transform(first_arrivals, "flight_id")
     )
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("flights", *OUTCOME_FLAGS)])
+        sums = [F.sum(name).alias(name) for name in ("flights", *OUTCOME_FLAGS)]
+        return rows.groupBy(*keys).agg(*sums)
 
     def update(batch: DataFrame, number: int) -> None:
         counts.merge(number, count_flags(batch, keys, "flights", OUTCOME_FLAGS), add_up)

@@ -4,10 +4,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+# By default Spark skips a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 # State lives on the executors' disks, and each batch uploads only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,7 +27,23 @@ def arrivals(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(schema).parquet(inbox)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each integer key, however late its copies come. The state is the keys.
+
+    Streaming deduplication shuffles every copy of a key to one task, so each task thins its own
+    rows first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,8 @@ def flight_weather(
     spark, zones = records.sparkSession, warehouse.raw("zones")
 
     def table(name: str, hour: str) -> UpsertTable:
-        return UpsertTable(spark, f"{folder}/{name}", period_of(utc_date(F.col(hour)), days_per_partition))
+        period = period_of(utc_date(F.col(hour)), days_per_partition)
+        return UpsertTable(spark, f"{folder}/{name}", period)
 
     best_reports, matches = table("reports", "hour_utc"), table("table", "origin_hour_utc")
     timed = with_departure_times(records, warehouse.table(AIRPORT_ZONES))
@@ -85,8 +86,8 @@ def merge_delivery(hourly: UpsertTable, batch: int, delivery: DataFrame) -> None
     ``first_batch`` records the batch that inserted an hour, and ``revisions`` how many replaced
     its report since. Batch numbers must rise; one that has been merged is skipped.
     """
-    changes = delivery.select(*HOURLY_COLUMNS, F.lit(batch).alias("first_batch"), F.lit(0).alias("revisions"))
-    hourly.merge(batch, changes, _best_with_revisions)
+    as_new = {"first_batch": F.lit(batch), "revisions": F.lit(0)}
+    hourly.merge(batch, delivery.select(*HOURLY_COLUMNS).withColumns(as_new), _best_with_revisions)
 
 
 def _best_with_revisions(reports: DataFrame) -> DataFrame:
@@ -96,7 +97,11 @@ def _best_with_revisions(reports: DataFrame) -> DataFrame:
     replaced = F.col("best.first_batch") > F.col("first_batch")
     return (
         reports.groupBy(*STATION_HOUR)
-        .agg(best.alias("best"), F.min("first_batch").alias("first_batch"), F.max("revisions").alias("revisions"))
+        .agg(
+            best.alias("best"),
+            F.min("first_batch").alias("first_batch"),
+            F.max("revisions").alias("revisions"),
+        )
         .select(
             *STATION_HOUR,
             *[f"best.{name}" for name in report],
@@ -118,6 +123,7 @@ def merge_weather_deliveries(spark: SparkSession, data_dir: str, folder: str | N
     timed = timed_reports(pending, warehouse.raw("zones")).select(*HOURLY_COLUMNS, "delivery")
     staged = materialize(timed, "deliveries", partition_by=["delivery"])
     years = sorted(row.delivery for row in staged.select("delivery").distinct().collect())
+    # Without any delivery, an empty one gives the table its columns.
     for year in years or [0]:
         merge_delivery(hourly, year, staged.where(F.col("delivery") == year))
     return hourly.read().select(*STATION_HOUR, *REPORT_ORDER, "first_batch", "revisions")

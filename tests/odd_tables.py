@@ -112,7 +112,9 @@ def _report(dice: random.Random, number: int) -> dict:
     hour = dice.choice([-1, 0, 1, 2, 3, 4, 5, 18, 21, 22, 23, 24, 25])
     wall = datetime.fromisoformat(dice.choice(DAYS)) + timedelta(hours=hour, minutes=dice.choice([10, 53]))
     bad_dates = ["", "2019-02-30T01:00:00", "2019-03-10T24:00:00", "2019-03-10 01:00:00", "2019-03-10T01:00"]
-    report = {name: dice.choice([dice.choice(READINGS), str(dice.randint(0, 60))]) for name in domain.READINGS}
+    report = {
+        name: dice.choice([dice.choice(READINGS), str(dice.randint(0, 60))]) for name in domain.READINGS
+    }
     return report | {
         "reading_id": 5000 - number,
         "station": f"{place + 1:04}",

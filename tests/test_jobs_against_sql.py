@@ -37,16 +37,37 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def run_all(work: Callable[[str], object], names: Collection[str]) -> dict[str, Future]:
+    """Run jobs side by side to save time, after those that replace a stage table, in turn."""
+    replacing = [name for name in names if name.startswith(("ingest_", "build_"))]
+    outcomes = {}
+    for group, workers in [(replacing, 1), ([name for name in names if name not in replacing], 6)]:
+        with ThreadPoolExecutor(workers) as pool:
+            outcomes |= {name: pool.submit(work, name) for name in group}
+    return outcomes
+
+
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def results(spark, request):
+    """Per job, its rows and those of its statement."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def both(name):
+        return JOBS[name](spark, data_dir).toArrow(), run_in_duckdb(STATEMENTS[name], data_dir)
+
+    return run_all(both, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def results_when_empty(spark, empty_dir):
+    return run_all(lambda name: JOBS[name](spark, empty_dir).collect(), ROWS_WHEN_EMPTY)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def test_job_matches_sql(results, name):
+    assert_same_table(*results[name].result())
 
 
 @pytest.mark.parametrize("name", ROWS_WHEN_EMPTY)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY[name]
+def test_job_copes_with_empty_tables(results_when_empty, name):
+    assert len(results_when_empty[name].result()) == ROWS_WHEN_EMPTY[name]

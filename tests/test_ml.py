@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from offblock import domain
 from offblock.ml import metrics
-from offblock.ml.encoding import Encoding, feature_names, without_features
+from offblock.ml.encoding import Encoding, feature_names, vectors_from_arrays, without_features
 from offblock.ml.models import CLASSIFIERS, REGRESSORS, NoTrainingRowsError, Predictor, fit
 from offblock.operators.ordering import Slices
 from offblock.operators.sampling import class_counts
-from offblock.plans import experiments, predictors, training
+from offblock.plans import baselines, crossvalidation, experiments, predictors, training
 from offblock.plans.catalog import JOBS
 from offblock.plans.features import MODEL
 from offblock.plans.warehouse import Warehouse
@@ -57,7 +57,12 @@ def test_encoding_learns_from_training_rows_only(spark):
 
 def test_metrics_match_mllib(scored):
     classified = metrics.classification_summary(scored, [], "label", "prediction").first()
-    names = {"accuracy": "accuracy", "weighted_f1": "f1", "precision": "precisionByLabel", "recall": "recallByLabel"}
+    names = {
+        "accuracy": "accuracy",
+        "weighted_f1": "f1",
+        "precision": "precisionByLabel",
+        "recall": "recallByLabel",
+    }
     for ours, theirs in names.items():
         evaluator = MulticlassClassificationEvaluator(metricName=theirs, metricLabel=1)
         assert classified[ours] == pytest.approx(evaluator.evaluate(scored))
@@ -69,7 +74,8 @@ def test_metrics_match_mllib(scored):
 
 def test_confusion_counts_add_up(spark):
     cells = {(1, 1): 4, (0, 1): 3, (1, 0): 2, (0, 0): 11}
-    rows = spark.createDataFrame([cell for cell, n in cells.items() for _ in range(n)], "label int, guess int")
+    pairs = [cell for cell, count in cells.items() for _ in range(count)]
+    rows = spark.createDataFrame(pairs, "label int, guess int")
     assert metrics.classification_summary(rows, [], "label", "guess").first()[-4:] == (4, 3, 2, 11)
 
 
@@ -77,7 +83,8 @@ def test_confusion_counts_add_up(spark):
 def test_auc_is_exact_wherever_the_scores_are_cut(scored, cuts):
     unsigned = scored.withColumn("score", F.col("score") + 0.0)
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(unsigned)
-    assert metrics.area_under_roc(scored, [], "label", "score", Slices(cuts)).first().auc == pytest.approx(expected)
+    found = metrics.area_under_roc(scored, [], "label", "score", Slices(cuts)).first()
+    assert found.auc == pytest.approx(expected)
 
 
 def test_only_training_rows_are_rebalanced_and_test_rows_never_sampled(sets):
@@ -88,6 +95,18 @@ def test_only_training_rows_are_rebalanced_and_test_rows_never_sampled(sets):
     assert changed.test.count() == sets.test.count()
 
 
+def test_vectors_can_be_rebuilt_from_their_arrays(sets):
+    rebuilt = vectors_from_arrays(sets.validation.withColumnRenamed("features", "stored"), sets.train)
+    assert all(row.features == row.stored for row in rebuilt.collect())
+
+
+def test_every_rebalancing_mode_finds_more_delays(spark, sample_dir, sets):
+    table = experiments.rebalancing_comparison(spark, sample_dir).toPandas()
+    recall = table.pivot(index="sampling", columns="model_name", values="val_recall")
+    assert recall.shape == (4, 2) and (recall.drop("none") > recall.loc["none"]).all(axis=None)
+    assert set(table.train_flights[table.sampling == "smote"]) == {2 * class_counts(sets.train, "label")[0]}
+
+
 def test_fitting_needs_rows(sets):
     with pytest.raises(NoTrainingRowsError):
         fit(CLASSIFIERS["tree"], sets.train.where(F.lit(False)))
@@ -140,8 +159,8 @@ def test_final_predictor_slices_add_up(spark, sample_dir):
 def test_stacking_keeps_the_plain_estimates(spark, sample_dir):
     result = predictors.predicted_class_as_feature(spark, sample_dir)
     plain = predictors.linear_delay_regressor(spark, sample_dir)
-    gap = result.join(plain, "flight_id").agg(F.max(F.abs(F.col("plain_minutes") - F.col("predicted_minutes"))))
-    assert gap.first()[0] < 1e-6
+    gap = F.abs(F.col("plain_minutes") - F.col("predicted_minutes"))
+    assert result.join(plain, "flight_id").agg(F.max(gap)).first()[0] < 1e-6
     assert auc(result.withColumn("label", F.expr("int(dep_delay_new >= 15)")), "stacked_minutes") > 0.6
 
 
@@ -150,8 +169,8 @@ def test_aircraft_history_matters_most(spark, sample_dir, sets):
     assert len(ranked) == len(feature_names(sets.train))
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert "perc_delays_last1d" in [row.feature for row in ranked[:3]]
-    minutes = {row.feature: row.minutes for row in predictors.linear_feature_weights(spark, sample_dir).collect()}
-    assert minutes["perc_delays_last1d"] > 0
+    weights = predictors.linear_feature_weights(spark, sample_dir)
+    assert weights.where("feature = 'perc_delays_last1d'").first().minutes > 0
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -171,7 +190,7 @@ def test_logistic_weights_are_the_optimum_that_newton_finds(spark, request, tabl
 
 
 def test_baselines_beat_constants_on_their_training_rows(spark, sample_dir, sets):
-    rows = {row.split_name: row for row in experiments.baseline_comparison(spark, sample_dir).collect()}
+    rows = {row.split_name: row for row in baselines.baseline_comparison(spark, sample_dir).collect()}
     counts = class_counts(sets.validation, "label")
     assert rows["validation"].majority_accuracy == pytest.approx(counts[0] / (counts[0] + counts[1]))
     assert rows["train"].linear_rmse < rows["train"].constant_rmse
@@ -217,7 +236,7 @@ def test_leaderboard_passes_over_an_empty_sample(spark, odd_dir):
 
 
 def test_reduced_features(spark, sample_dir):
-    full, reduced = experiments.reduced_feature_comparison(spark, sample_dir).orderBy("feature_set").collect()
+    full, reduced = baselines.reduced_feature_comparison(spark, sample_dir).orderBy("feature_set").collect()
     assert full.feature_count - reduced.feature_count == 10 and full.mae != reduced.mae
     assert full.auc == pytest.approx(auc(predictors.logistic_delay_classifier(spark, sample_dir)))
     assert reduced.auc > 0.6
@@ -227,14 +246,14 @@ def test_cross_validation_uses_the_blocked_folds(spark, sample_dir, sets):
     usable = sets.train.union(sets.validation).select("flight_id")
     roles = training.blocked_time_folds(spark, sample_dir).join(usable, "flight_id")
     expected = roles.groupBy("fold").pivot("fold_role", ["train", "validation"]).count().orderBy("fold")
-    table = experiments.cross_validate_regressor(spark, sample_dir).orderBy("fold").collect()
+    table = crossvalidation.cross_validate_regressor(spark, sample_dir).orderBy("fold").collect()
     assert [row[:3] for row in table] == expected.collect()
     assert [row.test_mae is not None for row in table] == [row.best for row in table]
     assert [row for row in table if row.best] == [min(table, key=lambda row: row.val_mae)]
 
 
 def test_only_each_classifiers_best_fold_is_tested(spark, odd_dir):
-    table = experiments.cross_validate_classifiers(spark, odd_dir).collect()
+    table = crossvalidation.cross_validate_classifiers(spark, odd_dir).collect()
     assert sorted(row.model_name for row in table if row.best) == sorted(CLASSIFIERS)
     for row in table:
         assert sum(row[-4:]) == row.test_flights if row.best else set(row[-6:]) == {None}
@@ -242,7 +261,7 @@ def test_only_each_classifiers_best_fold_is_tested(spark, odd_dir):
 
 def test_a_stored_predictor_scores_like_the_fitted_one(spark, sample_dir, tmp_path):
     warehouse = Warehouse(spark, sample_dir)
-    best = experiments.validate_in_time(warehouse, [CLASSIFIERS["logistic"]], 2, "under").best["logistic"]
+    best = crossvalidation.validate_in_time(warehouse, [CLASSIFIERS["logistic"]], 2, "under").best["logistic"]
     best.save(spark, f"{tmp_path}/predictor")
     test = warehouse.table(MODEL).where(F.col("year") == domain.TEST_YEAR)
     assert_same_rows(Predictor.load(spark, f"{tmp_path}/predictor").predict(test), best.predict(test))

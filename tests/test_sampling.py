@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.ml.balance import rebalance
 from offblock.operators import neighbors
-from offblock.operators.sampling import class_counts, oversample, rebalance, sample, undersample
+from offblock.operators.sampling import class_counts, oversample, sample, undersample
 from offblock.operators.smote import smote
 from offblock.plans import training
 from offblock.plans.warehouse import Warehouse
@@ -46,11 +47,11 @@ def test_oversampling_repeats_smaller_classes_evenly(labelled):
 
 
 def test_rebalancing_without_a_minority(labelled):
-    on_time = labelled.where("label = 0")
-    assert rebalance(on_time, "over", "label", "id").count() == 16_000
-    assert rebalance(on_time, "under", "label", "id").count() == 0
+    on_time = labelled.where("label = 0").withColumnRenamed("id", "flight_id")
+    assert rebalance(on_time, "over").count() == 16_000
+    assert rebalance(on_time, "under").count() == 0
     with pytest.raises(ValueError, match="unknown rebalancing mode"):
-        rebalance(on_time, "sideways", "label", "id")
+        rebalance(on_time, "sideways")
 
 
 def test_flight_samples_come_from_the_right_flights(spark, sample_dir):
@@ -59,7 +60,8 @@ def test_flight_samples_come_from_the_right_flights(spark, sample_dir):
     assert drawn.select(*splits.columns).subtract(splits).isEmpty()
     for per_mille in training.SAMPLES_PER_MILLE:
         expected = splits.count() * per_mille / 1000
-        assert abs(drawn.where(F.col("per_mille") == per_mille).count() - expected) <= 5 * math.sqrt(expected) + 3
+        found = drawn.where(F.col("per_mille") == per_mille).count()
+        assert abs(found - expected) <= 5 * math.sqrt(expected) + 3
 
     over = training.oversample_delayed(spark, sample_dir)
     original = class_counts(over.where("copy_number = 1"), "label")
@@ -142,6 +144,7 @@ def test_smote_balances_the_training_flights(spark, sample_dir):
     train = training.training_sets(Warehouse(spark, sample_dir)).train
     counts = class_counts(train, "label")
     delayed = train.where("label = 1").select("flight_id", "scaled", "hot_positions")
-    assert share_of_near_neighbours(delayed, training.smote_delayed(spark, sample_dir), counts[0] - counts[1]) > 0.99
+    synthetic = training.smote_delayed(spark, sample_dir)
+    assert share_of_near_neighbours(delayed, synthetic, counts[0] - counts[1]) > 0.99
     in_cells = smote(delayed, "flight_id", "scaled", 2000, max_cell_rows=256)
     assert share_of_near_neighbours(delayed, in_cells, 2000) > 0.9

@@ -114,13 +114,17 @@ def test_only_small_lookups_are_broadcast(spark, monkeypatch):
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(
-        master=master, applicationId="app", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        master=master,
+        applicationId="app",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=folders.append,
     )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_working_folders_are_shared_on_a_cluster():
-    assert application_folder(stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///w/"})) == "hdfs:///w/offblock/app"
+    cluster = stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert application_folder(cluster) == "hdfs:///shared/offblock/app"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         application_folder(stand_in_session("yarn", {}))
     local = stand_in_session("local[2]", {})

@@ -42,7 +42,8 @@ def test_chi_square_matches_mllib_with_empty_cells(spark):
     rows = spark.range(400).selectExpr("id % 7 AS a", "int(id / 30) AS b", "int(id % 3 = 0 AND id > 99) AS y")
     vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
     expected = ChiSquareTest.test(vectors, "features", "y", flatten=True).orderBy("featureIndex").collect()
-    for ours, theirs in zip(chi_square(rows, ["a", "b"], "y").orderBy("feature").collect(), expected, strict=True):
+    found = chi_square(rows, ["a", "b"], "y").orderBy("feature").collect()
+    for ours, theirs in zip(found, expected, strict=True):
         assert ours[1:] == pytest.approx((theirs.statistic, theirs.degreesOfFreedom, theirs.pValue))
 
 
@@ -64,7 +65,8 @@ def test_estimated_percentiles_stay_within_their_rank_error(spark, sample_dir):
     known = delays.select("origin_airport_id", "dep_delay_new").na.drop().toPandas()
     airports = dict(list(known.groupby("origin_airport_id").dep_delay_new))
     estimates = statistics.delay_percentiles_approx(spark, sample_dir).collect()
-    assert {row.origin_airport_id: row.flights for row in estimates} == {k: len(v) for k, v in airports.items()}
+    sizes = {airport: len(values) for airport, values in airports.items()}
+    assert {row.origin_airport_id: row.flights for row in estimates} == sizes
     for row in estimates:
         values = airports[row.origin_airport_id]
         for name, share in statistics.PERCENTILES.items():
@@ -80,14 +82,16 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
     )
 
     def estimates(table):
-        return {row.column_name: row.distinct_estimate for row in estimated_counts(table, table.columns).collect()}
+        return dict(estimated_counts(table, table.columns).drop("value_count").collect())
 
     assert estimates(rows) == pytest.approx(sizes | {"none": 0}, rel=0.03)
     assert estimates(rows.union(rows).repartition(5)) == estimates(rows)
 
 
 def test_sparse_columns_go_and_all_rows_stay(spark):
-    rows = spark.range(100).selectExpr("id", "if(id < 88, NULL, 1) AS at_limit", "if(id < 87, NULL, 1) AS below")
+    rows = spark.range(100).selectExpr(
+        "id", "if(id < 88, NULL, 1) AS at_limit", "if(id < 87, NULL, 1) AS below"
+    )
     kept, _ = drop_sparse(rows, ["at_limit", "below"], quality.MAX_NULL_SHARE)
     assert kept.columns == ["id", "below"] and kept.count() == 100
 

@@ -1,6 +1,7 @@
 """Streams end with what the batch jobs compute, whatever the order of arrival and the restarts."""
 
 import itertools
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,7 +66,10 @@ def test_flights_are_labelled_once_across_restarts(warehouse, deliver, tmp_path)
     query = flights.labelled_flights(deliver("flights", 2), f"{tmp_path}/out").follow("1 second")
     query.processAllAvailable()
     query.stop()
-    table = flights.labelled_flights(deliver("flights", 0, 1), f"{tmp_path}/out").catch_up()
+    records = deliver("flights", 0, 1)
+    written_long_ago = (1e9, 1e9)
+    os.utime(tmp_path / "flights" / "0.parquet", written_long_ago)
+    table = flights.labelled_flights(records, f"{tmp_path}/out").catch_up()
     assert_same_rows(table, with_outcomes(warehouse.table(FLIGHTS)).select(*table.columns))
 
 
@@ -91,7 +95,8 @@ def test_aircraft_status_survives_a_crash_between_its_tables(warehouse, deliver,
         run(0, 1, 2)
     table = run().withColumn("last_departure_utc", F.unix_seconds("last_departure_utc"))
 
-    columns = ["tail_num", F.unix_seconds(DEPARTURE).alias("second"), "flight_id", "dep_delay_15", "cancelled"]
+    second = F.unix_seconds(DEPARTURE).alias("second")
+    columns = ["tail_num", second, "flight_id", "dep_delay_15", "cancelled"]
     expected = []
     for tail, own in warehouse.table(CLEAN).select(*columns).na.drop().toPandas().groupby("tail_num"):
         latest, flight_id = max(zip(own.second, own.flight_id))
@@ -150,4 +155,5 @@ def test_streamed_scores_equal_batch_scores(spark, warehouse, tmp_path):
         stream = arrivals(spark, f"{tmp_path}/inbox", sets.test.schema)
         table = scored_departures(stream, f"{tmp_path}/model", f"{tmp_path}/out").catch_up()
     an_hour_before = F.timestamp_seconds(F.unix_seconds(DEPARTURE) - 3600)
-    assert_same_rows(table, with_score(sets.test, model).withColumn("predict_at_utc", an_hour_before)[table.columns])
+    expected = with_score(sets.test, model).withColumn("predict_at_utc", an_hour_before)
+    assert_same_rows(table, expected.select(*table.columns))

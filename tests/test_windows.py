@@ -24,7 +24,9 @@ def make_events(seed: int, count: int = 600) -> list[dict]:
             "id": row_id,
             "key": dice.choice(["hub", "hub", "hub", None, f"small{dice.randrange(12)}"]),
             "other": dice.choice("xy"),
-            "second": dice.choice([50 * HOUR, dice.randrange(-40, 200) * HOUR // 2, dice.randrange(60 * HOUR)]),
+            "second": dice.choice(
+                [50 * HOUR, dice.randrange(-40, 200) * HOUR // 2, dice.randrange(60 * HOUR)]
+            ),
             "common": dice.choice([None, dice.random()]),
             "rare": dice.randrange(100) if dice.random() < 0.1 else None,
         }
@@ -108,7 +110,8 @@ def test_may_reaches_back_to_february_except_in_leap_years(spark):
 def test_slices_are_even_however_the_values_crowd(spark):
     values = spark.range(20_000).select(F.exp(F.col("id") / 100).alias("value"))
     slices = Slices.fit(values, F.col("value"), 20_000, rows_per_slice=1000)
-    sizes = [row["count"] for row in slices.assign(values, F.col("value"), "n").groupBy("n").count().collect()]
+    sliced = slices.assign(values, F.col("value"), "slice")
+    sizes = [row["count"] for row in sliced.groupBy("slice").count().collect()]
     assert len(sizes) == 20 and max(sizes) < 1600
 
 
