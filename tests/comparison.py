@@ -17,10 +17,6 @@ def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    assert_same_table(actual.toArrow(), run_in_duckdb(statement, data_dir))
-
-
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 

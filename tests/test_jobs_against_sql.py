@@ -1,12 +1,14 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from collections.abc import Callable, Collection
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from offblock.plans import sql
 from offblock.plans.catalog import JOBS
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_in_duckdb
 
 STATEMENTS = {name: sql.statement(name) for name in JOBS if files(sql).joinpath(f"{name}.sql").is_file()} | {
     "sql_over_tables": sql.statement("station_traffic"),
