@@ -1,7 +1,7 @@
 """Upserts into plain Parquet, one numbered batch at a time."""
 
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,37 +9,39 @@ from pyspark.sql.types import StructType
 
 from offblock.sources.files import SharedPath
 
-DAYS_PER_PARTITION = 30
-
-
-def period_of(day: Column, days: int = DAYS_PER_PARTITION) -> Column:
-    """A partition key that keeps neighbouring dates together; null dates share one partition."""
-    return F.coalesce(F.floor(F.unix_date(day) / days).cast("string"), F.lit("undated"))
+PERIOD_DAYS = 30
+NO_BATCH = -1
 
 
 @dataclass(frozen=True)
 class _State:
-    """The table after a batch: its schema, and which batch last wrote each partition."""
+    """The table after a batch: its layout, and which batch last wrote each period."""
 
-    batch: int
-    slot: int
-    schema: dict
-    written_by: dict[str, int]
+    period_days: int
+    batch: int = NO_BATCH
+    slot: int = 1
+    schema: dict | None = None
+    written_by: dict[str, int] = field(default_factory=dict)
 
 
 class UpsertTable:
-    """A table of which each batch rewrites only the partitions that it touches.
+    """A table divided into periods by ``day``, of which each batch rewrites only those it touches.
 
     A batch writes to a folder of its own and takes effect when the state file names it. Two state
     files take turns, so a stop at any moment leaves the last complete state readable. A batch that
     has taken effect is skipped when it comes again, which makes ``foreachBatch`` exactly-once.
-    There must be one writer at a time. Nothing is deleted; see ``live_folders``.
+
+    The first batch fixes the length of the periods for good. There must be one writer at a time.
+    Nothing is deleted; see ``live_folders``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, day: Column | None = None, period_days: int = PERIOD_DAYS
+    ):
         self.spark = spark
         self.path = path
-        self._partition = F.lit("all") if partition is None else partition
+        self._day = F.lit(None).cast("date") if day is None else day
+        self._initial = _State(period_days)
         self._slots = [SharedPath(spark, f"{path}/_state-{slot}.json") for slot in (0, 1)]
 
     def merge(
@@ -47,47 +49,44 @@ class UpsertTable:
         batch: int,
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
-        touched: Collection[str] | None = None,
+        periods: Collection[str] | None = None,
     ) -> None:
-        """Replace the touched partitions by ``resolve`` of their rows together with the changes.
+        """Replace some periods by ``resolve`` of their rows together with the changes.
 
-        By default these are the partitions of the changes; ``touched`` may name more.
+        By default these are the periods of the changes; ``periods`` may name more.
         """
         state = self._state()
-        if state and batch <= state.batch:
+        if batch <= state.batch:
             return
-        touched = self.partitions_of(changes) if touched is None else touched
-        if state:
-            changes = self._read(state, touched).unionByName(changes, allowMissingColumns=True)
-        self._commit(state, batch, resolve(changes), touched)
+        periods = self.periods_of(changes) if periods is None else periods
+        if state.schema:
+            changes = self._read(state, periods).unionByName(changes, allowMissingColumns=True)
+        self._commit(state, batch, resolve(changes), periods)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the given rows the whole table."""
         state = self._state()
-        if not state or batch > state.batch:
-            self._commit(state, batch, rows, state.written_by if state else ())
+        if batch > state.batch:
+            self._commit(state, batch, rows, state.written_by)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all periods or of the given ones."""
         state = self._state()
-        if not state:
+        if not state.schema:
             raise FileNotFoundError(f"no batch has been merged into {self.path}")
-        return self._read(state, partitions)
+        return self._read(state, state.written_by if periods is None else periods)
 
-    def last_batch(self) -> int | None:
-        """The latest batch that has taken effect."""
-        state = self._state()
-        return state.batch if state else None
+    def last_batch(self) -> int:
+        """The latest batch that has taken effect, or ``NO_BATCH``."""
+        return self._state().batch
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that some rows belong to."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that some rows belong to, each named by its first day."""
+        return {row[0] for row in rows.select(self._period(self._state())).distinct().collect()}
 
     def written_by(self, batch: int) -> set[str]:
-        """The partitions whose current rows come from a batch."""
-        state = self._state()
-        writers = state.written_by if state else {}
-        return {name for name, writer in writers.items() if writer == batch}
+        """The periods whose current rows come from a batch."""
+        return {period for period, writer in self._state().written_by.items() if writer == batch}
 
     def live_folders(self) -> list[str]:
         """The folders that hold current rows.
@@ -95,32 +94,35 @@ class UpsertTable:
         A retention job may remove the other folders of finished batches, once no reader uses them.
         """
         state = self._state()
-        return self._folders(state, None) if state else []
+        return self._folders(state, state.written_by)
 
-    def _commit(self, state: _State | None, batch: int, rows: DataFrame, touched: Collection[str]) -> None:
+    def _commit(self, state: _State, batch: int, rows: DataFrame, replaced: Collection[str]) -> None:
         folder = f"{self.path}/batch-{batch}"
-        clustered = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        clustered.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            folder, partitionBy="part"
-        )
-        earlier = state.written_by if state else {}
-        written_by = {name: writer for name, writer in earlier.items() if name not in touched}
-        for name in SharedPath(self.spark, f"{folder}/part=*").names():
-            written_by[name.removeprefix("part=")] = batch
-        new = _State(batch, 1 - state.slot if state else 0, rows.schema.jsonValue(), written_by)
+        clustered = rows.withColumn("period", self._period(state)).hint("rebalance", "period")
+        writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(folder, partitionBy="period")
+
+        written_by = {period: by for period, by in state.written_by.items() if period not in replaced}
+        for name in SharedPath(self.spark, f"{folder}/period=*").names():
+            written_by[name.removeprefix("period=")] = batch
+        new = _State(state.period_days, batch, 1 - state.slot, rows.schema.jsonValue(), written_by)
         self._slots[new.slot].write_json(asdict(new))
 
-    def _state(self) -> _State | None:
+    def _state(self) -> _State:
         states = [_State(**fields) for slot in self._slots if (fields := slot.read_json())]
-        return max(states, key=lambda state: state.batch, default=None)
+        return max(states, key=lambda state: state.batch, default=self._initial)
+
+    def _period(self, state: _State) -> Column:
+        start = self._day - F.pmod(F.unix_date(self._day), F.lit(state.period_days))
+        return F.coalesce(start.cast("string"), F.lit("undated"))
 
-    def _folders(self, state: _State, partitions: Collection[str] | None) -> list[str]:
+    def _folders(self, state: _State, periods: Collection[str]) -> list[str]:
         return [
-            f"{self.path}/batch-{batch}/part={name}"
-            for name, batch in state.written_by.items()
-            if partitions is None or name in partitions
+            f"{self.path}/batch-{batch}/period={period}"
+            for period, batch in state.written_by.items()
+            if period in periods
         ]
 
-    def _read(self, state: _State, partitions: Collection[str] | None) -> DataFrame:
+    def _read(self, state: _State, periods: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(state.schema))
-        return reader.parquet(*self._folders(state, partitions))
+        return reader.parquet(*self._folders(state, periods))

@@ -17,7 +17,7 @@ from offblock.plans.flights import (
     with_departure_times,
     with_outcomes,
 )
-from offblock.sources.upserts import DAYS_PER_PARTITION, UpsertTable, period_of
+from offblock.sources.upserts import PERIOD_DAYS, UpsertTable
 from offblock.streaming.live import LiveTable, first_arrivals
 
 
@@ -37,13 +37,10 @@ def labelled_flights(records: DataFrame, folder: str) -> LiveTable:
     return LiveTable.appending(first_arrivals(labelled, "flight_id"), folder)
 
 
-def daily_outcomes(
-    records: DataFrame, folder: str, days_per_partition: int = DAYS_PER_PARTITION
-) -> LiveTable:
+def daily_outcomes(records: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> LiveTable:
     """Flights, delays and cancellations per origin and local date. A late record corrects its day."""
     keys = ["origin_airport_id", "flight_date"]
-    period = period_of(F.col("flight_date"), days_per_partition)
-    counts = UpsertTable(records.sparkSession, f"{folder}/table", period)
+    counts = UpsertTable(records.sparkSession, f"{folder}/table", F.col("flight_date"), period_days)
     new_flights = (
         with_outcomes(records)
         .withColumn("flight_date", flight_date())

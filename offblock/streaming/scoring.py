@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.ml.models import load_model, with_score
+from offblock.ml.models import CLASSIFIERS, Learner, fit, load_model, save_model, with_score
 from offblock.plans.features import PREDICTION_LEAD
 from offblock.plans.flights import DEPARTURE
 from offblock.streaming.live import LiveTable
 
 
+def publish_model(train: DataFrame, model_path: str, learner: Learner = CLASSIFIERS["tree"]) -> None:
+    """Fit a delay classifier once and store it, so that every restart scores with the same one."""
+    save_model(fit(learner, train), model_path)
+
+
 def scored_departures(encoded: DataFrame, model_path: str, folder: str) -> LiveTable:
     """Each encoded departure's chance of a delay, and the time at which staff would look at it.
 

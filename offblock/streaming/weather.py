@@ -18,20 +18,27 @@ from offblock.plans.weather import (
 )
 from offblock.sources.files import scratch_folder
 from offblock.sources.stored import materialize
-from offblock.sources.upserts import DAYS_PER_PARTITION, UpsertTable, period_of
+from offblock.sources.upserts import PERIOD_DAYS, UpsertTable
 from offblock.streaming.live import LiveTable
 
 MATCHED_READINGS = ("hourly_visibility", "hourly_precipitation", "hourly_wind_speed")
+# A yearly delivery touches whole years, so shorter periods would only mean more files.
+YEARLY_DELIVERY_PERIOD_DAYS = 92
 _LOOKUP = ("flight_id", "origin_station", "origin_hour_utc")
 _PLACING = ("reading_id", "station", "date", "longitude", "latitude", "name", "source")
 
 
+def hourly_table(spark: SparkSession, path: str, period_days: int = PERIOD_DAYS) -> UpsertTable:
+    """A table of reports by station and hour, divided by UTC date."""
+    return UpsertTable(spark, path, utc_date(F.col("hour_utc")), period_days)
+
+
 def flight_weather(
     records: DataFrame,
     reports: DataFrame,
     warehouse: Warehouse,
     folder: str,
-    days_per_partition: int = DAYS_PER_PARTITION,
+    period_days: int = PERIOD_DAYS,
 ) -> LiveTable:
     """Each flight with its origin's report, whichever of the two arrives first.
 
@@ -40,12 +47,8 @@ def flight_weather(
     the periods in which it brought a flight or a report.
     """
     spark, zones = records.sparkSession, warehouse.raw("zones")
-
-    def table(name: str, hour: str) -> UpsertTable:
-        period = period_of(utc_date(F.col(hour)), days_per_partition)
-        return UpsertTable(spark, f"{folder}/{name}", period)
-
-    best_reports, matches = table("reports", "hour_utc"), table("table", "origin_hour_utc")
+    best_reports = hourly_table(spark, f"{folder}/reports", period_days)
+    matches = UpsertTable(spark, f"{folder}/table", utc_date(F.col("origin_hour_utc")), period_days)
     timed = with_departure_times(records, warehouse.table(AIRPORT_ZONES))
     lookups = with_stations(timed, warehouse.table(AIRPORT_STATIONS), ["origin"]).select(*_LOOKUP)
     candidates = us_airport_reports(reports).select(*_PLACING, *MATCHED_READINGS)
@@ -59,7 +62,7 @@ def flight_weather(
             new_reports.select(*STATION_HOUR, *REPORT_ORDER, *MATCHED_READINGS),
             lambda rows: first_per_key(rows, STATION_HOUR, REPORT_ORDER),
         )
-        periods = best_reports.written_by(number) | matches.partitions_of(new_flights)
+        periods = best_reports.written_by(number) | matches.periods_of(new_flights)
         hourly = best_reports.read(periods)
         matches.merge(number, new_flights, lambda rows: _match(rows, hourly), periods)
 
@@ -73,13 +76,6 @@ def _match(flights: DataFrame, hourly: DataFrame) -> DataFrame:
     return join_hourly(lookups, hourly, "origin_station", "origin_hour_utc", "flight_id", columns)
 
 
-def hourly_table(
-    spark: SparkSession, path: str, days_per_partition: int = DAYS_PER_PARTITION
-) -> UpsertTable:
-    """The hourly weather table that ``merge_delivery`` maintains."""
-    return UpsertTable(spark, path, period_of(utc_date(F.col("hour_utc")), days_per_partition))
-
-
 def merge_delivery(hourly: UpsertTable, batch: int, delivery: DataFrame) -> None:
     """Upsert a delivery of ``timed_reports``: insert new hours, replace a report by a better one.
 
@@ -117,9 +113,10 @@ def merge_weather_deliveries(spark: SparkSession, data_dir: str, folder: str | N
     Pass the ``folder`` of a run that stopped to resume with its unfinished delivery.
     """
     warehouse = Warehouse(spark, data_dir)
-    hourly = hourly_table(spark, folder or scratch_folder(spark, "hourly-weather"))
+    folder = folder or scratch_folder(spark, "hourly-weather")
+    hourly = hourly_table(spark, folder, YEARLY_DELIVERY_PERIOD_DAYS)
     reports = warehouse.raw("weather").withColumn("delivery", F.year("received_at"))
-    pending = reports.where(F.col("delivery") > (hourly.last_batch() or 0))
+    pending = reports.where(F.col("delivery") > hourly.last_batch())
     timed = timed_reports(pending, warehouse.raw("zones")).select(*HOURLY_COLUMNS, "delivery")
     staged = materialize(timed, "deliveries", partition_by=["delivery"])
     years = sorted(row.delivery for row in staged.select("delivery").distinct().collect())

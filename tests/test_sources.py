@@ -1,5 +1,6 @@
 """Reading inputs and storing tables."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -77,30 +78,39 @@ def test_a_cut_off_file_leaves_the_table_unfinished(spark, tmp_path, pattern):
     assert table.receipt() is None
 
 
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+JANUARY, MARCH = date(1970, 1, 1), date(1970, 3, 2)
+
+
+def add(table: UpsertTable, batch: int, counts: dict) -> None:
+    changes = table.spark.createDataFrame(list(counts.items()), "day date, n long")
+    table.merge(batch, changes, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
 
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    table = UpsertTable(spark, f"{tmp_path}/totals", F.col("key"))
-    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("b", 2), ("c", 2)]]):
-        table.merge(batch, spark.createDataFrame(rows, "key string, n long"), add_up)
+    table = UpsertTable(spark, f"{tmp_path}/totals", F.col("day"))
+    add(table, 0, {JANUARY: 1, MARCH: 1})
+    add(table, 1, {MARCH: 2, None: 2})
     return table
 
 
 def test_an_upsert_rewrites_only_what_it_touches_and_only_once(totals):
-    totals.merge(1, totals.read(), add_up)
-    assert dict(totals.read().collect()) == {"a": 1, "b": 3, "c": 2}
-    assert (totals.written_by(0), totals.written_by(1)) == ({"a"}, {"b", "c"})
+    add(totals, 1, {MARCH: 2, None: 2})
+    assert dict(totals.read().collect()) == {JANUARY: 1, MARCH: 3, None: 2}
+    assert (totals.written_by(0), totals.written_by(1)) == ({"1970-01-01"}, {"1970-03-02", "undated"})
     assert len(totals.live_folders()) == 3
 
 
-def test_an_upsert_that_stopped_while_committing_is_redone(spark, totals):
-    Path(totals.path, "_state-1.json").write_text('{"batch": 1, "slo')
-    assert dict(totals.read().collect()) == {"a": 1, "b": 1}
-    totals.merge(1, spark.createDataFrame([("b", 2)], "key string, n long"), add_up)
-    assert dict(totals.read().collect()) == {"a": 1, "b": 3}
+def test_an_upsert_that_stopped_while_committing_is_redone(totals):
+    Path(totals.path, "_state-1.json").write_text('{"period_days": 30, "bat')
+    assert dict(totals.read().collect()) == {JANUARY: 1, MARCH: 1}
+    add(totals, 1, {MARCH: 2})
+    assert dict(totals.read().collect()) == {JANUARY: 1, MARCH: 3}
+
+
+def test_an_upserted_table_keeps_the_periods_it_started_with(spark, totals):
+    add(UpsertTable(spark, totals.path, F.col("day"), period_days=7), 2, {MARCH: 1})
+    assert totals.read().where("day = '1970-03-02'").collect() == [(MARCH, 4)]
 
 
 def test_only_small_lookups_are_broadcast(spark, monkeypatch):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from offblock.ml.models import CLASSIFIERS, fit, save_model, with_score
+from offblock.ml.models import CLASSIFIERS, fit, with_score
 from offblock.plans.airports import AIRPORT_ZONES
 from offblock.plans.clean import CLEAN
 from offblock.plans.flights import DEPARTURE, FLIGHTS, with_outcomes
@@ -19,7 +19,7 @@ from offblock.sources.files import SharedPath
 from offblock.sources.schemas import RAW_TABLES
 from offblock.streaming import flights, weather
 from offblock.streaming.live import arrivals
-from offblock.streaming.scoring import scored_departures
+from offblock.streaming.scoring import publish_model, scored_departures
 from tests import odd_tables
 from tests.comparison import assert_same_rows
 
@@ -149,7 +149,7 @@ def test_deliveries_resume_and_can_be_repeated(spark, warehouse, odd_dir, die_af
 def test_streamed_scores_equal_batch_scores(spark, warehouse, tmp_path):
     sets = training_sets(warehouse)
     model = fit(CLASSIFIERS["tree"], sets.train)
-    save_model(model, f"{tmp_path}/model")
+    publish_model(sets.train, f"{tmp_path}/model")
     for label in (0, 1):
         sets.test.where(F.col("label") == label).write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = arrivals(spark, f"{tmp_path}/inbox", sets.test.schema)
