@@ -32,7 +32,7 @@ ROW_ID, LABEL, MINUTES = "flight_id", "label", "dep_delay_new"
 SEED = 1234
 
 # Rows per training task: enough to outweigh its overhead, few enough to stay in memory.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2_000, 1_000_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 6_000, 1_000_000
 
 
 class NoTrainingRowsError(ValueError):

@@ -7,8 +7,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Fusing the wide tables' operators gives methods that the JVM compiles very slowly or never.
-    "spark.sql.codegen.hugeMethodLimit": "4000",
+    # Model selection repeats more distinct plans than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the legacy encoding, this one carries statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
