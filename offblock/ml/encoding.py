@@ -52,7 +52,7 @@ class Scaling:
         usable = {
             column.column_name: [column.mean_value, column.stddev_value]
             for column in column_statistics(rows, columns).collect()
-            if column.min_value != column.max_value and 0 < column.stddev_value < math.inf
+            if column.min_value != column.max_value and 0 < (column.stddev_value or 0) < math.inf
         }
         return cls({name: usable.get(name) for name in columns})
 

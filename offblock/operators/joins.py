@@ -5,24 +5,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.sources.stored import materialize
+from offblock.sources.files import scratch_folder
+from offblock.sources.stored import StoredTable
 
-# Lookups hold a few short columns, so this many rows are some tens of megabytes.
+# Lookups hold a few short columns, so this many rows are some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_STORED_BYTES = 32 * 2**20
 
 
-def broadcast_if_small(lookup: DataFrame, rows: int) -> DataFrame:
-    """Mark a stored lookup of ``rows`` rows for broadcast if that is within the bound.
+def broadcast_if_small(lookup: DataFrame, rows: int, stored_bytes: int = 0) -> DataFrame:
+    """Mark a lookup for broadcast if its measured size is within the bounds.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+    small = rows <= MAX_BROADCAST_ROWS and stored_bytes <= MAX_BROADCAST_STORED_BYTES
+    return F.broadcast(lookup) if small else lookup.hint("merge")
 
 
 def checked_lookup(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup of unknown size once, count it, and broadcast it only if it is small."""
-    stored = materialize(lookup, "lookup")
-    return broadcast_if_small(stored, stored.count())
+    """Store a lookup of unknown size, measure it, and broadcast it only if it is small."""
+    table = StoredTable(lookup.sparkSession, scratch_folder(lookup.sparkSession, "lookup"))
+    receipt = table.write(lookup)
+    return broadcast_if_small(table.read(receipt), receipt.rows, receipt.size)
 
 
 def enrich(

@@ -22,6 +22,8 @@ _NOT_CARRIED = ("dep_time", "dep_delay_group", "cancellation_code")
 
 # No zone is a day from UTC, and weather is looked up within hours of the departure.
 _YEAR_MARGIN_DAYS = 2
+# The next year starts while one is still being written and audited, so the cluster never idles.
+YEARS_IN_FLIGHT = 2
 
 
 def joined_flights(
@@ -92,8 +94,8 @@ def join_years(warehouse: Warehouse, folder: str, redo: Collection[int | None] =
             receipt = table.write(joined, audit=partial(_nothing_lost_or_multiplied, flights=chunk))
         return table.read(receipt)
 
-    years = [row.year for row in flights.select("year").distinct().collect()]
-    return union_all(concurrently(spark, stored_year, years or [None]))
+    years = [row.year for row in flights.select("year").distinct().sort("year").collect()]
+    return union_all(concurrently(spark, stored_year, years or [None], YEARS_IN_FLIGHT))
 
 
 def _weather_around(hourly: DataFrame, year: int | None) -> DataFrame:
@@ -112,7 +114,7 @@ def build_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_year_by_year(
     spark: SparkSession, data_dir: str, folder: str | None = None, redo: Collection[int | None] = ()
 ) -> DataFrame:
-    """Run the weather join one year at a time and count what each stored year found.
+    """Run the weather join separately for each year, and count what each stored year found.
 
     Pass the ``folder`` of an earlier run to resume it or to ``redo`` single years.
     """

@@ -132,7 +132,7 @@ class Warehouse:
 
     def _read(self, stage: Stage, receipt: Receipt) -> DataFrame:
         rows = self.stored(stage.name).read(receipt)
-        return broadcast_if_small(rows, receipt.rows) if stage.lookup else rows
+        return broadcast_if_small(rows, receipt.rows, receipt.size) if stage.lookup else rows
 
     def _made_from(self, stage: Stage) -> str:
         """The library version and raw files behind a stage, as this warehouse first saw them."""
