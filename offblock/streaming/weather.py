@@ -1,6 +1,6 @@
 """Weather that arrives late: correcting the hourly table and the flights matched to it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.times import utc_date
@@ -82,29 +82,22 @@ def merge_delivery(hourly: UpsertTable, batch: int, delivery: DataFrame) -> None
     ``first_batch`` records the batch that inserted an hour, and ``revisions`` how many replaced
     its report since. Batch numbers must rise; one that has been merged is skipped.
     """
-    as_new = {"first_batch": F.lit(batch), "revisions": F.lit(0)}
-    hourly.merge(batch, delivery.select(*HOURLY_COLUMNS).withColumns(as_new), _best_with_revisions)
-
-
-def _best_with_revisions(reports: DataFrame) -> DataFrame:
-    report = [name for name in HOURLY_COLUMNS if name not in STATION_HOUR]
-    # A stored report has the earlier first batch, so it stays when it is delivered again.
-    best = F.min_by(F.struct(*report, "first_batch"), F.struct(*REPORT_ORDER, "first_batch"))
-    replaced = F.col("best.first_batch") > F.col("first_batch")
-    return (
-        reports.groupBy(*STATION_HOUR)
-        .agg(
-            best.alias("best"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("revisions").alias("revisions"),
-        )
-        .select(
-            *STATION_HOUR,
-            *[f"best.{name}" for name in report],
-            "first_batch",
-            (F.col("revisions") + replaced.cast("int")).alias("revisions"),
-        )
-    )
+    best = first_per_key(delivery.select(*HOURLY_COLUMNS), STATION_HOUR, REPORT_ORDER)
+    as_new = best.withColumns({"first_batch": F.lit(batch), "revisions": F.lit(0)})
+    hourly.merge(batch, as_new, _better_of_two)
+
+
+def _better_of_two(reports: DataFrame) -> DataFrame:
+    """Of an hour's stored and delivered report, the better one; on a tie, the stored one."""
+    hour = Window.partitionBy(*STATION_HOUR).orderBy(*REPORT_ORDER, "first_batch")
+    other_batch, other_revisions = (F.lead(name).over(hour) for name in ("first_batch", "revisions"))
+    replaces = other_batch < F.col("first_batch")
+    outcome = {
+        "wins": F.row_number().over(hour) == 1,
+        "first_batch": F.least("first_batch", other_batch),
+        "revisions": F.when(replaces, other_revisions + 1).otherwise(F.col("revisions")),
+    }
+    return reports.withColumns(outcome).where("wins").drop("wins")
 
 
 def merge_weather_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
