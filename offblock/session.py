@@ -1,7 +1,15 @@
 """A Spark session with the settings the jobs are tuned for."""
 
+import io
+import threading
+import zipfile
+from importlib import resources
+from importlib.resources.abc import Traversable
+
 from pyspark.sql import SparkSession
 
+from offblock.sources.files import SharedPath, application_folder
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,8 +23,34 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results are the same on any other session, only slower."""
     builder = SparkSession.builder.appName("offblock").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package even where it is not installed. Acts once per application."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            _add_modules(archive, resources.files(__package__), __package__)
+        target = SharedPath(spark, f"{application_folder(spark)}/offblock-modules.zip")
+        target.write_bytes(content.getvalue())
+        context.addPyFile(target.uri())
+        _shipped_to.add(context.applicationId)
+
+
+def _add_modules(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_modules(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())

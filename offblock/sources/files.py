@@ -20,6 +20,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the session's default file system if it had none."""
+        return self._files.makeQualified(self._path).toString()
+
     def read_json(self) -> dict | None:
         """The content of a small JSON file; none if it is absent or was not written to the end."""
         if not self._files.exists(self._path):
@@ -36,8 +40,12 @@ class SharedPath:
 
     def write_json(self, content: dict) -> None:
         """Create or replace a small JSON file."""
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or replace a small file."""
         with closing(self._files.create(self._path, True)) as stream:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(content))
 
     def names(self) -> list[str]:
         """Names of the files and folders that this path or pattern matches."""
