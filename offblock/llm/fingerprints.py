@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.batches import pack, sliced_udf
-from offblock.llm.frames import whole_text
+from offblock.llm.frames import bind, whole_text
 from offblock.llm.words import GOLDEN_GAMMA, Words, rabin_karp, scramble
 
 _WORD_BITS = 32
@@ -48,16 +48,17 @@ class Fingerprints:
         """
         word_bytes = _WORD_BITS // 8
         lowest_bits = sum(1 << bit for bit in range(0, _WORD_BITS, self.bits))
+        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(word_bytes))
 
-        def word(fingerprint: Column, start: Column) -> Column:
-            return F.conv(F.hex(F.substring(fingerprint, start, word_bytes)), 16, 10).cast("long")
+        def words(fingerprint: Column) -> Column:
+            digits = F.transform(starts, lambda start: F.hex(F.substring(fingerprint, start, word_bytes)))
+            return F.transform(digits, lambda word: F.conv(word, 16, 10).cast("long"))
 
         def differing_bins(flipped: Column) -> Column:
             shifted = [F.shiftright(flipped, shift) for shift in range(self.bits)]
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(word_bytes))
-        flips = F.transform(starts, lambda start: word(first, start).bitwiseXOR(word(second, start)))
+        flips = F.zip_with(bind(first, words), bind(second, words), lambda one, other: one.bitwiseXOR(other))
         differing = F.aggregate(flips, F.lit(0), lambda total, flipped: total + differing_bins(flipped))
         corrected = 1 - differing / (self.bins * (1 - 0.5**self.bits))
         return F.when(first.isNotNull() & second.isNotNull(), F.greatest(corrected, F.lit(0.0)))
