@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.llm.frames import columns_except, spare_name
+from offblock.llm.frames import columns_except, names_except
 from offblock.session import ship_package
 
 SLICE_BYTES = 2**21
@@ -47,18 +47,20 @@ def convert_column(
     Each slice goes back to Spark at once, which suits results much larger than their input.
     """
     added = StructType.fromDDL(returns)
-    source = rows.select(value.alias(spare_name(rows, name)), *columns_except(rows, [name, *added.names]))
+    replaced = [name, *added.names]
+    # Positions stand in for the names, some of which could not be passed to Python.
+    carried = [column.alias(f"_{at}") for at, column in enumerate(columns_except(rows, replaced))]
+    source = rows.select(value.alias("value"), *carried)
     schema = StructType(source.schema.fields[1:] + added.fields)
-    names = schema.names
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(0)):
-                values, *carried = batch[part].columns
-                yield pa.record_batch([*carried, *work(values)], names)
+            for part in slices(batch["value"]):
+                values, *others = batch[part].columns
+                yield pa.record_batch([*others, *work(values)], schema.names)
 
     ship_package(rows.sparkSession)
-    return source.mapInArrow(convert, schema)
+    return source.mapInArrow(convert, schema).toDF(*names_except(rows, replaced), *added.names)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
