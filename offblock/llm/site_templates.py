@@ -5,6 +5,7 @@ that recur are deleted. Repetition cannot reveal reader comments, one-off advert
 host with a single page, so parts that the markup itself labels as such are deleted too.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -35,6 +36,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _MAX_LINK_SHARE = 0.5
 _MIN_ARTICLE_SHARE = 0.2
+_TITLED_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -133,11 +135,13 @@ def _content(
 ) -> tuple[list[Block], Element]:
     """The blocks where the markup says that the content is, and the element with most of its prose.
 
-    Text weighs less the more pages have it, so a long legal footer does not outweigh a short story.
+    Text weighs less the more pages have it, so a long legal footer does not outweigh a short story,
+    and more if it stands with the page's title.
     """
+    host_pages = counts.get(page.host_key, 1)
 
     def weight(block: Block) -> float:
-        return (len(block.text) - block.link_chars) / counts.get(block.owner.key, 1)
+        return (len(block.text) - block.link_chars) * math.log((host_pages + 1) / counts.get(block.owner.key, 1))
 
     marked = [block for block in blocks if block.owner in articles]
     titled = any(block.owner.tag == "h1" for block in marked)
@@ -147,7 +151,8 @@ def _content(
     prose: Counter[Element] = Counter()
     for block in marked:
         owner = block.owner
-        prose[articles.get(owner) or (owner.parent if owner.tag in PROSE_TAGS else owner)] += weight(block)
+        holder = articles.get(owner) or (owner.parent if owner.tag in PROSE_TAGS else owner)
+        prose[holder] += weight(block) * (_TITLED_WEIGHT if holder.has_landmark and owner.tag != "h1" else 1)
     return marked, max(prose, key=prose.get, default=page.elements[0])
 
 
