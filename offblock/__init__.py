@@ -1,3 +1,3 @@
 """Explain and predict flight departure delays on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -51,7 +51,7 @@ def run_stages(
 
     report = []
     for number, (name, step) in enumerate(STEPS.items(), start=1):
-        reused = warehouse.receipt(step.stage) is not None
+        reused = warehouse.receipt(step.stage, recheck=True) is not None
         rows = step.present(warehouse.table(step.stage))
         report.append(
             {

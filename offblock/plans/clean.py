@@ -90,7 +90,7 @@ def _same_row_count(stored: DataFrame, joined: DataFrame) -> dict[str, int]:
     return {"joined_rows": before}
 
 
-CLEAN = Stage("clean", clean_flights, (JOINED,), _same_row_count)
+CLEAN = Stage("clean", clean_flights, (JOINED,), _same_row_count, clustered=True)
 
 
 def packed_features(features: DataFrame) -> DataFrame:

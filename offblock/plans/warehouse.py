@@ -24,7 +24,7 @@ _building: dict[str, threading.RLock] = {}
 
 
 class AuditError(RuntimeError):
-    """A stage table broke one of its guarantees and was left unfinished."""
+    """A stage table broke one of its guarantees and did not replace the earlier one."""
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,8 @@ class Stage:
     ``build`` receives one DataFrame per input, each a stage or the name of a raw table. ``audit``
     receives the stored rows followed by the same inputs; it returns counts worth reporting or
     raises. A ``lookup`` is always stored and counted, so that it can be broadcast if it is small.
+    The rows of a ``clustered`` stage already lie together by time; those of any other are gathered
+    by year before they are written, so that the number of files follows the size of the data.
     """
 
     name: str
@@ -41,6 +43,7 @@ class Stage:
     inputs: tuple["Stage | str", ...]
     audit: Callable[..., dict[str, int]] | None = None
     lookup: bool = False
+    clustered: bool = False
 
     @property
     def raw_inputs(self) -> set[str]:
@@ -102,12 +105,17 @@ class Warehouse:
         return stage.build(*self._inputs(stage, self.view))
 
     def rebuild(self, stage: Stage) -> DataFrame:
-        """Make a stage from its stored inputs, replacing an earlier table, and read it back."""
+        """Make a stage from its stored inputs, and read it back.
+
+        It replaces an earlier table only once its audit has passed, and frames opened on that
+        table keep working.
+        """
         made_from = self._made_from(stage)
         inputs = self._inputs(stage, self.table)
+        rows = stage.build(*inputs)
         with self._lock(stage):
             receipt = self.stored(stage.name).write(
-                stage.build(*inputs),
+                rows if stage.lookup or stage.clustered else rows.hint("rebalance", "year"),
                 partition_by=() if stage.lookup else ("year",),
                 made_from=made_from,
                 audit=stage.audit and (lambda stored: stage.audit(stored, *inputs)),
@@ -115,9 +123,9 @@ class Warehouse:
         log.info("stored %s: %s", stage.name, {"rows": receipt.rows, **receipt.counts})
         return self._read(stage, receipt)
 
-    def receipt(self, stage: Stage) -> Receipt | None:
-        """The receipt of a stage that is finished and up to date."""
-        receipt = self.stored(stage.name).receipt()
+    def receipt(self, stage: Stage, recheck: bool = False) -> Receipt | None:
+        """The receipt of a stage that is finished and up to date; ``recheck`` counts its files."""
+        receipt = self.stored(stage.name).receipt(recheck)
         return receipt if receipt and receipt.made_from == self._made_from(stage) else None
 
     def stored(self, name: str) -> StoredTable:

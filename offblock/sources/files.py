@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: set[str] = set()
+
 
 class SharedPath:
     """A path on any Hadoop file system: local, HDFS or an object store."""
@@ -85,4 +87,19 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return unused_folder(application_folder(spark), purpose)
+
+
+def unused_folder(parent: str, purpose: str) -> str:
+    """A new name for a folder inside another, which this process may later remove again."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process made it through ``unused_folder``; leave any other alone."""
+    if path in _own_folders:
+        _own_folders.discard(path)
+        folder = SharedPath(spark, path)
+        folder._files.delete(folder._path, True)

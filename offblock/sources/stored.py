@@ -1,4 +1,4 @@
-"""Parquet tables that know whether they were written to the end."""
+"""Parquet tables that are replaced in one step, and only by a write that passed its checks."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -6,13 +6,19 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from offblock.sources.files import SharedPath, scratch_folder
+from offblock.sources.files import SharedPath, remove_own_folder, scratch_folder, unused_folder
+
+# Frames opened on so many earlier versions of a table keep working after it is rebuilt.
+KEPT_VERSIONS = 2
+
+_found_intact: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Receipt:
     """What a finished write left behind, what it was made from and what its audit counted."""
 
+    version: str
     rows: int
     files: int
     size: int
@@ -22,13 +28,15 @@ class Receipt:
 
 
 class StoredTable:
-    """A Parquet folder whose receipt is written last, after the data and its checks."""
+    """A folder of versions of a Parquet table, and of numbered receipts that name them.
+
+    A version's receipt is written last, after the data and its checks, and the latest readable
+    receipt counts. A write that fails at any point therefore leaves the table as it was.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._folder = SharedPath(spark, path)
-        self._receipt_file = SharedPath(spark, f"{path}/_receipt.json")
 
     def write(
         self,
@@ -37,40 +45,71 @@ class StoredTable:
         made_from: str = "",
         audit: Callable[[DataFrame], dict[str, int]] | None = None,
     ) -> Receipt:
-        """Replace the table. If ``audit`` raises on the stored rows, it stays unfinished."""
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path, partitionBy=list(partition_by)
-        )
-        stored = self._read(rows.schema)
+        """Replace the table, unless ``audit`` raises on the stored rows.
+
+        Beyond ``KEPT_VERSIONS``, earlier versions are removed if this process wrote them.
+        """
+        folder = unused_folder(self.path, "version")
+        rows.write.parquet(folder, partitionBy=list(partition_by))
+        stored = self._read(folder, rows.schema)
         counts = audit(stored) if audit else {}
-        files, size = self._folder.footprint()
-        receipt = Receipt(stored.count(), files, size, rows.schema.jsonValue(), made_from, counts)
-        self._receipt_file.write_json(asdict(receipt))
+        files, size = SharedPath(self.spark, folder).footprint()
+        version = folder.rpartition("/")[2]
+        receipt = Receipt(version, stored.count(), files, size, rows.schema.jsonValue(), made_from, counts)
+        _found_intact.add(folder)
+        for superseded in self._issue(asdict(receipt))[KEPT_VERSIONS:]:
+            if fields := superseded.read_json():
+                remove_own_folder(self.spark, f"{self.path}/{fields['version']}")
         return receipt
 
-    def receipt(self) -> Receipt | None:
-        """The receipt; none if the table is absent, half-written or has lost files since."""
-        fields = self._receipt_file.read_json()
+    def receipt(self, recheck: bool = False) -> Receipt | None:
+        """The receipt; none if the table is absent, was invalidated or has lost files.
+
+        A version never changes, so its files are counted once per process, or again on request.
+        """
+        readable = (file.read_json() for file in self._receipt_files())
+        fields = next((fields for fields in readable if fields is not None), None)
         if not fields:
             return None
         receipt = Receipt(**fields)
-        _, own_size = self._receipt_file.footprint()
-        intact = self._folder.footprint() == (receipt.files + 1, receipt.size + own_size)
-        return receipt if intact else None
+        folder = f"{self.path}/{receipt.version}"
+        if recheck or folder not in _found_intact:
+            if SharedPath(self.spark, folder).footprint() != (receipt.files, receipt.size):
+                _found_intact.discard(folder)
+                return None
+            _found_intact.add(folder)
+        return receipt
 
     def invalidate(self) -> None:
         """Make the table count as unfinished, leaving its data in place."""
-        self._receipt_file.write_json({})
+        self._issue({})
 
     def read(self, receipt: Receipt | None = None) -> DataFrame:
         """The stored rows. Passing the receipt saves looking it up again."""
         receipt = receipt or self.receipt()
         if not receipt:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._read(StructType.fromJson(receipt.schema))
+        return self._read(f"{self.path}/{receipt.version}", StructType.fromJson(receipt.schema))
+
+    def _receipt_numbers(self) -> list[int]:
+        names = SharedPath(self.spark, f"{self.path}/_receipt-*.json").names()
+        return sorted((int(name.removeprefix("_receipt-").removesuffix(".json")) for name in names), reverse=True)
+
+    def _receipt_files(self) -> list[SharedPath]:
+        """All receipts, the latest first."""
+        return [self._receipt_file(number) for number in self._receipt_numbers()]
+
+    def _receipt_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_receipt-{number}.json")
+
+    def _issue(self, fields: dict) -> list[SharedPath]:
+        """Write the next receipt, and return the earlier ones, the latest first."""
+        numbers = self._receipt_numbers()
+        self._receipt_file(max(numbers, default=0) + 1).write_json(fields)
+        return [self._receipt_file(number) for number in numbers]
 
-    def _read(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

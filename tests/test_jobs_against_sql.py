@@ -36,17 +36,23 @@ ROWS_WHEN_EMPTY = {
     "outlier_state_breakdown": 0,
     "roc_auc": 0,
     "merge_weather_deliveries": 0,
+    "holiday_effects": 0,
+    "weather_at_prediction_time": 0,
+    "impute_weather_by_model": 0,
+    "cross_validate_classifiers": 0,
+    "cross_validate_regressor": 0,
+    "cross_validate_tree_regressors": 0,
+    "cross_validated_importances": 0,
+    "select_final_models": 0,
+    "grid_search_reduced_features": 51,
+    "experiment_leaderboard": 24,
 }
 
 
 def run_all(work: Callable[[str], object], names: Collection[str]) -> dict[str, Future]:
-    """Run jobs side by side to save time, after those that replace a stage table, in turn."""
-    replacing = [name for name in names if name.startswith(("ingest_", "build_"))]
-    outcomes = {}
-    for group, workers in [(replacing, 1), ([name for name in names if name not in replacing], 6)]:
-        with ThreadPoolExecutor(workers) as pool:
-            outcomes |= {name: pool.submit(work, name) for name in group}
-    return outcomes
+    """Run jobs side by side, also those that replace a stage table which others are reading."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
 
 
 @pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])

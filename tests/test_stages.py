@@ -66,12 +66,20 @@ def test_a_join_that_multiplies_flights_fails_its_audit(spark, odd_dir):
     assert warehouse.receipt(stage) is None
 
 
+def test_files_follow_the_data_and_open_frames_survive_a_rebuild(spark, odd_dir, tmp_path):
+    scattered = replace(FLIGHTS, build=lambda records: FLIGHTS.build(records).repartition(32))
+    warehouse = Warehouse(spark, odd_dir, str(tmp_path))
+    opened = warehouse.table(scattered)
+    assert len(data_files(tmp_path)) == opened.select("year").distinct().count()
+    assert_same_rows(warehouse.rebuild(scattered), opened)
+
+
 def test_years_add_up_to_the_whole_join_and_are_redone_alone(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, odd_dir)
     join_years(warehouse, str(tmp_path))
     before = data_files(tmp_path)
     years = join_years(warehouse, str(tmp_path), redo=[2019])
-    assert {path.parent.name for path in before ^ data_files(tmp_path)} == {"2019"}
+    assert {path.parents[1].name for path in before ^ data_files(tmp_path)} == {"2019"}
     assert_same_rows(years, warehouse.table(JOINED))
 
 
@@ -93,3 +101,18 @@ def test_command_line(spark, odd_dir, tmp_path, monkeypatch, capsys):
     assert spark.read.parquet(f"{tmp_path}/out").count() == len(odd_tables.STATIONS)
     cli.main(["sql", odd_dir, "SELECT count(*) FROM clean", "--tables", "clean"])
     assert "900" in capsys.readouterr().out
+
+
+def test_the_command_line_passes_parameters_to_jobs(spark, odd_dir, tmp_path, monkeypatch, capsys):
+    def run(job: str, *settings: str) -> list:
+        cli.main(["run", odd_dir, job, "--output", f"{tmp_path}/{job}", *[f"--set={text}" for text in settings]])
+        return spark.read.parquet(f"{tmp_path}/{job}").collect()
+
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    (tmp_path / "broken.csv").write_text("too,short")
+    assert [row.line for row in run("rejected_airport_lines", f"csv_path={tmp_path}/broken.csv")] == ["too,short"]
+    folds = run("cross_validate_tree_regressors", 'models={"tree": {"maxDepth": [1, 2]}}', "folds=1")
+    assert sorted(row[:3] for row in folds) == [("tree", "1", 1), ("tree", "2", 1)]
+    with pytest.raises(SystemExit):
+        run("nearest_station", "folds=3")
+    assert "no parameter folds" in capsys.readouterr().err
