@@ -13,6 +13,7 @@ from offblock.operators.joins import checked_lookup
 from offblock.operators.layout import regroup, with_costly_column
 from offblock.plans.warehouse import Stage, Warehouse
 
+POSITION = ("longitude", "latitude")
 STATION_HOUR = ("station", "hour_utc")
 # Of several reports in an hour, the first in this order stands for it.
 REPORT_ORDER = ("date_utc", "reading_id")
@@ -43,10 +44,19 @@ def timed_reports(reports: DataFrame, zones: DataFrame) -> DataFrame:
     Zones are looked up once per distinct position, not once per report.
     """
     wanted = us_airport_reports(reports)
-    positions = locate(wanted, zones).withColumn("timezone", known_zone(F.col("timezone")))
+    return with_report_times(wanted, checked_lookup(position_zones(wanted, zones).na.drop()))
+
+
+def position_zones(reports: DataFrame, zones: DataFrame) -> DataFrame:
+    """The ``timezone`` of each distinct position; null if it has none that clocks are known for."""
+    return locate(reports, zones).withColumn("timezone", known_zone(F.col("timezone")))
+
+
+def with_report_times(reports: DataFrame, positions: DataFrame) -> DataFrame:
+    """``timed_reports`` for reports whose ``position_zones`` are already known."""
     instant = to_utc(strict_wall_time(F.col("date")), F.col("timezone"))
     return (
-        wanted.join(checked_lookup(positions.na.drop()), ["longitude", "latitude"])
+        reports.join(positions, list(POSITION))
         .transform(with_costly_column, "date_utc", instant)
         .where(F.col("date_utc").isNotNull())
         .withColumns(

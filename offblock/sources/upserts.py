@@ -1,128 +1,169 @@
-"""Upserts into plain Parquet, one numbered batch at a time."""
+"""Upserts into plain Parquet, one numbered batch at a time, writing only what the batch changed."""
 
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.sources.files import SharedPath
+from offblock.operators.cleaning import first_per_key
+from offblock.operators.joins import broadcast_if_small
+from offblock.operators.layout import union_all
+from offblock.sources.files import SharedPath, remove_own_folder, unused_folder
 
 PERIOD_DAYS = 30
 NO_BATCH = -1
+# So many of the latest layers are compacted into one, once none of them dwarfs those after it.
+COMPACTED_LAYERS = 8
 
 
 @dataclass(frozen=True)
 class _State:
-    """The table after a batch: its layout, and which batch last wrote each period."""
+    """The table after a batch: the size of each layer by its name, the oldest first."""
 
     period_days: int
     batch: int = NO_BATCH
+    label: int = NO_BATCH
     slot: int = 1
     schema: dict | None = None
-    written_by: dict[str, int] = field(default_factory=dict)
+    layers: dict[str, int] = field(default_factory=dict)
 
 
 class UpsertTable:
-    """A table divided into periods by ``day``, of which each batch rewrites only those it touches.
+    """A table to which each batch adds a layer of rows that hide earlier ones with the same ``keys``.
 
-    A batch writes to a folder of its own and takes effect when the state file names it. Two state
-    files take turns, so a stop at any moment leaves the last complete state readable. A batch that
-    has taken effect is skipped when it comes again, which makes ``foreachBatch`` exactly-once.
+    Without keys, rows are only appended. Layers are clustered by periods of ``day``, so a lookup
+    skips the others, and are compacted in tiers, so a row is rewritten only a few times.
 
-    The first batch fixes the length of the periods for good. There must be one writer at a time.
-    Nothing is deleted; see ``live_folders``.
+    A layer takes effect when the state file names it. Two state files take turns, so a stop at any
+    moment leaves the last complete state readable. A batch that has taken effect is skipped when
+    it comes again, which makes ``foreachBatch`` exactly-once. There must be one writer at a time.
+
+    Compacted layers stay for open readers until the next compaction, which removes those that
+    this process wrote. For those of earlier runs, see ``live_folders``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, day: Column | None = None, period_days: int = PERIOD_DAYS
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        day: Column | None = None,
+        period_days: int = PERIOD_DAYS,
     ):
         self.spark = spark
         self.path = path
+        self._keys = list(keys)
         self._day = F.lit(None).cast("date") if day is None else day
         self._initial = _State(period_days)
         self._slots = [SharedPath(spark, f"{path}/_state-{slot}.json") for slot in (0, 1)]
+        self._compacted: list[str] = []
 
-    def merge(
-        self,
-        batch: int,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        periods: Collection[str] | None = None,
-    ) -> None:
-        """Replace some periods by ``resolve`` of their rows together with the changes.
-
-        By default these are the periods of the changes; ``periods`` may name more.
-        """
+    def upsert(self, batch: int, rows: DataFrame, label: int = NO_BATCH) -> None:
+        """Store rows, at most one per key, with a ``label`` that tells the caller how far it got."""
         state = self._state()
         if batch <= state.batch:
             return
-        periods = self.periods_of(changes) if periods is None else periods
-        if state.schema:
-            changes = self._read(state, periods).unionByName(changes, allowMissingColumns=True)
-        self._commit(state, batch, resolve(changes), periods)
-
-    def replace(self, batch: int, rows: DataFrame) -> None:
-        """Make the given rows the whole table."""
+        layers = state.layers | self._write(state, rows)
+        state = self._commit(replace(state, batch=batch, label=label, schema=rows.schema.jsonValue(), layers=layers))
+        tier = _latest_tier(state.layers)
+        if len(tier) >= COMPACTED_LAYERS:
+            self._compact(state, tier)
+
+    def merge(self, batch: int, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what ``resolve`` makes of the changes together with the current rows of their keys."""
+        if batch > self.last_batch():
+            stored = self.matching(changes.select(*self._keys), like=changes)
+            self.upsert(batch, resolve(changes.unionByName(stored)))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
         state = self._state()
-        if batch > state.batch:
-            self._commit(state, batch, rows, state.written_by)
+        if not state.schema:
+            raise FileNotFoundError(f"no batch has been merged into {self.path}")
+        return self._current(state, list(state.layers))
+
+    def matching(self, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        """The current rows that equal a wanted row in its columns, with the columns of ``like``.
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all periods or of the given ones."""
+        The wanted columns must give the ``day``, and must never change for a key.
+        """
         state = self._state()
         if not state.schema:
-            raise FileNotFoundError(f"no batch has been merged into {self.path}")
-        return self._read(state, state.written_by if periods is None else periods)
+            return like.limit(0)
+        row_bytes = sum(F.coalesce(F.octet_length(column.cast("string")), F.lit(0)) for column in wanted)
+        count, size, periods = wanted.agg(F.count("*"), F.sum(row_bytes), F.collect_set(self._period(state))).first()
+        lookup = broadcast_if_small(wanted.distinct(), count, size or 0)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("period").isin(periods)).join(lookup, wanted.columns, "semi")
+
+        return self._current(state, list(state.layers), narrow).select(*like.columns)
 
     def last_batch(self) -> int:
         """The latest batch that has taken effect, or ``NO_BATCH``."""
         return self._state().batch
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that some rows belong to, each named by its first day."""
-        return {row[0] for row in rows.select(self._period(self._state())).distinct().collect()}
-
-    def written_by(self, batch: int) -> set[str]:
-        """The periods whose current rows come from a batch."""
-        return {period for period, writer in self._state().written_by.items() if writer == batch}
+    def last_label(self) -> int:
+        """The label of that batch, or ``NO_BATCH``."""
+        return self._state().label
 
     def live_folders(self) -> list[str]:
         """The folders that hold current rows.
 
-        A retention job may remove the other folders of finished batches, once no reader uses them.
+        A retention job may remove the others while no batch runs, once no reader uses them.
         """
-        state = self._state()
-        return self._folders(state, state.written_by)
-
-    def _commit(self, state: _State, batch: int, rows: DataFrame, replaced: Collection[str]) -> None:
-        folder = f"{self.path}/batch-{batch}"
+        return [f"{self.path}/{name}" for name in self._state().layers]
+
+    def _compact(self, state: _State, tier: list[str]) -> None:
+        kept = {name: size for name, size in state.layers.items() if name not in tier}
+        compacted = replace(state, layers=kept | self._write(state, self._current(state, tier), ["period"]))
+        # Both state files must stop naming the old layers before those can go.
+        self._commit(self._commit(compacted))
+        for name in self._compacted:
+            remove_own_folder(self.spark, f"{self.path}/{name}")
+        self._compacted = tier
+
+    def _write(self, state: _State, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, int]:
+        folder = unused_folder(self.path, "layer")
         clustered = rows.withColumn("period", self._period(state)).hint("rebalance", "period")
-        writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(folder, partitionBy="period")
+        clustered.sortWithinPartitions("period").write.parquet(folder, partitionBy=list(partition_by))
+        return {folder.rpartition("/")[2]: SharedPath(self.spark, folder).footprint()[1]}
 
-        written_by = {period: by for period, by in state.written_by.items() if period not in replaced}
-        for name in SharedPath(self.spark, f"{folder}/period=*").names():
-            written_by[name.removeprefix("period=")] = batch
-        new = _State(state.period_days, batch, 1 - state.slot, rows.schema.jsonValue(), written_by)
-        self._slots[new.slot].write_json(asdict(new))
+    def _commit(self, state: _State) -> _State:
+        state = replace(state, slot=1 - state.slot)
+        self._slots[state.slot].write_json(asdict(state))
+        return state
 
     def _state(self) -> _State:
         states = [_State(**fields) for slot in self._slots if (fields := slot.read_json())]
         return max(states, key=lambda state: state.batch, default=self._initial)
 
     def _period(self, state: _State) -> Column:
-        start = self._day - F.pmod(F.unix_date(self._day), F.lit(state.period_days))
-        return F.coalesce(start.cast("string"), F.lit("undated"))
-
-    def _folders(self, state: _State, periods: Collection[str]) -> list[str]:
-        return [
-            f"{self.path}/batch-{batch}/period={period}"
-            for period, batch in state.written_by.items()
-            if period in periods
-        ]
-
-    def _read(self, state: _State, periods: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(state.schema))
-        return reader.parquet(*self._folders(state, periods))
+        """The number of a row's period. Undated rows share that of the year 1970's first day."""
+        return F.coalesce(F.floor(F.unix_date(self._day) / state.period_days), F.lit(0)).cast("int")
+
+    def _current(
+        self, state: _State, layers: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(state.schema).add("period", "integer"))
+        rows = narrow(
+            union_all(
+                reader.parquet(f"{self.path}/{name}").withColumn("_age", F.lit(age))
+                for age, name in enumerate(reversed(layers))
+            )
+        )
+        if self._keys and len(layers) > 1:
+            rows = first_per_key(rows, self._keys, ["_age"])
+        return rows.drop("period", "_age")
+
+
+def _latest_tier(layers: dict[str, int]) -> list[str]:
+    """The latest layers, back to the first that is over twice as large as all after it together."""
+    tier, total = [], 0
+    for name, size in reversed(layers.items()):
+        if tier and size > 2 * total:
+            break
+        tier, total = [name, *tier], total + size
+    return tier

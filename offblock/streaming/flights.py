@@ -1,14 +1,14 @@
 """Tables kept current from a stream of raw flight records.
 
 Records and their repeats can be months late and must still count exactly once, so nothing here
-has a watermark.
+has a watermark. What a stream must remember lies in tables, of which a batch reads the periods it
+touches and writes the rows it changes.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.times import DAY
-from offblock.operators.joins import broadcast_if_small
+from offblock.functions.times import DAY, utc_date
 from offblock.operators.rates import count_flags
 from offblock.plans.flights import (
     DEPARTURE,
@@ -18,11 +18,14 @@ from offblock.plans.flights import (
     with_outcomes,
 )
 from offblock.sources.upserts import PERIOD_DAYS, UpsertTable
-from offblock.streaming.live import LiveTable, first_arrivals
+from offblock.streaming.live import LiveTable, cached, first_arrivals
 
+_LAST_DEPARTURE = "last_departure_utc"
 
-def labelled_flights(records: DataFrame, folder: str) -> LiveTable:
+
+def labelled_flights(records: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> LiveTable:
     """Each flight once, with its outcome."""
+    table = UpsertTable(records.sparkSession, f"{folder}/table", (), flight_date(), period_days)
     labelled = with_outcomes(records).select(
         "flight_id",
         "fl_date",
@@ -34,19 +37,23 @@ def labelled_flights(records: DataFrame, folder: str) -> LiveTable:
         "dep_delay_15",
         "label",
     )
-    return LiveTable.appending(first_arrivals(labelled, "flight_id"), folder)
+
+    def update(batch: DataFrame, number: int) -> None:
+        table.upsert(number, first_arrivals(batch, table, ["flight_id", "fl_date"]))
+
+    return LiveTable.updating(labelled, folder, update, table.read)
 
 
 def daily_outcomes(records: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> LiveTable:
     """Flights, delays and cancellations per origin and local date. A late record corrects its day."""
-    keys = ["origin_airport_id", "flight_date"]
-    counts = UpsertTable(records.sparkSession, f"{folder}/table", F.col("flight_date"), period_days)
-    new_flights = (
+    spark, keys, ids = records.sparkSession, ["origin_airport_id", "flight_date"], ["flight_id", "flight_date"]
+    counts = UpsertTable(spark, f"{folder}/table", keys, F.col("flight_date"), period_days)
+    counted = UpsertTable(spark, f"{folder}/counted", (), F.col("flight_date"), period_days)
+    flights = (
         with_outcomes(records)
         .withColumn("flight_date", flight_date())
         .where(F.col("flight_date").isNotNull())
         .select("flight_id", *keys, *OUTCOME_FLAGS.values())
-        .transform(first_arrivals, "flight_id")
     )
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -54,46 +61,54 @@ def daily_outcomes(records: DataFrame, folder: str, period_days: int = PERIOD_DA
         return rows.groupBy(*keys).agg(*sums)
 
     def update(batch: DataFrame, number: int) -> None:
-        counts.merge(number, count_flags(batch, keys, "flights", OUTCOME_FLAGS), add_up)
+        with cached(first_arrivals(batch, counted, ids)) as new:
+            # The ids go last, so that a batch repeated after a stop finds the same flights new.
+            counts.merge(number, count_flags(new, keys, "flights", OUTCOME_FLAGS), add_up)
+            counted.upsert(number, new.select(*ids))
 
-    return LiveTable.updating(new_flights, folder, update, counts.read)
+    return LiveTable.updating(flights, folder, update, counts.read)
 
 
 def aircraft_status(records: DataFrame, airport_zones: DataFrame, folder: str) -> LiveTable:
     """Each aircraft's latest departure and its record of the 24 hours up to it.
 
-    The latest departure only moves forward, so older flights and their repeats can never matter
-    again. All that is remembered is each aircraft's last day.
+    The latest departure only moves forward, so flights that arrive more than a day behind it can
+    never matter and are not stored. A batch reads the last two dates of its own aircraft.
     """
     spark = records.sparkSession
-    recent, status = UpsertTable(spark, f"{folder}/recent"), UpsertTable(spark, f"{folder}/table")
+    recent = UpsertTable(spark, f"{folder}/recent", (), F.col("utc_date"))
+    status = UpsertTable(spark, f"{folder}/table", ["tail_num"])
     flights = (
         with_outcomes(with_departure_times(records, airport_zones))
         .select("tail_num", "flight_id", DEPARTURE, *OUTCOME_FLAGS.values())
         .na.drop(subset=["tail_num", DEPARTURE])
+        .withColumn("utc_date", utc_date(F.col(DEPARTURE)))
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        recent.merge(number, batch, _last_day)
-        status.replace(number, _status(recent.read()))
+        arrived = _latest(batch.withColumnRenamed(DEPARTURE, _LAST_DEPARTURE))
+        stored = status.matching(arrived.select("tail_num"), like=arrived)
+        with cached(_latest(arrived.unionByName(stored))) as latest:
+            last_date = utc_date(F.col(_LAST_DEPARTURE))
+            dates = latest.select("tail_num", F.explode(F.array(last_date - 1, last_date)).alias("utc_date"))
+            recent.upsert(number, _last_day(batch, latest))
+            status.upsert(number, _status(_last_day(recent.matching(dates, like=batch), latest)))
 
     return LiveTable.updating(flights, folder, update, status.read)
 
 
-def _last_day(flights: DataFrame) -> DataFrame:
-    second = F.unix_seconds(DEPARTURE)
-    latest = flights.groupBy("tail_num").agg(F.max(second).alias("latest"))
-    return (
-        flights.join(broadcast_if_small(latest, latest.count()), "tail_num")
-        .where(second >= F.col("latest") - DAY)
-        .drop("latest")
-        .distinct()
-    )
+def _latest(departures: DataFrame) -> DataFrame:
+    return departures.groupBy("tail_num").agg(F.max(_LAST_DEPARTURE).alias(_LAST_DEPARTURE))
+
+
+def _last_day(flights: DataFrame, latest: DataFrame) -> DataFrame:
+    within_a_day = F.unix_seconds(DEPARTURE) >= F.unix_seconds(_LAST_DEPARTURE) - DAY
+    return flights.join(latest, "tail_num").where(within_a_day).drop(_LAST_DEPARTURE).distinct()
 
 
 def _status(last_day: DataFrame) -> DataFrame:
     return last_day.groupBy("tail_num").agg(
-        F.max(DEPARTURE).alias("last_departure_utc"),
+        F.max(DEPARTURE).alias(_LAST_DEPARTURE),
         F.max(F.struct(DEPARTURE, "flight_id"))["flight_id"].alias("last_flight_id"),
         F.count("*").alias("flights"),
         *[F.sum(column).alias(name) for name, column in OUTCOME_FLAGS.items()],

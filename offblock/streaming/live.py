@@ -1,27 +1,19 @@
 """Reading arriving files, and running the stream that feeds a table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from offblock.operators.cleaning import drop_copies
+from offblock.sources.upserts import UpsertTable
+
 # By default Spark skips a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
-# State lives on the executors' disks, and each batch uploads only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def arrivals(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1000
@@ -31,19 +23,22 @@ def arrivals(
     return reader.schema(schema).parquet(inbox)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each integer key, however late its copies come. The state is the keys.
+def first_arrivals(batch: DataFrame, seen: UpsertTable, keys: Sequence[str]) -> DataFrame:
+    """One row for each key of a batch that ``seen`` does not hold yet, however late a copy comes.
 
-    Streaming deduplication shuffles every copy of a key to one task, so each task thins its own
-    rows first.
+    Each task keeps one copy before the shuffle, and only the periods of the batch are looked up.
     """
+    wanted = batch.select(*keys)
+    return drop_copies(batch, keys).join(seen.matching(wanted, like=wanted), list(keys), "anti")
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory while several steps of a batch read them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @dataclass(frozen=True)
@@ -54,7 +49,6 @@ class LiveTable:
     losing or repeating rows.
     """
 
-    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
@@ -64,7 +58,7 @@ class LiveTable:
         """A table to which each row of the stream is appended exactly once."""
         spark, path = stream.sparkSession, f"{folder}/table"
         writer = stream.writeStream.format("parquet").option("path", path)
-        return cls(spark, folder, writer, lambda: spark.read.schema(stream.schema).parquet(path))
+        return cls(folder, writer, lambda: spark.read.schema(stream.schema).parquet(path))
 
     @classmethod
     def updating(
@@ -77,15 +71,10 @@ class LiveTable:
         """A table that ``update`` brings up to date with each batch and its number."""
 
         def run_batch(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
-                # State is only committed if the whole batch is read, also when it is a repeat.
-                batch.count()
+            with cached(batch):
                 update(batch, number)
-            finally:
-                batch.unpersist()
 
-        return cls(stream.sparkSession, folder, stream.writeStream.foreachBatch(run_batch), read)
+        return cls(folder, stream.writeStream.foreachBatch(run_batch), read)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
@@ -97,19 +86,4 @@ class LiveTable:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger) -> StreamingQuery:
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
-            return writer.trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query keeps a copy of those it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

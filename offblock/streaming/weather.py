@@ -1,6 +1,6 @@
 """Weather that arrives late: correcting the hourly table and the flights matched to it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.times import utc_date
@@ -11,26 +11,27 @@ from offblock.plans.flights import with_departure_times
 from offblock.plans.warehouse import Warehouse
 from offblock.plans.weather import (
     HOURLY_COLUMNS,
+    POSITION,
     REPORT_ORDER,
     STATION_HOUR,
+    position_zones,
     timed_reports,
     us_airport_reports,
+    with_report_times,
 )
 from offblock.sources.files import scratch_folder
 from offblock.sources.stored import materialize
-from offblock.sources.upserts import PERIOD_DAYS, UpsertTable
-from offblock.streaming.live import LiveTable
+from offblock.sources.upserts import NO_BATCH, PERIOD_DAYS, UpsertTable
+from offblock.streaming.live import LiveTable, cached
 
 MATCHED_READINGS = ("hourly_visibility", "hourly_precipitation", "hourly_wind_speed")
-# A yearly delivery touches whole years, so shorter periods would only mean more files.
-YEARLY_DELIVERY_PERIOD_DAYS = 92
-_LOOKUP = ("flight_id", "origin_station", "origin_hour_utc")
-_PLACING = ("reading_id", "station", "date", "longitude", "latitude", "name", "source")
+_ORIGIN_HOUR = ("origin_station", "origin_hour_utc")
+_PLACING = ("reading_id", "station", "date", *POSITION)
 
 
 def hourly_table(spark: SparkSession, path: str, period_days: int = PERIOD_DAYS) -> UpsertTable:
-    """A table of reports by station and hour, divided by UTC date."""
-    return UpsertTable(spark, path, utc_date(F.col("hour_utc")), period_days)
+    """A table of reports by station and hour, clustered by UTC date."""
+    return UpsertTable(spark, path, STATION_HOUR, utc_date(F.col("hour_utc")), period_days)
 
 
 def flight_weather(
@@ -43,77 +44,85 @@ def flight_weather(
     """Each flight with its origin's report, whichever of the two arrives first.
 
     A stream-stream outer join needs a watermark and cannot take back a match, so the best report
-    of every hour is kept in a table instead. Each batch then matches again the flights of just
-    the periods in which it brought a flight or a report.
+    of every hour is kept in a table instead. Each batch then matches its own flights, and again
+    the stored flights of just the station-hours for which it brought a report.
     """
     spark, zones = records.sparkSession, warehouse.raw("zones")
+    positions = UpsertTable(spark, f"{folder}/positions")
     best_reports = hourly_table(spark, f"{folder}/reports", period_days)
-    matches = UpsertTable(spark, f"{folder}/table", utc_date(F.col("origin_hour_utc")), period_days)
+    matches = UpsertTable(spark, f"{folder}/table", ["flight_id"], utc_date(F.col("origin_hour_utc")), period_days)
     timed = with_departure_times(records, warehouse.table(AIRPORT_ZONES))
-    lookups = with_stations(timed, warehouse.table(AIRPORT_STATIONS), ["origin"]).select(*_LOOKUP)
+    lookups = with_stations(timed, warehouse.table(AIRPORT_STATIONS), ["origin"]).select("flight_id", *_ORIGIN_HOUR)
     candidates = us_airport_reports(reports).select(*_PLACING, *MATCHED_READINGS)
 
     def update(batch: DataFrame, number: int) -> None:
         is_flight = F.col("flight_id").isNotNull()
-        new_flights = batch.where(is_flight).select(*_LOOKUP)
-        new_reports = timed_reports(batch.where(~is_flight), zones)
-        best_reports.merge(
-            number,
-            new_reports.select(*STATION_HOUR, *REPORT_ORDER, *MATCHED_READINGS),
-            lambda rows: first_per_key(rows, STATION_HOUR, REPORT_ORDER),
-        )
-        periods = best_reports.written_by(number) | matches.periods_of(new_flights)
-        hourly = best_reports.read(periods)
-        matches.merge(number, new_flights, lambda rows: _match(rows, hourly), periods)
+        new_flights, delivered = batch.where(is_flight).select(*lookups.columns), batch.where(~is_flight)
+        placed = with_report_times(delivered, _known_positions(positions, number, delivered, zones))
+        with cached(placed.select(*STATION_HOUR, *REPORT_ORDER, *MATCHED_READINGS)) as new_reports:
+            best_reports.merge(number, new_reports, lambda rows: first_per_key(rows, STATION_HOUR, REPORT_ORDER))
+            reported = new_reports.select(*STATION_HOUR)
+            waiting = matches.matching(reported.toDF(*_ORIGIN_HOUR), like=new_flights)
+            hourly = best_reports.matching(reported.union(new_flights.select(*_ORIGIN_HOUR)), like=new_reports)
+            matches.upsert(number, _match(new_flights.unionByName(waiting), hourly))
 
     both = lookups.unionByName(candidates, allowMissingColumns=True)
     return LiveTable.updating(both, folder, update, matches.read)
 
 
+def _known_positions(positions: UpsertTable, batch: int, reports: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zone of every position so far. Only positions never seen before are located."""
+    new = reports.select(*POSITION).na.drop().distinct()
+    started = positions.last_batch() != NO_BATCH
+    if started:
+        new = new.join(positions.read(), list(POSITION), "anti")
+    if not started or not new.isEmpty():
+        positions.upsert(batch, position_zones(new, zones))
+    return positions.read()
+
+
 def _match(flights: DataFrame, hourly: DataFrame) -> DataFrame:
     columns = {f"origin_{name}": name for name in ("reading_id", *MATCHED_READINGS)}
-    lookups = flights.select(*_LOOKUP).distinct()
-    return join_hourly(lookups, hourly, "origin_station", "origin_hour_utc", "flight_id", columns)
+    return join_hourly(flights.distinct(), hourly, *_ORIGIN_HOUR, "flight_id", columns)
 
 
 def merge_delivery(hourly: UpsertTable, batch: int, delivery: DataFrame) -> None:
     """Upsert a delivery of ``timed_reports``: insert new hours, replace a report by a better one.
 
-    ``first_batch`` records the batch that inserted an hour, and ``revisions`` how many replaced
-    its report since. Batch numbers must rise; one that has been merged is skipped.
+    ``first_batch`` records the batch that inserted an hour, ``last_batch`` the one that brought
+    its report, and ``revisions`` how many later batches replaced it. Batch numbers must not fall.
+    The latest batch may come again, also with more rows; only what improves on the table is written.
     """
     best = first_per_key(delivery.select(*HOURLY_COLUMNS), STATION_HOUR, REPORT_ORDER)
-    as_new = best.withColumns({"first_batch": F.lit(batch), "revisions": F.lit(0)})
-    hourly.merge(batch, as_new, _better_of_two)
-
-
-def _better_of_two(reports: DataFrame) -> DataFrame:
-    """Of an hour's stored and delivered report, the better one; on a tie, the stored one."""
-    hour = Window.partitionBy(*STATION_HOUR).orderBy(*REPORT_ORDER, "first_batch")
-    other_batch, other_revisions = (F.lead(name).over(hour) for name in ("first_batch", "revisions"))
-    replaces = other_batch < F.col("first_batch")
-    outcome = {
-        "wins": F.row_number().over(hour) == 1,
-        "first_batch": F.least("first_batch", other_batch),
-        "revisions": F.when(replaces, other_revisions + 1).otherwise(F.col("revisions")),
-    }
-    return reports.withColumns(outcome).where("wins").drop("wins")
+    as_new = best.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch), "revisions": F.lit(0)})
+    stored = hourly.matching(delivery.select(*STATION_HOUR), like=as_new).select(
+        *STATION_HOUR,
+        F.struct(*REPORT_ORDER).alias("_order"),
+        F.col("first_batch").alias("_first_batch"),
+        (F.col("revisions") + (F.col("last_batch") < batch).cast("int")).alias("_revisions"),
+    )
+    improvements = (
+        as_new.join(stored, list(STATION_HOUR), "left")
+        .where(F.col("_order").isNull() | (F.struct(*REPORT_ORDER) < F.col("_order")))
+        .withColumns({name: F.coalesce(f"_{name}", name) for name in ("first_batch", "revisions")})
+    )
+    hourly.upsert(hourly.last_batch() + 1, improvements.select(*as_new.columns), label=batch)
 
 
 def merge_weather_deliveries(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build the hourly table from yearly deliveries, and show which hours late reports corrected.
 
-    Pass the ``folder`` of a run that stopped to resume with its unfinished delivery.
+    Pass the ``folder`` of an earlier run to go on from its last delivery, which is merged again in
+    case it has grown since.
     """
     warehouse = Warehouse(spark, data_dir)
-    folder = folder or scratch_folder(spark, "hourly-weather")
-    hourly = hourly_table(spark, folder, YEARLY_DELIVERY_PERIOD_DAYS)
+    hourly = hourly_table(spark, folder or scratch_folder(spark, "hourly-weather"))
     reports = warehouse.raw("weather").withColumn("delivery", F.year("received_at"))
-    pending = reports.where(F.col("delivery") > hourly.last_batch())
+    pending = reports.where(F.col("delivery") >= hourly.last_label())
     timed = timed_reports(pending, warehouse.raw("zones")).select(*HOURLY_COLUMNS, "delivery")
     staged = materialize(timed, "deliveries", partition_by=["delivery"])
     years = sorted(row.delivery for row in staged.select("delivery").distinct().collect())
     # Without any delivery, an empty one gives the table its columns.
-    for year in years or [0]:
+    for year in years or [hourly.last_label()]:
         merge_delivery(hourly, year, staged.where(F.col("delivery") == year))
     return hourly.read().select(*STATION_HOUR, *REPORT_ORDER, "first_batch", "revisions")

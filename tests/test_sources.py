@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from offblock.operators import joins
 from offblock.plans.airports import REJECTED_LINES, ingest_airport_csv
 from offblock.plans.warehouse import Warehouse
-from offblock.sources import schemas
+from offblock.sources import files, schemas, upserts
 from offblock.sources.files import CHECKPOINT_SETTING, application_folder
 from offblock.sources.stored import StoredTable
-from offblock.sources.tables import MissingColumnsError, read_table, run_sql
+from offblock.sources.tables import MissingColumnsError, literal_table, read_table, run_sql
 from offblock.sources.upserts import UpsertTable
 from tests import odd_tables
 from tests.comparison import assert_same_rows
@@ -57,48 +57,59 @@ def test_a_stored_table_replaces_all_earlier_partitions(spark, tmp_path):
     assert sorted(table.read().collect()) == [(5, 5), (6, 6)]
 
 
-def test_a_failed_audit_leaves_the_table_unfinished(spark, tmp_path):
+def test_a_failed_audit_leaves_the_earlier_table_readable(spark, tmp_path):
     def refuse(_rows):
         raise RuntimeError("refused")
 
     table = StoredTable(spark, f"{tmp_path}/table")
-    table.write(spark.range(3))
     with pytest.raises(RuntimeError, match="refused"):
-        table.write(spark.range(3), audit=refuse)
+        table.write(spark.range(1), audit=refuse)
     with pytest.raises(FileNotFoundError):
         table.read()
+    table.write(spark.range(3))
+    with pytest.raises(RuntimeError, match="refused"):
+        table.write(spark.range(5), audit=refuse)
+    assert table.read().count() == 3
+
+
+def test_open_frames_outlive_a_rebuild_and_only_own_old_versions_are_removed(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table")
+    foreign = tmp_path / "table" / table.write(spark.range(1)).version
+    files._own_folders.remove(str(foreign))
+    frames = [table.read(table.write(spark.range(rows))) for rows in range(2, 7)]
+    assert [frame.count() for frame in frames[-3:]] == [4, 5, 6]
+    assert foreign.exists() and len(list(foreign.parent.glob("version-*"))) == 4
 
 
-@pytest.mark.parametrize("pattern", ["*.parquet", "_receipt.json"])
+@pytest.mark.parametrize("pattern", ["*/*.parquet", "_receipt-1.json"])
 def test_a_cut_off_file_leaves_the_table_unfinished(spark, tmp_path, pattern):
     table = StoredTable(spark, f"{tmp_path}/table")
     table.write(spark.range(3))
     damaged = next(Path(table.path).glob(pattern))
     damaged.write_bytes(damaged.read_bytes()[:20])
-    assert table.receipt() is None
+    assert table.receipt(recheck=True) is None
 
 
 JANUARY, MARCH = date(1970, 1, 1), date(1970, 3, 2)
 
 
 def add(table: UpsertTable, batch: int, counts: dict) -> None:
-    changes = table.spark.createDataFrame(list(counts.items()), "day date, n long")
+    changes = literal_table(table.spark, [{"day": day, "n": n} for day, n in counts.items()], "day date, n long")
     table.merge(batch, changes, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
 
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    table = UpsertTable(spark, f"{tmp_path}/totals", F.col("day"))
+    table = UpsertTable(spark, f"{tmp_path}/totals", ["day"], F.col("day"))
     add(table, 0, {JANUARY: 1, MARCH: 1})
-    add(table, 1, {MARCH: 2, None: 2})
+    add(table, 1, {MARCH: 2})
     return table
 
 
-def test_an_upsert_rewrites_only_what_it_touches_and_only_once(totals):
-    add(totals, 1, {MARCH: 2, None: 2})
-    assert dict(totals.read().collect()) == {JANUARY: 1, MARCH: 3, None: 2}
-    assert (totals.written_by(0), totals.written_by(1)) == ({"1970-01-01"}, {"1970-03-02", "undated"})
-    assert len(totals.live_folders()) == 3
+def test_an_upsert_writes_only_what_it_touches_and_only_once(spark, totals):
+    add(totals, 1, {MARCH: 2})
+    assert dict(totals.read().collect()) == {JANUARY: 1, MARCH: 3}
+    assert [spark.read.parquet(folder).count() for folder in totals.live_folders()] == [2, 1]
 
 
 def test_an_upsert_that_stopped_while_committing_is_redone(totals):
@@ -109,10 +120,23 @@ def test_an_upsert_that_stopped_while_committing_is_redone(totals):
 
 
 def test_an_upserted_table_keeps_the_periods_it_started_with(spark, totals):
-    add(UpsertTable(spark, totals.path, F.col("day"), period_days=7), 2, {MARCH: 1})
+    add(UpsertTable(spark, totals.path, ["day"], F.col("day"), period_days=7), 2, {MARCH: 1})
     assert totals.read().where("day = '1970-03-02'").collect() == [(MARCH, 4)]
 
 
+def test_compaction_spares_a_large_layer_and_removes_superseded_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACTED_LAYERS", 2)
+    table = UpsertTable(spark, str(tmp_path), ["day"], F.col("day"))
+    table.upsert(0, spark.range(20_000).selectExpr("date_from_unix_date(id) AS day", "id AS n"))
+    (large,), seen = table.live_folders(), set()
+    for batch in range(1, 5):
+        add(table, batch, {JANUARY: 1})
+        seen |= set(tmp_path.glob("layer-*"))
+    assert table.read().count() == 20_000 and table.read().where("day = '1970-01-01'").first().n == 4
+    assert table.live_folders()[0] == large and len(table.live_folders()) == 2
+    assert len(seen) == 8 and len(list(tmp_path.glob("layer-*"))) == 4
+
+
 def test_only_small_lookups_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     for rows, strategy in {10: "BroadcastHashJoin", 11: "SortMergeJoin"}.items():

@@ -17,6 +17,7 @@ from offblock.plans.warehouse import Warehouse
 from offblock.plans.weather import HOURLY_COLUMNS, WEATHER, timed_reports
 from offblock.sources.files import SharedPath
 from offblock.sources.schemas import RAW_TABLES
+from offblock.sources.upserts import UpsertTable
 from offblock.streaming import flights, weather
 from offblock.streaming.live import arrivals
 from offblock.streaming.scoring import publish_model, scored_departures
@@ -73,8 +74,9 @@ def test_flights_are_labelled_once_across_restarts(warehouse, deliver, tmp_path)
     assert_same_rows(table, with_outcomes(warehouse.table(FLIGHTS)).select(*table.columns))
 
 
-def test_daily_counts_survive_a_crash(warehouse, deliver, die_after_commit, tmp_path):
-    die_after_commit(2)
+@pytest.mark.parametrize("commits", [2, 3], ids=["after a batch", "between its tables"])
+def test_daily_counts_survive_a_crash(warehouse, deliver, die_after_commit, tmp_path, commits):
+    die_after_commit(commits)
     with pytest.raises(StreamingQueryException):
         flights.daily_outcomes(deliver("flights", 1, 2), f"{tmp_path}/out").catch_up()
     table = flights.daily_outcomes(deliver("flights", 0), f"{tmp_path}/out").catch_up()
@@ -146,6 +148,30 @@ def test_deliveries_resume_and_can_be_repeated(spark, warehouse, odd_dir, die_af
     assert_same_rows(hourly.read(), merged)
 
 
+def test_a_rerun_merges_what_its_last_delivery_has_gained(spark, warehouse, tmp_path):
+    latest = warehouse.raw("weather").where(F.year("received_at") >= 2020)
+    for name, reports in {"part": latest.where("year(received_at) = 2020 AND reading_id % 2 = 1"), "all": latest}.items():
+        reports.write.parquet(f"{tmp_path}/{name}/weather.parquet")
+        warehouse.raw("zones").write.parquet(f"{tmp_path}/{name}/zones.parquet")
+        resumed = weather.merge_weather_deliveries(spark, f"{tmp_path}/{name}", f"{tmp_path}/hourly")
+        assert not resumed.isEmpty()
+    assert_same_rows(resumed, weather.merge_weather_deliveries(spark, f"{tmp_path}/all"))
+
+
+def test_one_late_report_rewrites_only_its_hour_and_its_flights(spark, warehouse, deliver, tmp_path):
+    joined = warehouse.table(JOINED).where("origin_reading_id IS NOT NULL")
+    late, waiting = joined.groupBy("origin_reading_id").count().orderBy("count", "origin_reading_id").first()
+    deliver("flights", 0, 1, 2)
+    for is_late in (False, True):
+        reports = warehouse.raw("weather").where((F.col("reading_id") == late) == is_late)
+        reports.write.mode("append").parquet(f"{tmp_path}/weather")
+        streams = [arrivals(spark, f"{tmp_path}/{name}", RAW_TABLES[name]) for name in ("flights", "weather")]
+        table = weather.flight_weather(*streams, warehouse, f"{tmp_path}/out").catch_up()
+    layers = {name: UpsertTable(spark, f"{tmp_path}/out/{name}").live_folders() for name in ("reports", "table")}
+    assert [spark.read.parquet(folders[1]).count() for folders in layers.values()] == [1, waiting]
+    assert_same_rows(table, warehouse.table(JOINED).select(*table.columns))
+
+
 def test_streamed_scores_equal_batch_scores(spark, warehouse, tmp_path):
     sets = training_sets(warehouse)
     model = fit(CLASSIFIERS["tree"], sets.train)
