@@ -3,14 +3,16 @@
 Events are ordered by time, to the second, and then by a unique integer id. A plain window would
 sort all events of a hub in one task. Here the timeline is cut into slices of equal row count,
 through a single crowded instant if need be, and each slice borrows the few rows of other slices
-that it can see. The result is exactly that of the plain window.
+that it can see. The result is exactly that of the plain window. The events are shuffled once, by
+slice, whatever the number of keys, and so come out clustered by time.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offblock.operators.layout import union_all
 from offblock.operators.ordering import ROWS_PER_SLICE, Slices, top_k
 
 
@@ -21,25 +23,25 @@ def fill_from_recent(
     row_id: str,
     max_age_seconds: int,
     rows_per_slice: int = ROWS_PER_SLICE,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each null with the last value known for the same key, unless that is too old.
 
     ``columns_by_key`` lists the columns to fill under the key that groups the events for them.
-    Filled values are not passed on. Every event must have a time.
+    Filled values are not passed on. Every event must have a time. If the events are costly to
+    compute, ``source`` may hold the same events with at least the columns named here.
     """
-    timeline = _Timeline(events, time, row_id, rows_per_slice)
-    second = F.col("_second")
-    filled = timeline.events
+    timeline = _Timeline(events if source is None else source, time, row_id, rows_per_slice)
+    borrowed = [timeline.latest_known(key, names, max_age_seconds) for key, names in columns_by_key.items()]
+    fills = {}
     for key, columns in columns_by_key.items():
-        so_far = timeline.window(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        fills = {}
-        for name in columns:
-            known_at = F.max(F.when(F.col(name).isNotNull(), second)).over(so_far)
-            last_known = F.last(name, ignorenulls=True).over(so_far)
-            fills[name] = F.when(second - known_at <= max_age_seconds, last_known)
-        borrowed = timeline.latest_known(key, columns, max_age_seconds)
-        filled = _fill(filled, borrowed, fills)
-    return filled.select(*events.columns)
+        lenders_first = timeline.window(key, F.asc_nulls_last("_lender"))
+        so_far = lenders_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for place, name in enumerate(columns):
+            known_at = F.when(F.col(name).isNotNull(), F.coalesce(F.get("_known_at", place), "_second"))
+            fresh = F.col("_second") - F.max(known_at).over(so_far) <= max_age_seconds
+            fills[name] = F.when(fresh, F.last(name, ignorenulls=True).over(so_far))
+    return timeline.by_slice(events, borrowed).withColumns(fills).where("_own").select(*events.columns)
 
 
 def fill_from_next_rows(
@@ -50,81 +52,86 @@ def fill_from_next_rows(
     row_id: str,
     rows_ahead: int,
     rows_per_slice: int = ROWS_PER_SLICE,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each null with the first value among the key's next events, however much later.
 
     This looks into the future, so it suits descriptions and not predictions. Filled values are
-    not passed on. Every event must have a time.
+    not passed on. Every event must have a time. For ``source``, see ``fill_from_recent``.
     """
-    timeline = _Timeline(events, time, row_id, rows_per_slice)
-    ahead = timeline.window(key).rowsBetween(Window.currentRow, rows_ahead)
-    fills = {name: F.first(name, ignorenulls=True).over(ahead) for name in columns}
-    borrowed = timeline.next_rows(key, columns, rows_ahead)
-    return _fill(timeline.events, borrowed, fills).select(*events.columns)
-
-
-def _fill(events: DataFrame, borrowed: DataFrame | None, fills: dict[str, Column]) -> DataFrame:
-    if borrowed is None:
-        return events.withColumns(fills)
+    timeline = _Timeline(events if source is None else source, time, row_id, rows_per_slice)
+    values = F.struct(*columns)
+    following = {
+        f"_ahead_{step}": F.lead("_values", step).over(timeline.window(key)) for step in range(1, rows_ahead + 1)
+    }
+    fills = {name: F.coalesce(*[F.col(row)[name] for row in ("_values", *following)]) for name in columns}
+    borrowed = timeline.next_rows(key, columns, rows_ahead).withColumn("_values", values).drop(*columns)
     return (
-        events.withColumn("_own", F.lit(True))
-        .unionByName(borrowed, allowMissingColumns=True)
-        .withColumns(fills)
+        timeline.by_slice(events.withColumn("_values", values), [borrowed])
+        .withColumns(following)
         .where("_own")
-        .drop("_own")
+        .withColumns(fills)
+        .select(*events.columns)
     )
 
 
 class _Timeline:
-    """Events with their ``_second`` and ``_slice``, and the rows that slices lend each other."""
+    """Slices of the order of events, and the rows that they lend each other."""
 
     def __init__(self, events: DataFrame, time: str, row_id: str, rows_per_slice: int):
         count, lowest, highest = events.agg(F.count("*"), F.min(row_id), F.max(row_id)).first()
         lowest, highest = float(lowest or 0), float(highest or 0)
-        timed = events.withColumn("_second", F.unix_seconds(time))
-        self._order = ["_second", row_id]
+        self._second, self._row_id = F.unix_seconds(time), row_id
         # The id, squeezed into half a second, lets a cut fall between simultaneous events.
-        self._position = F.col("_second") + (F.col(row_id) - lowest) / (2 * (highest - lowest) + 1)
-        self._slices = Slices.fit(timed, self._position, count, rows_per_slice)
-        self.events = self._slices.assign(timed, self._position, "_slice")
+        self._position = self._second + (F.col(row_id) - lowest) / (2 * (highest - lowest) + 1)
+        self._slices = Slices.fit(events, self._position, count, rows_per_slice)
+        self._events = self._sliced(events)
+
+    def by_slice(self, events: DataFrame, borrowed: Sequence[DataFrame]) -> DataFrame:
+        """The events, marked as ``_own``, and the borrowed rows, with one partition per slice."""
+        own = self._sliced(events).withColumn("_own", F.lit(True))
+        return union_all([own, *borrowed]).repartitionById(len(self._slices.cuts) + 1, "_slice")
 
-    def window(self, key: str) -> WindowSpec:
-        return Window.partitionBy(key, "_slice").orderBy(*self._order)
+    def window(self, key: str, *leading_order) -> WindowSpec:
+        return Window.partitionBy("_slice", key).orderBy(*leading_order, "_second", self._row_id)
 
-    def next_rows(self, key: str, columns: Sequence[str], count: int) -> DataFrame | None:
+    def next_rows(self, key: str, columns: Sequence[str], count: int) -> DataFrame:
         """For each key and slice, the ``count`` events that follow it."""
-        if not self._slices.cuts:
-            return None
-        heads = top_k(self.events, count, self._order, [key, "_slice"], "_place")
-        just_before = Window.partitionBy(key).orderBy(*self._order).rowsBetween(-count, -1)
+        order = ["_second", self._row_id]
+        heads = top_k(self._events, count, order, [key, "_slice"], "_place")
+        just_before = Window.partitionBy(key).orderBy(*order).rowsBetween(-count, -1)
         borrowers = F.array_remove(F.collect_set("_slice").over(just_before), F.col("_slice"))
         return heads.withColumn("_borrowers", borrowers).select(
-            key, *self._order, *columns, F.explode("_borrowers").alias("_slice")
+            key, *order, *columns, F.explode("_borrowers").alias("_slice")
         )
 
-    def latest_known(self, key: str, columns: Sequence[str], max_age: int) -> DataFrame | None:
-        """For each key and slice, the last earlier event that knows a column, one per column.
+    def latest_known(self, key: str, columns: Sequence[str], max_age: int) -> DataFrame:
+        """For each key and slice, a row of the last values before it, with the times ``_known_at``.
 
         Only events that are still fresh when their slice ends take part. A slice that needs them
         either has such events itself, or is the one in which they expire.
         """
-        if not self._slices.cuts:
-            return None
-        event = F.struct(*self._order, *columns)
-        latest = [F.max(F.when(F.col(name).isNotNull(), event)).alias(name) for name in columns]
+        order = F.col("_second").cast("decimal(14)") * F.expr(f"{2**64}BD") + F.col(self._row_id)
         slices = Window.partitionBy(key).orderBy("_slice")
-        donors = F.array(*[F.max(name).over(slices) for name in columns])
-        borrowers = F.array("_expiry", F.lead("_slice").over(slices))
+        latest, values, times = [], [], []
+        for name in columns:
+            known = F.col(name).isNotNull()
+            latest.append(F.max_by(name, F.when(known, F.col("_order"))).alias(name))
+            latest.append(F.max(F.when(known, F.col("_second"))).alias(f"_at_{name}"))
+            values.append(F.last(name, ignorenulls=True).over(slices).alias(name))
+            times.append(F.max(f"_at_{name}").over(slices))
+        borrowers = F.array_distinct(F.array_compact(F.array("_expiry", F.lead("_slice").over(slices))))
         return (
-            self._slices.assign(self.events, self._position + (max_age + 1), "_expiry")
+            self._slices.assign(self._events, self._position + (max_age + 1), "_expiry")
             .where(F.col("_expiry") > F.col("_slice"))
+            .withColumn("_order", order)
             .groupBy(key, "_slice")
             .agg(F.max("_expiry").alias("_expiry"), *latest)
-            .select(key, _each_once(donors).alias("_donors"), _each_once(borrowers).alias("_to"))
-            .select(key, "_donors", F.explode("_to").alias("_slice"))
-            .select(key, "_slice", F.inline("_donors"))
+            .select(key, "_slice", *values, F.array(*times).alias("_known_at"), borrowers.alias("_to"))
+            .withColumnRenamed("_slice", "_lender")
+            .withColumn("_slice", F.explode("_to"))
+            .drop("_to")
         )
 
-
-def _each_once(values: Column) -> Column:
-    return F.array_distinct(F.array_compact(values))
+    def _sliced(self, events: DataFrame) -> DataFrame:
+        return self._slices.assign(events.withColumn("_second", self._second), self._position, "_slice")

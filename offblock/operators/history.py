@@ -61,8 +61,7 @@ def monthly_totals(
     """Per key and day, each measure's sum over whole calendar months, once per look-back.
 
     ``<measure><suffix>`` covers the day's own month, later days included, and the months that
-    start at most ``lookback_days[suffix]`` before it. Rows are per day, not per month, so that
-    joining them back spreads a busy entity over thirty times as many keys.
+    start at most ``lookback_days[suffix]`` before it.
     """
     months = Window.partitionBy(*keys).orderBy("_month")
     totals = [

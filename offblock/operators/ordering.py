@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from offblock.operators.joins import align
 
-ROWS_PER_SLICE = 100_000
-MAX_SLICES = 20_000
+ROWS_PER_SLICE = 250_000
+# Small tables are sliced too, so that there is one plan for every size.
+MIN_SLICES = 8
 _SAMPLE_PER_SLICE = 100
 
 
@@ -33,10 +34,8 @@ class Slices:
     def fit(
         cls, rows: DataFrame, position: Column, row_count: int, rows_per_slice: int = ROWS_PER_SLICE
     ) -> "Slices":
-        wanted = min(math.ceil(row_count / rows_per_slice), MAX_SLICES)
-        if wanted < 2:
-            return cls()
-        share = min(1.0, wanted * _SAMPLE_PER_SLICE / row_count)
+        wanted = max(math.ceil(row_count / rows_per_slice), MIN_SLICES)
+        share = min(1.0, wanted * _SAMPLE_PER_SLICE / max(row_count, 1))
         sample = rows.select(position.cast("double").alias("position")).sample(share, seed=0)
         quantiles = [step / wanted for step in range(1, wanted)]
         cuts = sample.approxQuantile("position", quantiles, 0.1 / wanted)

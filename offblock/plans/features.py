@@ -13,6 +13,7 @@ from offblock import domain
 from offblock.functions.times import DAY, HOUR, utc_date
 from offblock.operators.gaps import fill_from_next_rows, fill_from_recent
 from offblock.operators.history import monthly_totals, trailing_totals
+from offblock.operators.joins import checked_lookup
 from offblock.plans.clean import CLEAN, WEATHER_COLUMNS, packed_features
 from offblock.plans.flights import DEPARTURE, departures
 from offblock.plans.warehouse import AuditError, Stage, Warehouse
@@ -55,11 +56,13 @@ def with_trailing_record(
 def with_monthly_record(
     flights: DataFrame, history: DataFrame, lookback_days: Mapping[str, int]
 ) -> DataFrame:
-    """Add the aircraft's record over whole UTC months, once per column suffix and look-back."""
-    day = utc_date(F.col(DEPARTURE))
-    dated = history.withColumn("_day", day)
-    totals = monthly_totals(dated, AIRCRAFT, "_day", _measures(), lookback_days)
-    joined = flights.withColumn("_day", day).join(totals, [*AIRCRAFT, "_day"], "left")
+    """Add the aircraft's record over whole UTC months, once per column suffix and look-back.
+
+    There is a row of totals per aircraft and month, so the flights are rarely shuffled for it.
+    """
+    month = F.trunc(utc_date(F.col(DEPARTURE)), "month")
+    totals = monthly_totals(history.withColumn("_day", month), AIRCRAFT, "_day", _measures(), lookback_days)
+    joined = flights.withColumn("_day", month).join(checked_lookup(totals), [*AIRCRAFT, "_day"], "left")
     records = [column for suffix in lookback_days for column in _record("{}" + suffix)]
     return joined.select(*flights.columns, *records)
 
@@ -79,16 +82,16 @@ def _record(pattern: str) -> list[Column]:
     ]
 
 
-def with_recent_weather(flights: DataFrame) -> DataFrame:
+def with_recent_weather(flights: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Fill each side's weather from earlier flights at that side's airport."""
     columns = {f"{side}_airport_id": names for side, names in WEATHER_COLUMNS.items()}
-    return fill_from_recent(flights, columns, DEPARTURE, "flight_id", WEATHER_MAX_AGE)
+    return fill_from_recent(flights, columns, DEPARTURE, "flight_id", WEATHER_MAX_AGE, source=source)
 
 
-def with_following_weather(flights: DataFrame) -> DataFrame:
+def with_following_weather(flights: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Fill the weather of both sides from the next departures at the same origin."""
     return fill_from_next_rows(
-        flights, "origin_airport_id", _ALL_WEATHER, DEPARTURE, "flight_id", WEATHER_ROWS_AHEAD
+        flights, "origin_airport_id", _ALL_WEATHER, DEPARTURE, "flight_id", WEATHER_ROWS_AHEAD, source=source
     )
 
 
@@ -100,14 +103,14 @@ def analysis_rows(clean: DataFrame) -> DataFrame:
     """Month-based aircraft history, weather from following flights, markers for the rest."""
     flights = _scheduled(clean).drop("dep_delay")
     lookback = {"_last3m": QUARTER_LOOKBACK_DAYS}
-    described = with_monthly_record(with_following_weather(flights), flights, lookback)
+    described = with_following_weather(with_monthly_record(flights, flights, lookback), flights)
     return described.na.fill({**domain.FLIGHT_MARKERS, "dep_delay_new": -1})
 
 
 def model_rows(clean: DataFrame) -> DataFrame:
     """A day of aircraft history, recent weather, markers for the rest. The target stays null."""
     flights = _scheduled(clean)
-    prepared = with_trailing_record(with_recent_weather(flights), flights, AIRCRAFT, DAY, _LAST_DAY)
+    prepared = with_recent_weather(with_trailing_record(flights, flights, AIRCRAFT, DAY, _LAST_DAY), flights)
     no_history = dict.fromkeys(map(_LAST_DAY.format, _RATES), UNKNOWN_HISTORY)
     return prepared.na.fill({**domain.FLIGHT_MARKERS, **no_history, "dep_delay": -9999})
 
@@ -120,8 +123,8 @@ def _no_missing_features(stored: DataFrame, _clean: DataFrame) -> dict[str, int]
     return {}
 
 
-ANALYSIS = Stage("analysis", analysis_rows, (CLEAN,))
-MODEL = Stage("model", model_rows, (CLEAN,), _no_missing_features)
+ANALYSIS = Stage("analysis", analysis_rows, (CLEAN,), clustered=True)
+MODEL = Stage("model", model_rows, (CLEAN,), _no_missing_features, clustered=True)
 
 
 def aircraft_history_24h(spark: SparkSession, data_dir: str) -> DataFrame:

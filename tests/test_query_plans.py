@@ -6,7 +6,8 @@ import pytest
 
 from offblock.plans.catalog import JOBS
 from offblock.plans.clean import CLEAN
-from offblock.plans.features import analysis_rows, model_rows
+from offblock.plans.crossvalidation import time_folds
+from offblock.plans.features import analysis_rows, model_rows, with_recent_weather
 from offblock.plans.flights import FLIGHTS
 from offblock.plans.training import training_sets
 from offblock.plans.warehouse import Warehouse
@@ -62,3 +63,20 @@ def test_deduplication_reads_only_the_columns_in_use(spark, odd_dir, tmp_path, c
 def test_a_split_reads_only_its_years(spark, odd_dir, capsys):
     plan = plan_of(training_sets(Warehouse(spark, odd_dir)).validation, capsys)
     assert re.search(r"PartitionFilters: .*year#\d+ < 2020", plan)
+
+
+def test_a_fold_reads_only_its_years(spark, sample_dir, capsys):
+    first, *_, last = time_folds(Warehouse(spark, sample_dir))
+    assert re.search(r"PartitionFilters: .*year#\d+ <= 2015", plan_of(first.train, capsys))
+    assert re.search(r"PartitionFilters: .*year#\d+ >= 20(19|20)", plan_of(last.validation, capsys))
+
+
+@pytest.mark.parametrize("fill", [with_recent_weather, analysis_rows])
+def test_whole_flights_are_shuffled_once_for_the_weather_of_both_sides(spark, odd_dir, capsys, fill):
+    plan = plan_of(fill(Warehouse(spark, odd_dir).table(CLEAN).where("year IS NOT NULL")), capsys)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput (.*)", plan)
+    assert sum("origin_city_name" in columns for columns in shuffled) == 1
+
+
+def test_baselines_score_both_splits_in_one_scan(spark, odd_dir, capsys):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(JOBS["baseline_comparison"](spark, odd_dir), capsys))) == 1
