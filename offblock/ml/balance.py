@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offblock.domain import DELAYED, ON_TIME
 from offblock.ml.encoding import FEATURES, vectors_from_arrays
 from offblock.ml.models import LABEL, ROW_ID
+from offblock.operators.neighbors import MAX_CELL_ROWS
 from offblock.operators.sampling import DEFAULT_SEED, class_counts, oversample, undersample
 from offblock.operators.smote import smote
 
@@ -26,8 +27,11 @@ def rebalance(encoded: DataFrame, mode: str, seed: int = DEFAULT_SEED) -> DataFr
     raise ValueError(f"unknown rebalancing mode {mode!r}; choose from {', '.join(MODES)}")
 
 
-def synthetic_delays(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def synthetic_delays(
+    flights: DataFrame, seed: int = DEFAULT_SEED, max_cell_rows: int = MAX_CELL_ROWS
+) -> DataFrame:
     """As many delayed flights as are lacking, interpolated between near ones in ``scaled``."""
     counts = class_counts(flights, LABEL)
     lacking = counts.get(ON_TIME, 0) - counts.get(DELAYED, 0)
-    return smote(flights.where(F.col(LABEL) == DELAYED), ROW_ID, "scaled", lacking, seed=seed)
+    delayed = flights.where(F.col(LABEL) == DELAYED)
+    return smote(delayed, ROW_ID, "scaled", lacking, seed=seed, max_cell_rows=max_cell_rows)

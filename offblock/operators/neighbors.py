@@ -1,32 +1,30 @@
 """Near neighbours without comparing all rows with each other.
 
 The space is cut into cells of bounded size, like a k-d tree whose cuts run where rows are sparse,
-and neighbours are searched exactly within each cell. Every row takes part, but one near a cut can
-miss a neighbour just across it. A crowd of identical vectors is divided too, at no loss.
+and neighbours are searched exactly within each cell. The rows closest to a cut also serve the other
+side as guests, so few neighbours are lost to it. A crowd of identical vectors is divided too.
 """
 
 import itertools
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.chance import uniform_draw
 from offblock.operators.joins import broadcast_if_small
+from offblock.session import ship_package
 from offblock.sources.stored import materialize
 
-# Tasks carry this module's helpers with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_CELL_ROWS = 8192
 SHARD_ROWS = 100_000
 SAMPLE_ROWS = 16_384
 
 # A cut takes at least this share of a cell's rows, and is judged by this share on either side.
 _MIN_SIDE, _MARGIN = 0.03, 0.01
+# Each side of a cut lends rows to the other, up to this share of the smaller side.
+_GUEST_SHARE = 0.15
 _MIN_SAMPLE_PER_CELL = 32
 _DISTANCE_ROWS = 512
 
@@ -36,13 +34,16 @@ def cut_into_cells(
 ) -> DataFrame:
     """Add a ``cell`` of at most ``max_rows`` rows that lie close together.
 
+    Every row is at home in one cell, and may appear again as a ``guest`` in cells next to it.
     Each pass divides every crowded cell by up to several hundred. Such a cell is worked on in
     shards that all receive the same bounded sample of it, and so all derive the same cuts. No cut
     leaves fewer than ``min_rows``. The cells depend on the rows and the seed, not on their layout.
     """
     if max_rows < 2 * min_rows:
         raise ValueError(f"a cell of more than {max_rows} rows cannot be cut into two of {min_rows}")
-    cells = rows.withColumns({"cell": F.lit(0).cast("long"), "_tag": F.xxhash64(F.lit(seed), row_id)})
+    ship_package(rows.sparkSession)
+    start = {"cell": F.lit(0).cast("long"), "guest": F.lit(False), "_tag": F.xxhash64(F.lit(seed), row_id)}
+    cells = rows.withColumns(start)
     size = F.col("_size")
     shards = F.ceil(size / SHARD_ROWS)
 
@@ -71,19 +72,21 @@ def cut_into_cells(
             members.withColumn("_shard", F.pmod("_tag", shards))
             .groupBy("cell", "_shard")
             .cogroup(samples.groupBy("_sample_cell", "_sample_shard"))
-            .applyInArrow(divide, cells.schema)
+            .applyInArrow(divide, cells.withColumn("_part", F.col("cell")).schema)
+            .withColumn("cell", F.xxhash64("cell", "_part"))
+            .drop("_part")
         )
         cells = sized.where(size.isNull()).select(*cells.columns).unionByName(divided)
 
 
-def nearest(points: np.ndarray, count: int) -> np.ndarray:
-    """For the points of one cell, the row numbers of each one's nearest others, ascending."""
+def nearest(points: np.ndarray, askers: int, count: int) -> np.ndarray:
+    """For the first ``askers`` points of a cell, the row numbers of their nearest others, ascending."""
     centred = _rounded(points) - _rounded(np.median(points, axis=0))
     half_norms = np.square(centred).sum(axis=1) / 2
-    found = []
-    for start in range(0, len(points), _DISTANCE_ROWS):
+    found = [np.empty((0, count), int)]
+    for start in range(0, askers, _DISTANCE_ROWS):
         # Ranks like the distance: a row's own norm and the factor two change no order.
-        remoteness = half_norms - centred[start : start + _DISTANCE_ROWS] @ centred.T
+        remoteness = half_norms - centred[start : min(start + _DISTANCE_ROWS, askers)] @ centred.T
         np.fill_diagonal(remoteness[:, start:], np.inf)
         found.append(np.sort(np.argpartition(remoteness, count - 1)[:, :count]))
     return np.concatenate(found)
@@ -95,10 +98,10 @@ def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _divide_shard(shard: pa.Table, sample: pa.Table, vector: str, min_rows: int, max_rows: int) -> pa.Table:
-    """Move a shard's rows to the cells that the sample suggests, each named after a sampled row."""
+    """Move a shard's rows to the parts of their cell that the sample suggests."""
     rows = shard.drop_columns(["_size", "_shard"])
     if not shard.num_rows:
-        return rows
+        return rows.append_column("_part", rows["cell"])
     points, tags = _rounded(as_matrix(shard[vector])), shard["_tag"].to_numpy()
     sample_points, sample_tags = _rounded(as_matrix(sample[vector])), sample["_tag"].to_numpy()
     sampled_share = sample.num_rows / shard["_size"][0].as_py()
@@ -106,19 +109,28 @@ def _divide_shard(shard: pa.Table, sample: pa.Table, vector: str, min_rows: int,
     estimate = max(sampled_share * max_rows * 2 / 3, _MIN_SAMPLE_PER_CELL, 2 * min_rows)
     small_enough = max_rows if sampled_share == 1 else estimate
 
-    cells = np.empty(len(points), np.int64)
-    pending = [(np.arange(len(points)), np.arange(len(sample_points)))]
+    def from_on(members: np.ndarray, axis: int, mark: int) -> np.ndarray:
+        """Which members lie at or beyond a sampled row."""
+        offsets = points[members, axis] - sample_points[mark, axis]
+        return np.where(offsets == 0, tags[members] >= sample_tags[mark], offsets > 0)
+
+    parts = []
+    pending = [(np.arange(len(points)), shard["guest"].to_numpy(), np.arange(len(sample_points)))]
     while pending:
-        members, sampled = pending.pop()
+        members, guests, sampled = pending.pop()
         if len(sampled) <= small_enough:
-            cells[members] = sample_tags[sampled[0]]
+            parts.append((members, guests, np.full(len(members), len(parts))))
             continue
         axis, place = _sparsest_cut(sample_points[sampled], min_rows)
         sampled = sampled[np.lexsort((sample_tags[sampled], sample_points[sampled, axis]))]
-        offsets = points[members, axis] - sample_points[sampled[place], axis]
-        upper = np.where(offsets == 0, tags[members] >= sample_tags[sampled[place]], offsets > 0)
-        pending += [(members[~upper], sampled[:place]), (members[upper], sampled[place:])]
-    return rows.set_column(rows.column_names.index("cell"), "cell", pa.array(cells))
+        lent = int(_GUEST_SHARE * min(place, len(sampled) - place))
+        upper = from_on(members, axis, sampled[place])
+        low, high = ~from_on(members, axis, sampled[place + lent]), from_on(members, axis, sampled[place - lent])
+        pending.append((members[low], (guests | upper)[low], sampled[: place + lent]))
+        pending.append((members[high], (guests | ~upper)[high], sampled[place - lent :]))
+    members, guests, numbers = map(np.concatenate, zip(*parts))
+    divided = rows.take(members).set_column(rows.column_names.index("guest"), "guest", pa.array(guests))
+    return divided.append_column("_part", pa.array(numbers))
 
 
 def _sparsest_cut(points: np.ndarray, min_rows: int) -> tuple[int, int]:

@@ -1,22 +1,17 @@
 """SMOTE: synthetic rows between minority rows and their near neighbours (Chawla et al., 2002)."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from offblock.functions.chance import uniform_draw
 from offblock.operators.joins import checked_lookup
 from offblock.operators.neighbors import MAX_CELL_ROWS, as_matrix, cut_into_cells, nearest
 from offblock.operators.ordering import running_total
 from offblock.operators.sampling import DEFAULT_SEED
 
-# Tasks carry this module's helpers with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _CELL_SLICES = 4096
 
 
@@ -32,53 +27,49 @@ def smote(
     """Exactly ``new_rows`` synthetic rows, spread as evenly as possible over the given ones.
 
     Each names its base by ``row_id`` and ``copy_number``, and lies the share ``gap`` of the way
-    to ``neighbor_id``, one of the nearest in the base's cell. ``vector`` is an array of doubles;
-    all other columns are copied from the base. Fewer than two given rows yield none.
+    to ``neighbor_id``, one of the nearest in or at the border of the base's cell. ``vector`` is an
+    array of doubles; all other columns are copied from the base. Fewer than two rows yield none.
     """
     cells = cut_into_cells(minority, row_id, vector, neighbors + 1, max_cell_rows, seed)
-    sizes = cells.groupBy("cell").count().withColumn("slice", F.pmod("cell", F.lit(_CELL_SLICES)))
-    places = running_total(sizes, "count", "cell", "slice").select("cell", "before", "total")
-    schema = cells.select(
-        row_id,
-        F.lit(0).alias("copy_number"),
-        F.col(row_id).alias("neighbor_id"),
-        F.lit(0.0).alias("gap"),
-        *minority.drop(row_id).columns,
-    ).schema
+    sizes = cells.where(~F.col("guest")).groupBy("cell").count()
+    sizes = sizes.withColumn("slice", F.pmod("cell", F.lit(_CELL_SLICES)))
+    places = checked_lookup(running_total(sizes, "count", "cell", "slice").select("cell", "before", "total"))
 
-    def synthesize(cell: pa.Table) -> pa.Table:
-        made = _synthesize(cell.sort_by(row_id), row_id, vector, new_rows, neighbors, seed)
-        return made.select(schema.names).cast(to_arrow_schema(schema))
+    def due(rows: int):
+        """The first i of all rows get i * new_rows // total copies, which adds up exactly."""
+        rank = (F.col("before") + F.col("place") + rows).cast("decimal(19)")
+        return F.call_function("div", rank * new_rows, F.col("total"))
 
+    copy = F.struct(row_id, "copy_number")
+    partner = F.col("near")[(uniform_draw(copy, seed, "smote neighbour") * F.size("near")).cast("int")]
+    between = F.zip_with(vector, F.col("partner")[vector], lambda own, other: own + F.col("gap") * (other - own))
     return (
-        cells.join(checked_lookup(places), "cell")
-        .where((F.col("total") > 1) & F.lit(new_rows > 0))
-        .groupBy("cell")
-        .applyInArrow(synthesize, schema)
+        _with_neighbors(cells, row_id, vector, neighbors)
+        .join(places, "cell")
+        .withColumn("copies", (due(1) - due(0)).cast("int"))
+        .where((F.col("total") > 1) & (F.col("copies") > 0))
+        .withColumn("copy_number", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumns({"partner": partner, "gap": uniform_draw(copy, seed, "smote gap")})
+        .withColumns({"neighbor_id": F.col("partner")[row_id], vector: between})
+        .select(row_id, "copy_number", "neighbor_id", "gap", *minority.drop(row_id).columns)
     )
 
 
-def _synthesize(
-    cell: pa.Table, row_id: str, vector: str, new_rows: int, neighbors: int, seed: int
-) -> pa.Table:
-    name, before, total = (cell[column][0].as_py() for column in ("cell", "before", "total"))
-    # The first i of all rows get i * new_rows // total copies between them, which adds up exactly.
-    due = (before * new_rows % total + np.arange(cell.num_rows + 1) * new_rows) // total
-    bases = np.repeat(np.arange(cell.num_rows), np.diff(due))
+def _with_neighbors(cells: DataFrame, row_id: str, vector: str, count: int) -> DataFrame:
+    """Each cell's own rows with their ``place`` in it, and the ids and vectors ``near`` them."""
+    added = {"place": F.lit(0), "near": F.array(F.struct(row_id, vector))}
+    schema = cells.withColumns(added).schema.toNullable()
 
-    points = as_matrix(cell[vector])
-    candidates = nearest(points, min(neighbors, cell.num_rows - 1))
-    dice = np.random.default_rng([seed % 2**64, name % 2**64])
-    partners = candidates[bases, dice.integers(candidates.shape[1], size=len(bases))]
-    gaps = dice.random(len(bases))
-    between = points[bases] + gaps[:, None] * (points[partners] - points[bases])
+    def search(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("guest", "ascending"), (row_id, "ascending")])
+        own, found = cell["guest"].combine_chunks().false_count, min(count, cell.num_rows - 1)
+        near = cell.select([row_id, vector]).take(nearest(as_matrix(cell[vector]), own, found).ravel())
+        pairs = pa.StructArray.from_arrays([column.combine_chunks() for column in near], near.column_names)
+        return (
+            cell.slice(0, own)
+            .append_column("place", pa.array(np.arange(own)))
+            .append_column("near", pa.ListArray.from_arrays(np.arange(own + 1) * found, pairs))
+            .cast(to_arrow_schema(schema))
+        )
 
-    offsets = np.arange(len(bases) + 1, dtype=np.int32) * points.shape[1]
-    return (
-        cell.drop_columns(vector)
-        .take(bases)
-        .append_column("copy_number", pa.array(np.arange(len(bases)) - due[bases] + 1, pa.int32()))
-        .append_column("neighbor_id", cell[row_id].take(partners))
-        .append_column("gap", pa.array(gaps))
-        .append_column(vector, pa.ListArray.from_arrays(offsets, between.ravel()))
-    )
+    return cells.groupBy("cell").applyInArrow(search, schema)

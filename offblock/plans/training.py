@@ -1,5 +1,6 @@
 """Training data: splits by time, samples, rebalancing and feature vectors."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from offblock.functions.labels import step_function
 from offblock.functions.numbers import is_finite
 from offblock.ml.balance import rebalance, synthetic_delays
 from offblock.ml.encoding import FEATURES, Encoding, OneHot, Scaling, category_index, feature_names
-from offblock.operators.folds import assign_folds, blocked_folds
+from offblock.operators.folds import FOLDS, assign_folds, blocked_folds
+from offblock.operators.neighbors import MAX_CELL_ROWS
 from offblock.operators.sampling import DEFAULT_SEED, in_sample, oversample, sample, undersample
 from offblock.plans.features import MODEL
 from offblock.plans.flights import DEPARTURE, departures, with_holidays
@@ -82,7 +84,7 @@ def _only_finite_values(stored: DataFrame, _model_table: DataFrame) -> dict[str,
     return {}
 
 
-VECTORS = Stage("vectors", encoded_flights, (MODEL,), _only_finite_values)
+VECTORS = Stage("vectors", encoded_flights, (MODEL,), _only_finite_values, clustered=True)
 
 
 def training_sets(warehouse: Warehouse) -> TrainingSets:
@@ -110,15 +112,17 @@ def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.select("flight_id", "year", "split_name")
 
 
-def blocked_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_time_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Cut the years before the test year into equal blocks that train early and validate late."""
     flights = fold_years(departures(Warehouse(spark, data_dir))).select("flight_id", DEPARTURE)
-    return assign_folds(flights, DEPARTURE, blocked_folds(flights, DEPARTURE))
+    return assign_folds(flights, DEPARTURE, blocked_folds(flights, DEPARTURE, folds))
 
 
-def sample_fraction(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_fraction(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, per_mille: Sequence[int] = SAMPLES_PER_MILLE
+) -> DataFrame:
     """Draw repeatable samples of 0.1% and 10% from the training and validation flights."""
-    sizes = F.explode(F.lit(list(SAMPLES_PER_MILLE))).alias("per_mille")
+    sizes = F.explode(F.lit(list(per_mille))).alias("per_mille")
     return (
         split_by_time(spark, data_dir)
         .where(F.col("split_name") != "test")
@@ -140,11 +144,13 @@ def oversample_delayed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return copies.select("flight_id", "copy_number", "label")
 
 
-def smote_delayed(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def smote_delayed(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_cell_rows: int = MAX_CELL_ROWS
+) -> DataFrame:
     """Synthesise delayed training rows between near neighbours until both classes are equal."""
     train = training_sets(Warehouse(spark, data_dir)).train
-    delays = synthetic_delays(train.select("flight_id", "label", "scaled", "hot_positions"), seed)
-    return delays.drop("label")
+    flights = train.select("flight_id", "label", "scaled", "hot_positions")
+    return synthetic_delays(flights, seed, max_cell_rows).drop("label")
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.ml.balance import rebalance
 from offblock.operators import neighbors
-from offblock.operators.sampling import class_counts, oversample, sample, undersample
+from offblock.operators.sampling import DEFAULT_SEED, class_counts, oversample, sample, undersample
 from offblock.operators.smote import smote
 from offblock.plans import training
 from offblock.plans.warehouse import Warehouse
@@ -118,7 +118,8 @@ def test_cells_are_bounded_after_several_passes_over_shards(crowded_minority, mo
     monkeypatch.setattr(neighbors, "SHARD_ROWS", 400)
     cells = neighbors.cut_into_cells(crowded_minority, "flight_id", "scaled", 6, 60, seed=1)
     sizes = [row["count"] for row in cells.groupBy("cell").count().collect()]
-    assert sum(sizes) == 3000 and 6 <= min(sizes) and max(sizes) <= 60
+    at_home = sorted(row.flight_id for row in cells.where("NOT guest").collect())
+    assert at_home == list(range(3000)) and 6 <= min(sizes) and max(sizes) <= 60
 
 
 def test_smote_cuts_again_when_one_pass_is_not_enough(crowded_minority, monkeypatch):
@@ -148,3 +149,10 @@ def test_smote_balances_the_training_flights(spark, sample_dir):
     assert share_of_near_neighbours(delayed, synthetic, counts[0] - counts[1]) > 0.99
     in_cells = smote(delayed, "flight_id", "scaled", 2000, max_cell_rows=256)
     assert share_of_near_neighbours(delayed, in_cells, 2000) > 0.9
+
+
+def test_smote_keeps_its_accuracy_over_hundreds_of_cells_of_real_vectors(spark, sample_dir):
+    train = training.training_sets(Warehouse(spark, sample_dir)).train.select("flight_id", "scaled", "hot_positions")
+    cells = neighbors.cut_into_cells(train, "flight_id", "scaled", 6, 64, DEFAULT_SEED)
+    assert cells.where("NOT guest").select("cell").distinct().count() >= 100
+    assert share_of_near_neighbours(train, smote(train, "flight_id", "scaled", 3000, max_cell_rows=64), 3000) > 0.9
