@@ -5,6 +5,7 @@ data, as large as a model's coefficients, so it can be stored beside the model.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,14 +25,16 @@ FEATURES = "features"
 MAX_CATEGORIES = 1_000_000
 
 
-def category_index(rows: DataFrame, features: Sequence[str], count_name: str = "rows") -> DataFrame:
+def category_index(
+    rows: DataFrame, features: Sequence[str], count_name: str = "rows", by: Sequence[str] = ()
+) -> DataFrame:
     """Number each feature's non-null values from 0 by falling frequency, then by their text."""
-    commonest = Window.partitionBy("feature").orderBy(F.desc(count_name), "category")
+    commonest = Window.partitionBy(*by, "feature").orderBy(F.desc(count_name), "category")
     return (
-        by_dimension(rows, features, keep=[])
-        .toDF("feature", "category")
+        by_dimension(rows, features, keep=by)
+        .toDF(*by, "feature", "category")
         .where(F.col("category").isNotNull())
-        .groupBy("feature", "category")
+        .groupBy(*by, "feature", "category")
         .agg(F.count("*").alias(count_name))
         .withColumn("category_index", F.row_number().over(commonest) - 1)
     )
@@ -49,12 +52,16 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        usable = {
-            column.column_name: [column.mean_value, column.stddev_value]
-            for column in column_statistics(rows, columns).collect()
-            if column.min_value != column.max_value and 0 < (column.stddev_value or 0) < math.inf
-        }
-        return cls({name: usable.get(name) for name in columns})
+        return cls.fit_each(rows, F.lit(0), columns)[0]
+
+    @classmethod
+    def fit_each(cls, rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[int, "Scaling"]:
+        """A scaling for each of a few groups of rows, from one scan."""
+        scalings = defaultdict(lambda: cls(dict.fromkeys(columns)))
+        for column in column_statistics(rows.withColumn("group", group), columns, ["group"]).collect():
+            if column.min_value != column.max_value and 0 < (column.stddev_value or 0) < math.inf:
+                scalings[column.group].moments[column.column_name] = [column.mean_value, column.stddev_value]
+        return scalings
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the array ``scaled``. Nulls and constant columns scale to 0."""
@@ -75,11 +82,19 @@ class OneHot:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "OneHot":
-        found = category_index(rows, features).limit(MAX_CATEGORIES + 1).collect()
+        return cls.fit_each(rows, F.lit(0), features)[0]
+
+    @classmethod
+    def fit_each(cls, rows: DataFrame, group: Column, features: Sequence[str]) -> dict[int, "OneHot"]:
+        """A vocabulary for each of a few groups of rows, from one scan."""
+        indexed = category_index(rows.withColumn("group", group), features, by=["group"])
+        found = indexed.limit(MAX_CATEGORIES + 1).collect()
         if len(found) > MAX_CATEGORIES:
             raise ValueError(f"more than {MAX_CATEGORIES} categories do not fit a feature vector")
-        found.sort(key=lambda row: (features.index(row.feature), row.category_index))
-        return cls(list(features), [f"{row.feature}={row.category}" for row in found])
+        encoders = defaultdict(lambda: cls(list(features), []))
+        for row in sorted(found, key=lambda row: (features.index(row.feature), row.category_index)):
+            encoders[row.group].vocabulary.append(f"{row.feature}={row.category}")
+        return encoders
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``hot`` and its ``hot_positions``. Unseen values set none."""
@@ -103,6 +118,20 @@ class Encoding:
         fits = [partial(Scaling.fit, rows, continuous), partial(OneHot.fit, rows, categorical)]
         return cls(*concurrently(rows.sparkSession, lambda fit: fit(), fits))
 
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, group: Column, continuous: Sequence[str], categorical: Sequence[str]
+    ) -> dict[int, "Encoding"]:
+        """An encoding for each of a few groups of rows, from the same two scans."""
+        fits = [partial(Scaling.fit_each, columns=continuous), partial(OneHot.fit_each, features=categorical)]
+        scalings, encoders = concurrently(rows.sparkSession, lambda fit: fit(rows, group), fits)
+        return {key: cls(scalings[key], encoders[key]) for key in {*scalings, *encoders}}
+
+    @property
+    def feature_names(self) -> list[str]:
+        """The names of the vector's positions, in order."""
+        return [*self.scaling.moments, *self.one_hot.vocabulary]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, and the same content as the arrays ``scaled`` and ``hot_positions``."""
         continuous = list(self.scaling.moments)

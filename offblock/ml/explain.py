@@ -1,24 +1,29 @@
 """What a fitted model makes of each named feature."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offblock.ml.encoding import FEATURES, feature_names
+from offblock.ml.encoding import FEATURES
 from offblock.sources.tables import literal_table
 
 
-def by_feature(encoded: DataFrame, values: Iterable[float], name: str) -> DataFrame:
+def by_feature(spark: SparkSession, features: Sequence[str], values: Iterable[float], name: str) -> DataFrame:
     """One value per vector position as ``feature_position``, ``feature`` and the given name."""
     rows = [
         {"feature_position": position, "feature": feature, name: float(value)}
-        for position, (feature, value) in enumerate(zip(feature_names(encoded), values))
+        for position, (feature, value) in enumerate(zip(features, values))
     ]
-    schema = f"feature_position int, feature string, {name} double"
-    return literal_table(encoded.sparkSession, rows, schema)
+    return literal_table(spark, rows, f"feature_position int, feature string, {name} double")
+
+
+def with_importance_rank(importances: DataFrame, models: Sequence[str] = ()) -> DataFrame:
+    """Number each model's features from 1 by falling ``importance``, then by position."""
+    order = Window.partitionBy(*models).orderBy(F.desc("importance"), "feature_position")
+    return importances.withColumn("importance_rank", F.row_number().over(order))
 
 
 def feature_deviations(encoded: DataFrame) -> np.ndarray:

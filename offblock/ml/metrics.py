@@ -78,18 +78,36 @@ def classification_summary(
     )
 
 
-def regression_summary(scored: DataFrame, by: Sequence[str], truth: str, guess: str) -> DataFrame:
-    """One row per group: ``rows``, ``mae``, ``mse``, ``rmse`` and ``r2``, null for a constant truth."""
+def binary_measures(truth: str, guess: str) -> dict[str, Column]:
+    """The classifier metrics of labels 0 and 1 as plain aggregates, to compute beside others."""
+
+    def counts(label: int) -> tuple[Column, Column, Column]:
+        actual, predicted = F.col(truth) == label, F.col(guess) == label
+        return F.count_if(actual & predicted), F.count_if(predicted), F.count_if(actual)
+
+    classes, rows = [counts(0), counts(1)], F.count("*")
+    weighted = [actual * ratio_or_zero(2 * found, predicted + actual) for found, predicted, actual in classes]
+    found, predicted, actual = classes[1]
+    return {
+        "accuracy": F.try_divide(classes[0][0] + found, rows),
+        "precision": ratio_or_zero(found, predicted),
+        "recall": ratio_or_zero(found, actual),
+        "weighted_f1": F.try_divide(sum(weighted), rows),
+    }
+
+
+def regression_measures(truth: str, guess: str) -> dict[str, Column]:
+    """The aggregates ``mae``, ``mse``, ``rmse`` and ``r2``, which is null for a constant truth."""
     error = F.col(guess) - F.col(truth)
     mse = F.avg(error * error)
     unexplained = F.when(F.min(truth) < F.max(truth), F.try_divide(mse, F.var_pop(truth)))
-    return scored.groupBy(*by).agg(
-        F.count("*").alias("rows"),
-        F.avg(F.abs(error)).alias("mae"),
-        mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
-        (1 - unexplained).alias("r2"),
-    )
+    return {"mae": F.avg(F.abs(error)), "mse": mse, "rmse": F.sqrt(mse), "r2": 1 - unexplained}
+
+
+def regression_summary(scored: DataFrame, by: Sequence[str], truth: str, guess: str) -> DataFrame:
+    """One row per group, with its ``rows`` and the ``regression_measures``."""
+    measures = [value.alias(name) for name, value in regression_measures(truth, guess).items()]
+    return scored.groupBy(*by).agg(F.count("*").alias("rows"), *measures)
 
 
 def adjusted_r2(r2: Column, rows: Column, features: int) -> Column:

@@ -2,9 +2,11 @@
 
 import itertools
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
@@ -30,9 +32,10 @@ from offblock.sources.files import SharedPath
 
 ROW_ID, LABEL, MINUTES = "flight_id", "label", "dep_delay_new"
 SEED = 1234
+CLASSIFICATION, REGRESSION = "classification", "regression"
 
-# Rows per training task: enough to outweigh its overhead, few enough to stay in memory.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 6_000, 1_000_000
+# Partitions and their rows both grow with the square root of a training set, between these sizes.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 1_200, 1_000_000
 
 
 class NoTrainingRowsError(ValueError):
@@ -57,6 +60,10 @@ class Learner:
     def target(self) -> str:
         return LABEL if self.classes else MINUTES
 
+    @property
+    def task(self) -> str:
+        return CLASSIFICATION if self.classes else REGRESSION
+
     def using(self, **settings) -> "Learner":
         """This learner with some settings changed."""
         return replace(self, settings={**self.settings, **settings})
@@ -86,7 +93,7 @@ class Learner:
 
 
 def _spell(value: object) -> str:
-    return "-".join(map(str, value)) if isinstance(value, tuple) else str(value)
+    return "-".join(map(str, value)) if isinstance(value, tuple | list) else str(value)
 
 
 _TREES = {"maxDepth": 5, "maxBins": 32, "minInfoGain": 0, "seed": SEED}
@@ -122,21 +129,38 @@ REGRESSORS = {
 }
 
 
+# Learners or their names, or for each name the values to try, as in {"tree": {"maxDepth": [3, 5]}}.
+Grid = Sequence[Learner | str] | Mapping[str, Mapping[str, Sequence]]
+
+
+def learners_of(grid: Grid, known: Mapping[str, Learner]) -> list[Learner]:
+    """The learners of a grid whose names are those of ``CLASSIFIERS`` or of ``REGRESSORS``."""
+    if unknown := [name for name in grid if isinstance(name, str) and name not in known]:
+        raise ValueError(f"unknown models {unknown}; choose from {', '.join(known)}")
+    if isinstance(grid, Mapping):
+        return [learner for name, choices in grid.items() for learner in known[name].grid(**choices)]
+    return [known[learner] if isinstance(learner, str) else learner for learner in grid]
+
+
 @contextmanager
-def training_set(encoded: DataFrame) -> Iterator[DataFrame]:
-    """Cache just what fitting needs, spread evenly, for the many passes of one or more fits.
+def training_set(
+    encoded: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Iterator[DataFrame]:
+    """Cache what fitting needs of ``prepare(encoded)``, for the many passes of one or more fits.
 
-    Rows are placed by id, so seeded models do not depend on how the input happened to be laid out.
+    MLlib draws its samples per partition. So that seeded models depend on nothing but the rows,
+    their number alone sets the partitions, and their ids place them.
     """
-    rows = encoded.count()
-    if not rows:
-        raise NoTrainingRowsError("there are no rows to train on")
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / _MIN_TASK_ROWS)), math.ceil(rows / _MAX_TASK_ROWS))
+    rows = max(encoded.count(), 1)
+    partitions = math.ceil(max(math.sqrt(rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))
     needed = [name for name in (ROW_ID, LABEL, MINUTES, FEATURES) if name in encoded.columns]
-    train = encoded.select(*needed).repartition(tasks, ROW_ID).sortWithinPartitions(ROW_ID)
+    placed = prepare(encoded).select(*needed).repartition(partitions, ROW_ID)
+    # Equal plans would share one cache entry, which the first of them to finish would evict.
+    owner = F.lit(uuid.uuid4().int >> 65)
+    train = placed.sortWithinPartitions(ROW_ID, F.xxhash64(FEATURES)).withColumn("_owner", owner)
     try:
-        train.persist().count()
+        if not train.persist().count():
+            raise NoTrainingRowsError("there are no rows to train on")
         yield train
     finally:
         train.unpersist()
@@ -183,8 +207,7 @@ def load_model(path: str) -> Model:
     return PipelineModel.load(path).stages[0]
 
 
-@dataclass(frozen=True)
-class Predictor:
+class Predictor(NamedTuple):
     """A model with the encoding it was trained on, ready for rows of the model table."""
 
     encoding: Encoding

@@ -45,14 +45,14 @@ def stack(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(name), "*") for key, frame in frames.items())
 
 
-def column_values(rows: DataFrame) -> DataFrame:
+def column_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Columns of one type as ``place`` and ``value`` rows, so that one expression aggregates all.
 
     One extra null per column makes each show up in the aggregate even for an empty table.
     """
     blank = rows.sparkSession.range(0, 1, numPartitions=1).select()
     padded = rows.unionByName(blank, allowMissingColumns=True)
-    return padded.select(F.posexplode(F.array(*rows.columns)).alias("place", "value"))
+    return padded.select(*keep, F.posexplode(F.array(*rows.drop(*keep).columns)).alias("place", "value"))
 
 
 def name_at(place: str, names: Sequence[str]) -> Column:

@@ -10,9 +10,9 @@ from offblock.operators.layout import column_values, name_at
 from offblock.operators.rates import BY_DIMENSION, by_dimension
 
 
-def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample standard deviation and range of each column's non-null values."""
-    numbers = rows.select(*[F.col(name).cast("double") for name in columns])
+    numbers = rows.select(*by, *[F.col(name).cast("double") for name in columns])
     statistics = {
         "value_count": F.count,
         "mean_value": F.avg,
@@ -21,10 +21,10 @@ def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "max_value": F.max,
     }
     return (
-        column_values(numbers)
-        .groupBy("place")
+        column_values(numbers, by)
+        .groupBy(*by, "place")
         .agg(*[measure("value").alias(name) for name, measure in statistics.items()])
-        .select(name_at("place", columns).alias("column_name"), *statistics)
+        .select(*by, name_at("place", columns).alias("column_name"), *statistics)
     )
 
 

@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import domain
 from offblock.concurrency import concurrently
 from offblock.ml.encoding import feature_names, without_features
 from offblock.ml.metrics import (
-    CLASSIFIER_METRICS,
-    REGRESSOR_METRICS,
     area_under_roc,
+    binary_measures,
     classification_summary,
+    regression_measures,
     regression_summary,
 )
 from offblock.ml.models import CLASSIFIERS, REGRESSORS, Learner, with_prediction, with_score
 from offblock.ml.search import fit_all
 from offblock.operators.layout import stack
-from offblock.plans.training import training_sets
+from offblock.plans.training import VECTORS, departed, training_sets, with_split
 from offblock.plans.warehouse import Warehouse
 from offblock.sources.stored import materialize
 from offblock.sources.tables import literal_table
@@ -42,24 +42,25 @@ def _predict(pair: Sequence[Learner], train: DataFrame, flights: DataFrame) -> D
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set unregularised logistic and linear models against constant guesses."""
-    train, validation, _ = training_sets(Warehouse(spark, data_dir))
-    predicted = _predict(UNREGULARISED, train, train.unionByName(validation))
+    warehouse = Warehouse(spark, data_dir)
+    train = training_sets(warehouse).train
+    flights = with_split(departed(warehouse.table(VECTORS))).where(F.col("year") < domain.TEST_YEAR)
+    predicted = _predict(UNREGULARISED, train, flights)
     delayed_share, mean_minutes = train.agg(F.avg("label"), F.avg("dep_delay_new")).first()
+    guesses = {"majority": F.lit(int(delayed_share > 0.5)), "constant": F.lit(mean_minutes)}
+
+    def named(model: str, measures: dict[str, Column], *names: str) -> list[Column]:
+        return [measures[name].alias(f"{model}_{name}") for name in names or measures]
 
-    by, off_mean = ["split_name"], F.col("dep_delay_new") - mean_minutes
-    constants = predicted.groupBy(*by).agg(
-        F.count("*").alias("flights"),
-        F.avg((F.col("label") == int(delayed_share > 0.5)).cast("int")).alias("majority_accuracy"),
-        F.avg(F.abs(off_mean)).alias("constant_mae"),
-        F.sqrt(F.avg(off_mean * off_mean)).alias("constant_rmse"),
-    )
     return (
-        constants.join(classification_summary(predicted, by, "label", "prediction"), by)
-        .join(regression_summary(predicted, by, "dep_delay_new", "minutes"), by)
-        .select(
-            *constants.columns,
-            *[F.col(name).alias(f"logistic_{name}") for name in CLASSIFIER_METRICS],
-            *[F.col(name).alias(f"linear_{name}") for name in REGRESSOR_METRICS],
+        predicted.withColumns(guesses)
+        .groupBy("split_name")
+        .agg(
+            F.count("*").alias("flights"),
+            *named("majority", binary_measures("label", "majority"), "accuracy"),
+            *named("constant", regression_measures("dep_delay_new", "constant"), "mae", "rmse"),
+            *named("logistic", binary_measures("label", "prediction")),
+            *named("linear", regression_measures("dep_delay_new", "minutes")),
         )
     )
 

@@ -5,13 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import domain
 from offblock.concurrency import concurrently
 from offblock.ml.encoding import feature_names, with_extra_feature
-from offblock.ml.explain import by_feature, feature_deviations
+from offblock.ml.explain import by_feature, feature_deviations, with_importance_rank
 from offblock.ml.metrics import confusion_counts, regression_summary
 from offblock.ml.models import (
     CLASSIFIERS,
@@ -181,12 +181,19 @@ def predicted_class_as_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared
 
 
+def _importances(learner: Learner, train: DataFrame) -> DataFrame:
+    shares = fit(learner, train).featureImportances.toArray()
+    return with_importance_rank(by_feature(train.sparkSession, feature_names(train), shares, "importance"))
+
+
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their share of the delay tree's decrease in impurity."""
-    train = _sets(spark, data_dir).train
-    importances = fit(CLASSIFIERS["tree"], train).featureImportances.toArray()
-    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature_position"))
-    return by_feature(train, importances, "importance").withColumn("importance_rank", rank)
+    return _importances(CLASSIFIERS["tree"], _sets(spark, data_dir).train)
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features by their mean share of the decrease in impurity over the forest's trees."""
+    return _importances(CLASSIFIERS["forest"], _sets(spark, data_dir).train)
 
 
 def logistic_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,13 +203,14 @@ def logistic_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train = _sets(spark, data_dir).train
     if len(class_counts(train, "label")) < 2:
-        return by_feature(train, [], "odds_ratio")
+        return by_feature(spark, [], [], "odds_ratio")
     model = fit(CLASSIFIERS["logistic"].using(maxIter=500, tol=1e-12), train)
     weights = model.coefficients.toArray() * feature_deviations(train)
-    return by_feature(train, np.exp(weights), "odds_ratio")
+    return by_feature(spark, feature_names(train), np.exp(weights), "odds_ratio")
 
 
 def linear_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the minutes of delay that the linear model adds per unit of each feature."""
     train = _sets(spark, data_dir).train
-    return by_feature(train, fit(REGRESSORS["linear"], train).coefficients.toArray(), "minutes")
+    weights = fit(REGRESSORS["linear"], train).coefficients.toArray()
+    return by_feature(spark, feature_names(train), weights, "minutes")

@@ -23,10 +23,22 @@ def spark():
     session.stop()
 
 
+def supplied_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at a size that holds enough signal to train on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The supplied tables at a size whose held-out years have over 5,000 flights each."""
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offblock import domain
 from offblock.ml import metrics
 from offblock.ml.encoding import Encoding, feature_names, vectors_from_arrays, without_features
-from offblock.ml.models import CLASSIFIERS, REGRESSORS, NoTrainingRowsError, Predictor, fit
+from offblock.ml.models import CLASSIFIERS, REGRESSORS, NoTrainingRowsError, Predictor, fit, training_set
 from offblock.operators.ordering import Slices
 from offblock.operators.sampling import class_counts
 from offblock.plans import baselines, crossvalidation, experiments, predictors, training
@@ -133,6 +133,22 @@ def test_seeded_forests_do_not_depend_on_the_input_layout(sets):
     assert_same_rows(predictors.classify(learner, shuffled), predictors.classify(learner, sets))
 
 
+def test_seeded_forests_do_not_depend_on_the_number_of_cores(spark, sets, monkeypatch):
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        doubled = sets._replace(train=sets.train.union(sets.train))
+        scores.append(predictors.classify(CLASSIFIERS["forest"].using(numTrees=3), doubled))
+    assert_same_rows(*scores)
+
+
+def test_one_training_set_cannot_evict_another_of_the_same_rows(sets):
+    with training_set(sets.train) as outer:
+        with training_set(sets.train):
+            pass
+        assert outer.storageLevel.useMemory
+
+
 def test_three_outcomes(spark, sample_dir):
     result = predictors.three_outcome_classifier(spark, sample_dir)
     table = result.toPandas()
@@ -169,6 +185,8 @@ def test_aircraft_history_matters_most(spark, sample_dir, sets):
     assert len(ranked) == len(feature_names(sets.train))
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert "perc_delays_last1d" in [row.feature for row in ranked[:3]]
+    forest = predictors.forest_feature_importance(spark, sample_dir).where("importance_rank <= 3")
+    assert "perc_delays_last1d" in [row.feature for row in forest.collect()]
     weights = predictors.linear_feature_weights(spark, sample_dir)
     assert weights.where("feature = 'perc_delays_last1d'").first().minutes > 0
 
@@ -217,8 +235,9 @@ def test_classifier_search_agrees_with_a_single_fit(spark, sample_dir, sets):
 
 def test_network_search_tries_every_shape(spark, odd_dir):
     table = experiments.grid_search_networks(spark, odd_dir).toPandas()
-    assert set(table.setting) == {"5-4/10", "5-4/20", "10-15/10", "10-15/20"}
-    assert len(table) == 8 and table.best.sum() == 1 and (table.train_accuracy > 0.5).all()
+    assert set(table.setting) == {"5-4/10", "5-4/20", "10-15/10", "10-15/20", "5-4/gd/0.5/64/0.0001"}
+    assert len(table) == 15 and table.best.sum() == 1
+    assert (table.train_accuracy[~table.setting.str.contains("gd")] > 0.5).all()
 
 
 def test_regressor_search_prefers_the_lowest_error(spark, sample_dir):
@@ -228,11 +247,28 @@ def test_regressor_search_prefers_the_lowest_error(spark, sample_dir):
     assert table.set_index("setting").train_r2["1000"] == pytest.approx(0, abs=1e-9)
 
 
-def test_leaderboard_passes_over_an_empty_sample(spark, odd_dir):
-    sizes = {1e-9: ["none"], 0.1: ["under", "over"]}
-    board = experiments.experiment_leaderboard(spark, odd_dir, sizes).collect()
-    assert {row.sample_fraction for row in board} == {0.1} and len(board) == 7
-    assert sum(row.experiments for row in board) == 2 * 18 + 15
+def test_leaderboard_tries_the_same_at_every_size_and_lists_every_model(spark, odd_dir):
+    grids = {"classifiers": {"tree": {"maxDepth": [1, 2]}, "neural": {"maxIter": [2]}}, "regressors": ["tree"]}
+    board = experiments.experiment_leaderboard(spark, odd_dir, [1, 1e-9], **grids).toPandas()
+    for _, rows in board.groupby("sample_fraction"):
+        assert sorted(rows.experiments) == [1, 3, 6]
+    empty, full = (board[board.sample_fraction == fraction] for fraction in (1e-9, 1))
+    assert len(empty) == 3 and (empty.train_flights == 0).all() and empty.setting.isna().all()
+    assert full.sampling.notna().all() and (full.val_weighted_f1.fillna(full.val_mae) > 0).all()
+
+
+def test_no_setting_is_best_without_validation_rows(sets):
+    unvalidated = sets._replace(validation=sets.validation.where(F.lit(False)))
+    (row,) = experiments.search([CLASSIFIERS["tree"]], unvalidated).collect()
+    assert (row.best, row.validation_flights, row.val_accuracy) == (False, 0, None) and row.train_accuracy > 0.5
+
+
+@pytest.mark.parametrize("penalties", [[0.2, 1000], [1000, 0.2]])
+def test_cross_validation_hands_back_the_winner_among_settings_of_one_kind(spark, sample_dir, penalties):
+    grid = REGRESSORS["linear"].grid(regParam=penalties)
+    found = crossvalidation.validate_in_time(Warehouse(spark, sample_dir), grid, folds=1)
+    winner = min(found.folds.collect(), key=lambda row: row.val_mae)
+    assert winner.best and found.best["linear"].model.getRegParam() == float(winner.setting)
 
 
 def test_reduced_features(spark, sample_dir):
