@@ -1,6 +1,8 @@
 """Run the flight delay jobs from the command line."""
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -20,11 +22,16 @@ SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:30}{job.__doc__.splitlines()[0]}")
+            options = f" [{', '.join(_parameters(name))}]" if _parameters(name) else ""
+            print(f"{name:32}{job.__doc__.splitlines()[0]}{options}")
         return
+    if arguments.command == "run":
+        for name in dict(arguments.set).keys() - _parameters(arguments.job):
+            parser.error(f"{arguments.job} has no parameter {name}; the list command shows those it has")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("offblock").setLevel(logging.INFO)
@@ -38,7 +45,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
-    return JOBS[arguments.job](warehouse.spark, arguments.data_dir)
+    return JOBS[arguments.job](warehouse.spark, arguments.data_dir, **dict(arguments.set))
+
+
+def _parameters(job: str) -> list[str]:
+    return list(inspect.signature(JOBS[job]).parameters)[2:]
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """A parameter as NAME=VALUE. The value is JSON, or else plain text."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _run_stages(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
@@ -90,6 +112,14 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("run", "run one job", _run_job)
     job.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
+    job.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, as JSON or plain text; may be repeated",
+    )
 
     stages = command("stages", "build or resume all stage tables", _run_stages, resumable=True)
     stages.add_argument("--rebuild-from", choices=batch.STEPS)

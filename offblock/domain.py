@@ -12,6 +12,9 @@ DELAY_MINUTES = 15
 # Minutes of a late arrival, attributed to each cause.
 CAUSES = ("carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay")
 
+# Why a flight was cancelled, by its code.
+CANCELLATION_REASONS = {"A": "carrier", "B": "weather", "C": "aviation_system", "D": "security"}
+
 # The two ends of a flight, and the hours from departure at which their weather is looked up.
 SIDES = ("origin", "dest")
 WEATHER_OFFSET_HOURS = {"origin": -1, "dest": 2}
@@ -78,17 +81,17 @@ WEATHER_FEATURES = (*READINGS, *SKY_COUNTS)
 
 # US federal holidays, the span of the calendar and the days around a holiday that it affects.
 FEDERAL_HOLIDAYS = (
-    FixedHoliday("New Year's Day", month=1, day=1),
-    WeekdayHoliday("Martin Luther King Jr. Day", month=1, weekday=MONDAY, nth=3),
-    WeekdayHoliday("Washington's Birthday", month=2, weekday=MONDAY, nth=3),
-    WeekdayHoliday("Memorial Day", month=5, weekday=MONDAY, nth=-1),
-    FixedHoliday("Juneteenth", month=6, day=19, since=2021),
-    FixedHoliday("Independence Day", month=7, day=4),
-    WeekdayHoliday("Labor Day", month=9, weekday=MONDAY, nth=1),
-    WeekdayHoliday("Columbus Day", month=10, weekday=MONDAY, nth=2),
-    FixedHoliday("Veterans Day", month=11, day=11),
-    WeekdayHoliday("Thanksgiving Day", month=11, weekday=THURSDAY, nth=4),
-    FixedHoliday("Christmas Day", month=12, day=25),
+    FixedHoliday("new_year", month=1, day=1),
+    WeekdayHoliday("king", month=1, weekday=MONDAY, nth=3),
+    WeekdayHoliday("presidents", month=2, weekday=MONDAY, nth=3),
+    WeekdayHoliday("memorial", month=5, weekday=MONDAY, nth=-1),
+    FixedHoliday("juneteenth", month=6, day=19, since=2021),
+    FixedHoliday("independence", month=7, day=4),
+    WeekdayHoliday("labor", month=9, weekday=MONDAY, nth=1),
+    WeekdayHoliday("columbus", month=10, weekday=MONDAY, nth=2),
+    FixedHoliday("veterans", month=11, day=11),
+    WeekdayHoliday("thanksgiving", month=11, weekday=THURSDAY, nth=4),
+    FixedHoliday("christmas", month=12, day=25),
 )
 CALENDAR_START, CALENDAR_END = date(2014, 12, 31), date(2021, 12, 31)
 HOLIDAY_RADIUS_DAYS = 2

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.labels import flag
+from offblock.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,7 @@ def calendar_table(
     radius_days: int,
 ) -> DataFrame:
     """One row per ``calendar_date`` with the 0/1 flags ``holiday`` and ``near_holiday``."""
-    offsets = [
-        (rule.observed(year) - start).days
-        for year in range(start.year - 1, end.year + 2)
-        for rule in rules
-        if year >= rule.since
-    ]
+    offsets = [(day - start).days for day in _observed_days(start, end, rules)]
     holidays = F.from_json(F.lit(str(offsets)), "array<int>")
     day = F.col("id").cast("int")
     nearby = F.sequence(day - radius_days, day + radius_days)
@@ -65,7 +61,31 @@ def calendar_table(
     )
 
 
+def days_around_holidays(
+    spark: SparkSession,
+    start: date,
+    end: date,
+    rules: Sequence[FixedHoliday | WeekdayHoliday],
+    radius_days: int,
+) -> DataFrame:
+    """Each ``calendar_date`` near a holiday, with the nearest ``holiday_name`` and its ``day_offset``."""
+    nearest_last = sorted(range(-radius_days, radius_days + 1), key=abs, reverse=True)
+    days = {
+        day + timedelta(offset): {"holiday_name": name, "day_offset": offset}
+        for offset in nearest_last
+        for day, name in _observed_days(start, end, rules).items()
+    }
+    rows = [{"calendar_date": day, **holiday} for day, holiday in days.items()]
+    return literal_table(spark, rows, "calendar_date date, holiday_name string, day_offset int")
+
+
 def join_calendar(events: DataFrame, calendar: DataFrame, day: Column) -> DataFrame:
     """Add the calendar's flags, null outside it. With one row per day it is safe to broadcast."""
     joined = events.join(F.broadcast(calendar), day == F.col("calendar_date"), "left")
     return joined.drop("calendar_date")
+
+
+def _observed_days(start: date, end: date, rules: Sequence[FixedHoliday | WeekdayHoliday]) -> dict[date, str]:
+    """The name of each observed holiday, from the year before a span to the year after it."""
+    years = range(start.year - 1, end.year + 2)
+    return {rule.observed(year): rule.name for year in years for rule in rules if year >= rule.since}

@@ -99,6 +99,12 @@ def ingest_airport_csv(spark: SparkSession, data_dir: str, csv_path: str | None
     return parsed.records
 
 
+def rejected_airport_lines(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """List the malformed lines that loading the airfields sets aside, unchanged, for mending."""
+    ingest_airport_csv(spark, data_dir, csv_path)
+    return Warehouse(spark, data_dir).stored(REJECTED_LINES).read()
+
+
 def assign_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the time zone of every station and airport position from the zone outlines."""
     warehouse = Warehouse(spark, data_dir)

@@ -11,6 +11,7 @@ from offblock.plans import (
     baselines,
     batch,
     clean,
+    conditions,
     crossvalidation,
     evaluation,
     experiments,
@@ -20,6 +21,7 @@ from offblock.plans import (
     predictors,
     quality,
     reports,
+    selection,
     statistics,
     training,
     weather,
@@ -37,6 +39,7 @@ _MODULES = (
     joined,
     clean,
     features,
+    conditions,
     quality,
     reports,
     statistics,
@@ -45,6 +48,7 @@ _MODULES = (
     baselines,
     experiments,
     crossvalidation,
+    selection,
     predictors,
     evaluation,
 )

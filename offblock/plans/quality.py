@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from offblock import domain
 from offblock.concurrency import concurrently
 from offblock.functions.times import leading_year
-from offblock.operators.cleaning import trim_strings
+from offblock.operators.cleaning import drop_copies, trim_strings
 from offblock.operators.layout import stack
 from offblock.operators.profiling import drop_sparse, estimated_counts, exact_counts, missing_counts
 from offblock.plans.airports import MISSING_PLACEHOLDER
 from offblock.plans.clean import CLEAN
-from offblock.plans.flights import DEPARTURE, FLIGHTS
+from offblock.plans.flights import DEPARTURE, FLIGHTS, flight_date
 from offblock.plans.joined import JOINED
 from offblock.plans.warehouse import Warehouse
 from offblock.sources.tables import literal_table
@@ -139,3 +139,22 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     estimates = {name: estimated_counts(warehouse.raw(name), keys[name]) for name in keys}
     return stack(estimates, "table_name")
+
+
+def check_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check by year that delays, arrivals and cancellations agree, and count cancellations by reason."""
+    cancelled, code = F.col("cancelled").eqNullSafe(1), F.coalesce("cancellation_code", F.lit(""))
+    has_delay, has_arrival = (F.col(name).isNotNull() & ~F.isnan(name) for name in ("dep_delay", "arr_delay"))
+    cases = {
+        "no_tail_num": F.col("tail_num").isNull(),
+        "flown_without_delay": ~cancelled & ~has_delay,
+        "cancelled": cancelled,
+        "cancelled_with_delay": cancelled & has_delay,
+        "cancelled_with_arrival": cancelled & has_arrival,
+        **{f"by_{reason}": cancelled & (code == letter) for letter, reason in domain.CANCELLATION_REASONS.items()},
+        "by_unknown": cancelled & ~code.isin(*domain.CANCELLATION_REASONS),
+    }
+    flights = drop_copies(Warehouse(spark, data_dir).raw("flights"), ["flight_id"])
+    return flights.groupBy(F.year(flight_date()).alias("year")).agg(
+        F.count("*").alias("flights"), *[F.count_if(case).alias(name) for name, case in cases.items()]
+    )

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock import domain
 from offblock.functions.labels import flag
+from offblock.operators.holidays import days_around_holidays, join_calendar
 from offblock.operators.ordering import moving_averages, top_k
 from offblock.operators.rates import BY_DIMENSION, bin_number, by_dimension, count_flags, share_of
 from offblock.plans.clean import CLEAN
@@ -94,10 +95,27 @@ def outlier_state_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_flags(spread, [*BY_DIMENSION, state], "flights", delayed)
 
 
-def daily_outcome_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare delays and cancellations on and around each federal holiday with ordinary days."""
+    span, day = (domain.CALENDAR_START, domain.CALENDAR_END), F.col("local_timestamp").cast("date")
+    calendar = days_around_holidays(spark, *span, domain.FEDERAL_HOLIDAYS, domain.HOLIDAY_RADIUS_DAYS)
+    ordinary = {"holiday_name": "none", "day_offset": 0}
+    flights = join_calendar(_explored(spark, data_dir).where(day.between(*span)), calendar, day)
+    rates = _with_rates(count_flags(flights.na.fill(ordinary), list(ordinary), "flights", OUTCOME_FLAGS))
+
+    def lift(rate: str) -> Column:
+        usual = F.max(F.when(F.col("holiday_name") == ordinary["holiday_name"], F.col(rate)))
+        return F.try_divide(rate, usual.over(Window.partitionBy()))
+
+    return rates.withColumns({"delay_lift": lift("delay_rate"), "cancel_lift": lift("cancel_rate")})
+
+
+def daily_outcome_series(
+    spark: SparkSession, data_dir: str, first_year: int = PANDEMIC_YEAR - 1, last_year: int = PANDEMIC_YEAR
+) -> DataFrame:
     """Follow daily delays and cancellations through the pandemic year and the one before."""
     flights = departures(Warehouse(spark, data_dir))
-    compared = flights.where(F.col("year").between(PANDEMIC_YEAR - 1, PANDEMIC_YEAR))
+    compared = flights.where(F.col("year").between(first_year, last_year))
     flags = {"delayed": "dep_delay_15", "not_delayed": 1 - F.col("dep_delay_15"), "cancelled": "cancelled"}
     days = _with_rates(count_flags(compared, ["utc_date", "c19"], "flights", flags))
     smoothed = ["delayed", "not_delayed", "delay_rate", "cancel_rate"]

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Model selection repeats more distinct plans than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JIT can spend most of a minute on one fused method over a wide table; keep them smaller.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
     # Unlike the legacy encoding, this one carries statistics that let time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every expression dominates the planning of wide projections.
