@@ -132,18 +132,20 @@ class _BatchDecoder:
                 return (self._separator + token).encode()
             return bytes(map(bytes_of.get, token))
 
-        spellings = [spelling(tokens[number]) if number in tokens else b"" for number in range(max(tokens) + 1)]
+        spellings = [spelling(tokens[at]) if at in tokens else b"" for at in range(max(tokens) + 1)]
         self._machine = TextDecoder(pa.array(spellings, pa.large_binary()))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         return pa.array([self._text(ids[start:stop]) for start, stop in pairwise(offsets)], pa.string())
 
     def _text(self, ids: np.ndarray) -> str:
-        pieces = [self._machine.feed(ids[at : at + _IDS_PER_FEED]) for at in range(0, len(ids), _IDS_PER_FEED)]
+        feeds = (ids[at : at + _IDS_PER_FEED] for at in range(0, len(ids), _IDS_PER_FEED))
+        pieces = [self._machine.feed(some) for some in feeds]
         return "".join([*pieces, self._machine.finish()]).removeprefix(self._separator)
 
 
 def _byte_symbols() -> list[str]:
     """How byte-level vocabularies spell each byte: as itself if it is visible, else from U+0100 on."""
     stand_ins = map(chr, range(0x100, 0x200))
-    return [chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(stand_ins) for byte in range(0x100)]
+    characters = map(chr, range(0x100))
+    return [own if own.isprintable() and own != " " else next(stand_ins) for own in characters]

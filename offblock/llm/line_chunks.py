@@ -50,7 +50,8 @@ def _repeats(docs: DataFrame, min_bytes: int) -> DataFrame:
     chunks = (
         docs.select("key", F.posexplode(line_chunks(whole_text())).alias("position", "lines"))
         .where((filled_lines > 1) & (F.octet_length(body) >= min_bytes))
-        .select(F.struct("key", "position").alias("place"), body.alias("body"), F.xxhash64("lines").alias("hash"))
+        .select(F.struct("key", "position"), body, F.xxhash64("lines"))
+        .toDF("place", "body", "hash")
     )
     shared = working_table(chunks.groupBy("hash").count().where(F.col("count") > 1), "chunk-hashes")
     suspects = working_table(chunks.join(shared.hint("shuffle_hash"), "hash", "semi"), "suspect-chunks")

@@ -163,7 +163,8 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _hides(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
 def _may_hide(source: str) -> bool:

@@ -94,7 +94,8 @@ class Mixture:
             return align(sources, named, ["source"], "left").fillna(0.0, "weight")
         ordered = sources.withColumn("order", F.struct(F.col("source").isNull().alias("last"), "source"))
         sliced = ordered.repartitionByRange("order").withColumn("slice", F.spark_partition_id())
-        ranked = running_total(working_table(sliced, "sources").withColumn("one", F.lit(1)), "one", "order", "slice")
+        counted = working_table(sliced, "sources").withColumn("one", F.lit(1))
+        ranked = running_total(counted, "one", "order", "slice")
         cycle = F.array(*[F.lit(float(weight)) for weight in self.weights])
         turn = (F.col("before") % len(self.weights)).cast("int")
         return ranked.select(*sources.columns, cycle[turn].alias("weight"))

@@ -222,4 +222,5 @@ def _block_of(blocks: str) -> Column:
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots.hint("shuffle_hash"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = nodes.join(roots.hint("shuffle_hash"), "node", "left")
+    return linked.withColumn("root", F.coalesce("root", "node"))

@@ -117,7 +117,8 @@ class QualityRules:
             return F.aggregate(some, F.lit(0), lambda total, line: total + F.length(line))
 
         filled = F.filter(lines["line"], lambda line: line.rlike(WORD))
-        lost_share = 1 - F.coalesce(F.try_divide(characters(breaking(None)), characters(lines["line"])), F.lit(1))
+        kept_share = F.try_divide(characters(breaking(None)), characters(lines["line"]))
+        lost_share = 1 - F.coalesce(kept_share, F.lit(1))
         repetitive = 100 * words["n_repeat_words"] > self.max_repeat_percent * words["n_words"]
         base_failed = (words["n_words"] < self.min_words) | repetitive
         return F.struct(

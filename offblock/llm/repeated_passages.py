@@ -121,7 +121,11 @@ def _repeat_runs(doc_ids: np.ndarray, starts: np.ndarray, buckets: int) -> pa.Re
 
 
 def _runs(
-    routes: np.ndarray, buckets: int, doc_ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None
+    routes: np.ndarray,
+    buckets: int,
+    doc_ids: np.ndarray,
+    starts: np.ndarray,
+    hashes: np.ndarray | None = None,
 ) -> pa.RecordBatch:
     """One row for each bucket that some windows are routed to."""
     targets = (routes % buckets).astype(np.min_scalar_type(buckets))
@@ -152,7 +156,8 @@ def _intervals(doc_ids: np.ndarray, starts: np.ndarray, window_words: int) -> pa
     closes = np.append(opens[1:], True)
     intervals = struct_of(start=starts[opens], stop=starts[closes] + window_words)
     offsets = np.append(np.flatnonzero(new_document[opens]), len(intervals))
-    return pa.table({"doc_id": doc_ids[new_document], "removed": pa.ListArray.from_arrays(offsets, intervals)})
+    removed = pa.ListArray.from_arrays(offsets, intervals)
+    return pa.table({"doc_id": doc_ids[new_document], "removed": removed})
 
 
 def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -34,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+_EXTRACTED = "struct<text: string, n_blocks: long, n_template_blocks: long>"
 _MAX_LINK_SHARE = 0.5
 _MIN_ARTICLE_SHARE = 0.2
 _TITLED_WEIGHT = 3
@@ -71,13 +72,13 @@ class SiteTemplates:
             .agg(F.collect_set(F.struct("subtree", "count")).alias("counts"))
         )
         marked, found = with_findings(pages, key, working_table(recurring, "recurring-subtrees"))
-        extract = sliced_udf(self._main_texts, "struct<text: string, n_blocks: long, n_template_blocks: long>")
+        extract = sliced_udf(self._main_texts, _EXTRACTED)
         known = F.col(found)["counts"]
         return with_fields(marked, extract(html, host, known["subtree"], known["count"]), ["html", found])
 
     def _main_texts(self, htmls: pa.Array, hosts: pa.Array, subtrees: pa.Array, counts: pa.Array) -> pa.Array:
         known = zip(_pages(htmls, hosts), subtrees.to_pylist(), counts.to_pylist(), strict=True)
-        results = [self._main_text(page, dict(zip(keys or (), numbers or ()))) for page, keys, numbers in known]
+        results = [self._main_text(page, dict(zip(keys or (), pages or ()))) for page, keys, pages in known]
         texts, blocks, template_blocks = zip(*results, strict=True)
         return struct_of(
             text=pa.array(texts), n_blocks=pa.array(blocks), n_template_blocks=pa.array(template_blocks)
@@ -141,7 +142,8 @@ def _content(
     host_pages = counts.get(page.host_key, 1)
 
     def weight(block: Block) -> float:
-        return (len(block.text) - block.link_chars) * math.log((host_pages + 1) / counts.get(block.owner.key, 1))
+        rarity = math.log((host_pages + 1) / counts.get(block.owner.key, 1))
+        return (len(block.text) - block.link_chars) * rarity
 
     marked = [block for block in blocks if block.owner in articles]
     titled = any(block.owner.tag == "h1" for block in marked)

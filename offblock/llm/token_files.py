@@ -95,7 +95,8 @@ def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> Da
             with TokenFile(f"{folder}/{shard['file']}") as file:
                 for doc_ids, ends, ids in file.documents():
                     offsets = np.append(0, ends)
-                    columns = [doc_ids, start + offsets[:-1], np.diff(offsets), id_lists(ids, offsets, packed)]
+                    lists = id_lists(ids, offsets, packed)
+                    columns = [doc_ids, start + offsets[:-1], np.diff(offsets), lists]
                     yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
                     start += len(ids)
 
@@ -109,7 +110,8 @@ class TokenFile:
 
     def __init__(self, uri: str):
         files, path = _locate(uri)
-        self._source = pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path)
+        local = isinstance(files, LocalFileSystem)
+        self._source = pa.memory_map(path) if local else files.open_input_file(path)
         self._reader = pa.ipc.open_file(self._source)
         last = self._reader.num_record_batches - 1
         self._batch_rows = self._reader.get_batch(0).num_rows

@@ -77,7 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     unset = [F.lit(None).cast("string").alias(name) for name in _RESULTS]
     swept = merged.mapInArrow(_sweep, merged.select("page", *unset).schema)
     carried = [F.col("page")[name].alias(name) for name in names_except(pages, _RESULTS)]
-    return swept.select(*carried, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
+    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
+    return swept.select(*carried, "host", "path", "rule", verdict)
 
 
 def _lower(text: Column) -> Column:

@@ -51,7 +51,8 @@ def prose(dice: random.Random, words: int) -> str:
 
 def as_documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     rows = list(rows)
-    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    ids = pa.array([doc_id for doc_id, _ in rows], pa.int64())
+    texts = pa.array([text for _, text in rows], pa.string())
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).repartition(3)
 
 

@@ -33,8 +33,10 @@ def hard_texts() -> list[str | None]:
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b"]
     pieces = [*spaces, *"    aZsé.,.'Σİ9²-\u0301日😀", "'ll", "<|endoftext|>", "<|startoftext|>", "ing"]
     texts = ["".join(dice.choices(pieces, k=40)) for _ in range(2000)]
-    texts += ["".join(chr(dice.randrange(0xD800)) + dice.choice(" .a") for _ in range(200)) for _ in range(50)]
-    return [*ODD_TEXTS, *texts, "a" * 5001, "=" * 3000, "".join(corpora.made_up_words(dice, 3000)), "so on " * 400_000]
+    for _ in range(50):
+        texts.append("".join(chr(dice.randrange(0xD800)) + dice.choice(" .a") for _ in range(200)))
+    long = ["a" * 5001, "=" * 3000, "".join(corpora.made_up_words(dice, 3000)), "so on " * 400_000]
+    return [*ODD_TEXTS, *texts, *long]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -104,13 +106,18 @@ def test_readable_decoding_null_ids_and_no_documents(spark):
     file = tokenizer_path(jobs.WORD_TOKENIZER)
     ids = Tokenizer.from_file(file).encode("Héllo,  Wörld").ids
     encoded = spark.createDataFrame([(ids,), (None,), ([None, -5, 10**6],)], "ids array<int>")
-    assert [row.text for row in bpe.decode(encoded, file, readable=True).collect()] == ["héllo , wörld ", "", ""]
+    decoded = bpe.decode(encoded, file, readable=True)
+    assert [row.text for row in decoded.collect()] == ["héllo , wörld ", "", ""]
     assert bpe.round_trip(as_documents(spark, []), file).collect() == []
 
 
 def test_forgetting_segments_changes_nothing(monkeypatch):
     monkeypatch.setattr(segments, "MAX_REMEMBERED_SEGMENTS", 2)
-    encoder = TextEncoder(tokenizer_path(jobs.BYTE_TOKENIZER), lambda _: lambda some: [s.encode("utf-32-le") for s in some])
+
+    def code_points(some):
+        return [segment.encode("utf-32-le") for segment in some]
+
+    encoder = TextEncoder(tokenizer_path(jobs.BYTE_TOKENIZER), lambda _: code_points)
     for text in ("a b c d", "c d e", "a b"):
         assert encoder.encode(pa.array([text]))[0].tolist() == list(map(ord, text))
 
@@ -129,5 +136,6 @@ def test_job_equals_the_library(spark, sample_dir):
     for doc in jobs.read_documents(spark, sample_dir).collect():
         ids = library.encode(doc.text or "", add_special_tokens=False).ids
         contents = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc.doc_id, len(ids), *[hashlib.sha256(content).hexdigest() for content in contents]))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((doc.doc_id, len(ids), *digests))
     assert sorted(jobs.bpe_round_trip(spark, sample_dir).collect()) == sorted(expected)

@@ -36,7 +36,8 @@ def test_unrelated_texts_are_unlike_even_with_one_shingle(spark):
 
 def test_equal_texts_have_equal_fingerprints_and_the_whole_text_counts(spark):
     long = " ".join(made_up_words(random.Random(1), 400_000))
-    pairs = [*zip(ODD_TEXTS, ODD_TEXTS), (None, " "), ("A  b", "a b"), (long, long), (long, long[: len(long) // 2])]
+    pairs = [*zip(ODD_TEXTS, ODD_TEXTS), (None, " "), ("A  b", "a b")]
+    pairs += [(long, long), (long, long[: len(long) // 2])]
     *equal, halved = likenesses(spark, Fingerprints(), pairs)
     assert equal == [1] * len(equal) and halved == pytest.approx(0.5, abs=0.12)
 

@@ -76,4 +76,5 @@ def test_no_documents(spark):
 
 def test_job_equals_brute_force(spark, sample_dir):
     result = jobs.line_deduplication(spark, sample_dir)
-    assert dict(result.select("doc_id", "text").collect()) == brute_force(jobs.read_documents(spark, sample_dir))
+    expected = brute_force(jobs.read_documents(spark, sample_dir))
+    assert dict(result.select("doc_id", "text").collect()) == expected

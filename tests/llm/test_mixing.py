@@ -36,7 +36,8 @@ def assert_meets_targets(rows: list, epochs: Fraction) -> None:
     weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1])))
     targets = exact_targets(sizes, weights, epochs * sizes.total(), 2)
     for row in rows:
-        assert row.source_size == sizes[row.source] and row.target == pytest.approx(float(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(float(targets[row.source]))
         assert row.taken == row.copies * row.size and 0 <= row.copies <= 2
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2 + 1e-6
 
@@ -64,7 +65,8 @@ def test_the_sample_is_the_allocation_and_follows_only_the_seed(docs):
     allocation = mixture.allocate(docs)
     copies = {row.doc_id: row.copies for row in allocation.where("copies > 0").collect()}
     sample = mixture.sample(docs.repartition(5)).collect()
-    assert sorted((row.doc_id, row.epoch) for row in sample) == [(n, e) for n in sorted(copies) for e in range(copies[n])]
+    expected = [(doc_id, epoch) for doc_id in sorted(copies) for epoch in range(copies[doc_id])]
+    assert sorted((row.doc_id, row.epoch) for row in sample) == expected
     assert {row.source for row in sample} == {"hot", None}
     assert not Mixture(mixture.weights, 0.5, seed=1).allocate(docs).subtract(allocation).isEmpty()
 

@@ -44,7 +44,9 @@ def test_the_sketch_of_a_union_is_the_merge_of_the_sketches():
     assert (setsketch.merge(first, second) == both).all() and (setsketch.merge(first, none) == first).all()
 
 
-@pytest.mark.parametrize("shared, only_first, only_second", [(4, 1, 0), (80, 10, 10), (800, 0, 200), (50, 150, 50)])
+@pytest.mark.parametrize(
+    "shared, only_first, only_second", [(4, 1, 0), (80, 10, 10), (800, 0, 200), (50, 150, 50)]
+)
 def test_the_joint_estimate_is_unbiased_and_keeps_pairs_at_the_threshold(shared, only_first, only_second):
     pool = random_elements(1000, shared + only_first + only_second)
     first, second = sketches(pool[:, : shared + only_first]), sketches(pool[:, only_first:])
@@ -91,7 +93,7 @@ def test_classes_equal_brute_force_however_circles_are_divided(spark, tangled, b
 
 
 def test_dropping_copes_with_null_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, "A  B"), (2, "A  B"), (3, None), (4, "")]
+    rows = [(None, "a b"), (1, "a b"), (2, "A  B")] * 2 + [(3, None), (4, "")]
     kept = NearDuplicates().drop(corpora.with_clashing_columns(as_documents(spark, rows)))
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, None, 1, 1, 3, 4]
     corpora.assert_carries_clashing_columns(kept)

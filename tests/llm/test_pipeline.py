@@ -39,13 +39,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert cleaned[2] == other and copies[0] == 2 and {copies[n] for n in range(6, 46)} == {1, 2}
     library = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER))
     assert Counter(row.doc_id for row in results[4]) == copies
-    assert all(np.frombuffer(row.ids, "<u4").tolist() == library.encode(cleaned[row.doc_id]).ids for row in results[4])
+    for row in results[4]:
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(cleaned[row.doc_id]).ids
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), docs)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_copes_with_odd_rows_and_with_none(spark, name, stage):
-    rows = [(n or None, text, None, None, None) for n, text in enumerate([prose(random.Random(1), 60), *ODD_TEXTS])]
+    texts = [prose(random.Random(1), 60), *ODD_TEXTS]
+    rows = [(n or None, text, None, None, None) for n, text in enumerate(texts)]
     docs = corpora.with_clashing_columns(spark.createDataFrame(rows * 2, jobs.DOCUMENTS))
     assert stage(spark, docs, "").where("doc_id IS NULL").count() >= 2
     assert stage(spark, docs.where(F.lit(False)), "").collect() == []

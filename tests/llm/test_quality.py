@@ -40,11 +40,14 @@ def test_each_line_rule(spark):
 def test_documents_are_cleaned_and_rejected_by_what_they_lose(spark):
     dice = random.Random(1)
     story, menu = prose(dice, 60), " | ".join(corpora.made_up_words(dice, 60))
-    texts = [f"Home | News | Login\n{story}\n\nAll rights reserved.", f"{story}\n{menu}", "Short.", "so on. " * 40]
+    framed = f"Home | News | Login\n{story}\n\nAll rights reserved."
+    texts = [framed, f"{story}\n{menu}", "Short.", "so on. " * 40]
     docs = as_documents(spark, [*enumerate(texts), (None, story), (None, story), (9, None)])
     verdicts = QualityRules().assess(docs).where("doc_id IS NOT NULL").orderBy("doc_id").collect()
-    assert [(row.base_failed, row.kept) for row in verdicts] == [(False, True), (False, False), *[(True, False)] * 3]
-    assert (verdicts[0].n_navigation_lines, verdicts[0].n_boilerplate_lines, verdicts[-1].lost_share) == (1, 1, 0)
+    assert [row.base_failed for row in verdicts] == [False, False, True, True, True]
+    assert [row.kept for row in verdicts] == [True, False, False, False, False]
+    assert verdicts[0].n_navigation_lines == verdicts[0].n_boilerplate_lines == 1
+    assert verdicts[-1].lost_share == 0
     assert verdicts[1].lost_share == pytest.approx(len(menu) / (len(menu) + len(story)))
     assert QualityRules().clean(docs).orderBy("doc_id").collect() == [*[(None, story)] * 2, (0, story + "\n")]
 
@@ -74,6 +77,7 @@ def test_job_matches_sql_and_the_labels(spark, sample_dir):
     verdicts = jobs.quality_verdicts(spark, sample_dir)
     expected = corpora.run_in_duckdb(sql.QUALITY_MEASURES, sample_dir)
     assert_same_table(verdicts.select(*expected.column_names).toArrow(), expected)
-    labelled = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

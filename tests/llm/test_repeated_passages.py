@@ -42,7 +42,8 @@ def test_kept_words_equal_brute_force(spark, monkeypatch, size, bytes_per_bucket
 def test_layout_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "x y z"), (1, "a b c a b c"), *[(2, " x y z\n\na  b c\tend\n")] * 2, (3, None)]
     result = remove_repeated_passages(corpora.with_clashing_columns(as_documents(spark, rows)), 3)
-    expected = [(None, "x y z", []), (1, "a b c a b c", []), *[(2, " x y z\n\nend\n", [(3, 6)])] * 2, (3, "", [])]
+    cut = (2, " x y z\n\nend\n", [(3, 6)])
+    expected = [(None, "x y z", []), (1, "a b c a b c", []), cut, cut, (3, "", [])]
     assert result.select("doc_id", "text", "removed").orderBy("doc_id").collect() == expected
     corpora.assert_carries_clashing_columns(result, replaced=["N_WORDS", "removed"])
 

@@ -19,12 +19,14 @@ LONE_PAGES = {
     "<P>a<B>b</b>c<br>d<p>&lt;p&gt; &#233;&#x1F600; &amp;amp; 1 < 2": "abc d <p> é😀 &amp; 1 < 2",
     "<title>t</title><style>p{}</style><script>x='</p><p>'</script><!-- <p>c --><p title='a>b'>text": "text",
     "<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table></div>g": "a b c d e f g",
-    "<p>a <span hidden>x<span>y</span>z</span> b<svg/> <button>Go</button></p><div style='display: none'>x": "a b",
+    "<p>a <span hidden>x<span>y</span>z</span> b<svg/> <button>Go</button></p>"
+    "<div style='display: none'>x": "a b",
     "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Story <a href=x>linked on</a>"
     "<div class='ad-slot'>Buy</div><aside>More</aside><form>Mail</form></article>"
     "<section id=comments><article>A reader writes at much greater length.</article></section>"
     "<div>Stray</div><footer>Legal</footer>": "Title Story linked on",
-    "<form><div class='page has-sidebar'><h1>Title</h1><p>The whole story.</p><div class=cookieNotice>Ok?</div>"
+    "<form><div class='page has-sidebar'><h1>Title</h1><p>The whole story.</p>"
+    "<div class=cookieNotice>Ok?</div>"
     "<div><a href=a>Home</a> <a href=b>News</a></div></div></form>": "Title The whole story.",
     "<div>Outside</div><main><h2 id=social>Inside</h2></main>": "Inside",
     "<p>cut off<a href='": "cut off",

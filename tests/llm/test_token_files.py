@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, as_documents
 
 LENGTH = 8
 # Id 0 also stands for "!", and the long text fills many record batches.
-ROWS = [(None, "no id"), *enumerate([*ODD_TEXTS, "! !!", "so on " * 30_000, *["a b c"] * 300], -5), *[(999, "twice")] * 2]
+TEXTS = [*ODD_TEXTS, "! !!", "so on " * 30_000, *["a b c"] * 300]
+ROWS = [(None, "no id"), *enumerate(TEXTS, -5), (999, "twice"), (999, "twice")]
 
 
 def expected_documents(rows) -> list[tuple]:

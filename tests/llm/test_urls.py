@@ -14,7 +14,7 @@ from tests.comparison import assert_same_table
 from tests.llm import corpora
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
-ODD_URLS = (None, "", "a.com/x", "://", "x://A.Com", "x://com?/x", "x://É.com/X#/y", "x://a.com./x", "x://acom/x")
+ODD_URLS = (None, "", *"a.com/x :// x://A.Com x://com?/x x://É.com/X#/y x://a.com./x x://acom/x".split())
 
 
 def brute_force(url: str | None, rules: list[tuple]) -> tuple:
@@ -33,7 +33,8 @@ def test_nested_rules_equal_brute_force_and_a_hot_host_is_spread(spark):
     dice = random.Random(1)
 
     def host() -> str:
-        return ".".join([*dice.choices(["a", "a-b", "ab", "😀"], k=dice.randrange(4)), dice.choice(["com", "co"])])
+        labels = dice.choices(["a", "a-b", "ab", "😀"], k=dice.randrange(4))
+        return ".".join([*labels, dice.choice(["com", "co"])])
 
     def path() -> str:
         return "".join(dice.choices(["/", "/x", "/xy"], k=dice.randrange(4)))
@@ -44,7 +45,8 @@ def test_nested_rules_equal_brute_force_and_a_hot_host_is_spread(spark):
     pages = [*enumerate(urls), (None, urls[-1]), (None, urls[-1])]
     result = judge_urls(spark.createDataFrame(pages, PAGES), spark.createDataFrame(rules, RULES))
     rows = result.withColumn("task", F.spark_partition_id()).collect()
-    assert Counter(row[:-1] for row in rows) == Counter((*page, *brute_force(page[1], rules)) for page in pages)
+    expected = Counter((*page, *brute_force(page[1], rules)) for page in pages)
+    assert Counter(row[:-1] for row in rows) == expected
     assert max(Counter(row.task for row in rows).values()) < len(pages) / 3
 
 
@@ -52,15 +54,18 @@ def test_odd_rules_and_clashing_columns(spark):
     pages = corpora.with_clashing_columns(spark.createDataFrame([(1, "x://a.org"), (2, None)], PAGES))
     rules = [(None, "", "allow"), ("", None, "allow"), ("a.org", "", None), ("ORG", None, "allow")]
     result = judge_urls(pages, spark.createDataFrame(rules, RULES), default="block")
-    assert sorted(result.select("page_id", "rule", "verdict").collect()) == [(1, "org", "allow"), (2, None, "block")]
+    verdicts = result.select("page_id", "rule", "verdict").collect()
+    assert sorted(verdicts) == [(1, "org", "allow"), (2, None, "block")]
     corpora.assert_carries_clashing_columns(result, replaced=["host", "rule"])
     with pytest.raises(PythonException, match="unknown verdict"):
         judge_urls(pages, spark.createDataFrame([("org", "/", "maybe")], RULES)).collect()
 
 
 def test_no_pages_or_no_rules(spark):
-    pages, rules = spark.createDataFrame([(1, "x://a/")], PAGES), spark.createDataFrame([("a", "/", "block")], RULES)
-    assert judge_urls(pages.limit(0), rules).collect() == judge_urls(pages.limit(0), rules.limit(0)).collect() == []
+    pages = spark.createDataFrame([(1, "x://a/")], PAGES)
+    rules = spark.createDataFrame([("a", "/", "block")], RULES)
+    assert judge_urls(pages.limit(0), rules).collect() == []
+    assert judge_urls(pages.limit(0), rules.limit(0)).collect() == []
     assert judge_urls(pages, rules.limit(0)).first()[-2:] == (None, "allow")
 
 
