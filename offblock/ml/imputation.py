@@ -59,7 +59,8 @@ class GaussianImputer:
         def estimates(lists: pa.Array) -> pa.Array:
             values = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
             offsets = np.arange(len(lists) + 1) * values.shape[1]
-            return pa.ListArray.from_arrays(offsets, pa.array(self._estimate(values).ravel(), from_pandas=True))
+            expected = pa.array(self._estimate(values).ravel(), from_pandas=True)
+            return pa.ListArray.from_arrays(offsets, expected)
 
         ship_package(rows.sparkSession)
         numbers = F.array(*[F.col(column).cast("double") for column in self.columns])

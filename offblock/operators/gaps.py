@@ -62,7 +62,8 @@ def fill_from_next_rows(
     timeline = _Timeline(events if source is None else source, time, row_id, rows_per_slice)
     values = F.struct(*columns)
     following = {
-        f"_ahead_{step}": F.lead("_values", step).over(timeline.window(key)) for step in range(1, rows_ahead + 1)
+        f"_ahead_{step}": F.lead("_values", step).over(timeline.window(key))
+        for step in range(1, rows_ahead + 1)
     }
     fills = {name: F.coalesce(*[F.col(row)[name] for row in ("_values", *following)]) for name in columns}
     borrowed = timeline.next_rows(key, columns, rows_ahead).withColumn("_values", values).drop(*columns)

@@ -125,7 +125,8 @@ def _divide_shard(shard: pa.Table, sample: pa.Table, vector: str, min_rows: int,
         sampled = sampled[np.lexsort((sample_tags[sampled], sample_points[sampled, axis]))]
         lent = int(_GUEST_SHARE * min(place, len(sampled) - place))
         upper = from_on(members, axis, sampled[place])
-        low, high = ~from_on(members, axis, sampled[place + lent]), from_on(members, axis, sampled[place - lent])
+        low = ~from_on(members, axis, sampled[place + lent])
+        high = from_on(members, axis, sampled[place - lent])
         pending.append((members[low], (guests | upper)[low], sampled[: place + lent]))
         pending.append((members[high], (guests | ~upper)[high], sampled[place - lent :]))
     members, guests, numbers = map(np.concatenate, zip(*parts))

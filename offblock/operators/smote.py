@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -35,14 +35,15 @@ def smote(
     sizes = sizes.withColumn("slice", F.pmod("cell", F.lit(_CELL_SLICES)))
     places = checked_lookup(running_total(sizes, "count", "cell", "slice").select("cell", "before", "total"))
 
-    def due(rows: int):
+    def due(rows: int) -> Column:
         """The first i of all rows get i * new_rows // total copies, which adds up exactly."""
         rank = (F.col("before") + F.col("place") + rows).cast("decimal(19)")
         return F.call_function("div", rank * new_rows, F.col("total"))
 
     copy = F.struct(row_id, "copy_number")
     partner = F.col("near")[(uniform_draw(copy, seed, "smote neighbour") * F.size("near")).cast("int")]
-    between = F.zip_with(vector, F.col("partner")[vector], lambda own, other: own + F.col("gap") * (other - own))
+    gap = F.col("gap")
+    between = F.zip_with(vector, F.col("partner")[vector], lambda own, other: own + gap * (other - own))
     return (
         _with_neighbors(cells, row_id, vector, neighbors)
         .join(places, "cell")

@@ -40,12 +40,15 @@ def weather_at_prediction_time(spark: SparkSession, data_dir: str) -> DataFrame:
     predict_at = F.timestamp_seconds(F.unix_seconds(DEPARTURE) - PREDICTION_LEAD).alias("predict_at_utc")
     scheduled = with_stations(timed_flights(warehouse).where(F.col(DEPARTURE).isNotNull()), stations)
     both_stations = domain.on_sides(["station"])
-    flights = materialize(scheduled.select("flight_id", predict_at, "origin_hour_utc", *both_stations), "flights")
+    scheduled = scheduled.select("flight_id", predict_at, "origin_hour_utc", *both_stations)
+    flights = materialize(scheduled, "flights")
     moments = flights.select(F.explode(F.array(*both_stations)), "predict_at_utc").toDF("station", "date_utc")
-    latest = materialize(latest_observations(moments, reports, "station", "date_utc", WEATHER_MAX_AGE), "latest")
+    found = latest_observations(moments, reports, "station", "date_utc", WEATHER_MAX_AGE)
+    latest = materialize(found, "latest-reports")
 
     hourly = reports.groupBy(*STATION_HOUR).agg(F.min("date_utc").alias("date_utc"))
-    flights = join_hourly(flights, hourly, "origin_station", "origin_hour_utc", "flight_id", {"joined_at": "date_utc"})
+    joined_at = {"joined_at": "date_utc"}
+    flights = join_hourly(flights, hourly, "origin_station", "origin_hour_utc", "flight_id", joined_at)
     no_readings = F.array_repeat(F.lit(None).cast("double"), len(domain.READINGS))
     columns = []
     for side in domain.SIDES:
@@ -81,7 +84,8 @@ def impute_weather_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.array(*[F.col(name).cast("double") for name in domain.WEATHER_FEATURES])
     return (
         imputer.transform(described)
-        .select("flight_id", "side", known.alias("known"), F.concat(readings, whole_layers).alias("estimates"))
+        .withColumn("estimates", F.concat(readings, whole_layers))
+        .select("flight_id", "side", known.alias("known"), "estimates")
         .withColumn("filled", F.zip_with("known", "estimates", lambda value, guess: F.coalesce(value, guess)))
     )
 

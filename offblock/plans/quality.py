@@ -151,7 +151,7 @@ def check_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "cancelled": cancelled,
         "cancelled_with_delay": cancelled & has_delay,
         "cancelled_with_arrival": cancelled & has_arrival,
-        **{f"by_{reason}": cancelled & (code == letter) for letter, reason in domain.CANCELLATION_REASONS.items()},
+        **{f"by_{why}": cancelled & (code == key) for key, why in domain.CANCELLATION_REASONS.items()},
         "by_unknown": cancelled & ~code.isin(*domain.CANCELLATION_REASONS),
     }
     flights = drop_copies(Warehouse(spark, data_dir).raw("flights"), ["flight_id"])

@@ -93,7 +93,8 @@ class StoredTable:
 
     def _receipt_numbers(self) -> list[int]:
         names = SharedPath(self.spark, f"{self.path}/_receipt-*.json").names()
-        return sorted((int(name.removeprefix("_receipt-").removesuffix(".json")) for name in names), reverse=True)
+        numbers = (int(name.removeprefix("_receipt-").removesuffix(".json")) for name in names)
+        return sorted(numbers, reverse=True)
 
     def _receipt_files(self) -> list[SharedPath]:
         """All receipts, the latest first."""

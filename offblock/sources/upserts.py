@@ -66,7 +66,8 @@ class UpsertTable:
         if batch <= state.batch:
             return
         layers = state.layers | self._write(state, rows)
-        state = self._commit(replace(state, batch=batch, label=label, schema=rows.schema.jsonValue(), layers=layers))
+        schema = rows.schema.jsonValue()
+        state = self._commit(replace(state, batch=batch, label=label, schema=schema, layers=layers))
         tier = _latest_tier(state.layers)
         if len(tier) >= COMPACTED_LAYERS:
             self._compact(state, tier)
@@ -93,7 +94,8 @@ class UpsertTable:
         if not state.schema:
             return like.limit(0)
         row_bytes = sum(F.coalesce(F.octet_length(column.cast("string")), F.lit(0)) for column in wanted)
-        count, size, periods = wanted.agg(F.count("*"), F.sum(row_bytes), F.collect_set(self._period(state))).first()
+        measures = F.count("*"), F.sum(row_bytes), F.collect_set(self._period(state))
+        count, size, periods = wanted.agg(*measures).first()
         lookup = broadcast_if_small(wanted.distinct(), count, size or 0)
 
         def narrow(rows: DataFrame) -> DataFrame:

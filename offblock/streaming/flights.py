@@ -46,7 +46,8 @@ def labelled_flights(records: DataFrame, folder: str, period_days: int = PERIOD_
 
 def daily_outcomes(records: DataFrame, folder: str, period_days: int = PERIOD_DAYS) -> LiveTable:
     """Flights, delays and cancellations per origin and local date. A late record corrects its day."""
-    spark, keys, ids = records.sparkSession, ["origin_airport_id", "flight_date"], ["flight_id", "flight_date"]
+    spark = records.sparkSession
+    keys, ids = ["origin_airport_id", "flight_date"], ["flight_id", "flight_date"]
     counts = UpsertTable(spark, f"{folder}/table", keys, F.col("flight_date"), period_days)
     counted = UpsertTable(spark, f"{folder}/counted", (), F.col("flight_date"), period_days)
     flights = (

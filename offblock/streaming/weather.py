@@ -50,9 +50,11 @@ def flight_weather(
     spark, zones = records.sparkSession, warehouse.raw("zones")
     positions = UpsertTable(spark, f"{folder}/positions")
     best_reports = hourly_table(spark, f"{folder}/reports", period_days)
-    matches = UpsertTable(spark, f"{folder}/table", ["flight_id"], utc_date(F.col("origin_hour_utc")), period_days)
+    lookup_day = utc_date(F.col("origin_hour_utc"))
+    matches = UpsertTable(spark, f"{folder}/table", ["flight_id"], lookup_day, period_days)
     timed = with_departure_times(records, warehouse.table(AIRPORT_ZONES))
-    lookups = with_stations(timed, warehouse.table(AIRPORT_STATIONS), ["origin"]).select("flight_id", *_ORIGIN_HOUR)
+    served = with_stations(timed, warehouse.table(AIRPORT_STATIONS), ["origin"])
+    lookups = served.select("flight_id", *_ORIGIN_HOUR)
     candidates = us_airport_reports(reports).select(*_PLACING, *MATCHED_READINGS)
 
     def update(batch: DataFrame, number: int) -> None:
@@ -60,10 +62,11 @@ def flight_weather(
         new_flights, delivered = batch.where(is_flight).select(*lookups.columns), batch.where(~is_flight)
         placed = with_report_times(delivered, _known_positions(positions, number, delivered, zones))
         with cached(placed.select(*STATION_HOUR, *REPORT_ORDER, *MATCHED_READINGS)) as new_reports:
-            best_reports.merge(number, new_reports, lambda rows: first_per_key(rows, STATION_HOUR, REPORT_ORDER))
+            best_reports.merge(number, new_reports, _best_of_each_hour)
             reported = new_reports.select(*STATION_HOUR)
             waiting = matches.matching(reported.toDF(*_ORIGIN_HOUR), like=new_flights)
-            hourly = best_reports.matching(reported.union(new_flights.select(*_ORIGIN_HOUR)), like=new_reports)
+            hours = reported.union(new_flights.select(*_ORIGIN_HOUR))
+            hourly = best_reports.matching(hours, like=new_reports)
             matches.upsert(number, _match(new_flights.unionByName(waiting), hourly))
 
     both = lookups.unionByName(candidates, allowMissingColumns=True)
@@ -81,6 +84,10 @@ def _known_positions(positions: UpsertTable, batch: int, reports: DataFrame, zon
     return positions.read()
 
 
+def _best_of_each_hour(reports: DataFrame) -> DataFrame:
+    return first_per_key(reports, STATION_HOUR, REPORT_ORDER)
+
+
 def _match(flights: DataFrame, hourly: DataFrame) -> DataFrame:
     columns = {f"origin_{name}": name for name in ("reading_id", *MATCHED_READINGS)}
     return join_hourly(flights.distinct(), hourly, *_ORIGIN_HOUR, "flight_id", columns)
@@ -93,8 +100,9 @@ def merge_delivery(hourly: UpsertTable, batch: int, delivery: DataFrame) -> None
     its report, and ``revisions`` how many later batches replaced it. Batch numbers must not fall.
     The latest batch may come again, also with more rows; only what improves on the table is written.
     """
-    best = first_per_key(delivery.select(*HOURLY_COLUMNS), STATION_HOUR, REPORT_ORDER)
-    as_new = best.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch), "revisions": F.lit(0)})
+    best = _best_of_each_hour(delivery.select(*HOURLY_COLUMNS))
+    history = {"first_batch": F.lit(batch), "last_batch": F.lit(batch), "revisions": F.lit(0)}
+    as_new = best.withColumns(history)
     stored = hourly.matching(delivery.select(*STATION_HOUR), like=as_new).select(
         *STATION_HOUR,
         F.struct(*REPORT_ORDER).alias("_order"),

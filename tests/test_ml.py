@@ -248,7 +248,8 @@ def test_regressor_search_prefers_the_lowest_error(spark, sample_dir):
 
 
 def test_leaderboard_tries_the_same_at_every_size_and_lists_every_model(spark, odd_dir):
-    grids = {"classifiers": {"tree": {"maxDepth": [1, 2]}, "neural": {"maxIter": [2]}}, "regressors": ["tree"]}
+    classifiers = {"tree": {"maxDepth": [1, 2]}, "neural": {"maxIter": [2]}}
+    grids = {"classifiers": classifiers, "regressors": ["tree"]}
     board = experiments.experiment_leaderboard(spark, odd_dir, [1, 1e-9], **grids).toPandas()
     for _, rows in board.groupby("sample_fraction"):
         assert sorted(rows.experiments) == [1, 3, 6]
@@ -260,7 +261,8 @@ def test_leaderboard_tries_the_same_at_every_size_and_lists_every_model(spark, o
 def test_no_setting_is_best_without_validation_rows(sets):
     unvalidated = sets._replace(validation=sets.validation.where(F.lit(False)))
     (row,) = experiments.search([CLASSIFIERS["tree"]], unvalidated).collect()
-    assert (row.best, row.validation_flights, row.val_accuracy) == (False, 0, None) and row.train_accuracy > 0.5
+    assert (row.best, row.validation_flights, row.val_accuracy) == (False, 0, None)
+    assert row.train_accuracy > 0.5
 
 
 @pytest.mark.parametrize("penalties", [[0.2, 1000], [1000, 0.2]])

@@ -79,4 +79,5 @@ def test_whole_flights_are_shuffled_once_for_the_weather_of_both_sides(spark, od
 
 
 def test_baselines_score_both_splits_in_one_scan(spark, odd_dir, capsys):
-    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(JOBS["baseline_comparison"](spark, odd_dir), capsys))) == 1
+    plan = plan_of(JOBS["baseline_comparison"](spark, odd_dir), capsys)
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 1

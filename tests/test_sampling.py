@@ -152,7 +152,9 @@ def test_smote_balances_the_training_flights(spark, sample_dir):
 
 
 def test_smote_keeps_its_accuracy_over_hundreds_of_cells_of_real_vectors(spark, sample_dir):
-    train = training.training_sets(Warehouse(spark, sample_dir)).train.select("flight_id", "scaled", "hot_positions")
+    sets = training.training_sets(Warehouse(spark, sample_dir))
+    train = sets.train.select("flight_id", "scaled", "hot_positions")
     cells = neighbors.cut_into_cells(train, "flight_id", "scaled", 6, 64, DEFAULT_SEED)
     assert cells.where("NOT guest").select("cell").distinct().count() >= 100
-    assert share_of_near_neighbours(train, smote(train, "flight_id", "scaled", 3000, max_cell_rows=64), 3000) > 0.9
+    synthetic = smote(train, "flight_id", "scaled", 3000, max_cell_rows=64)
+    assert share_of_near_neighbours(train, synthetic, 3000) > 0.9

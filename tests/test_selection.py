@@ -45,7 +45,7 @@ def test_selection_stores_and_tests_the_best_model_of_each_task(spark, sample_di
 
 def test_importances_are_those_of_the_cross_validated_models(spark, sample_dir):
     table = crossvalidation.cross_validated_importances(spark, sample_dir, folds=2).toPandas()
-    folds = crossvalidation.cross_validate_classifiers(spark, sample_dir, ["tree", "forest"], folds=2).collect()
+    folds = crossvalidation.cross_validate_classifiers(spark, sample_dir, ["tree", "forest"], 2).collect()
     models = table.sort_values("importance_rank").groupby(["model_name", "fold", "best"])
     assert set(models.groups) == {(row.model_name, row.fold, row.best) for row in folds}
     for _, rows in models:
@@ -57,10 +57,12 @@ def test_held_out_outcomes_never_influence_a_fit(spark, odd_dir):
     flights = Warehouse(spark, odd_dir).table(MODEL)
     held_out = F.col("year") > domain.LAST_TRAINING_YEAR
     outcomes = {"label": F.pmod("flight_id", F.lit(2)).cast("int"), "dep_delay_new": F.lit(500)}
-    altered = flights.withColumns({name: F.when(held_out, new).otherwise(F.col(name)) for name, new in outcomes.items()})
+    changes = {name: F.when(held_out, new).otherwise(F.col(name)) for name, new in outcomes.items()}
+    altered = flights.withColumns(changes)
 
     def coefficients(rows) -> np.ndarray:
-        train = training.with_split(training.departed(training.encoded_flights(rows))).where("split_name = 'train'")
+        encoded = training.with_split(training.departed(training.encoded_flights(rows)))
+        train = encoded.where("split_name = 'train'")
         models = fit_all([CLASSIFIERS["logistic"], REGRESSORS["linear"]], train)
         return np.array([model.coefficients.toArray() for model in models])
 

@@ -94,7 +94,8 @@ JANUARY, MARCH = date(1970, 1, 1), date(1970, 3, 2)
 
 
 def add(table: UpsertTable, batch: int, counts: dict) -> None:
-    changes = literal_table(table.spark, [{"day": day, "n": n} for day, n in counts.items()], "day date, n long")
+    additions = [{"day": day, "n": n} for day, n in counts.items()]
+    changes = literal_table(table.spark, additions, "day date, n long")
     table.merge(batch, changes, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
 
 

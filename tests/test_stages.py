@@ -105,12 +105,14 @@ def test_command_line(spark, odd_dir, tmp_path, monkeypatch, capsys):
 
 def test_the_command_line_passes_parameters_to_jobs(spark, odd_dir, tmp_path, monkeypatch, capsys):
     def run(job: str, *settings: str) -> list:
-        cli.main(["run", odd_dir, job, "--output", f"{tmp_path}/{job}", *[f"--set={text}" for text in settings]])
+        options = [f"--set={text}" for text in settings]
+        cli.main(["run", odd_dir, job, "--output", f"{tmp_path}/{job}", *options])
         return spark.read.parquet(f"{tmp_path}/{job}").collect()
 
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     (tmp_path / "broken.csv").write_text("too,short")
-    assert [row.line for row in run("rejected_airport_lines", f"csv_path={tmp_path}/broken.csv")] == ["too,short"]
+    rejected = run("rejected_airport_lines", f"csv_path={tmp_path}/broken.csv")
+    assert [row.line for row in rejected] == ["too,short"]
     folds = run("cross_validate_tree_regressors", 'models={"tree": {"maxDepth": [1, 2]}}', "folds=1")
     assert sorted(row[:3] for row in folds) == [("tree", "1", 1), ("tree", "2", 1)]
     with pytest.raises(SystemExit):

@@ -150,7 +150,8 @@ def test_deliveries_resume_and_can_be_repeated(spark, warehouse, odd_dir, die_af
 
 def test_a_rerun_merges_what_its_last_delivery_has_gained(spark, warehouse, tmp_path):
     latest = warehouse.raw("weather").where(F.year("received_at") >= 2020)
-    for name, reports in {"part": latest.where("year(received_at) = 2020 AND reading_id % 2 = 1"), "all": latest}.items():
+    begun = latest.where("year(received_at) = 2020 AND reading_id % 2 = 1")
+    for name, reports in {"part": begun, "all": latest}.items():
         reports.write.parquet(f"{tmp_path}/{name}/weather.parquet")
         warehouse.raw("zones").write.parquet(f"{tmp_path}/{name}/zones.parquet")
         resumed = weather.merge_weather_deliveries(spark, f"{tmp_path}/{name}", f"{tmp_path}/hourly")
@@ -167,8 +168,8 @@ def test_one_late_report_rewrites_only_its_hour_and_its_flights(spark, warehouse
         reports.write.mode("append").parquet(f"{tmp_path}/weather")
         streams = [arrivals(spark, f"{tmp_path}/{name}", RAW_TABLES[name]) for name in ("flights", "weather")]
         table = weather.flight_weather(*streams, warehouse, f"{tmp_path}/out").catch_up()
-    layers = {name: UpsertTable(spark, f"{tmp_path}/out/{name}").live_folders() for name in ("reports", "table")}
-    assert [spark.read.parquet(folders[1]).count() for folders in layers.values()] == [1, waiting]
+    layers = [UpsertTable(spark, f"{tmp_path}/out/{name}").live_folders() for name in ("reports", "table")]
+    assert [spark.read.parquet(folders[1]).count() for folders in layers] == [1, waiting]
     assert_same_rows(table, warehouse.table(JOINED).select(*table.columns))
 
 
