@@ -14,7 +14,7 @@ from offblock.llm.segments import tokenizer_path
 from offblock.llm.site_templates import SiteTemplates
 from offblock.llm.urls import ALLOW, BLOCK, judge_urls
 from offblock.sources.files import scratch_folder
-from offblock.sources.tables import literal_table, read_table
+from offblock.sources.tables import literal_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PAGES = "page_id long, url string, html string"
@@ -34,12 +34,19 @@ URL_RULES = (
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of documents in a data folder."""
-    return read_table(spark, f"{data_dir}/documents.parquet", StructType.fromDDL(DOCUMENTS))
+    return _read(spark, f"{data_dir}/documents.parquet", DOCUMENTS)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of raw web pages in a data folder."""
-    return read_table(spark, f"{data_dir}/pages.parquet", StructType.fromDDL(PAGES))
+    return _read(spark, f"{data_dir}/pages.parquet", PAGES)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns that a table has, as their declared types. A job needs only some."""
+    rows = spark.read.parquet(path)
+    present = [field for field in StructType.fromDDL(schema) if field.name in rows.columns]
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in present])
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
