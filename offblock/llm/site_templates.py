@@ -94,8 +94,11 @@ class SiteTemplates:
         in_body_pages = max(self.min_body_pages, self.min_body_share * host_pages)
 
         def recurs(element: Element) -> bool:
-            needed = in_body_pages if element in in_body else self.min_pages
-            return counts.get(element.key, 1) - copies >= needed
+            pages = counts.get(element.key, 1)
+            if element in in_body:
+                return pages - copies >= in_body_pages
+            # What is rarer than the article cannot have been copied along with it.
+            return (pages - copies if pages > copies else pages) >= self.min_pages
 
         def is_menu(block: Block) -> bool:
             owner = block.owner
