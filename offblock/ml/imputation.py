@@ -1,7 +1,7 @@
 """Estimating each number of a row from whichever of its other numbers are known."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,15 @@ class GaussianImputer:
     """A joint normal distribution of some columns.
 
     It holds a linear regression of every column on every subset of the others, so one fit serves
-    all patterns of missing values.
+    all patterns of missing values. ``offsets`` take out the mean error that remains where a column
+    is only reported in certain conditions, as gusts are in strong wind.
     """
 
     columns: tuple[str, ...]
     means: np.ndarray
     deviations: np.ndarray
     correlation: np.ndarray
+    offsets: np.ndarray | float = 0.0
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "GaussianImputer":
@@ -48,7 +50,10 @@ class GaussianImputer:
                 matrix[columns.index(pair.column_a), columns.index(pair.column_b)] = pair.correlation
         spreads, axes = np.linalg.eigh(matrix)
         consistent = (axes * np.maximum(np.abs(spreads), _MIN_EIGENVALUE)) @ axes.T
-        return cls(tuple(columns), means, np.where(np.isfinite(deviations), deviations, 0), consistent)
+        fitted = cls(tuple(columns), means, np.where(np.isfinite(deviations), deviations, 0), consistent)
+        errors = [F.avg(F.col(name) - F.get("_estimates", at)) for at, name in enumerate(columns)]
+        offsets = np.array(fitted.transform(finite, "_estimates").agg(*errors).first(), float)
+        return replace(fitted, offsets=np.nan_to_num(offsets))
 
     def transform(self, rows: DataFrame, name: str = "estimates") -> DataFrame:
         """Add an array with every column's expected value given the row's other known ones.
@@ -79,4 +84,4 @@ class GaussianImputer:
             # Leaving a known value out of its own inputs needs no further inverse.
             weights[:, given] = np.eye(len(given)) - precision / np.diag(precision)
             expected[alike] = scores[np.ix_(alike, given)] @ weights
-        return self.means + self.deviations * expected
+        return self.means + self.offsets + self.deviations * expected
