@@ -89,13 +89,14 @@ class SiteTemplates:
         furniture = _subtrees(page, lambda element: _is_furniture(element, page, element in articles))
         blocks, body = _content(page, [b for b in page.blocks if b.owner not in furniture], articles, counts)
         in_body = _subtrees(page, lambda element: element is body or element.tag == "h1")
+        wrappers = set(_ancestors(body))
         copies = counts.get(body.key, 1) - 1
         host_pages = counts.get(page.host_key, 1) - copies
         in_body_pages = max(self.min_body_pages, self.min_body_share * host_pages)
 
         def recurs(element: Element) -> bool:
             pages = counts.get(element.key, 1)
-            if element in in_body:
+            if element in in_body or element in wrappers:
                 return pages - copies >= in_body_pages
             # What is rarer than the article cannot have been copied along with it.
             return (pages - copies if pages > copies else pages) >= self.min_pages
@@ -134,6 +135,11 @@ def _subtrees(page: Page, chosen: Callable[[Element], bool]) -> dict[Element, El
     return tops
 
 
+def _ancestors(element: Element) -> Iterator[Element]:
+    while element := element.parent:
+        yield element
+
+
 def _content(
     page: Page, blocks: list[Block], articles: dict[Element, Element], counts: dict[int, int]
 ) -> tuple[list[Block], Element]:
