@@ -13,6 +13,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving and a half-hour offset exposes any reliance on it.
             "spark.sql.session.timeZone": "America/St_Johns",

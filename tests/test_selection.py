@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock import domain
+from offblock.concurrency import concurrently
+from offblock.ml.encoding import feature_names
 from offblock.ml.imputation import GaussianImputer
 from offblock.ml.models import CLASSIFIERS, REGRESSORS, Predictor
 from offblock.ml.search import fit_all
@@ -13,15 +15,25 @@ from offblock.plans.features import MODEL
 from offblock.plans.warehouse import Warehouse
 
 
-def test_both_whole_grids_have_one_best_row_per_model(spark, odd_dir):
-    table = experiments.grid_search_reduced_features(spark, odd_dir).toPandas()
+def test_the_whole_grids_have_one_best_row_per_model(spark, odd_dir):
+    jobs = [experiments.grid_search_classifiers, experiments.grid_search_regressors]
+    classifiers, regressors = concurrently(spark, lambda job: job(spark, odd_dir).toPandas(), jobs)
+    assert len(classifiers) == len(classifiers.drop_duplicates(["model_name", "sampling", "setting"])) == 36
+    assert len(regressors) == len(regressors.drop_duplicates(["model_name", "setting"])) == 15
+    assert classifiers.groupby("model_name").best.sum().tolist() == [1] * 3
+    assert regressors.groupby("model_name").best.sum().tolist() == [1] * 4
+
+
+def test_the_search_on_reduced_features_keeps_the_tasks_apart(spark, odd_dir):
+    grids = {"classifiers": ["logistic", "tree"], "regressors": ["tree"]}
+    table = experiments.grid_search_reduced_features(spark, odd_dir, **grids).toPandas()
+    train = training.training_sets(Warehouse(spark, odd_dir)).train
     classifiers, regressors = (table[table.task == task] for task in ("classification", "regression"))
-    assert (len(classifiers), len(regressors)) == (36, 15) and set(regressors.sampling) == {"none"}
-    assert not table.duplicated(["task", "model_name", "sampling", "setting"]).any()
-    assert table.groupby(["task", "model_name"]).best.sum().tolist() == [1] * 7
+    assert len(classifiers) == 4 and regressors.sampling.tolist() == ["none"] and table.best.sum() == 3
+    assert set(table.feature_count) == {len(feature_names(train)) - 10}
     assert classifiers.val_auc.between(0, 1).all() and classifiers.val_mae.isna().all()
     assert (regressors.val_mae <= regressors.val_rmse).all() and regressors.val_auc.isna().all()
-    assert set(table.train_flights) == {training.training_sets(Warehouse(spark, odd_dir)).train.count()}
+    assert set(table.train_flights) == {train.count()}
 
 
 def test_selection_stores_and_tests_the_best_model_of_each_task(spark, sample_dir, tmp_path):
