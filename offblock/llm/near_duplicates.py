@@ -6,7 +6,8 @@
 3. A circle is compared in *tiles* of bounded size: a joint estimate discards hopeless pairs, the
    full shingle sets decide on the others, and only links that join two classes leave the task.
 4. Most circles are one tile. The blocks of a larger one first meet only the pivot, which unites a
-   crowd of near copies in linear work. Whatever is then still apart is compared block by block.
+   crowd of near copies in linear work. Whatever is then still apart is compared block by block,
+   except for pairs that counting shingles rules out, such as pages that only share a template.
 """
 
 from dataclasses import dataclass
@@ -16,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.llm import tiles
 from offblock.llm.batches import offsets_of, pack, sliced_udf, struct_of, unpack
 from offblock.llm.components import connected_components
 from offblock.llm.frames import whole_text, with_fields, with_findings, working_table
@@ -82,15 +84,15 @@ class NearDuplicates:
             .distinct(),
             "candidates",
         )
-        sizes = working_table(circles.groupBy("pivot").agg(self._blocks("load").alias("blocks")), "sizes")
-        roots = connected_components(self._compare(_tiles_with_pivot(circles, sizes), candidates))
+        counts = tiles.block_counts(circles, self.block_rows)
+        roots = connected_components(self._compare(tiles.with_pivot(circles, counts), candidates))
 
-        divided = sizes.where(F.col("blocks") > 1).select("pivot")
+        divided = counts.where(F.col("blocks") > 1).select("pivot")
         if divided.isEmpty():
             return roots
         members = _with_roots(circles.join(divided.hint("shuffle_hash"), "pivot"), roots)
-        tiles = self._tiles_across_classes(working_table(members, "members"))
-        late_links = working_table(self._compare(tiles, candidates), "links")
+        remaining = self._tiles_across_classes(working_table(members, "members"), candidates)
+        late_links = working_table(self._compare(remaining, candidates), "links")
         return roots if late_links.isEmpty() else connected_components(roots.unionByName(late_links))
 
     def _circles(self, originals: DataFrame) -> DataFrame:
@@ -107,49 +109,61 @@ class NearDuplicates:
         members = bands.join(pivots.hint("shuffle_hash"), "bucket").drop("bucket")
         return working_table(members.distinct(), "circles")
 
-    def _tiles_across_classes(self, members: DataFrame) -> DataFrame:
-        """Tiles in which every member outside its circle's largest class meets all the others.
-
-        Those *loose* members fill the first blocks, and the largest class the rest.
+    def _tiles_across_classes(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Tiles with every pair of a circle that lies in two classes and could still be a link."""
+        layouts = tiles.class_layouts(members, self.block_rows)
+        found, crowded = tiles.with_largest_class(members, layouts), layouts.where(F.col("loose") > 1)
+        if crowded.isEmpty():
+            return found
+        loose = members.join(crowded.hint("shuffle_hash"), "pivot").where(F.col("root") != F.col("largest"))
+        hopeful = self._hopeful(working_table(loose, "loose-members"), candidates)
+        return found.unionByName(tiles.with_anchors(hopeful, self.block_rows))
+
+    def _hopeful(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The members that share enough shingles with other classes among them to have a link there.
+
+        For a similarity t, both sets of a link share t of their shingles, and the smaller one
+        shares 2t / (1 + t). A member that reaches this second bound is an ``anchor``.
         """
-        classes = members.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
-        largest = F.max(F.struct("load", "root"))
-        layouts = classes.groupBy("pivot").agg(
-            largest["root"].alias("largest"),
-            F.ceil(largest["load"] / self.block_rows).alias("settled"),
-            F.ceil((F.sum("load") - largest["load"]) / self.block_rows).alias("loose"),
-        )
-        layouts = working_table(layouts.where(F.col("loose") > 0), "layouts")
-        is_loose = F.col("root") != F.col("largest")
-        block = F.when(is_loose, _block_of("loose")).otherwise(F.col("loose") + _block_of("settled"))
-        partners = F.col("loose") + F.when(is_loose, F.col("settled")).otherwise(0)
-        return (
-            members.join(layouts.hint("shuffle_hash"), "pivot")
-            .withColumn("block", block)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .select("pivot", "block", "partner", "node", "root")
+        hashes = sliced_udf(self._shingle_hashes, "array<long>")("text")
+        texts = candidates.join(members.select("node", "root").distinct().hint("shuffle_hash"), "node")
+        sets = working_table(texts.select("node", "root", "n_shingles", hashes.alias("hashes")), "shingles")
+        shingles = sets.withColumn("hash", F.explode("hashes")).drop("hashes")
+        owners = shingles.groupBy("hash").agg((F.min("root") < F.max("root")).alias("several"))
+        common = working_table(owners.where("several"), "common-shingles").hint("shuffle_hash")
+        shared, needed = F.col("count"), self.min_percent * F.col("n_shingles")
+        prospects = (
+            shingles.join(common, "hash", "semi")
+            .groupBy("node", "n_shingles")
+            .count()
+            .where(100 * shared >= needed)
+            .select("node", ((100 + self.min_percent) * shared >= 2 * needed).alias("anchor"))
         )
+        return working_table(members.join(prospects.hint("shuffle_hash"), "node"), "hopeful-members")
 
-    def _blocks(self, load: str) -> Column:
-        return F.ceil(F.sum(load) / self.block_rows)
-
-    def _compare(self, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The links found in each tile, which is a pivot's ``block`` together with its ``partner``."""
+    def _compare(self, tiled: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The links found in each tile."""
 
         def links(tile: pa.Table) -> pa.Table:
             return self._links(tile)
 
         return (
-            tiles.join(candidates.hint("shuffle_hash"), "node")
+            tiled.join(candidates.hint("shuffle_hash"), "node")
             .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
             .groupBy("pivot", "low", "high")
             .applyInArrow(links, "node long, root long")
         )
 
-    def _sketch(self, texts: pa.Array) -> pa.StructArray:
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words(pc.ascii_lower(texts))
         shingles = words.windows(self.shingle_words, shortest=1)
-        sets = _sets(rabin_karp(words.hashes(), shingles), shingles.texts, len(texts))
+        return _sets(rabin_karp(words.hashes(), shingles), shingles.texts, len(texts))
+
+    def _shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        return pa.array([hashes.view(np.int64) for hashes in self._hashed_sets(texts)], pa.list_(pa.int64()))
+
+    def _sketch(self, texts: pa.Array) -> pa.StructArray:
+        sets = self._hashed_sets(texts)
         sizes = np.array([len(elements) for elements in sets])
         registers = sketch_sets(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
         return struct_of(
@@ -206,21 +220,6 @@ def _sets(values: np.ndarray, owners: np.ndarray, count: int) -> list[np.ndarray
     return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in runs]
 
 
-def _tiles_with_pivot(circles: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One tile for each block of a circle, with the pivot in every one."""
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(F.array(_block_of("blocks")))
-    return (
-        circles.join(sizes.hint("shuffle_hash"), "pivot")
-        .select("pivot", "node", F.explode(own).alias("block"))
-        .withColumns({"partner": F.col("block"), "root": F.col("node")})
-    )
-
-
-def _block_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks))
-
-
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     linked = nodes.join(roots.hint("shuffle_hash"), "node", "left")
     return linked.withColumn("root", F.coalesce("root", "node"))

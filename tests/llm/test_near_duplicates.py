@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from offblock.llm import jobs, setsketch, sql
+from offblock.llm import jobs, setsketch, sql, tiles
 from offblock.llm.components import connected_components
 from offblock.llm.near_duplicates import NearDuplicates
 from tests.comparison import assert_same_table
@@ -92,6 +92,22 @@ def test_classes_equal_brute_force_however_circles_are_divided(spark, tangled, b
     assert sorted(classes.collect()) == brute_force(tangled, 4)
 
 
+def test_pages_that_only_share_a_template_are_not_compared_block_by_block(spark, monkeypatch):
+    dice, anchors, with_anchors = random.Random(3), [], tiles.with_anchors
+    template = made_up_words(dice, 150)
+    docs = {n: " ".join(template + made_up_words(dice, 25)) for n in range(300)}
+    docs |= {1000 + n: f"{docs[n]} and more" for n in range(200, 205)}
+    docs[2000] = " ".join(template[:120])
+
+    def recording(members, block_rows):
+        anchors.append(members.where("anchor").select("node").distinct().count())
+        return with_anchors(members, block_rows)
+
+    monkeypatch.setattr(tiles, "with_anchors", recording)
+    classes = NearDuplicates(4, block_rows=16).classes(as_documents(spark, docs.items()))
+    assert sorted(classes.collect()) == brute_force(docs, 4) and anchors[0] <= 11
+
+
 def test_dropping_copes_with_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b"), (1, "a b"), (2, "A  B")] * 2 + [(3, None), (4, "")]
     kept = NearDuplicates().drop(corpora.with_clashing_columns(as_documents(spark, rows)))
