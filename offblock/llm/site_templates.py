@@ -65,7 +65,7 @@ class SiteTemplates:
         key = F.xxhash64("page_id", "url", "html")
         keys = sliced_udf(_subtree_keys, "array<long>")(html, host)
         subtrees = working_table(pages.select(key.alias("key"), F.explode(keys).alias("subtree")), "subtrees")
-        counts = subtrees.groupBy("subtree").count().where(F.col("count") >= min(self.min_pages, 2))
+        counts = subtrees.groupBy("subtree").count().where(F.col("count") > 1)
         recurring = (
             subtrees.join(working_table(counts, "subtree-counts").hint("shuffle_hash"), "subtree")
             .groupBy("key")
@@ -86,10 +86,10 @@ class SiteTemplates:
 
     def _main_text(self, page: Page, counts: dict[int, int]) -> tuple[str, int, int]:
         articles = _subtrees(page, _is_article)
-        furniture = _subtrees(page, lambda element: _is_furniture(element, page, element in articles))
+        furniture = _labelled_furniture(page)
         blocks, body = _content(page, [b for b in page.blocks if b.owner not in furniture], articles, counts)
         in_body = _subtrees(page, lambda element: element is body or element.tag == "h1")
-        wrappers = set(_ancestors(body))
+        wrappers = _with_ancestors(page, lambda element: element is body)
         copies = counts.get(body.key, 1) - 1
         host_pages = counts.get(page.host_key, 1) - copies
         in_body_pages = max(self.min_body_pages, self.min_body_share * host_pages)
@@ -135,9 +135,13 @@ def _subtrees(page: Page, chosen: Callable[[Element], bool]) -> dict[Element, El
     return tops
 
 
-def _ancestors(element: Element) -> Iterator[Element]:
-    while element := element.parent:
-        yield element
+def _with_ancestors(page: Page, chosen: Callable[[Element], bool]) -> set[Element]:
+    """The chosen elements and all above them."""
+    found = set()
+    for element in reversed(page.elements):
+        if element in found or chosen(element):
+            found.update((element, element.parent))
+    return found
 
 
 def _content(
@@ -157,7 +161,7 @@ def _content(
     marked = [block for block in blocks if block.owner in articles]
     titled = any(block.owner.tag == "h1" for block in marked)
     if not titled and sum(map(weight, marked)) <= _MIN_ARTICLE_SHARE * sum(map(weight, blocks)):
-        main = _subtrees(page, lambda element: "main" in (element.tag, element.attributes.get("role")))
+        main = _subtrees(page, _is_main)
         marked = [block for block in blocks if block.owner in main] or blocks
     prose: Counter[Element] = Counter()
     for block in marked:
@@ -171,18 +175,35 @@ def _is_article(element: Element) -> bool:
     return "article" in (element.tag, element.attributes.get("role"))
 
 
-def _is_furniture(element: Element, page: Page, in_article: bool) -> bool:
-    """Whether an element is labelled as furniture, unless it wraps the title and most of the page."""
+def _is_main(element: Element) -> bool:
+    return "main" in (element.tag, element.attributes.get("role"))
+
+
+def _labelled_furniture(page: Page) -> dict[Element, Element]:
+    """The subtrees that the markup labels as furniture. Labels on wrappers of the content are void."""
+    first_article = next(filter(_is_article, page.elements), None)
+
+    def is_content(element: Element) -> bool:
+        holds_most = 2 * element.chars > page.elements[0].chars
+        if element.has_landmark:
+            return holds_most or _is_article(element) or _is_main(element)
+        return element.tag == "body" or (holds_most and element is first_article)
+
+    wrappers = _with_ancestors(page, is_content)
+    sections = _subtrees(page, lambda element: element.tag in ("article", "main", "section"))
+    return _subtrees(page, lambda part: part not in wrappers and _has_label(part, part in sections))
+
+
+def _has_label(element: Element, in_section: bool) -> bool:
+    """A header belongs to the site unless it heads a section of the content."""
     tag, attributes = element.tag, element.attributes
-    if tag in ("body", "main") or (element.has_landmark and 2 * element.chars > page.elements[0].chars):
-        return False
     words = {tag}
-    if attributes:
+    if attributes and tag not in HEADINGS:
         names = _DESCRIPTIVE_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        words.update(() if tag in HEADINGS else map(str.lower, _NAME_WORD.findall(names)))
+        words.update(map(str.lower, _NAME_WORD.findall(names)))
     return (
         tag in _FURNITURE_TAGS
         or attributes.get("role") in _FURNITURE_ROLES
         or not words.isdisjoint(_FURNITURE_WORDS)
-        or ("header" in words and not in_article and words.isdisjoint(("article", "entry", "post")))
+        or ("header" in words and not in_section and words.isdisjoint(("article", "entry", "post")))
     )

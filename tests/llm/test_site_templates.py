@@ -29,6 +29,8 @@ LONE_PAGES = {
     "<div class=cookieNotice>Ok?</div>"
     "<div><a href=a>Home</a> <a href=b>News</a></div></div></form>": "Title The whole story.",
     "<div>Outside</div><main><h2 id=social>Inside</h2></main>": "Inside",
+    "<div class='sidebar-left'><article><p>An untitled story.</article><nav>Home</nav>": "An untitled story.",
+    "<main><header><h1>Title</h1></header><p>Story</main><header>Site</header>": "Title Story",
     "<p>cut off<a href='": "cut off",
     "<p>text<script>never ends": "text",
     "<p>&#" + "9" * 5000 + ";": "\ufffd",
