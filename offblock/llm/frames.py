@@ -1,5 +1,6 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,9 @@ def working_table(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(rows: DataFrame, expected_bytes: int = 0) -> int:
+    """The session's number of shuffle partitions, or more if they would exceed its advised size."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    advised_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(expected_bytes / advised_bytes))

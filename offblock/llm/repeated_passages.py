@@ -28,8 +28,9 @@ from offblock.session import ship_package
 WINDOW_WORDS = 50
 TEXT_BYTES_PER_BUCKET = 2**22
 
+_SHUFFLED_BYTES_PER_TEXT_BYTE = 2
 _INTERVALS = "array<struct<start: int, stop: int>>"
-_RUNS = "bucket long, doc_ids binary, starts binary, hashes binary"
+_RUNS = "bucket int, doc_ids binary, starts binary, hashes binary"
 # A second polynomial picks the bucket, so 64-bit hashes only have to differ within a bounded bucket.
 _BUCKET_BASE = 0xD1342543DE82EF95
 
@@ -66,6 +67,7 @@ def repeated_intervals(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna(subset="doc_id")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs))
+    tasks = min(buckets, shuffle_partitions(docs, text_bytes * _SHUFFLED_BYTES_PER_TEXT_BYTE))
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,6 +88,7 @@ def repeated_intervals(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Dat
     ship_package(docs.sparkSession)
     return (
         texts.mapInArrow(hash_windows, _RUNS)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(find_repeats, _RUNS)
         .groupBy("bucket")
@@ -130,7 +133,7 @@ def _runs(
     """One row for each bucket that some windows are routed to."""
     targets = (routes % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
-    targets = targets[order].astype(np.int64)
+    targets = targets[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(targets, prepend=-1))
     offsets = np.append(firsts, len(order))
     return pa.record_batch(
