@@ -7,13 +7,15 @@ that it can see. The result is exactly that of the plain window. The events are
 slice, whatever the number of keys, and so come out clustered by time.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offblock.operators.joins import align, checked_lookup
 from offblock.operators.layout import union_all
-from offblock.operators.ordering import ROWS_PER_SLICE, Slices, top_k
+from offblock.operators.ordering import ROWS_PER_SLICE, Slices
 
 
 def fill_from_recent(
@@ -99,7 +101,7 @@ class _Timeline:
     def next_rows(self, key: str, columns: Sequence[str], count: int) -> DataFrame:
         """For each key and slice, the ``count`` events that follow it."""
         order = ["_second", self._row_id]
-        heads = top_k(self._events, count, order, [key, "_slice"], "_place")
+        heads = self._heads(key, count)
         just_before = Window.partitionBy(key).orderBy(*order).rowsBetween(-count, -1)
         borrowers = F.array_remove(F.collect_set("_slice").over(just_before), F.col("_slice"))
         return heads.withColumn("_borrowers", borrowers).select(
@@ -134,5 +136,16 @@ class _Timeline:
             .drop("_to")
         )
 
+    def _heads(self, key: str, count: int) -> DataFrame:
+        """The first few events of each key and slice, at least ``count``, found without a sort.
+
+        The events are hashed into ``count`` lots, and all up to the last of the lots' firsts stay.
+        """
+        lot = F.pmod(F.xxhash64(self._row_id), F.lit(count))
+        firsts = [F.min(F.when(lot == number, self._position).otherwise(math.inf)) for number in range(count)]
+        bounds = self._events.groupBy(key, "_slice").agg(F.array_max(F.array(*firsts)).alias("_bound"))
+        bounded = align(self._events, checked_lookup(bounds), [key, "_slice"])
+        return bounded.where(self._position <= F.col("_bound"))
+
     def _sliced(self, events: DataFrame) -> DataFrame:
         return self._slices.assign(events.withColumn("_second", self._second), self._position, "_slice")
