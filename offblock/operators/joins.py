@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.sources.files import scratch_folder
-from offblock.sources.stored import StoredTable
+from offblock.sources.stored import StoredTable, working_folder
 
 # Lookups hold a few short columns, so this many rows are some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
@@ -24,7 +23,7 @@ def broadcast_if_small(lookup: DataFrame, rows: int, stored_bytes: int = 0) -> D
 
 def checked_lookup(lookup: DataFrame) -> DataFrame:
     """Store a lookup of unknown size, measure it, and broadcast it only if it is small."""
-    table = StoredTable(lookup.sparkSession, scratch_folder(lookup.sparkSession, "lookup"))
+    table = StoredTable(lookup.sparkSession, working_folder(lookup.sparkSession, "lookup"))
     receipt = table.write(lookup)
     return broadcast_if_small(table.read(receipt), receipt.rows, receipt.size)
 

@@ -14,7 +14,7 @@ from offblock.concurrency import concurrently
 from offblock.operators.joins import broadcast_if_small
 from offblock.sources.files import SharedPath, application_folder
 from offblock.sources.schemas import RAW_TABLES
-from offblock.sources.stored import Receipt, StoredTable
+from offblock.sources.stored import Receipt, StoredTable, interim_tables
 from offblock.sources.tables import read_table
 
 FOLDER_SETTING = "spark.offblock.warehouse"
@@ -112,8 +112,8 @@ class Warehouse:
         """
         made_from = self._made_from(stage)
         inputs = self._inputs(stage, self.table)
-        rows = stage.build(*inputs)
-        with self._lock(stage):
+        with self._lock(stage), interim_tables(self.spark):
+            rows = stage.build(*inputs)
             receipt = self.stored(stage.name).write(
                 rows if stage.lookup or stage.clustered else rows.hint("rebalance", "year"),
                 partition_by=() if stage.lookup else ("year",),

@@ -1,7 +1,10 @@
 """Parquet tables that are replaced in one step, and only by a write that passed its checks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +15,8 @@ from offblock.sources.files import SharedPath, remove_own_folder, scratch_folder
 KEPT_VERSIONS = 2
 
 _found_intact: set[str] = set()
+_working_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_interim_folders: ContextVar[set[str]] = ContextVar("interim_folders")
 
 
 @dataclass(frozen=True)
@@ -113,9 +118,46 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new place in the shared folder, which lasts as long as the ``interim_tables`` around it."""
+    path = scratch_folder(spark, purpose)
+    _interim_folders.get(set()).add(path)
+    return path
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    path = working_folder(spark, purpose)
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _working_folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned and that nothing will read again."""
+    remove_own_folder(table.sparkSession, _working_folders.pop(table))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the working tables that this thread makes in the block, however the block ends.
+
+    Yields a function that exempts a table which ``materialize`` returned. That table then belongs
+    to the block around this one, if there is any.
+    """
+    made: set[str] = set()
+    outer, token = _interim_folders.get(set()), _interim_folders.set(made)
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_working_folders[table])
+        outer.add(_working_folders[table])
+        return table
+
+    try:
+        yield keep
+    finally:
+        _interim_folders.reset(token)
+        for path in made:
+            remove_own_folder(spark, path)

@@ -20,7 +20,7 @@ from offblock.plans.weather import (
     with_report_times,
 )
 from offblock.sources.files import scratch_folder
-from offblock.sources.stored import materialize
+from offblock.sources.stored import interim_tables, materialize
 from offblock.sources.upserts import NO_BATCH, PERIOD_DAYS, UpsertTable
 from offblock.streaming.live import LiveTable, cached
 
@@ -127,10 +127,11 @@ def merge_weather_deliveries(spark: SparkSession, data_dir: str, folder: str | N
     hourly = hourly_table(spark, folder or scratch_folder(spark, "hourly-weather"))
     reports = warehouse.raw("weather").withColumn("delivery", F.year("received_at"))
     pending = reports.where(F.col("delivery") >= hourly.last_label())
-    timed = timed_reports(pending, warehouse.raw("zones")).select(*HOURLY_COLUMNS, "delivery")
-    staged = materialize(timed, "deliveries", partition_by=["delivery"])
-    years = sorted(row.delivery for row in staged.select("delivery").distinct().collect())
-    # Without any delivery, an empty one gives the table its columns.
-    for year in years or [hourly.last_label()]:
-        merge_delivery(hourly, year, staged.where(F.col("delivery") == year))
+    with interim_tables(spark):
+        timed = timed_reports(pending, warehouse.raw("zones")).select(*HOURLY_COLUMNS, "delivery")
+        staged = materialize(timed, "deliveries", partition_by=["delivery"])
+        years = sorted(row.delivery for row in staged.select("delivery").distinct().collect())
+        # Without any delivery, an empty one gives the table its columns.
+        for year in years or [hourly.last_label()]:
+            merge_delivery(hourly, year, staged.where(F.col("delivery") == year))
     return hourly.read().select(*STATION_HOUR, *REPORT_ORDER, "first_batch", "revisions")

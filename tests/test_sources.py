@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from offblock.operators import joins
 from offblock.plans.airports import REJECTED_LINES, ingest_airport_csv
-from offblock.plans.warehouse import Warehouse
+from offblock.plans.warehouse import Stage, Warehouse
 from offblock.sources import files, schemas, upserts
 from offblock.sources.files import CHECKPOINT_SETTING, application_folder
-from offblock.sources.stored import StoredTable
+from offblock.sources.stored import StoredTable, discard, interim_tables, materialize
 from offblock.sources.tables import MissingColumnsError, literal_table, read_table, run_sql
 from offblock.sources.upserts import UpsertTable
 from tests import odd_tables
@@ -164,3 +164,39 @@ def test_working_folders_are_shared_on_a_cluster():
         application_folder(stand_in_session("yarn", {}))
     local = stand_in_session("local[2]", {})
     assert application_folder(local) == application_folder(local)
+
+
+@pytest.fixture
+def new_working_tables(spark):
+    """Lists the purposes of the working tables that a test has left so far."""
+    folder = Path(application_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("*"))
+    return lambda: sorted(path.name.rpartition("-")[0] for path in set(folder.glob("*")) - before)
+
+
+def test_interim_tables_go_unless_they_are_kept(spark, new_working_tables):
+    earlier = materialize(spark.range(3), "earlier")
+    with interim_tables(spark) as keep:
+        with interim_tables(spark) as hand_over:
+            step = hand_over(materialize(earlier.join(joins.checked_lookup(earlier), "id"), "step"))
+        assert new_working_tables() == ["earlier", "step"]
+        result = keep(materialize(step, "result"))
+    assert new_working_tables() == ["earlier", "result"]
+    discard(earlier)
+    assert new_working_tables() == ["result"] and result.count() == 3
+
+
+def test_interim_tables_go_after_a_failure_and_no_other_table_can(spark, tmp_path, new_working_tables):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    with pytest.raises(KeyError), interim_tables(spark):
+        materialize(given, "step")
+        discard(given)
+    assert new_working_tables() == [] and given.count() == 3
+
+
+def test_a_stage_leaves_no_working_tables(spark, odd_dir, tmp_path, new_working_tables):
+    warehouse = Warehouse(spark, odd_dir, str(tmp_path))
+    stage = Stage("copy", joins.checked_lookup, ("airports",), lookup=True)
+    assert warehouse.table(stage).count() == warehouse.raw("airports").count()
+    assert new_working_tables() == []
