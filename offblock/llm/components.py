@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.frames import working_table
+from offblock.sources.stored import discard
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,13 +15,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     long paths shrink geometrically and the links never multiply. A node with very many links is
     only ever aggregated or joined, where adaptive execution can split it.
     """
-    links = working_table(links.select("node", "root"), "links")
+    stored = links = working_table(links.select("node", "root"), "links")
     while True:
         hooks = working_table(links.groupBy("node").agg(F.min("root").alias("root")), "hooks")
-        links = working_table(_move_up(links.select("node", "root"), hooks), "links")
-        if links.where("moved").isEmpty():
+        moved = working_table(_move_up(links, hooks), "links")
+        discard(stored)
+        if moved.where("moved").isEmpty():
+            discard(moved)
             return hooks
-        links = links.where(F.col("node") != F.col("root"))
+        discard(hooks)
+        stored, links = moved, moved.where(F.col("node") != F.col("root")).drop("moved")
 
 
 def _move_up(links: DataFrame, hooks: DataFrame) -> DataFrame:

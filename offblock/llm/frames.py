@@ -18,6 +18,16 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def text_version() -> Column:
+    """A hash of ``text``, which tells apart documents that have the same id."""
+    return F.xxhash64(whole_text()).alias("version")
+
+
+def document_key() -> Column:
+    """What identifies a document: its ``doc_id`` and its ``version``."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_version())
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")

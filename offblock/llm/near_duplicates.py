@@ -7,7 +7,8 @@
    full shingle sets decide on the others, and only links that join two classes leave the task.
 4. Most circles are one tile. The blocks of a larger one first meet only the pivot, which unites a
    crowd of near copies in linear work. Whatever is then still apart is compared block by block,
-   except for pairs that counting shingles rules out, such as pages that only share a template.
+   except for pairs that counting shingles rules out: pages that only share a template, outliers
+   of a crowd, or two crowds that are alike but not alike enough.
 """
 
 from dataclasses import dataclass
@@ -23,9 +24,17 @@ from pyspark.sql import functions as F
 from offblock.llm import tiles
 from offblock.llm.batches import offsets_of, pack, sliced_udf, struct_of, unpack
 from offblock.llm.components import connected_components
-from offblock.llm.frames import whole_text, with_fields, with_findings, working_table
+from offblock.llm.frames import (
+    document_key,
+    text_version,
+    whole_text,
+    with_fields,
+    with_findings,
+    working_table,
+)
 from offblock.llm.setsketch import REGISTER_TYPE, REGISTERS, JointEstimate, band_width, sketch_sets
 from offblock.llm.words import Words, rabin_karp
+from offblock.sources.stored import interim_tables
 
 # A text counts as one more row of a block for every so many shingles.
 _SHINGLES_PER_ROW = 2_000
@@ -43,44 +52,60 @@ class NearDuplicates:
     min_percent: int = 80
     block_rows: int = 256
 
+    def __post_init__(self):
+        if min(self.shingle_words, self.block_rows) < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError("shingle_words and block_rows must be positive, and min_percent from 1 to 100")
+
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
         The component is the smallest id that links lead to, and that document is the one kept.
         A null, empty or blank text has no shingles and no links. A row without an id has no
-        component and is kept. An id stands for one document: repeated rows get equal results.
+        component and is kept. Repeated rows get equal results, and rows that share only their id
+        are separate documents.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        with interim_tables(docs.sparkSession) as keep:
+            return keep(working_table(self._classified(docs).drop("version"), "classes"))
+
+    def drop(self, docs: DataFrame) -> DataFrame:
+        """The rows that ``classes`` keeps, with all their columns."""
+        with interim_tables(docs.sparkSession) as keep:
+            keys = self._classified(docs).where("NOT kept").select(F.struct("doc_id", "version").alias("key"))
+            copies = keep(working_table(keys.distinct(), "copies"))
+        marked, found = with_findings(docs, document_key(), copies)
+        return marked.where(F.col(found).isNull()).drop(found)
+
+    def _classified(self, docs: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long"), text_version(), whole_text().alias("text"))
         sketch = sliced_udf(self._sketch, "struct<n_shingles: long, digest: binary, registers: binary>")
         sketches = working_table(with_fields(texts, sketch("text"), dropping=["text"]), "sketches")
+        # The numbers are stored before anything reads them, so retried tasks agree on them.
         originals = working_table(
             sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
             .groupBy("digest", "n_shingles", "registers")
-            .agg(F.min("doc_id").alias("node")),
+            .agg(F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version"))
+            .withColumn("node", F.monotonically_increasing_id()),
             "originals",
         )
-        labels = _with_roots(originals.select("digest", "node"), self._roots(originals, texts))
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
+        members = _with_roots(originals.select("digest", "doc_id", "node"), self._roots(originals, texts))
+        firsts = working_table(members.groupBy("root").agg(F.min("doc_id").alias("first")), "first-ids")
+        labels = members.join(firsts.hint("shuffle_hash"), "root").select("digest", "first")
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
         return sketches.join(labels.hint("shuffle_hash"), "digest", "left").select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
+            "version",
         )
 
-    def drop(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``classes`` keeps, with all their columns."""
-        copies = self.classes(docs).where(~F.col("kept")).select(F.col("doc_id").alias("key"))
-        marked, found = with_findings(docs, F.col("doc_id"), working_table(copies.distinct(), "copies"))
-        return marked.where(F.col(found).isNull()).drop(found)
-
     def _roots(self, originals: DataFrame, texts: DataFrame) -> DataFrame:
         circles = self._circles(originals)
         candidates = working_table(
             originals.join(circles.select("node").distinct().hint("shuffle_hash"), "node", "semi")
             .hint("shuffle_hash")
-            .join(texts.toDF("node", "text"), "node")
-            .drop("digest")
+            .join(texts, ["doc_id", "version"])
+            .select("node", "n_shingles", "registers", "text")
             .distinct(),
             "candidates",
         )
@@ -112,18 +137,19 @@ class NearDuplicates:
     def _tiles_across_classes(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """Tiles with every pair of a circle that lies in two classes and could still be a link."""
         layouts = tiles.class_layouts(members, self.block_rows)
-        found, crowded = tiles.with_largest_class(members, layouts), layouts.where(F.col("loose") > 1)
+        found = tiles.with_largest_class(members, layouts.where(F.col("loose") == 1))
+        crowded = layouts.where(F.col("loose") > 1).select("pivot")
         if crowded.isEmpty():
             return found
-        loose = members.join(crowded.hint("shuffle_hash"), "pivot").where(F.col("root") != F.col("largest"))
-        hopeful = self._hopeful(working_table(loose, "loose-members"), candidates)
-        return found.unionByName(tiles.with_anchors(hopeful, self.block_rows))
+        crowds = working_table(members.join(crowded.hint("shuffle_hash"), "pivot"), "crowds")
+        return found.unionByName(tiles.with_anchors(self._hopeful(crowds, candidates), self.block_rows))
 
     def _hopeful(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """The members that share enough shingles with other classes among them to have a link there.
 
-        For a similarity t, both sets of a link share t of their shingles, and the smaller one
-        shares 2t / (1 + t). A member that reaches this second bound is an ``anchor``.
+        Two sets with a similarity of t share t / (1 + t) of their summed sizes. What a member shares
+        with all other classes therefore bounds the ``size`` of its partners. Its ``reach`` is that
+        bound for partners no larger than itself, and an ``anchor`` could be the smaller of a link.
         """
         hashes = sliced_udf(self._shingle_hashes, "array<long>")("text")
         texts = candidates.join(members.select("node", "root").distinct().hint("shuffle_hash"), "node")
@@ -131,13 +157,15 @@ class NearDuplicates:
         shingles = sets.withColumn("hash", F.explode("hashes")).drop("hashes")
         owners = shingles.groupBy("hash").agg((F.min("root") < F.max("root")).alias("several"))
         common = working_table(owners.where("several"), "common-shingles").hint("shuffle_hash")
-        shared, needed = F.col("count"), self.min_percent * F.col("n_shingles")
+        size, percent = F.col("n_shingles"), self.min_percent
+        bound = F.floor((100 + percent) * F.col("count") / percent) - size
         prospects = (
             shingles.join(common, "hash", "semi")
             .groupBy("node", "n_shingles")
             .count()
-            .where(100 * shared >= needed)
-            .select("node", ((100 + self.min_percent) * shared >= 2 * needed).alias("anchor"))
+            .where(100 * F.col("count") >= percent * size)
+            .select("node", size, F.least(bound, size), bound >= size)
+            .toDF("node", "size", "reach", "anchor")
         )
         return working_table(members.join(prospects.hint("shuffle_hash"), "node"), "hopeful-members")
 

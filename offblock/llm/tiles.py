@@ -5,7 +5,7 @@ blocks of about ``block_rows`` load. A tile is a ``block`` together with its ``p
 member has one row for each tile that it is in, with the ``root`` of its class so far.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.frames import working_table
@@ -41,31 +41,61 @@ def with_pivot(members: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def with_largest_class(members: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Tiles in which all loose members meet the largest class, and each other if they are one block."""
-    is_loose, loose = F.col("root") != F.col("largest"), F.col("loose")
-    block = F.when(is_loose, _block_of("loose")).otherwise(loose + _block_of("settled"))
-    for_loose = F.sequence(F.when(loose > 1, loose).otherwise(0), loose + F.col("settled") - 1)
-    partners = F.when(is_loose, for_loose).otherwise(F.sequence(F.lit(0), loose - 1))
+    """For circles with one loose block, tiles in which it meets itself and the largest class."""
+    is_loose = F.col("root") != F.col("largest")
+    block = F.when(is_loose, 0).otherwise(1 + _block_of("settled"))
+    partners = F.sequence(F.lit(0), F.when(is_loose, F.col("settled")).otherwise(0))
     return _tiles(members.join(layouts.hint("shuffle_hash"), "pivot"), block, partners)
 
 
 def with_anchors(members: DataFrame, block_rows: int) -> DataFrame:
-    """Tiles in which each member that is an ``anchor`` meets all members.
+    """Tiles in which each member meets every ``anchor`` whose ``size`` is within its ``reach``.
 
-    Their blocks count down from -1, the anchors' first, to stay apart from those of other tiles.
+    There are two searches per circle, so that the class with the most anchors never meets itself:
+    its members seek the anchors outside it, and all others seek all anchors. In each, the anchors
+    line up by rising size and the seekers by falling reach. A member's partners are then the front
+    of the other line, and it meets only the blocks that this fills.
     """
-    is_anchor, first, rest = F.col("anchor"), F.col("anchor_blocks"), F.col("other_blocks")
+    is_loose, is_anchor, seeks = F.col("root") != F.col("largest"), F.col("anchor"), F.col("seeks")
+    classes = members.where(is_anchor).groupBy("pivot", "root").agg(F.sum("load").alias("load"))
+    largest = classes.groupBy("pivot").agg(F.max(F.struct("load", "root"))["root"].alias("largest"))
+    members = members.join(working_table(largest, "largest-classes").hint("shuffle_hash"), "pivot")
+
+    def role(search: Column, seeking: bool) -> Column:
+        mark = F.col("reach" if seeking else "size").cast("long").alias("mark")
+        return F.struct(search.alias("search"), F.lit(seeking).alias("seeks"), mark)
+
+    def numbered(block: Column, seeking: Column) -> Column:
+        return 4 * block + 2 * F.col("search") + seeking.cast("int")
+
+    roles = F.array(
+        role(F.when(is_loose, 0).otherwise(1), seeking=True),
+        F.when(is_anchor, role(F.lit(0), seeking=False)),
+        F.when(is_anchor & is_loose, role(F.lit(1), seeking=False)),
+    )
+    lined_up = members.select("pivot", "node", "root", "load", F.inline(F.array_compact(roles)))
+    placed = lined_up.join(_line_places(lined_up).hint("shuffle_hash"), ["pivot", "search", "seeks", "mark"])
+    block = F.floor((F.col("ahead") + _block_of("abreast")) / block_rows)
+    faced = F.sequence(F.lit(0), F.ceil(F.col("faced") / block_rows) - 1)
+    return _tiles(placed, numbered(block, seeks), F.transform(faced, lambda other: numbered(other, ~seeks)))
+
 
-    def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("load")).otherwise(0)) / block_rows)
+def _line_places(lined_up: DataFrame) -> DataFrame:
+    """Per line and ``mark``: the load ``abreast`` there, ``ahead`` of it, and ``faced`` in the other line.
 
-    counts = members.groupBy("pivot").agg(
-        blocks(is_anchor).alias("anchor_blocks"), blocks(~is_anchor).alias("other_blocks")
+    The windows run over distinct sizes, so the longest text bounds them and not the circle.
+    """
+    seeks, load, search = F.col("seeks"), F.col("abreast"), Window.partitionBy("pivot", "search")
+    seekers_from = F.sum(F.when(seeks, load)).over(search.orderBy(F.desc("mark")))
+    anchors_up_to = F.sum(F.when(~seeks, load)).over(search.orderBy("mark"))
+    ahead = F.when(seeks, seekers_from).otherwise(anchors_up_to) - load
+    faced = F.when(seeks, anchors_up_to).otherwise(seekers_from)
+    places = (
+        lined_up.groupBy("pivot", "search", "seeks", "mark")
+        .agg(F.sum("load").alias("abreast"))
+        .withColumns({"ahead": ahead, "faced": faced})
     )
-    counts = working_table(counts.where(first > 0), "anchor-blocks")
-    block = F.when(is_anchor, _block_of("anchor_blocks")).otherwise(first + _block_of("other_blocks"))
-    partners = F.sequence(-first - F.when(is_anchor, rest).otherwise(0), F.lit(-1))
-    return _tiles(members.join(counts.hint("shuffle_hash"), "pivot"), -1 - block, partners)
+    return working_table(places.where(F.col("faced") > 0), "line-places")
 
 
 def _tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.sources.files import application_folder
+
 ODD_TEXTS = (
     None,
     "",
@@ -67,6 +70,15 @@ def assert_carries_clashing_columns(result: DataFrame, replaced: Iterable[str] =
     assert carried == set(CLASHING_NAMES) - set(replaced)
 
 
+@contextmanager
+def working_tables_left(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that receives the purposes of the working tables which the block leaves behind."""
+    folder, left = Path(application_folder(spark).removeprefix("file:")), []
+    before = set(folder.glob("*/"))
+    yield left
+    left += sorted(path.name.rpartition("-")[0] for path in set(folder.glob("*/")) - before)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,10 +1,12 @@
 """SetSketch, connected components and near-duplicate classes against brute force."""
 
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from offblock.llm import jobs, setsketch, sql, tiles
 from offblock.llm.components import connected_components
@@ -108,6 +110,49 @@ def test_pages_that_only_share_a_template_are_not_compared_block_by_block(spark,
     assert sorted(classes.collect()) == brute_force(docs, 4) and anchors[0] <= 11
 
 
+def test_two_crowds_that_never_link_and_their_outliers_take_linear_work(spark, monkeypatch):
+    dice, tiled_rows, compare = random.Random(4), [], NearDuplicates._compare
+    shared = made_up_words(dice, 165)
+    crowds = [shared + made_up_words(dice, 35) for _ in range(2)]
+    texts = [crowd + made_up_words(dice, 1) for crowd in crowds for _ in range(150)]
+    texts += [made_up_words(dice, 30) + crowds[0][30:] for _ in range(100)]
+    docs = dict(enumerate(map(" ".join, texts)))
+
+    def recording(self, tiled, candidates):
+        tiled_rows.append(tiled.count())
+        return compare(self, tiled, candidates)
+
+    monkeypatch.setattr(NearDuplicates, "_compare", recording)
+    classes = NearDuplicates(4, block_rows=8).classes(as_documents(spark, docs.items()))
+    assert sorted(classes.collect()) == brute_force(docs, 4)
+    with_pivots, across_classes = tiled_rows
+    assert across_classes <= with_pivots
+
+
+def test_every_member_meets_each_anchor_within_its_reach(spark):
+    dice, members = random.Random(5), []
+    for node in range(400):
+        size, slack = dice.randrange(80, 120), dice.choice([0, 0, 1, 5, 30])
+        place = {"pivot": node % 2, "node": node, "root": min(node, 150), "load": dice.randint(1, 3)}
+        members.append(Row(**place, loose=node < 150, size=size, reach=size - slack, anchor=not slack))
+    sides = defaultdict(list)
+    for row in tiles.with_anchors(spark.createDataFrame(members), 16).collect():
+        sides[row.pivot, row.block, row.partner].append(row.node)
+    met = {(a, b) for (p, x, y), own in sides.items() for a in own for b in sides.get((p, y, x), ())}
+    pairs = [(a, b) for a, b in permutations(members, 2) if a.pivot == b.pivot and (a.loose or b.loose)]
+    assert {(a.node, b.node) for a, b in pairs if b.anchor and b.size <= a.reach} <= met
+    assert all(members[a].loose or members[b].loose for a, b in met) and max(map(len, sides.values())) <= 32
+
+
+def test_rows_that_share_only_their_id_are_separate_documents(spark):
+    first, second, third = (corpora.prose(random.Random(seed), 80) for seed in range(3))
+    kept = [(1, first), (2, second), (2, f"{second} again"), (3, third)]
+    docs = as_documents(spark, [*kept, (2, first), (2, f"{first} too"), (3, f"{second} too")])
+    with corpora.working_tables_left(spark) as left:
+        assert sorted(NearDuplicates().drop(docs).collect()) == kept
+    assert left == ["copies"]
+
+
 def test_dropping_copes_with_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b"), (1, "a b"), (2, "A  B")] * 2 + [(3, None), (4, "")]
     kept = NearDuplicates().drop(corpora.with_clashing_columns(as_documents(spark, rows)))
