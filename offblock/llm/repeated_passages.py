@@ -7,6 +7,7 @@ document, and then groups the repeats by document to merge them into intervals.
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from offblock.llm.batches import dense_codes, pack, sliced_udf, slices, struct_of, unpack
 from offblock.llm.frames import (
+    document_key,
     shuffle_partitions,
+    text_version,
     whole_text,
     with_fields,
     with_findings,
@@ -23,14 +26,16 @@ from offblock.llm.frames import (
     working_table,
 )
 from offblock.llm.words import Words, rabin_karp, scramble
+from offblock.operators.joins import checked_lookup
 from offblock.session import ship_package
+from offblock.sources.stored import interim_tables
 
 WINDOW_WORDS = 50
 TEXT_BYTES_PER_BUCKET = 2**22
 
 _SHUFFLED_BYTES_PER_TEXT_BYTE = 2
 _INTERVALS = "array<struct<start: int, stop: int>>"
-_RUNS = "bucket int, doc_ids binary, starts binary, hashes binary"
+_RUNS = "bucket int, doc_ids binary, versions binary, starts binary, hashes binary"
 # A second polynomial picks the bucket, so 64-bit hashes only have to differ within a bounded bucket.
 _BUCKET_BASE = 0xD1342543DE82EF95
 
@@ -42,10 +47,12 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     ``n_words`` before the cut, ``n_removed``, and the ``removed`` intervals of word positions.
 
     A null text becomes empty. Repeats within one document stay. A row without an id is left alone
-    and is nobody's source. An id stands for one document: repeated rows get equal results.
+    and is nobody's source. Repeated rows get equal results. Rows that share only their id are
+    separate documents, and neither is the other's source.
     """
-    intervals = repeated_intervals(docs, window_words).withColumnRenamed("doc_id", "key")
-    marked, found = with_findings(docs, F.col("doc_id"), working_table(intervals, "intervals"))
+    key = F.struct("doc_id", "version").alias("key")
+    intervals = repeated_intervals(docs, window_words).select(key, "removed")
+    marked, found = with_findings(docs, document_key(), intervals)
     removed = F.coalesce(F.col(found)["removed"], F.array().cast(_INTERVALS))
     lengths = F.transform(removed, lambda interval: interval["stop"] - interval["start"])
     touched = F.when(F.col(found).isNotNull(), whole_text())
@@ -59,15 +66,52 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
 
 def repeated_intervals(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each ``doc_id`` with repeats, and its maximal half-open intervals of ``removed`` words.
+    """Each ``doc_id`` and text ``version`` with repeats, and its maximal intervals of ``removed`` words.
 
-    The number of buckets grows with the corpus. That bounds a task's memory, and keeps the chance
-    of mistaking a window for another below 10^-12 at any size.
+    The intervals are half-open. The number of buckets grows with the corpus. That bounds a task's
+    memory, and keeps the chance of mistaking a window for another below 10^-12 at any size.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna(subset="doc_id")
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(docs))
-    tasks = min(buckets, shuffle_partitions(docs, text_bytes * _SHUFFLED_BYTES_PER_TEXT_BYTE))
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
+    texts = docs.select(F.col("doc_id").cast("long"), text_version(), whole_text().alias("text"))
+    texts = texts.dropna(subset="doc_id")
+    sole = F.when(F.min("version") == F.max("version"), F.min("version")).alias("sole_version")
+    with interim_tables(docs.sparkSession) as keep:
+        size = F.sum(F.octet_length("text")).alias("bytes")
+        ids = working_table(texts.groupBy("doc_id").agg(sole, size), "ids")
+        # Only the windows of ids with several texts have to carry a version through the shuffles.
+        tied = checked_lookup(ids.where("sole_version IS NULL").select("doc_id", F.lit(True).alias("tied")))
+        version = F.when(F.col("tied"), F.col("version")).otherwise(0).alias("version")
+        texts = texts.join(tied, "doc_id", "left").select("doc_id", version, "text")
+        found = _search(texts, ids.agg(F.sum("bytes")).first()[0] or 0, window_words)
+        versioned = found.join(ids.hint("shuffle_hash"), "doc_id").select(
+            "doc_id", F.coalesce("sole_version", "version").alias("version"), "removed"
+        )
+        return keep(working_table(versioned, "intervals"))
+
+
+class _Places(NamedTuple):
+    """Where some windows lie: the id and version of each one's document, and its first word."""
+
+    doc_ids: np.ndarray
+    versions: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, runs: pa.Table) -> "_Places":
+        doc_ids, offsets = unpack(runs["doc_ids"], np.int64)
+        versions = np.zeros_like(doc_ids)
+        carried = np.repeat(runs["versions"].is_valid().to_numpy(), np.diff(offsets))
+        versions[carried] = unpack(runs["versions"].fill_null(b""), np.int64)[0]
+        return cls(doc_ids, versions, unpack(runs["starts"], np.int32)[0])
+
+    def take(self, chosen: np.ndarray) -> "_Places":
+        return _Places(*(values[chosen] for values in self))
+
+
+def _search(texts: DataFrame, text_bytes: int, window_words: int) -> DataFrame:
+    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(texts))
+    tasks = min(buckets, shuffle_partitions(texts, text_bytes * _SHUFFLED_BYTES_PER_TEXT_BYTE))
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,24 +119,23 @@ def repeated_intervals(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Dat
                 yield from _window_runs(batch[part], window_words, buckets)
 
     def find_repeats(runs: pa.Table) -> pa.Table:
-        undecided = runs["hashes"].is_valid()
-        open_runs = runs.filter(undecided)
-        doc_ids, starts = _places(open_runs)
-        repeated = _seen_earlier(unpack(open_runs["hashes"], np.uint64)[0], doc_ids)
-        found = pa.table(_repeat_runs(doc_ids[repeated], starts[repeated], buckets))
+        undecided = runs.filter(runs["hashes"].is_valid())
+        places = _Places.of(undecided)
+        repeated = _seen_earlier(unpack(undecided["hashes"], np.uint64)[0], places.doc_ids)
+        found = pa.table(_repeat_runs(places.take(repeated), buckets))
         return pa.concat_tables([found, runs.filter(runs["hashes"].is_null()).cast(found.schema)])
 
     def merge_repeats(runs: pa.Table) -> pa.Table:
-        return _intervals(*_places(runs), window_words)
+        return _intervals(_Places.of(runs), window_words)
 
-    ship_package(docs.sparkSession)
+    ship_package(texts.sparkSession)
     return (
         texts.mapInArrow(hash_windows, _RUNS)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(find_repeats, _RUNS)
         .groupBy("bucket")
-        .applyInArrow(merge_repeats, f"doc_id long, removed {_INTERVALS}")
+        .applyInArrow(merge_repeats, f"doc_id long, version long, removed {_INTERVALS}")
     )
 
 
@@ -101,13 +144,13 @@ def _window_runs(docs: pa.RecordBatch, window_words: int, buckets: int) -> Itera
     words = Words(docs["text"])
     windows, word_hashes = words.windows(window_words), words.hashes()
     hashes = rabin_karp(word_hashes, windows)
-    doc_ids = docs["doc_id"].to_numpy()[windows.texts]
-    starts = (windows.starts - words.offsets[windows.texts]).astype(np.int32)
-    repeated = _seen_earlier(hashes, doc_ids)
-    yield _repeat_runs(doc_ids[repeated], starts[repeated], buckets)
+    owners = [docs[name].to_numpy()[windows.texts] for name in ("doc_id", "version")]
+    places = _Places(*owners, (windows.starts - words.offsets[windows.texts]).astype(np.int32))
+    repeated = _seen_earlier(hashes, places.doc_ids)
+    yield _repeat_runs(places.take(repeated), buckets)
     first = ~repeated
     routes = rabin_karp(word_hashes, windows, _BUCKET_BASE)[first]
-    yield _runs(routes, buckets, doc_ids[first], starts[first], hashes[first])
+    yield _runs(routes, buckets, places.take(first), hashes[first])
 
 
 def _seen_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -118,49 +161,41 @@ def _seen_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > first_ids[codes]
 
 
-def _repeat_runs(doc_ids: np.ndarray, starts: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _repeat_runs(places: _Places, buckets: int) -> pa.RecordBatch:
     """Windows known to be repeats, which need no hashes and go to their document's bucket."""
-    return _runs(scramble(doc_ids.view(np.uint64)), buckets, doc_ids, starts)
+    return _runs(scramble((places.doc_ids ^ places.versions).view(np.uint64)), buckets, places)
 
 
 def _runs(
-    routes: np.ndarray,
-    buckets: int,
-    doc_ids: np.ndarray,
-    starts: np.ndarray,
-    hashes: np.ndarray | None = None,
+    routes: np.ndarray, buckets: int, places: _Places, hashes: np.ndarray | None = None
 ) -> pa.RecordBatch:
     """One row for each bucket that some windows are routed to."""
     targets = (routes % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     targets = targets[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(targets, prepend=-1))
-    offsets = np.append(firsts, len(order))
+    offsets, absent = np.append(firsts, len(order)), pa.nulls(len(firsts), pa.binary())
     return pa.record_batch(
         {
             "bucket": targets[firsts],
-            "doc_ids": pack(doc_ids[order], offsets),
-            "starts": pack(starts[order], offsets),
-            "hashes": pa.nulls(len(firsts), pa.binary()) if hashes is None else pack(hashes[order], offsets),
+            "doc_ids": pack(places.doc_ids[order], offsets),
+            "versions": pack(places.versions[order], offsets) if places.versions.any() else absent,
+            "starts": pack(places.starts[order], offsets),
+            "hashes": absent if hashes is None else pack(hashes[order], offsets),
         }
     )
 
 
-def _places(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(runs["doc_ids"], np.int64)[0], unpack(runs["starts"], np.int32)[0]
-
-
-def _intervals(doc_ids: np.ndarray, starts: np.ndarray, window_words: int) -> pa.Table:
+def _intervals(places: _Places, window_words: int) -> pa.Table:
     """Merge each document's windows where they overlap or touch."""
-    order = np.lexsort((starts, doc_ids))
-    doc_ids, starts = doc_ids[order], starts[order]
-    new_document = np.append(True, doc_ids[1:] != doc_ids[:-1])
+    doc_ids, versions, starts = places.take(np.lexsort(places[::-1]))
+    new_document = np.append(True, (doc_ids[1:] != doc_ids[:-1]) | (versions[1:] != versions[:-1]))
     opens = new_document | np.append(True, np.diff(starts) > window_words)
     closes = np.append(opens[1:], True)
     intervals = struct_of(start=starts[opens], stop=starts[closes] + window_words)
     offsets = np.append(np.flatnonzero(new_document[opens]), len(intervals))
     removed = pa.ListArray.from_arrays(offsets, intervals)
-    return pa.table({"doc_id": doc_ids[new_document], "removed": removed})
+    return pa.table({"doc_id": doc_ids[new_document], "version": versions[new_document], "removed": removed})
 
 
 def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:

@@ -48,6 +48,19 @@ def test_layout_null_ids_repeated_rows_and_clashing_columns(spark):
     corpora.assert_carries_clashing_columns(result, replaced=["N_WORDS", "removed"])
 
 
+def test_rows_that_share_only_their_id_are_separate_documents(spark):
+    cuts = {
+        (1, "a b c d"): "a b c d",
+        (2, "a b c d"): "",
+        (2, "p q r s t"): "p q r s t",
+        (2, "p q r b c d"): "p q r ",
+        (3, "r s t u"): "u",
+    }
+    with corpora.working_tables_left(spark) as left:
+        rows = remove_repeated_passages(as_documents(spark, cuts).selectExpr("*", "text AS whole"), 3)
+    assert {(row.doc_id, row.whole): row.text for row in rows.collect()} == cuts and left == ["intervals"]
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(as_documents(spark, [])).collect() == []
 
