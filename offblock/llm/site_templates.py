@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from offblock.llm.batches import sliced_udf, struct_of
 from offblock.llm.frames import whole_text, with_fields, with_findings, working_table
 from offblock.llm.markup import HEADINGS, PROSE_TAGS, Block, Element, Page
 from offblock.llm.urls import url_host
+from offblock.sources.stored import interim_tables
 
 # Tags, ARIA roles and words in class names or ids by which pages label their furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -63,31 +65,25 @@ class SiteTemplates:
         """
         html, host = whole_text("html"), url_host(whole_text("url"))
         key = F.xxhash64("page_id", "url", "html")
-        keys = sliced_udf(_subtree_keys, "array<long>")(html, host)
-        subtrees = working_table(pages.select(key.alias("key"), F.explode(keys).alias("subtree")), "subtrees")
-        counts = subtrees.groupBy("subtree").count().where(F.col("count") > 1)
-        recurring = (
-            subtrees.join(working_table(counts, "subtree-counts").hint("shuffle_hash"), "subtree")
-            .groupBy("key")
-            .agg(F.collect_set(F.struct("subtree", "count")).alias("counts"))
-        )
-        marked, found = with_findings(pages, key, working_table(recurring, "recurring-subtrees"))
+        with interim_tables(pages.sparkSession) as keep:
+            recurring = keep(_recurring(pages.select(key, html, host).toDF("key", "html", "host")))
+        marked, found = with_findings(pages, key, recurring)
         extract = sliced_udf(self._main_texts, _EXTRACTED)
-        known = F.col(found)["counts"]
-        return with_fields(marked, extract(html, host, known["subtree"], known["count"]), ["html", found])
+        return with_fields(marked, extract(html, host, F.col(found)["recurring"]), ["html", found])
 
-    def _main_texts(self, htmls: pa.Array, hosts: pa.Array, subtrees: pa.Array, counts: pa.Array) -> pa.Array:
-        known = zip(_pages(htmls, hosts), subtrees.to_pylist(), counts.to_pylist(), strict=True)
-        results = [self._main_text(page, dict(zip(keys or (), pages or ()))) for page, keys, pages in known]
+    def _main_texts(self, htmls: pa.Array, hosts: pa.Array, recurring: pa.Array) -> pa.Array:
+        known = zip(_pages(htmls, hosts), recurring.to_pylist(), strict=True)
+        results = [self._main_text(page, subtrees or []) for page, subtrees in known]
         texts, blocks, template_blocks = zip(*results, strict=True)
         return struct_of(
             text=pa.array(texts), n_blocks=pa.array(blocks), n_template_blocks=pa.array(template_blocks)
         )
 
-    def _main_text(self, page: Page, counts: dict[int, int]) -> tuple[str, int, int]:
+    def _main_text(self, page: Page, recurring: list[list[int]]) -> tuple[str, int, int]:
+        counts = {subtree: count for subtree, count, _ in recurring}
+        carriers = {subtree: pages for subtree, _, pages in recurring}
         articles = _subtrees(page, _is_article)
-        furniture = _labelled_furniture(page)
-        blocks, body = _content(page, [b for b in page.blocks if b.owner not in furniture], articles, counts)
+        blocks, body = _content(page, articles, counts)
         in_body = _subtrees(page, lambda element: element is body or element.tag == "h1")
         wrappers = _with_ancestors(page, lambda element: element is body)
         copies = counts.get(body.key, 1) - 1
@@ -98,8 +94,8 @@ class SiteTemplates:
             pages = counts.get(element.key, 1)
             if element in in_body or element in wrappers:
                 return pages - copies >= in_body_pages
-            # What is rarer than the article cannot have been copied along with it.
-            return (pages - copies if pages > copies else pages) >= self.min_pages
+            # What stands on the very same pages as the article was copied along with it.
+            return pages >= self.min_pages and carriers.get(element.key) != carriers.get(body.key)
 
         def is_menu(block: Block) -> bool:
             owner = block.owner
@@ -115,13 +111,41 @@ def _pages(htmls: pa.Array, hosts: pa.Array) -> Iterator[Page]:
     return map(Page, htmls.to_pylist(), hosts.to_pylist())
 
 
-def _subtree_keys(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
-    """Each page's distinct subtrees with text, and its host's own key, which counts the pages."""
-    keys = [
-        list({page.host_key, *(element.key for element in page.elements if element.chars)}) if host else []
-        for page, host in zip(_pages(htmls, hosts), hosts.to_pylist(), strict=True)
-    ]
-    return pa.array(keys, pa.list_(pa.int64()))
+def _recurring(pages: DataFrame) -> DataFrame:
+    """For each page's ``key``, the ``recurring`` subtrees, which pages with other content have too.
+
+    Each is three numbers: its key, how many distinct contents have it, and a hash of that set.
+    """
+    outline = sliced_udf(_outlines, "struct<content: long, subtrees: array<long>>")("html", "host")
+    outlines = working_table(with_fields(pages, outline, ["html", "host"]), "outlines")
+    subtrees = outlines.select("key", "content", F.explode("subtrees").alias("subtree"))
+    counts = (
+        subtrees.select("subtree", "content")
+        .distinct()
+        .groupBy("subtree")
+        .agg(F.count("*").alias("count"), F.bit_xor("content").alias("carriers"))
+        .where(F.col("count") > 1)
+    )
+    recurring = (
+        subtrees.join(working_table(counts, "subtree-counts").hint("shuffle_hash"), "subtree")
+        .groupBy("key")
+        .agg(F.collect_set(F.array("subtree", "count", "carriers")).alias("recurring"))
+    )
+    return working_table(recurring, "recurring-subtrees")
+
+
+def _outlines(htmls: pa.Array, hosts: pa.Array) -> pa.StructArray:
+    """A hash of each page's content, and its distinct subtrees with text.
+
+    The host's own key is among them, to count the pages.
+    """
+    contents, subtrees = [], []
+    for page, host in zip(_pages(htmls, hosts), hosts.to_pylist(), strict=True):
+        blocks, _ = _content(page, _subtrees(page, _is_article), {})
+        contents.append(xxhash.xxh3_64_intdigest("\n".join(block.text for block in blocks).encode()) >> 1)
+        keys = {page.host_key, *(element.key for element in page.elements if element.chars)}
+        subtrees.append(list(keys) if host else [])
+    return struct_of(content=pa.array(contents), subtrees=pa.array(subtrees, pa.list_(pa.int64())))
 
 
 def _subtrees(page: Page, chosen: Callable[[Element], bool]) -> dict[Element, Element]:
@@ -145,14 +169,15 @@ def _with_ancestors(page: Page, chosen: Callable[[Element], bool]) -> set[Elemen
 
 
 def _content(
-    page: Page, blocks: list[Block], articles: dict[Element, Element], counts: dict[int, int]
+    page: Page, articles: dict[Element, Element], counts: dict[int, int]
 ) -> tuple[list[Block], Element]:
     """The blocks where the markup says that the content is, and the element with most of its prose.
 
     Text weighs less the more pages have it, so a long legal footer does not outweigh a short story,
     and more if it stands with the page's title.
     """
-    host_pages = counts.get(page.host_key, 1)
+    host_pages, furniture = counts.get(page.host_key, 1), _labelled_furniture(page)
+    blocks = [block for block in page.blocks if block.owner not in furniture]
 
     def weight(block: Block) -> float:
         rarity = math.log((host_pages + 1) / counts.get(block.owner.key, 1))

@@ -66,6 +66,26 @@ def test_unlabelled_templates_go_and_repeated_articles_stay(spark, tag):
     assert site[0].n_template_blocks == 4 and elsewhere.text == legal
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_many_copies_of_an_article_do_not_erase_its_revision(spark, tag):
+    stories = [["Title", "First part.", "Second part."]] * 30 + [["Title", "First part.", "A correction."]]
+    pages = [
+        (n, f"x://news/{n}", f"<nav>Page {n}</nav><{tag}><h1>{title}</h1><p>{first}<p>{second}</{tag}>")
+        for n, (title, first, second) in enumerate(stories)
+    ]
+    with corpora.working_tables_left(spark) as left:
+        assert [row.text for row in extract(spark, pages)] == [" ".join(story) for story in stories]
+    assert left == ["recurring-subtrees"]
+
+
+def test_sections_beside_a_copied_article_stay_although_its_pages_differ(spark):
+    dice = random.Random(2)
+    story, sequel = prose(dice, 300), prose(dice, 30)
+    body = f"<div><h1>Title</h1><p>{story}</div><div><p>{sequel}</div>"
+    pages = [(n, f"x://news/{n}", f"{body}<div><a href=next>Page {n}</a></div>") for n in range(8)]
+    assert {row.text for row in extract(spark, pages)} == {f"Title {story} {sequel}"}
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_no_pages(spark):
     pages = spark.createDataFrame([(None, "x://a/", "<h1>Same</h1><p>page</p>")] * 9, jobs.PAGES)
     result = SiteTemplates().extract(corpora.with_clashing_columns(pages))
