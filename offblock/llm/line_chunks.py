@@ -6,7 +6,16 @@ Everything here is built from Spark's own functions; no Python runs in the tasks
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.frames import WORD, bind, whole_text, with_fields, with_findings, working_table
+from offblock.llm.frames import (
+    WORD,
+    bind,
+    text_version,
+    whole_text,
+    with_fields,
+    with_findings,
+    working_table,
+)
+from offblock.sources.stored import interim_tables
 
 MIN_CHUNK_BYTES = 32
 
@@ -31,10 +40,10 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = MIN_CHUNK_BYTES) ->
     A null text becomes empty, which is one line; so does a text that loses all its chunks. Rows
     equal in id and text are one document and get equal results.
     """
-    key = F.struct(
-        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64(whole_text()).alias("version")
-    )
-    marked, found = with_findings(docs, key, _repeats(docs.select(key.alias("key"), "text"), min_bytes))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), text_version())
+    with interim_tables(docs.sparkSession) as keep:
+        findings = keep(_repeats(docs.select(key.alias("key"), "text"), min_bytes))
+    marked, found = with_findings(docs, key, findings)
     repeats = F.coalesce(F.col(found)["positions"], F.array().cast("array<int>"))
     result = bind(line_chunks(whole_text()), lambda chunks: _without(chunks, repeats))
     return with_fields(marked, result, dropping=[found])
