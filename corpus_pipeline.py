@@ -13,6 +13,7 @@ from offblock.llm.line_chunks import remove_repeated_chunks
 from offblock.llm.near_duplicates import NearDuplicates
 from offblock.llm.quality import QualityRules
 from offblock.llm.segments import tokenizer_path
+from offblock.sources.stored import discard, interim_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in a data folder, storing each result in the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the documents in a data folder.
+
+    Each result is stored in the shared folder, and removed once the next one is.
+    """
+    docs = raw = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = working_table(stage(spark, docs, sf_dir), name)
+        with interim_tables(spark) as keep:
+            result = keep(working_table(stage(spark, docs, sf_dir), name))
+        if docs is not raw:
+            discard(docs)
+        docs = result
     return docs
 
 
