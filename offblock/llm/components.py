@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.frames import working_table
+from offblock.llm.frames import join_side, working_table
 from offblock.sources.stored import discard
 
 
@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _move_up(links: DataFrame, hooks: DataFrame) -> DataFrame:
-    own = hooks.toDF("node", "own_hook").hint("shuffle_hash")
-    onward = hooks.toDF("root", "next_hook").hint("shuffle_hash")
+    own = join_side(hooks.toDF("node", "own_hook"))
+    onward = join_side(hooks.toDF("root", "next_hook"))
     is_hook = F.col("root") == F.col("own_hook")
     near = F.when(is_hook, F.col("node")).otherwise(F.col("own_hook"))
     far = F.coalesce("next_hook", "root")

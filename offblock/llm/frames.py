@@ -10,6 +10,8 @@ from offblock.sources.stored import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+MAX_BROADCAST_BYTES = 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -87,6 +89,15 @@ def working_table(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def join_side(stored: DataFrame) -> DataFrame:
+    """Columns or rows of a working table of ids, as the hashed side of a join.
+
+    It is broadcast if the table's files are small, and shuffled otherwise.
+    """
+    file_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored.hint("broadcast" if file_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash")
+
+
 def shuffle_partitions(rows: DataFrame, expected_bytes: int = 0) -> int:
     """The session's number of shuffle partitions, or more if they would exceed its advised size."""
     spark = rows.sparkSession

@@ -26,6 +26,7 @@ from offblock.llm.batches import offsets_of, pack, sliced_udf, struct_of, unpack
 from offblock.llm.components import connected_components
 from offblock.llm.frames import (
     document_key,
+    join_side,
     text_version,
     whole_text,
     with_fields,
@@ -38,6 +39,8 @@ from offblock.sources.stored import interim_tables
 
 # A text counts as one more row of a block for every so many shingles.
 _SHINGLES_PER_ROW = 2_000
+# Meeting so many loose blocks costs a circle about as much as counting its shingles would.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,7 @@ class NearDuplicates:
         )
         members = _with_roots(originals.select("digest", "doc_id", "node"), self._roots(originals, texts))
         firsts = working_table(members.groupBy("root").agg(F.min("doc_id").alias("first")), "first-ids")
-        labels = members.join(firsts.hint("shuffle_hash"), "root").select("digest", "first")
+        labels = members.join(join_side(firsts), "root").select("digest", "first")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
         return sketches.join(labels.hint("shuffle_hash"), "digest", "left").select(
             "doc_id",
@@ -115,7 +118,7 @@ class NearDuplicates:
         divided = counts.where(F.col("blocks") > 1).select("pivot")
         if divided.isEmpty():
             return roots
-        members = _with_roots(circles.join(divided.hint("shuffle_hash"), "pivot"), roots)
+        members = _with_roots(circles.join(join_side(divided), "pivot"), roots)
         remaining = self._tiles_across_classes(working_table(members, "members"), candidates)
         late_links = working_table(self._compare(remaining, candidates), "links")
         return roots if late_links.isEmpty() else connected_components(roots.unionByName(late_links))
@@ -137,11 +140,11 @@ class NearDuplicates:
     def _tiles_across_classes(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
         """Tiles with every pair of a circle that lies in two classes and could still be a link."""
         layouts = tiles.class_layouts(members, self.block_rows)
-        found = tiles.with_largest_class(members, layouts.where(F.col("loose") == 1))
-        crowded = layouts.where(F.col("loose") > 1).select("pivot")
+        found = tiles.with_largest_class(members, layouts.where(F.col("loose") <= _FEW_BLOCKS))
+        crowded = layouts.where(F.col("loose") > _FEW_BLOCKS).select("pivot")
         if crowded.isEmpty():
             return found
-        crowds = working_table(members.join(crowded.hint("shuffle_hash"), "pivot"), "crowds")
+        crowds = working_table(members.join(join_side(crowded), "pivot"), "crowds")
         return found.unionByName(tiles.with_anchors(self._hopeful(crowds, candidates), self.block_rows))
 
     def _hopeful(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -249,5 +252,5 @@ def _sets(values: np.ndarray, owners: np.ndarray, count: int) -> list[np.ndarray
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    linked = nodes.join(roots.hint("shuffle_hash"), "node", "left")
+    linked = nodes.join(join_side(roots), "node", "left")
     return linked.withColumn("root", F.coalesce("root", "node"))

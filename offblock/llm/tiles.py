@@ -8,7 +8,7 @@ member has one row for each tile that it is in, with the ``root`` of its class s
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.llm.frames import working_table
+from offblock.llm.frames import join_side, working_table
 
 
 def block_counts(members: DataFrame, block_rows: int) -> DataFrame:
@@ -36,16 +36,16 @@ def with_pivot(members: DataFrame, counts: DataFrame) -> DataFrame:
     """One tile for each block, with the pivot in every one."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(F.array(_block_of("blocks")))
-    placed = members.join(counts.hint("shuffle_hash"), "pivot").withColumn("own", F.explode(own))
+    placed = members.join(join_side(counts), "pivot").withColumn("own", F.explode(own))
     return _tiles(placed.withColumn("root", F.col("node")), F.col("own"), F.array("own"))
 
 
 def with_largest_class(members: DataFrame, layouts: DataFrame) -> DataFrame:
-    """For circles with one loose block, tiles in which it meets itself and the largest class."""
-    is_loose = F.col("root") != F.col("largest")
-    block = F.when(is_loose, 0).otherwise(1 + _block_of("settled"))
-    partners = F.sequence(F.lit(0), F.when(is_loose, F.col("settled")).otherwise(0))
-    return _tiles(members.join(layouts.hint("shuffle_hash"), "pivot"), block, partners)
+    """Tiles in which all loose members meet each other and the largest class."""
+    is_loose, loose = F.col("root") != F.col("largest"), F.col("loose")
+    block = F.when(is_loose, _block_of("loose")).otherwise(loose + _block_of("settled"))
+    partners = F.sequence(F.lit(0), loose + F.when(is_loose, F.col("settled")).otherwise(0) - 1)
+    return _tiles(members.join(join_side(layouts), "pivot"), block, partners)
 
 
 def with_anchors(members: DataFrame, block_rows: int) -> DataFrame:
@@ -59,7 +59,7 @@ def with_anchors(members: DataFrame, block_rows: int) -> DataFrame:
     is_loose, is_anchor, seeks = F.col("root") != F.col("largest"), F.col("anchor"), F.col("seeks")
     classes = members.where(is_anchor).groupBy("pivot", "root").agg(F.sum("load").alias("load"))
     largest = classes.groupBy("pivot").agg(F.max(F.struct("load", "root"))["root"].alias("largest"))
-    members = members.join(working_table(largest, "largest-classes").hint("shuffle_hash"), "pivot")
+    members = members.join(join_side(working_table(largest, "largest-classes")), "pivot")
 
     def role(search: Column, seeking: bool) -> Column:
         mark = F.col("reach" if seeking else "size").cast("long").alias("mark")
