@@ -28,6 +28,19 @@ def slices(values: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches put together, each time until they hold ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.Table.from_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def sliced_udf(work: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``work`` to Arrow arrays, sliced by the first one's size."""
 

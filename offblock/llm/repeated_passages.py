@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.batches import dense_codes, pack, sliced_udf, slices, struct_of, unpack
+from offblock.llm.batches import dense_codes, gathered, pack, sliced_udf, slices, struct_of, unpack
 from offblock.llm.frames import (
     document_key,
     shuffle_partitions,
@@ -35,7 +35,10 @@ TEXT_BYTES_PER_BUCKET = 2**22
 
 _SHUFFLED_BYTES_PER_TEXT_BYTE = 2
 _INTERVALS = "array<struct<start: int, stop: int>>"
-_RUNS = "bucket int, doc_ids binary, versions binary, starts binary, hashes binary"
+_PACKED = ("doc_ids", "versions", "starts", "hashes", "origins")
+_RUNS = "bucket int, " + ", ".join(f"{name} binary" for name in _PACKED)
+# A bucket is read in parts of this size. An ordinary one has a single part.
+_PART_BYTES = 2**25
 # A second polynomial picks the bucket, so 64-bit hashes only have to differ within a bounded bucket.
 _BUCKET_BASE = 0xD1342543DE82EF95
 
@@ -97,6 +100,10 @@ class _Places(NamedTuple):
     versions: np.ndarray
     starts: np.ndarray
 
+    @classmethod
+    def none(cls) -> "_Places":
+        return cls(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32))
+
     @classmethod
     def of(cls, runs: pa.Table) -> "_Places":
         doc_ids, offsets = unpack(runs["doc_ids"], np.int64)
@@ -108,6 +115,9 @@ class _Places(NamedTuple):
     def take(self, chosen: np.ndarray) -> "_Places":
         return _Places(*(values[chosen] for values in self))
 
+    def followed_by(self, others: "_Places") -> "_Places":
+        return _Places(*map(np.append, self, others))
+
 
 def _search(texts: DataFrame, text_bytes: int, window_words: int) -> DataFrame:
     buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), shuffle_partitions(texts))
@@ -118,15 +128,11 @@ def _search(texts: DataFrame, text_bytes: int, window_words: int) -> DataFrame:
             for part in slices(batch["text"]):
                 yield from _window_runs(batch[part], window_words, buckets)
 
-    def find_repeats(runs: pa.Table) -> pa.Table:
-        undecided = runs.filter(runs["hashes"].is_valid())
-        places = _Places.of(undecided)
-        repeated = _seen_earlier(unpack(undecided["hashes"], np.uint64)[0], places.doc_ids)
-        found = pa.table(_repeat_runs(places.take(repeated), buckets))
-        return pa.concat_tables([found, runs.filter(runs["hashes"].is_null()).cast(found.schema)])
+    def find_repeats(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _bucket_repeats(gathered(runs, _PART_BYTES), buckets)
 
     def merge_repeats(runs: pa.Table) -> pa.Table:
-        return _intervals(_Places.of(runs), window_words)
+        return _intervals(_with_echoes(runs), window_words)
 
     ship_package(texts.sparkSession)
     return (
@@ -140,58 +146,92 @@ def _search(texts: DataFrame, text_bytes: int, window_words: int) -> DataFrame:
 
 
 def _window_runs(docs: pa.RecordBatch, window_words: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The windows of a slice. Those it repeats itself are settled here, so no hash is ever hot."""
+    """The windows of a slice, of which only one per hash has to be looked up in a bucket.
+
+    Those that a smaller id in the slice also has are repeats already. An *echo* of an earlier window
+    of its own text, its *origin*, is a repeat exactly if that one turns out to be.
+    """
     words = Words(docs["text"])
     windows, word_hashes = words.windows(window_words), words.hashes()
     hashes = rabin_karp(word_hashes, windows)
     owners = [docs[name].to_numpy()[windows.texts] for name in ("doc_id", "version")]
     places = _Places(*owners, (windows.starts - words.offsets[windows.texts]).astype(np.int32))
-    repeated = _seen_earlier(hashes, places.doc_ids)
-    yield _repeat_runs(places.take(repeated), buckets)
-    first = ~repeated
+    codes = dense_codes(hashes)[0]
+    repeated = places.doc_ids > _least_by_code(places.doc_ids, codes)
+    yield _document_runs(places.take(repeated), buckets)
+
+    undecided = np.flatnonzero(~repeated)
+    origins = _least_by_code(undecided, codes[undecided])
+    echo = (origins < undecided) & (places.versions[origins] == places.versions[undecided])
+    yield _document_runs(places.take(undecided[echo]), buckets, origins=places.starts[origins[echo]])
+
+    first = undecided[~echo]
     routes = rabin_karp(word_hashes, windows, _BUCKET_BASE)[first]
-    yield _runs(routes, buckets, places.take(first), hashes[first])
+    yield _runs(routes, buckets, places.take(first), hashes=hashes[first])
 
 
-def _seen_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Which windows have a hash that a smaller document id also has."""
-    codes, distinct = dense_codes(hashes)
-    first_ids = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first_ids, codes, doc_ids)
-    return doc_ids > first_ids[codes]
+def _bucket_repeats(parts: Iterator[pa.Table], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The repeats among a bucket's windows, and the runs that only pass through it.
 
+    Between parts only the first document of each hash is held, so a passage that every slice of the
+    corpus has takes no more memory than any other.
+    """
+    hashes, places = np.empty(0, np.uint64), _Places.none()
+    for runs in parts:
+        yield from runs.filter(runs["hashes"].is_null()).to_batches()
+        undecided = runs.filter(runs["hashes"].is_valid())
+        hashes = np.append(hashes, unpack(undecided["hashes"], np.uint64)[0])
+        places = places.followed_by(_Places.of(undecided))
+        repeated = places.doc_ids > _least_by_code(places.doc_ids, dense_codes(hashes)[0])
+        yield _document_runs(places.take(repeated), buckets)
+        hashes, places = hashes[~repeated], places.take(~repeated)
+
+
+def _least_by_code(values: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """For each value, the least of those that have its code."""
+    least = np.full(codes.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, values)
+    return least[codes]
 
-def _repeat_runs(places: _Places, buckets: int) -> pa.RecordBatch:
-    """Windows known to be repeats, which need no hashes and go to their document's bucket."""
-    return _runs(scramble((places.doc_ids ^ places.versions).view(np.uint64)), buckets, places)
 
+def _document_runs(places: _Places, buckets: int, **carried: np.ndarray) -> pa.RecordBatch:
+    """Repeats or echoes, which need no hashes and go to their document's bucket."""
+    return _runs(scramble((places.doc_ids ^ places.versions).view(np.uint64)), buckets, places, **carried)
 
-def _runs(
-    routes: np.ndarray, buckets: int, places: _Places, hashes: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """One row for each bucket that some windows are routed to."""
+
+def _runs(routes: np.ndarray, buckets: int, places: _Places, **carried: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that some windows are routed to. What they do not carry is null."""
     targets = (routes % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     targets = targets[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(targets, prepend=-1))
     offsets, absent = np.append(firsts, len(order)), pa.nulls(len(firsts), pa.binary())
-    return pa.record_batch(
-        {
-            "bucket": targets[firsts],
-            "doc_ids": pack(places.doc_ids[order], offsets),
-            "versions": pack(places.versions[order], offsets) if places.versions.any() else absent,
-            "starts": pack(places.starts[order], offsets),
-            "hashes": absent if hashes is None else pack(hashes[order], offsets),
-        }
-    )
+    fields = places._asdict() | carried
+    if not places.versions.any():
+        del fields["versions"]
+    packed = {name: pack(fields[name][order], offsets) if name in fields else absent for name in _PACKED}
+    return pa.record_batch({"bucket": targets[firsts], **packed})
+
+
+def _with_echoes(runs: pa.Table) -> _Places:
+    """The repeats of some documents, together with the echoes of those repeats."""
+    repeats = _Places.of(runs.filter(runs["origins"].is_null()))
+    waiting = runs.filter(runs["origins"].is_valid())
+    if not waiting.num_rows:
+        return repeats
+    echoes = pa.table(_Places.of(waiting)._asdict() | {"origins": unpack(waiting["origins"], np.int32)[0]})
+    keys, origin_keys = list(_Places._fields), ["doc_ids", "versions", "origins"]
+    found = echoes.join(pa.table(repeats._asdict()), origin_keys, keys, "left semi", use_threads=False)
+    return repeats.followed_by(_Places(*(found[name].to_numpy() for name in keys)))
 
 
 def _intervals(places: _Places, window_words: int) -> pa.Table:
     """Merge each document's windows where they overlap or touch."""
     doc_ids, versions, starts = places.take(np.lexsort(places[::-1]))
-    new_document = np.append(True, (doc_ids[1:] != doc_ids[:-1]) | (versions[1:] != versions[:-1]))
-    opens = new_document | np.append(True, np.diff(starts) > window_words)
-    closes = np.append(opens[1:], True)
+    new_document = np.ones(len(starts), bool)
+    new_document[1:] = (doc_ids[1:] != doc_ids[:-1]) | (versions[1:] != versions[:-1])
+    opens = new_document | (np.diff(starts, prepend=0) > window_words)
+    closes = np.roll(opens, -1)
     intervals = struct_of(start=starts[opens], stop=starts[closes] + window_words)
     offsets = np.append(np.flatnonzero(new_document[opens]), len(intervals))
     removed = pa.ListArray.from_arrays(offsets, intervals)

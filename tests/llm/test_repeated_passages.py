@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from offblock.llm import jobs, repeated_passages, sql
@@ -61,6 +62,26 @@ def test_rows_that_share_only_their_id_are_separate_documents(spark):
     assert {(row.doc_id, row.whole): row.text for row in rows.collect()} == cuts and left == ["intervals"]
 
 
+def test_a_self_repeating_text_sends_each_window_to_its_bucket_once():
+    docs = pa.record_batch({"doc_id": [7, 8], "version": [0, 0], "text": ["tick tock " * 5_000] * 2})
+    runs = pa.Table.from_batches(repeated_passages._window_runs(docs, 50, buckets=8))
+    assert sum(len(hashes) // 8 for hashes in runs["hashes"].drop_null().to_pylist()) == 2
+
+
+def test_echoes_follow_their_origin_when_buckets_are_read_in_parts(spark, monkeypatch, request):
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(lambda: spark.conf.unset(batch_rows))
+    spark.conf.set(batch_rows, 1)
+    monkeypatch.setattr(repeated_passages, "_PART_BYTES", 1)
+    dice = random.Random(3)
+    refrains = [" ".join(made_up_words(dice, 7)) for _ in range(25)]
+    texts = [f"{dice.choice(refrains)} own{n} " * 3 + f"{dice.choice(refrains)} " * 2 for n in range(30)]
+    docs = dict(zip(dice.sample(range(100), len(texts)), texts))
+    rows = remove_repeated_passages(as_documents(spark, docs.items()), 4).collect()
+    assert {row.doc_id: words_of(row.text) for row in rows} == brute_force(docs, 4)
+    assert {0, 14, 21, 35} <= {row.n_removed for row in rows}
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(as_documents(spark, [])).collect() == []
 
