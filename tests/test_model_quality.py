@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from offblock import domain
 from offblock.ml import metrics
 from offblock.plans.catalog import JOBS
+from offblock.plans.crossvalidation import time_folds
+from offblock.plans.experiments import CLASSIFIER_GRID, REGRESSOR_GRID
 from offblock.plans.training import training_sets
 from offblock.plans.warehouse import Warehouse
 
@@ -23,6 +25,12 @@ def error_of_guessing_the_mean(train, flights) -> float:
     return flights.agg(F.avg(F.abs(F.col("dep_delay_new") - mean))).first()[0]
 
 
+@pytest.fixture(scope="module")
+def errors_of_fold_means(spark, large_dir, sets) -> dict[int, float]:
+    folds = time_folds(Warehouse(spark, large_dir))
+    return {fold.number: error_of_guessing_the_mean(fold.train, sets.test) for fold in folds}
+
+
 @pytest.mark.parametrize("name", ["logistic", "tree", "forest", "neural"])
 def test_classifiers_rank_delays(spark, large_dir, name):
     scored = JOBS[f"{name}_delay_classifier"](spark, large_dir)
@@ -40,6 +48,39 @@ def test_the_cross_validated_regressor_holds_on_the_test_year(spark, large_dir):
     assert JOBS["cross_validate_regressor"](spark, large_dir).where("best").first().test_mae < 17
 
 
+@pytest.mark.slow
+def test_recent_delays_of_the_aircraft_lead_both_winning_models(spark, large_dir):
+    table = JOBS["cross_validated_importances"](spark, large_dir)
+    rows = table.where("best AND feature = 'perc_delays_last1d'").collect()
+    assert len(rows) == 2 and all(row.importance_rank <= 3 for row in rows)
+
+
+@pytest.mark.slow
+def test_linear_models_hold_without_the_correlated_features(spark, large_dir, sets):
+    classifiers = [learner for learner in CLASSIFIER_GRID if learner.name == "logistic"]
+    regressors = [learner for learner in REGRESSOR_GRID if learner.name == "linear"]
+    search = JOBS["grid_search_reduced_features"]
+    table = search(spark, large_dir, classifiers=classifiers, regressors=regressors).toPandas()
+    assert table.val_auc.max() >= 0.65
+    assert table[table.best].val_mae.max() < error_of_guessing_the_mean(sets.train, sets.validation)
+
+
+@pytest.mark.slow
+def test_cross_validated_trees_beat_the_mean_of_their_fold(spark, large_dir, errors_of_fold_means):
+    best = JOBS["cross_validate_tree_regressors"](spark, large_dir).where("best").collect()
+    assert len(best) == 3 and all(row.test_mae < errors_of_fold_means[row.fold] for row in best)
+
+
+@pytest.mark.slow
+def test_the_selected_models_beat_constant_guesses(spark, large_dir, sets, errors_of_fold_means):
+    chosen = JOBS["select_final_models"](spark, large_dir).where("chosen")
+    classifier, regressor = chosen.orderBy("task").collect()
+    on_time = sets.test.withColumn("guess", F.lit(0))
+    constant = metrics.classification_summary(on_time, [], "label", "guess").first()
+    assert classifier.test_score > constant.weighted_f1
+    assert regressor.test_score < errors_of_fold_means[regressor.fold]
+
+
 def test_imputed_weather_beats_constants_in_later_years(spark, large_dir, sets):
     imputed = JOBS["impute_weather_by_model"](spark, large_dir)
 
