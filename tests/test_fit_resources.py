@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock import concurrency
-from offblock.ml import search
+from offblock.ml import models, search
 from offblock.ml.encoding import Encoding
 from offblock.ml.models import CLASSIFIERS, REGRESSORS, Learner
 
@@ -58,3 +58,18 @@ def test_a_failed_fit_frees_its_reservation(spark):
     with pytest.raises(ValueError), concurrency.reserved_cache(spark, 2**60):
         raise ValueError
     assert not concurrency._reservations and concurrency.cache_capacity(spark) > 2**27
+
+
+@pytest.mark.parametrize(
+    "name, settings", [("tree", {}), ("forest", {"numTrees": 3}), ("boosted", {"maxIter": 2})]
+)
+def test_a_minimum_gain_that_no_split_misses_needs_no_second_fit(monkeypatch, encoded, name, settings):
+    grid = REGRESSORS[name].using(maxDepth=2, **settings).grid(minInfoGain=[0.01, 0, 5000])
+    alone = [models.fit(learner, encoded) for learner in grid]
+    fitted, fit = [], Learner.fit
+    monkeypatch.setattr(search, "_MIN_REUSE_ROWS", 100)
+    monkeypatch.setattr(Learner, "fit", lambda self, train: fitted.append(self.variant) or fit(self, train))
+    for found, expected in zip(search.fit_all(grid, encoded), alone, strict=True):
+        assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+        assert found.getMinInfoGain() == expected.getMinInfoGain()
+    assert fitted == ["0", "5000"]
