@@ -10,7 +10,7 @@ from offblock.operators import cleaning
 from offblock.operators.colocation import SLICE, colocate_hourly
 from offblock.operators.joins import join_hourly
 from offblock.operators.layout import squeeze, unsqueeze
-from offblock.plans import warehouse, weather
+from offblock.plans import features, warehouse, weather
 from offblock.plans.flights import FLIGHTS
 from offblock.plans.joined import JOINED
 from offblock.plans.warehouse import Warehouse
@@ -95,6 +95,14 @@ def test_squeezed_texts_come_back_unchanged(spark):
     assert_same_rows(restored.selectExpr("id", "binary(a) AS a", "binary(b) AS b"), raw)
 
 
+@pytest.mark.parametrize("stage", [features.MODEL, features.ANALYSIS], ids=lambda stage: stage.name)
+def test_aircraft_history_needs_no_shuffle_of_whole_flights(stage, stored_plan, monkeypatch):
+    monkeypatch.setattr(features, "checked_lookup", lambda totals: totals.hint("merge"))
+    totals = features.trailing_totals
+    monkeypatch.setattr(features, "trailing_totals", lambda *arguments: totals(*arguments).hint("merge"))
+    assert shuffles_of("origin_city_name", stored_plan(stage)) == 1
+
+
 def test_partitions_follow_the_rows_unless_one_key_would_overfill_its_own(spark, as_if_large):
     rows = spark.range(500_000)
     assert cleaning.even_partitions(rows, ["id"]) == 1000
