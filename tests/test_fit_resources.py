@@ -73,3 +73,13 @@ def test_a_minimum_gain_that_no_split_misses_needs_no_second_fit(monkeypatch, en
         assert found.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
         assert found.getMinInfoGain() == expected.getMinInfoGain()
     assert fitted == ["0", "5000"]
+
+
+def test_a_large_set_is_shuffled_only_for_seeded_learners(monkeypatch, encoded, capsys):
+    gathered = models.fit(REGRESSORS["linear"], encoded).coefficients.toArray()
+    monkeypatch.setattr(models, "_MAX_GATHERED_ROWS", 100)
+    assert models.fit(REGRESSORS["linear"], encoded).coefficients.toArray() == pytest.approx(gathered)
+    monkeypatch.setattr(Learner, "fit", lambda _, train: train.explain())
+    for names, shuffled in ((["linear"], False), (["linear", "tree"], True)):
+        search.fit_all([REGRESSORS[name] for name in names], encoded)
+        assert ("Exchange" in capsys.readouterr().out) == shuffled
