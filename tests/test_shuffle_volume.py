@@ -103,6 +103,15 @@ def test_aircraft_history_needs_no_shuffle_of_whole_flights(stage, stored_plan,
     assert shuffles_of("origin_city_name", stored_plan(stage)) == 1
 
 
+@pytest.mark.parametrize("job", [weather.typed_weather, weather.missing_codes_to_null])
+def test_many_reports_are_sorted_only_after_the_shuffle(spark, odd_dir, request, capsys, job):
+    thinned_first = job(spark, odd_dir)
+    request.getfixturevalue("as_if_large")
+    spread_first = job(spark, odd_dir)
+    assert len(re.findall(r"\(\d+\) Sort\n", plan_of(spread_first, capsys))) == 1
+    assert_same_rows(spread_first, thinned_first)
+
+
 def test_partitions_follow_the_rows_unless_one_key_would_overfill_its_own(spark, as_if_large):
     rows = spark.range(500_000)
     assert cleaning.even_partitions(rows, ["id"]) == 1000
