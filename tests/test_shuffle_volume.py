@@ -25,6 +25,12 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_GATHERED_BYTES", 0)
 
 
+@pytest.fixture
+def as_if_many_reports(as_if_large, monkeypatch):
+    """Partitions smaller than the 5,500 reports, yet larger than the 1,501 copies of one of them."""
+    monkeypatch.setattr(cleaning, "ROWS_PER_SLICE", 4000)
+
+
 @pytest.fixture
 def stored_plan(spark, odd_dir, monkeypatch, capsys):
     """Gives the plan by which a stage's rows are written."""
@@ -53,7 +59,7 @@ def test_large_flight_tables_are_shuffled_once_and_not_sorted_before(as_if_large
 
 def test_large_weather_tables_are_shuffled_once_to_the_same_rows(spark, odd_dir, request, stored_plan):
     gathered = Warehouse(spark, odd_dir).rebuild(weather.WEATHER)
-    request.getfixturevalue("as_if_large")
+    request.getfixturevalue("as_if_many_reports")
     plan = stored_plan(weather.WEATHER)
     assert shuffles_of("report_type", plan) == 1 and "row_number(), 1, Partial" not in plan
     assert_same_rows(Warehouse(spark, odd_dir).table(weather.WEATHER), gathered)
@@ -106,7 +112,7 @@ def test_aircraft_history_needs_no_shuffle_of_whole_flights(stage, stored_plan,
 @pytest.mark.parametrize("job", [weather.typed_weather, weather.missing_codes_to_null])
 def test_many_reports_are_sorted_only_after_the_shuffle(spark, odd_dir, request, capsys, job):
     thinned_first = job(spark, odd_dir)
-    request.getfixturevalue("as_if_large")
+    request.getfixturevalue("as_if_many_reports")
     spread_first = job(spark, odd_dir)
     assert len(re.findall(r"\(\d+\) Sort\n", plan_of(spread_first, capsys))) == 1
     assert_same_rows(spread_first, thinned_first)
