@@ -13,6 +13,29 @@ def dated_rows(spark, years: int):
     return spark.range(0, 300, numPartitions=2).selectExpr("id", f"int(2000 + id % {years}) AS year")
 
 
+@pytest.mark.parametrize("years", [3, 40])
+def test_years_are_written_side_by_side_instead_of_sorted(spark, tmp_path, monkeypatch, years):
+    rows, table, settings = dated_rows(spark, years), StoredTable(spark, str(tmp_path)), []
+    write = type(rows.write).parquet
+
+    def recording(*arguments, **options):
+        settings.append(int(spark.conf.get(OPEN_FILES)))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(type(rows.write), "parquet", recording)
+    assert_same_rows(table.read(table.write(rows, ["year"])), rows)
+    assert settings[0] > 3 and spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_sessions_own_number_of_open_files_is_kept(spark, tmp_path):
+    spark.conf.set(OPEN_FILES, 2)
+    try:
+        StoredTable(spark, str(tmp_path)).write(dated_rows(spark, 3), ["year"])
+        assert spark.conf.get(OPEN_FILES) == "2"
+    finally:
+        spark.conf.unset(OPEN_FILES)
+
+
 def test_stored_tables_are_compressed_tightly(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).write(dated_rows(spark, 3), ["year"])
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
