@@ -31,3 +31,12 @@ def test_copies_are_found_across_files_and_under_null_keys(spark, tmp_path, monk
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     for table in (spark.read.parquet(f"{tmp_path}/rows"), rows):
         assert_same_rows(drop_stored_copies(table, ["key"]), rows.distinct())
+
+
+def test_readings_are_neither_sorted_nor_shuffled_to_drop_their_copies(spark, odd_dir, monkeypatch, capsys):
+    shuffled = weather.missing_codes_to_null(spark, odd_dir)
+    monkeypatch.setattr(addresses, "MIN_ADDRESSED_ROWS", 1)
+    in_place = weather.missing_codes_to_null(spark, odd_dir)
+    plan = plan_of(in_place, capsys)
+    assert ") Sort" not in plan and ") Exchange" not in plan
+    assert_same_rows(in_place, shuffled)
