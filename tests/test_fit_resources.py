@@ -75,6 +75,18 @@ def test_a_minimum_gain_that_no_split_misses_needs_no_second_fit(monkeypatch, en
     assert fitted == ["0", "5000"]
 
 
+def test_a_converged_logistic_model_needs_no_fit_with_more_iterations(monkeypatch, encoded):
+    grid = CLASSIFIERS["logistic"].grid(maxIter=[60, 1, 50, 70])
+    alone = [models.fit(learner, encoded) for learner in grid]
+    fitted, fit = [], Learner.fit
+    monkeypatch.setattr(search, "_MIN_REUSE_ROWS", 100)
+    monkeypatch.setattr(Learner, "fit", lambda self, train: fitted.append(self.variant) or fit(self, train))
+    for found, expected in zip(search.fit_all(grid, encoded), alone, strict=True):
+        assert found.coefficients.toArray() == pytest.approx(expected.coefficients.toArray())
+        assert found.getMaxIter() == expected.getMaxIter()
+    assert fitted == ["1", "50"]
+
+
 def test_a_large_set_is_shuffled_only_for_seeded_learners(monkeypatch, encoded, capsys):
     gathered = models.fit(REGRESSORS["linear"], encoded).coefficients.toArray()
     monkeypatch.setattr(models, "_MAX_GATHERED_ROWS", 100)
