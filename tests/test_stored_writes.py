@@ -1,5 +1,8 @@
 """Stage tables are written as their rows come, whatever a task holds."""
 
+import time
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,6 +39,19 @@ def test_a_sessions_own_number_of_open_files_is_kept(spark, tmp_path):
         spark.conf.unset(OPEN_FILES)
 
 
+def test_a_stored_table_leaves_no_large_shuffle_files(spark, tmp_path):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    rows = spark.range(0, 100_000, numPartitions=1).selectExpr("xxhash64(id) AS id", "2000 AS year")
+    StoredTable(spark, str(tmp_path)).write(rows.repartition(3, "id"), ["year"])
+    time.sleep(1)
+    assert [file for file in shuffle_files() - before if file.stat().st_size > 500_000] == []
+
+
 def test_stored_tables_are_compressed_tightly(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).write(dated_rows(spark, 3), ["year"])
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
