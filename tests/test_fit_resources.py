@@ -95,3 +95,20 @@ def test_a_large_set_is_shuffled_only_for_seeded_learners(monkeypatch, encoded,
     for names, shuffled in ((["linear"], False), (["linear", "tree"], True)):
         search.fit_all([REGRESSORS[name] for name in names], encoded)
         assert ("Exchange" in capsys.readouterr().out) == shuffled
+
+
+def test_a_linear_model_passes_over_a_large_set_in_one_task_per_core(monkeypatch, encoded):
+    learner = CLASSIFIERS["logistic"]
+    tasks, fit = [], learner.estimator._fit
+
+    def counting(estimator, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(learner.estimator, "_fit", counting)
+    monkeypatch.setattr(models, "_MIN_PARTITION_ROWS", 25)
+    monkeypatch.setattr(type(encoded.sparkSession.sparkContext), "defaultParallelism", 2)
+    expected = models.fit(learner, encoded).coefficients.toArray()
+    monkeypatch.setattr(models, "_MIN_BLOCKED_ROWS", 1)
+    assert models.fit(learner, encoded).coefficients.toArray() == pytest.approx(expected)
+    assert tasks == [4, 2]

@@ -1,12 +1,13 @@
 """Large sets grow the trees that MLlib would, without its dense copies of the rows."""
 
+import gc
 from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offblock.ml import blocks, models, search, trees
+from offblock.ml import blocks, models, search, tree_models, trees
 from offblock.ml.encoding import Encoding
 from offblock.ml.models import CLASSIFIERS, REGRESSORS
 
@@ -85,3 +86,38 @@ def test_a_search_bins_its_rows_once_and_frees_them(monkeypatch, encoded):
         (cached,) = models._blocked_sets[train]._cached
         assert cached.is_cached
     assert not cached.is_cached
+
+
+@pytest.mark.parametrize(
+    "grid",
+    [
+        CLASSIFIERS["forest"].grid(maxDepth=[2, 3], numTrees=[2, 3]),
+        REGRESSORS["tree"].grid(maxDepth=[1, 3], minInfoGain=[30, 0]),
+    ],
+    ids=["forest", "tree"],
+)
+def test_a_grid_searches_each_node_once_and_gives_the_models_of_single_fits(monkeypatch, encoded, grid):
+    without_dense_fits(monkeypatch, *grid)
+    searched = []
+
+    def counting(rows, measure):
+        searched.extend((node.tree, node.number) for node in measure.keywords["asked"])
+        return blocks.summed(rows, measure)
+
+    monkeypatch.setattr(trees, "summed", counting)
+    with models.training_set(encoded) as train:
+        together = search._fit_each(grid, train)
+        assert len(searched) == len(set(searched))
+        monkeypatch.setattr(trees._Grower, "family", property(lambda _: object()))
+        for learner, found in zip(grid, together, strict=True):
+            assert found.toDebugString.splitlines()[1:] == learner.fit(train).toDebugString.splitlines()[1:]
+
+
+def test_thresholds_survive_a_garbage_collection(encoded):
+    class Collecting:
+        def __getattr__(self, name):
+            gc.collect()
+            return getattr(encoded, name)
+
+    expected = tree_models.split_thresholds(encoded, [1], "label", 32, 1)[1].tolist()
+    assert tree_models.split_thresholds(Collecting(), [1], "label", 32, 1)[1].tolist() == expected
