@@ -1,6 +1,7 @@
 """Large sets grow the trees that MLlib would, without its dense copies of the rows."""
 
 import gc
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from offblock.ml import blocks, models, search, tree_models, trees
 from offblock.ml.encoding import Encoding
 from offblock.ml.models import CLASSIFIERS, REGRESSORS
+from offblock.ml.tree_models import Node
 
 
 def made_up_flights(spark):
@@ -121,3 +123,20 @@ def test_thresholds_survive_a_garbage_collection(encoded):
 
     expected = tree_models.split_thresholds(encoded, [1], "label", 32, 1)[1].tolist()
     assert tree_models.split_thresholds(Collecting(), [1], "label", 32, 1)[1].tolist() == expected
+
+
+@pytest.mark.parametrize("count", [300, 50_000])
+def test_a_level_is_summed_without_spelling_out_every_cell_of_a_block(count):
+    dice = np.random.default_rng(1)
+    numbers, target = dice.integers(0, 4, (count, 40)), dice.integers(0, 90, count)
+    ones = dice.integers(40, 44, (count, 1))
+    block = trees._binned(blocks.Block(0, 0, numbers, ones, {"minutes": target}), [np.arange(3) + 0.5] * 40)
+    grower, root = trees._Grower({"labelCol": "minutes"}, 0, np.arange(40), np.arange(40, 43), 4), Node(0, 1)
+    tracemalloc.start()
+    found = grower._measure(block, [root], {root: grower._candidates(root)}, [])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    in_bin = (numbers[:, :, None] == np.arange(4)).reshape(count, -1)
+    in_cell = np.hstack([np.ones((count, 1)), ones == np.arange(40, 43), in_bin])
+    assert (found == np.array([target**0, target, target**2]) @ in_cell).all()
+    assert peak < 8 * 2**20
