@@ -72,10 +72,13 @@ def impute_weather_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     flights = with_recent_weather(warehouse.table(CLEAN).where(F.col(DEPARTURE).isNotNull()))
     sides = flights.select("flight_id", "year", F.inline(F.array(*map(_side, domain.SIDES))))
-    placed = enrich(sides, warehouse.table(AIRPORTS), {"airport": "iata_code"}, dict(zip(_PLACE, _PLACE)))
+    # Place and time follow from the airport and the second, so they are added after storing.
+    sides = codes_to_null(sides, list(domain.READINGS), domain.MISSING_CODES)
+    sides = materialize(sides, "weather-by-side", compact=True)
+    places = warehouse.table(AIRPORTS).withColumns({name: plain_decimal(F.col(name)) for name in _PLACE})
+    placed = enrich(sides, places, {"airport": "iata_code"}, dict(zip(_PLACE, _PLACE)))
     context = _place_and_time()
-    described = codes_to_null(placed, list(domain.READINGS), domain.MISSING_CODES).withColumns(context)
-    described = materialize(described, "weather-by-side")
+    described = placed.withColumns(context)
 
     imputer = GaussianImputer.fit(training_years(described), [*domain.WEATHER_FEATURES, *context])
     readings = F.slice("estimates", 1, len(domain.READINGS))
@@ -101,8 +104,8 @@ def _side(side: str) -> Column:
 
 
 def _place_and_time() -> dict[str, Column]:
-    """An airport's position as numbers, and the season and solar hour as points on circles."""
-    context = {name: plain_decimal(F.col(name)) for name in _PLACE}
+    """An airport's position, and the season and solar hour as points on circles."""
+    context = {name: F.col(name) for name in _PLACE}
     turns = {"season": F.col("second") / _YEAR, "hour": F.col("second") / DAY + context["longitude"] / 360}
     for name, turn in turns.items():
         context |= {f"{name}_sine": F.sin(math.tau * turn), f"{name}_cosine": F.cos(math.tau * turn)}
