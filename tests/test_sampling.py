@@ -158,3 +158,12 @@ def test_smote_keeps_its_accuracy_over_hundreds_of_cells_of_real_vectors(spark,
     assert cells.where("NOT guest").select("cell").distinct().count() >= 100
     synthetic = smote(train, "flight_id", "scaled", 3000, max_cell_rows=64)
     assert share_of_near_neighbours(train, synthetic, 3000) > 0.9
+
+
+def test_a_row_has_few_copies_however_many_cuts_there_are(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "SAMPLE_ROWS", 1000)
+    cloud = as_minority(spark, np.random.default_rng(1).normal(size=(6000, 8)).tolist())
+    cells = neighbors.cut_into_cells(cloud, "flight_id", "scaled", 6, 30, seed=1)
+    found = cells.select("flight_id", "guest").collect()
+    assert sorted(row.flight_id for row in found if not row.guest) == list(range(6000))
+    assert 1 < max(Counter(row.flight_id for row in found).values()) <= 4
