@@ -73,7 +73,7 @@ def impute_weather_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = with_recent_weather(warehouse.table(CLEAN).where(F.col(DEPARTURE).isNotNull()))
     sides = flights.select("flight_id", "year", F.inline(F.array(*map(_side, domain.SIDES))))
     # Place and time follow from the airport and the second, so they are added after storing.
-    sides = codes_to_null(sides, list(domain.READINGS), domain.MISSING_CODES)
+    sides = codes_to_null(sides, list(domain.READINGS), domain.MISSING_CODES).drop("codes_found")
     sides = materialize(sides, "weather-by-side", compact=True)
     places = warehouse.table(AIRPORTS).withColumns({name: plain_decimal(F.col(name)) for name in _PLACE})
     placed = enrich(sides, places, {"airport": "iata_code"}, dict(zip(_PLACE, _PLACE)))
