@@ -3,6 +3,7 @@
 import gc
 import tracemalloc
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -140,3 +141,18 @@ def test_a_level_is_summed_without_spelling_out_every_cell_of_a_block(count):
     in_cell = np.hstack([np.ones((count, 1)), ones == np.arange(40, 43), in_bin])
     assert (found == np.array([target**0, target, target**2]) @ in_cell).all()
     assert peak < 8 * 2**20
+
+
+@pytest.mark.parametrize("scale, passes", [(1, 1), (2**11, 2), (2**24, 3), (-1, 3), (0.5, 3)])
+def test_whole_minutes_are_summed_exactly_in_one_pass_per_column(monkeypatch, scale, passes):
+    dice, added, add = np.random.default_rng(2), [], np.add
+    numbers, target = dice.integers(0, 4, (5000, 1)), dice.integers(0, 90, 5000) * scale
+    block = blocks.Block(0, 0, numbers, np.empty((5000, 0), np.uint8), {"minutes": target})
+    grower, root = trees._Grower({"labelCol": "minutes"}, 0, np.arange(1), np.arange(0), 4), Node(0, 1)
+    monkeypatch.setattr(np, "add", SimpleNamespace(at=lambda *given: added.append(add.at(*given))))
+    binned = trees._binned(block, [np.arange(3) + 0.5])
+    found = grower._measure(binned, [root], {root: grower._candidates(root)}, [])
+    monkeypatch.undo()
+    in_cell = np.hstack([np.ones((5000, 1)), numbers == np.arange(4)])
+    assert (found == np.array([target**0, target, target**2]) @ in_cell).all()
+    assert len(added) == passes
