@@ -156,3 +156,23 @@ def test_whole_minutes_are_summed_exactly_in_one_pass_per_column(monkeypatch, sc
     in_cell = np.hstack([np.ones((5000, 1)), numbers == np.arange(4)])
     assert (found == np.array([target**0, target, target**2]) @ in_cell).all()
     assert len(added) == passes
+
+
+def test_a_node_reads_only_the_categories_it_may_split_on(monkeypatch):
+    dice, read = np.random.default_rng(3), []
+    ones, label = dice.integers(0, 5, (4000, 6)) + np.arange(0, 30, 5), dice.integers(0, 2, 4000)
+    # These rows lack their first category, so their others stand one column further left.
+    ones[:50] = np.hstack([ones[:50, 1:], np.full((50, 1), 30)])
+    block = trees._binned(blocks.Block(0, 0, np.empty((4000, 0)), ones, {"label": label}), [])
+    grower, root = trees._Grower({"labelCol": "label"}, 2, np.arange(0), np.arange(30), 1), Node(0, 1)
+    root.position, root.children, positions = 25, (Node(0, 2), Node(0, 3)), np.array([10, 14])
+
+    def counting(lines, *others):
+        read.append(len(lines))
+        return blocks.sums_by_line(lines, *others)
+
+    monkeypatch.setattr(trees, "sums_by_line", counting)
+    found = grower._measure(block, [root], {root.children[0]: (np.arange(0), positions)}, [])
+    in_cell = np.hstack([np.ones((4000, 1)), (ones[:, :, None] == positions).any(axis=1)])
+    assert (found == (np.array([label == 0, label == 1]) & (ones != 25).all(axis=1)) @ in_cell).all()
+    assert read == [2]
