@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock.functions.times import utc_hour
-from offblock.operators import cleaning
+from offblock.operators import cleaning, gaps
 from offblock.operators.colocation import SLICE, colocate_hourly
 from offblock.operators.joins import join_hourly
 from offblock.operators.layout import squeeze, unsqueeze
@@ -122,3 +122,19 @@ def test_partitions_follow_the_rows_unless_one_key_would_overfill_its_own(spark,
     rows = spark.range(500_000)
     assert cleaning.even_partitions(rows, ["id"]) == 1000
     assert cleaning.even_partitions(rows, [F.greatest("id", F.lit(5000))]) is None
+
+
+@pytest.mark.parametrize("width, slices", [(4, 8), (100, 20)])
+def test_wide_events_are_filled_in_shorter_slices(spark, monkeypatch, width, slices):
+    values = [f"id AS value_{at}" for at in range(width - 3)]
+    events = spark.range(2_000_000).selectExpr("id", "id % 7 AS key", "timestamp_seconds(id) AS at", *values)
+    counts, place = [], type(events).repartitionById
+
+    def counting(rows, count, column):
+        counts.append(count)
+        return place(rows, count, column)
+
+    monkeypatch.setattr(type(events), "repartitionById", counting)
+    gaps.fill_from_recent(events, {"key": ["value_0"]}, "at", "id", 60)
+    gaps.fill_from_next_rows(events, "key", ["value_0"], "at", "id", 1)
+    assert counts == [slices] * 2
