@@ -75,6 +75,13 @@ def test_both_weather_joins_share_one_shuffle(spark, stored_plan):
         spark.conf.set(setting, before)
 
 
+def test_flights_reach_their_weather_without_what_lookups_add(stored_plan):
+    plan = stored_plan(JOINED)
+    assert shuffles_of("origin_city_name", plan) == 1
+    for column in ("timezone", "local_timestamp", "dest_hour_utc", "origin_station", "elevation_ft"):
+        assert shuffles_of(column, plan) == 0
+
+
 def test_slices_cut_through_a_crowded_hour_and_lose_no_observation(spark):
     hour = "CASE id % 3 WHEN 0 THEN 50 WHEN 1 THEN id % 100 END"
     events = spark.range(6000).selectExpr("id", "'a' AS at", f"timestamp_seconds({hour} * 3600) AS hour_utc")
